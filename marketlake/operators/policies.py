@@ -1,0 +1,22 @@
+"""What happens to a request after a failure, by its ``on_failure`` policy.
+
+'retry' allows a fixed number of attempts and 'requeue' any number. Anything else allows one.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The first call and three retries.
+MAX_ATTEMPTS = 4
+
+
+def attempts_allowed() -> Column:
+    """How often the policy lets a request be called; null if there is no limit."""
+    policy = F.col("on_failure")
+    return F.when(policy == "retry", MAX_ATTEMPTS).when(~policy.eqNullSafe("requeue"), 1)
+
+
+def state_after_failures(attempts: Column) -> Column:
+    """'retry' while attempts are left, then 'dead' if there were retries, else 'dropped'."""
+    given_up = F.when(F.col("on_failure") == "retry", "dead").otherwise("dropped")
+    return F.when(attempts >= attempts_allowed(), given_up).otherwise("retry")
