@@ -12,10 +12,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def all_filled(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
     return all_of(F.isnotnull(column) for column in columns)

@@ -24,7 +24,11 @@ def to_integer(text: Column) -> Column:
 def to_double(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+
+
+def is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
 
 
 def to_day(text: Column) -> Column:

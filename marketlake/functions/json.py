@@ -1,7 +1,4 @@
-"""Strict JSON decoding: a text counts only if it is valid as a whole.
-
-Leaves are read as text and converted afterwards, so one odd value never costs its neighbours.
-"""
+"""Strict JSON decoding: a text counts only if it is valid as a whole."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -43,24 +40,38 @@ def parse_document(text: Column, data_type: str) -> Column:
     return using(F.from_json(enveloped, schema, _OPTIONS), only_value)
 
 
+def array_at(text: Column, path: str, element_type: str) -> Column:
+    """The array at the dotted ``path`` of a JSON text; null unless every element fits the type."""
+    steps = path.split(".")
+    document = parse_document(text, _nested(steps, f"array<{element_type}>"))
+    return reduce(lambda value, step: value[step], steps, document)
+
+
 def objects_at(text: Column, path: str, object_type: str) -> Column:
     """The array at the dotted ``path`` of a JSON text; null if the text or the array isn't there.
 
     An element that isn't an object keeps its place and has no fields. A well-formed text is
     parsed once; only one with such an oddity is taken apart element by element.
     """
-    steps = path.split(".")
-
-    def array_of(element_type: str) -> Column:
-        document = parse_document(text, _nested(steps, f"array<{element_type}>"))
-        return reduce(lambda value, step: value[step], steps, document)
 
     def decode_alone(element: Column, value: Column) -> Column:
         is_text = F.schema_of_variant(value).eqNullSafe("STRING")
         return F.when(~is_text, F.from_json(element, object_type))
 
-    values = F.coalesce(array_of("variant"), F.array())
-    return F.coalesce(array_of(object_type), F.zip_with(array_of("string"), values, decode_alone))
+    values = F.coalesce(array_at(text, path, "variant"), F.array())
+    one_by_one = F.zip_with(array_at(text, path, "string"), values, decode_alone)
+    return F.coalesce(array_at(text, path, object_type), one_by_one)
+
+
+def most_fields(text: Column) -> Column:
+    """A cheap upper bound on the number of fields in a JSON text, as each needs a colon."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+
+
+def most_fields_in_arrays(text: Column) -> Column:
+    """The same bound for the part of a text between its first and its last square bracket."""
+    before, after = F.substring_index(text, "[", 1), F.substring_index(text, "]", -1)
+    return most_fields(text) - most_fields(before) - most_fields(after)
 
 
 def string_field(text: Column, name: str) -> Column:

@@ -1,6 +1,7 @@
 """Decoding the course catalog's pages."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +46,7 @@ def with_products(pages: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) ->
 
     Only the fields behind ``columns`` are decoded; long descriptions are skipped unless asked for.
     """
-    product = text_fields([_PRODUCT_FIELDS[column].api_path for column in columns])
-    products = objects_at(F.col("body"), "data.courseData.products", product)
-    return select_once(pages, "*", products=F.when(succeeded(), products)).drop("body")
+    return select_once(pages, "*", products=_products(*columns)).drop("body")
 
 
 def flatten_products(pages: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
@@ -64,7 +63,7 @@ def course_link(prefix: str = LINK_PREFIX) -> Column:
 def sightings(calls: DataFrame, columns: Sequence[str] = PRODUCT_COLUMNS) -> DataFrame:
     """Every appearance of a course with an ``id`` on a numbered page, with the given columns."""
     columns = list(dict.fromkeys(["id", *columns]))
-    pages = spread(calls.where(succeeded() & F.isnotnull("page_no")))
+    pages = spread(calls.where(succeeded() & F.isnotnull("page_no")), "page_id")
     products = flatten_products(with_products(pages, columns), columns)
     return products.where(F.isnotnull("id")).drop("http_status", "page_no")
 
@@ -74,6 +73,13 @@ def newest_sightings(calls: DataFrame, key: Sequence[str], columns: Sequence[str
     return latest(sightings(calls, columns), key, SIGHTING_ORDER).select(*key, *columns)
 
 
+@cache
+def _products(*columns: str) -> Column:
+    product = text_fields([_PRODUCT_FIELDS[column].api_path for column in columns])
+    return F.when(succeeded(), objects_at(F.col("body"), "data.courseData.products", product))
+
+
+@cache
 def _typed(column: str) -> Column:
     field = _PRODUCT_FIELDS[column]
     text = F.col(f"product.{field.api_path}")

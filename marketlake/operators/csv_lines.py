@@ -4,7 +4,8 @@ Every file has its own header, so columns are bound by name and per file. Only t
 moved to the lines, never the lines to their header, so a huge file is decoded by many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +16,39 @@ from marketlake.functions.csv import split_line, without_bom
 from marketlake.operators.joins import lookup
 from marketlake.operators.keyed import latest
 from marketlake.operators.shaping import select_once, spread
-from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, DATE
+from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, DATE, BarField
 
 LINE_KEY = ("file_id", "line_no")
-PRICE_NAMES = tuple(field.csv_name for field in BAR_FIELDS)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The column names (``header``) of each file that has a first line."""
-    first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.select("file_id", split_line(without_bom(F.col("line_text"))).alias("header"))
+    header = split_line(without_bom(F.col("line_text")))
+    return lines.where(F.col("line_no") == 1).select("file_id", header.alias("header"))
 
 
-def bind_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines, ready for ``field_text`` to pick the fields that are called ``names``.
+def pick_fields(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """The data lines, with a text column for each pair of column and header name in ``names``.
 
-    Empty lines and repeated headers are skipped. A line is ``ragged`` if its field count differs
-    from the header's, a quote stays open, or its file has no header.
+    A field that is empty, or that the file lacks, is null. Empty lines and repeated headers are
+    skipped. A line is ``ragged`` if its field count differs from the header's, a quote stays open,
+    or its file has no header.
     """
-    wanted = F.lit(list(names)).cast("array<string>")
+    wanted = F.lit(list(names.values())).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     headers = file_headers(lines).withColumn("places", places)
-    later_lines = spread(lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")))
-    split = later_lines.withColumn("fields", split_line(F.col("line_text")))
+    later_lines = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    split = spread(later_lines, *LINE_KEY).withColumn("fields", split_line(F.col("line_text")))
     repeats_header = F.isnotnull("fields") & F.col("fields").eqNullSafe(F.col("header"))
     fits = F.array_size("fields") == F.array_size("header")
+    texts = [_field_text(index).alias(column) for index, column in enumerate(names)]
     return (
         lookup(split, headers, ["file_id"])
         .where(~repeats_header)
-        .withColumn("ragged", ~fits.eqNullSafe(True))
-        .drop("header")
+        .select(*LINE_KEY, "line_text", (~fits.eqNullSafe(True)).alias("ragged"), *texts)
     )
 
 
-def field_text(index: int) -> Column:
-    """The field with the ``index``-th bound name; null if it is empty or the file lacks it."""
-    return empty_to_null(F.get("fields", F.get("places", index)))
-
-
 def ragged_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where("ragged").select(*LINE_KEY, "line_text")
 
@@ -61,13 +57,16 @@ def whole_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("ragged"))
 
 
-def price_columns() -> dict[str, Column]:
-    """The typed bar columns of lines that are bound to ``PRICE_NAMES``."""
-    texts = {field: field_text(index) for index, field in enumerate(BAR_FIELDS)}
-    return {
-        field.column: to_bulk_day(text) if field.type == DATE else convert(text, field.type)
-        for field, text in texts.items()
-    }
+def price_texts(lines: DataFrame) -> DataFrame:
+    """The data lines of bulk price files, with the ten bar columns still as text."""
+    return pick_fields(lines, {field.column: field.csv_name for field in BAR_FIELDS})
+
+
+@cache
+def price_value(field: BarField) -> Column:
+    """The typed value of one of the columns of ``price_texts``."""
+    text = F.col(field.column)
+    return to_bulk_day(text) if field.type == DATE else convert(text, field.type)
 
 
 def decode_price_lines(lines: DataFrame) -> DataFrame:
@@ -76,8 +75,8 @@ def decode_price_lines(lines: DataFrame) -> DataFrame:
     A line is ``complete`` if it isn't ``ragged`` and has all ten values. Only the other lines
     keep their ``line_text``, for reports.
     """
-    bound = bind_columns(lines, PRICE_NAMES)
-    typed = select_once(bound, *LINE_KEY, "line_text", "ragged", **price_columns())
+    values = {field.column: price_value(field) for field in BAR_FIELDS}
+    typed = select_once(price_texts(lines), *LINE_KEY, "line_text", "ragged", **values)
     complete = ~F.col("ragged") & all_filled(BAR_COLUMNS)
     return typed.withColumns(
         {"complete": complete, "line_text": F.when(~complete, F.col("line_text"))}
@@ -92,11 +91,17 @@ def newest_bulk_bars(decoded: DataFrame) -> DataFrame:
 
 def newest_margin_rows(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Per symbol and day, the integer ``amounts`` of the last line of the newest margin file."""
+    names = {"stock_id": "stock_id", "trade_date": "date"} | {name: name for name in amounts}
     typed = select_once(
-        whole_lines(bind_columns(lines, ["stock_id", "date", *amounts])),
+        whole_lines(pick_fields(lines, names)),
         *LINE_KEY,
-        stock_id=field_text(0),
-        trade_date=to_day(field_text(1)),
-        **{name: to_integer(field_text(index)) for index, name in enumerate(amounts, start=2)},
+        "stock_id",
+        trade_date=to_day(F.col("trade_date")),
+        **{name: to_integer(F.col(name)) for name in amounts},
     )
     return latest(typed.where(all_filled(BAR_KEY)), BAR_KEY, LINE_KEY).drop(*LINE_KEY)
+
+
+@cache
+def _field_text(index: int) -> Column:
+    return empty_to_null(F.get("fields", F.get("places", index)))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import all_filled
-from marketlake.operators.shaping import estimated_bytes
+from marketlake.operators.shaping import broadcast_threshold, estimated_bytes, is_small
 from marketlake.storage import materialize
 
 # A key with more rows than this is shared among tasks.
@@ -17,11 +17,6 @@ _MOST_SHARES = 1_024
 _BROADCAST_BYTES = 64 * 2**20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast ``rows`` by itself, judging from its files or its cache."""
-    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The keys with too many rows for one task, and the number of ``shares`` that each needs.
 
@@ -69,8 +64,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._on = list(on)
-        self._fits = is_small(rows)
-        if not self._fits and _broadcast_threshold(rows.sparkSession) >= 0:
+        self._fits = False
+        if not is_small(rows) and broadcast_threshold(rows.sparkSession) >= 0:
             rows = materialize(rows, "lookup")
             self._fits = _measured_bytes(rows) <= _BROADCAST_BYTES
         self._rows = rows
@@ -105,10 +100,6 @@ def join_as_of(rows: DataFrame, known: DataFrame, key: str, day: str) -> DataFra
     return carried.where(F.isnull("fact")).select(*rows.columns, "latest.*")
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _measured_bytes(table: DataFrame) -> int:
     """A stored table's size without compression; its stored size if that is too large already."""
     stored = estimated_bytes(table)

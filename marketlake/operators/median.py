@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import balanced_join, is_small
+from marketlake.operators.joins import balanced_join
+from marketlake.operators.shaping import is_small
 
 # A band of values is about a thousandth of their magnitude wide.
 _BANDS_PER_LOG_UNIT = 1_024

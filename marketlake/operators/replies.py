@@ -1,23 +1,24 @@
 """Decoding the price API's replies, and pushed JSON records, into typed bars."""
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import all_filled, any_of
-from marketlake.functions.convert import convert
-from marketlake.functions.json import (
-    ALL_FIELDS,
-    objects_at,
-    parse_document,
-    string_field,
-    text_fields,
+from marketlake.functions.columns import all_filled
+from marketlake.functions.json import objects_at, string_field, text_fields
+from marketlake.operators.json_bars import (
+    bar_columns,
+    has_unknown_field,
+    parse_bar,
+    parse_bars,
+    schema_problems,
 )
+from marketlake.operators.keyed import latest
 from marketlake.operators.shaping import select_once
-from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, MAX_SYMBOL_LENGTH, BarField
+from marketlake.schemas import BAR_COLUMNS, BAR_KEY
 
-API_NAMES = tuple(field.api_name for field in BAR_FIELDS)
+_REJECTED = "invalid_bar"
 
 
 def succeeded() -> Column:
@@ -25,58 +26,54 @@ def succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
-def bar_array(bar_type: str) -> Column:
-    """The bars of a successful reply, still as text; null if it has no usable ``data`` array."""
-    return F.when(succeeded(), objects_at(F.col("body"), "data", bar_type))
+@cache
+def bar_texts(*api_names: str) -> Column:
+    """Some fields of a reply's bars, as text; null if it failed or has no usable ``data`` array."""
+    return F.when(succeeded(), objects_at(F.col("body"), "data", text_fields(api_names)))
 
 
 def bar_count() -> Column:
-    """The length of ``bar_array``, found without decoding any field."""
-    return F.array_size(bar_array(text_fields([])))
-
-
-def failure_kind() -> Column:
-    """Why a reply that has no ``bar_array`` is of no use."""
-    return (
-        F.when(F.isnull("http_status"), "no_reply")
-        .when(succeeded(), "bad_body")
-        .otherwise("http_error")
-    )
-
-
-def failure_message() -> Column:
-    """The API's own ``msg`` if the body has one, otherwise the raw body."""
-    return F.coalesce(string_field(F.col("body"), "msg"), "body")
+    """The number of bars in a usable reply, found without decoding any field."""
+    return F.array_size(bar_texts())
 
 
 def failed_replies(replies: DataFrame) -> DataFrame:
     """The replies that give no usable data, with ``failure`` and ``message`` added."""
     failed = replies.where(bar_count().isNull())
-    return failed.withColumns({"failure": failure_kind(), "message": failure_message()})
+    return failed.withColumns({"failure": _failure_kind(), "message": _failure_message()})
+
 
+def reply_problems(replies: DataFrame, *kept: str) -> DataFrame:
+    """One row, with the ``kept`` columns, per field of a bar that breaks the declared schema."""
+    return _parsed(replies).select(*kept, F.inline(schema_problems("body", "bars")))
 
-def decode_replies(replies: DataFrame, kept: Sequence[str], validate: bool = False) -> DataFrame:
+
+def decode_replies(replies: DataFrame, *kept: str, validate: bool = False) -> DataFrame:
     """One row per bar, and one for each reply without bars, so one parse feeds every output.
 
     Rows have the ``kept`` columns, ``failure`` and ``message`` (null for a usable reply),
-    ``total_bars``, the bar's ``position`` and its typed columns. With ``validate`` they also
-    have ``problems``: the fields that break the declared schema, null for a valid bar.
+    ``total_bars``, the bar's ``position`` and its typed columns. With ``validate``, a reply in
+    which any bar breaks the declared schema is rejected whole and gives no bars.
     """
-    bar_type = ALL_FIELDS if validate else text_fields(API_NAMES)
-    parsed = select_once(replies, "*", bars=bar_array(bar_type))
-    failed = F.isnull("bars")
-    described = parsed.select(
+    parsed = _parsed(replies)
+    bars = F.col("bars")
+    failure = F.when(bars.isNull(), _failure_kind())
+    message = F.when(bars.isNull(), _failure_message())
+    if validate:
+        parsed = select_once(parsed, "*", flaw=F.get(schema_problems("body", "bars"), 0))
+        flawed = F.isnotnull("flaw")
+        reason = F.format_string("bar %d, %s: %s", "flaw.position", "flaw.field_name", "flaw.problem")
+        failure, message = failure.when(flawed, _REJECTED), message.when(flawed, reason)
+        bars = F.when(~flawed, bars)
+    judged = parsed.select(
         *kept,
-        F.when(failed, failure_kind()).alias("failure"),
-        F.when(failed, failure_message()).alias("message"),
-        F.array_size("bars").alias("total_bars"),
-        "bars",
+        failure.alias("failure"),
+        message.alias("message"),
+        F.array_size(bars).alias("total_bars"),
+        bars.alias("bars"),
     )
-    elements = described.select("*", F.posexplode_outer("bars").alias("position", "bar"))
-    typed = select_once(elements.drop("bars"), "*", **_typed_columns(F.col("bar")))
-    if validate:
-        typed = _with_problems(typed)
-    return typed.drop("bar")
+    elements = judged.select("*", F.posexplode_outer("bars").alias("position", "bar"))
+    return elements.select(*kept, "failure", "message", "total_bars", "position", *bar_columns("bar"))
 
 
 def bars_of(decoded: DataFrame) -> DataFrame:
@@ -84,22 +81,22 @@ def bars_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("position")).drop("failure", "message")
 
 
+def last_bars(decoded: DataFrame) -> DataFrame:
+    """Per symbol and day, the last bar of the newest reply, with that reply's ``response_id``."""
+    order = ["response_id", "position"]
+    return latest(bars_of(decoded).select(*order, *BAR_COLUMNS), BAR_KEY, order).drop("position")
+
+
 def failures_of(decoded: DataFrame) -> DataFrame:
     """The unusable replies among the rows of ``decode_replies``, with their message."""
-    failed = decoded.where(F.isnotnull("failure"))
-    return failed.drop("total_bars", "position", "problems", *BAR_COLUMNS)
+    failed = decoded.where(F.col("failure") != _REJECTED)
+    return failed.drop("total_bars", "position", *BAR_COLUMNS)
 
 
-def rejected_replies(decoded: DataFrame) -> DataFrame:
-    """Each validated reply that holds an invalid bar, with its first problem as the ``reason``."""
-    first = F.col("problems")[0]
-    reason = F.format_string("bar %d: %s is %s", "position", first["field_name"], first["problem"])
-    return (
-        bars_of(decoded)
-        .where(F.isnotnull("problems"))
-        .groupBy("response_id")
-        .agg(F.min_by(reason, "position").alias("reason"), F.count("*").alias("invalid_bars"))
-    )
+def rejections_of(decoded: DataFrame) -> DataFrame:
+    """The replies that ``decode_replies`` rejected, each with its first problem as ``reason``."""
+    rejected = decoded.where(F.col("failure") == _REJECTED).withColumnRenamed("message", "reason")
+    return rejected.drop("failure", "total_bars", "position", *BAR_COLUMNS)
 
 
 def decode_records(records: DataFrame, validate: bool = False) -> DataFrame:
@@ -108,55 +105,27 @@ def decode_records(records: DataFrame, validate: bool = False) -> DataFrame:
     ``rejection`` is 'unreadable' if the payload isn't a JSON object. With ``validate`` it is
     also set unless the payload has exactly the ten fields, all filled and convertible.
     """
-    bar_type = ALL_FIELDS if validate else text_fields(API_NAMES)
-    parsed = select_once(records, "*", bar=parse_document(F.col("payload"), bar_type))
-    typed = select_once(parsed, "*", **_typed_columns(F.col("bar")))
+    typed = select_once(records, "*", bar=parse_bar("payload")).select("*", *bar_columns("bar"))
     rejection = F.when(F.isnull("bar"), "unreadable")
     if validate:
-        rejection = rejection.when(~all_filled(BAR_COLUMNS), "missing_or_bad_value").when(
-            F.array_size(_unknown_names(F.col("bar"))) > 0, "unknown_field"
-        )
+        rejection = rejection.when(~all_filled(BAR_COLUMNS), "missing_or_bad_value")
+        rejection = rejection.when(has_unknown_field("payload"), "unknown_field")
     return typed.withColumn("rejection", rejection).drop("bar")
 
 
-def _typed_columns(bar: Column) -> dict[str, Column]:
-    return {field.column: convert(bar[field.api_name], field.type) for field in BAR_FIELDS}
-
+def _parsed(replies: DataFrame) -> DataFrame:
+    return select_once(replies, "*", bars=F.when(succeeded(), parse_bars("body")))
 
-def _unknown_names(bar: Column) -> Column:
-    return F.array_except(F.coalesce(F.map_keys(bar), F.array()), F.lit(list(API_NAMES)))
 
+def _failure_kind() -> Column:
+    return (
+        F.when(F.isnull("http_status"), "no_reply")
+        .when(succeeded(), "bad_body")
+        .otherwise("http_error")
+    )
 
-def _problem(field: BarField, text: Column) -> Column:
-    """What is wrong with a declared field, given its text and its converted column."""
-    problem = F.when(F.isnull(field.column) & text.isNotNull(), "bad_value")
-    if field.column in BAR_KEY:
-        problem = problem.when(text.isNull(), "missing")
-    if field.column == "stock_id":
-        problem = problem.when(F.length(text) > MAX_SYMBOL_LENGTH, "too_long")
-    return problem
-
-
-def _with_problems(typed: DataFrame) -> DataFrame:
-    """Add ``problems``. Only the few bars that fail a quick check are examined field by field."""
-    bar = F.col("bar")
-
-    def finding(name: Column, problem: Column) -> Column:
-        return F.struct(
-            name.alias("field_name"), problem.alias("problem"), bar[name].alias("raw_value")
-        )
 
-    declared = F.array(
-        *(finding(F.lit(f.api_name), _problem(f, bar[f.api_name])) for f in BAR_FIELDS)
-    )
-    unknown = F.transform(_unknown_names(bar), lambda name: finding(name, F.lit("unknown")))
-    findings = F.filter(F.concat(declared, unknown), lambda found: found["problem"].isNotNull())
-    doubtful = any_of(
-        [
-            ~all_filled(BAR_COLUMNS),
-            F.size(bar) > len(BAR_FIELDS),
-            F.length("stock_id") > MAX_SYMBOL_LENGTH,
-        ]
-    )
-    examined = select_once(typed, "*", problems=F.when(doubtful, findings))
-    return examined.withColumn("problems", F.when(F.array_size("problems") > 0, F.col("problems")))
+@cache
+def _failure_message() -> Column:
+    """The API's own ``msg`` if the body has one, otherwise the raw body."""
+    return F.coalesce(string_field(F.col("body"), "msg"), "body")

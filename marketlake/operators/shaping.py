@@ -1,6 +1,6 @@
 """Helpers that change how a plan runs, never what it returns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import cores
@@ -14,15 +14,29 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are less than Spark would ever split, and few enough for it to broadcast.
+
+    Such rows are one task's work anyway, so guarding them against hot keys would gain nothing.
+    """
+    limit = min(_SMALLEST_SPLIT_BYTES, broadcast_threshold(rows.sparkSession))
+    return estimated_bytes(rows) <= limit
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit for automatic broadcasts, in bytes. Negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *identity: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split, before costly parsing.
 
-    A large input has enough splits already and isn't shuffled.
+    ``identity`` are columns that tell the rows apart. A large input isn't shuffled.
     """
     tasks = cores(rows.sparkSession)
-    if rows.isStreaming or estimated_bytes(rows) >= tasks * _SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(rows) >= tasks * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *identity)
 
 
 def select_once(rows: DataFrame, *kept: str, **costly: Column) -> DataFrame:

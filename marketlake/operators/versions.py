@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import ROWS_PER_TASK, hot_keys, is_small, lookup
+from marketlake.operators.joins import ROWS_PER_TASK, hot_keys, lookup
+from marketlake.operators.shaping import is_small
 from marketlake.storage import materialize
 
 

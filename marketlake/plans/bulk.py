@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.csv_lines import (
     LINE_KEY,
-    bind_columns,
     decode_price_lines,
     newest_bulk_bars,
+    pick_fields,
     ragged_lines,
     whole_lines,
 )
-from marketlake.operators.inference import column_names, infer_types, typed_rows
+from marketlake.operators.inference import discover_columns, typed_table
 from marketlake.operators.joins import lookup
 from marketlake.operators.replies import succeeded
 from marketlake.schemas import BAR_COLUMNS
@@ -60,12 +60,12 @@ def replace_margin_data(
     Only ``stock_id`` is known to be text. Without any header there is no schema to give the
     table, so it stays as it is and the result is false.
     """
-    names = column_names(lines)
-    bound = bind_columns(lines, names)
-    with cached(bound.withColumn("line_text", F.when(F.col("ragged"), F.col("line_text")))) as bound:
-        aside.write("ragged_lines", ragged_lines(bound))
+    names = discover_columns(lines)
+    text_if_ragged = F.when(F.col("ragged"), F.col("line_text"))
+    with cached(pick_fields(lines, names).withColumn("line_text", text_if_ragged)) as texts:
+        aside.write("ragged_lines", ragged_lines(texts))
         if names:
-            table.replace(typed_rows(bound, infer_types(bound, names, text_columns=["stock_id"])))
+            table.replace(typed_table(whole_lines(texts), names, identifiers=["stock_id"]))
     return bool(names)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import day_literal
-from marketlake.operators.keyed import latest
 from marketlake.operators.markets import market_label
 from marketlake.operators.replies import (
     bars_of,
@@ -17,10 +16,11 @@ from marketlake.operators.replies import (
     decode_replies,
     failed_replies,
     failures_of,
-    rejected_replies,
+    last_bars,
+    rejections_of,
 )
 from marketlake.plans.requests import Scope, as_requests, distinct_requests, fan_out
-from marketlake.schemas import BAR_COLUMNS, BAR_KEY
+from marketlake.schemas import BAR_COLUMNS
 from marketlake.session import cached
 from marketlake.sinks.csv_export import CsvExport
 from marketlake.sinks.database import DatabaseTable
@@ -83,15 +83,8 @@ def upsert_bars(
     A response with any invalid bar is set aside whole, before the table is touched.
     """
     with _fetched(requests, api, aside, validate=True) as decoded:
-        rejected = aside.write("rejected_responses", rejected_replies(decoded))
-        table.upsert(last_accepted_bars(decoded, rejected).select(*BAR_COLUMNS))
-
-
-def last_accepted_bars(decoded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per symbol and day, the last bar of the newest response that isn't ``rejected``."""
-    order = ["response_id", "position"]
-    accepted = bars_of(decoded).join(rejected.select("response_id"), "response_id", "left_anti")
-    return latest(accepted.select(*order, *BAR_COLUMNS), BAR_KEY, order).drop("position")
+        aside.write("rejected_responses", rejections_of(decoded))
+        table.upsert(last_bars(decoded).select(*BAR_COLUMNS))
 
 
 def ingest_markets(
@@ -138,7 +131,7 @@ def preview_bars(requests: DataFrame, api: PriceApi, in_full: int = 60, ends: in
     replies = api.answer(distinct_requests(requests))
     position, total = F.col("position"), F.col("total_bars")
     shown = (total <= in_full) | (position < ends) | (position >= total - ends)
-    bars = bars_of(decode_replies(replies, ["request_id"])).where(shown)
+    bars = bars_of(decode_replies(replies, "request_id")).where(shown)
     return Preview(
         bars.select("request_id", "position", "total_bars", *BAR_COLUMNS),
         failed_replies(replies).select(*_REPLY_DETAILS, "failure", "message"),
@@ -160,7 +153,7 @@ def _fetched(
 ) -> Iterator[DataFrame]:
     """Fetch and decode each request once for the whole block, and set the failures aside."""
     replies = api.answer(distinct_requests(requests))
-    with cached(decode_replies(replies, _REPLY_DETAILS, validate)) as decoded:
+    with cached(decode_replies(replies, *_REPLY_DETAILS, validate=validate)) as decoded:
         aside.write("failed_requests", failures_of(decoded))
         yield decoded
 

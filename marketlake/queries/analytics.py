@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.queries.run import Run
-from marketlake.reports import margin, market, symbols
+from marketlake.reports import margin, market, smoothing, symbols
 from marketlake.sources.inputs import read_input
 
 
@@ -41,7 +41,7 @@ def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's exponential moving averages and relative strength."""
-    return symbols.recursive_indicators(read_input(spark, data_dir, "bar_history"))
+    return smoothing.recursive_indicators(read_input(spark, data_dir, "bar_history"))
 
 
 def split_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:

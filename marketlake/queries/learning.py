@@ -9,6 +9,7 @@ from marketlake.functions.clock import day_literal, moment_literal
 from marketlake.models import factor, failures, peers, sales, suspects, volume
 from marketlake.operators.history import current_bars
 from marketlake.queries.run import Run
+from marketlake.session import cached
 from marketlake.storage import materialize
 
 VOLUME_CUT = datetime.date(2025, 4, 1)
@@ -59,8 +60,8 @@ def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current bars, the likeliest misloads first. The suspects are written as requests."""
     run = Run(spark, data_dir)
-    bars = current_bars(run.input("bar_history"))
-    usual = run.versioned("model").replace(suspects.learn(bars))
-    scores = run.versioned("scores").replace(suspects.score(bars, usual))
+    with cached(current_bars(run.input("bar_history")).repartition("stock_id")) as bars:
+        usual = run.versioned("model").replace(suspects.learn(bars))
+        scores = run.versioned("scores").replace(suspects.score(bars, usual))
     run.versioned("requests").replace(suspects.refetch_requests(scores))
     return scores.orderBy(F.desc("score"), "row_id")

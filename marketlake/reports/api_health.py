@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import TradingCalendar
 from marketlake.functions.clock import epoch_minute, from_epoch_minute
 from marketlake.functions.convert import to_day
-from marketlake.functions.json import text_fields
 from marketlake.operators.joins import balanced_join
 from marketlake.operators.markets import market_label
 from marketlake.operators.ranges import merge_ranges
-from marketlake.operators.replies import bar_array, bar_count, failed_replies, succeeded
+from marketlake.operators.replies import bar_count, bar_texts, failed_replies, succeeded
 from marketlake.operators.shaping import select_once, spread
 from marketlake.plans.requests import distinct_requests
 
@@ -21,7 +20,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def failed_calls(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Every call that gave no usable data, with its symbol, ``kind`` of failure and message."""
-    failed = failed_replies(spread(responses)).withColumnRenamed("failure", "kind")
+    failed = failed_replies(spread(responses, "response_id")).withColumnRenamed("failure", "kind")
     return _with_request(failed, requests, "data_id").select(
         "response_id", "request_id", "data_id", "http_status", "kind", "message"
     )
@@ -33,7 +32,7 @@ def outcomes_per_market(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Each body is reduced to its number of bars first, so that no body is shuffled.
     """
     success_id = F.when(succeeded(), F.col("response_id"))
-    measured = select_once(spread(responses), "request_id", success_id=success_id, bars=bar_count())
+    measured = select_once(spread(responses, "response_id"), "request_id", success_id=success_id, bars=bar_count())
     per_request = measured.groupBy("request_id").agg(
         F.count("*").alias("calls"),
         F.max("success_id").alias("success_id"),
@@ -100,8 +99,8 @@ def scope_audit(responses: DataFrame, requests: DataFrame, calendar: TradingCale
     The checks run on each response's own arrays, so bars are never shuffled one by one.
     """
     kept = ("response_id", "request_id", "fetched_at")
-    bars = bar_array(text_fields(["date", "stock_id"]))
-    parsed = select_once(spread(responses.where(succeeded())), *kept, bars=bars).dropna(subset="bars")
+    bars = bar_texts("date", "stock_id")
+    parsed = select_once(spread(responses.where(succeeded()), "response_id"), *kept, bars=bars).dropna(subset="bars")
     days = F.array_compact(F.transform("bars.date", lambda text: to_day(text)))
     contents = select_once(parsed, *kept, symbols=F.col("bars.stock_id"), days=days)
     asked = _with_request(contents, requests, "data_id", "start_date", "end_date", how="inner")

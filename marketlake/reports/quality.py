@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import TradingCalendar
 from marketlake.functions.columns import all_filled, labels_where
 from marketlake.operators.csv_lines import (
-    PRICE_NAMES,
-    bind_columns,
     decode_price_lines,
-    field_text,
     newest_bulk_bars,
-    price_columns,
+    price_texts,
+    price_value,
 )
 from marketlake.operators.history import by_symbol_and_date, current_bars, priced_bars
 from marketlake.operators.keyed import latest
-from marketlake.operators.replies import bars_of, decode_records, decode_replies, succeeded
+from marketlake.operators.replies import decode_records, reply_problems, succeeded
 from marketlake.operators.shaping import spread
-from marketlake.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, BAR_VALUES
 
 # The day's average price may lie this far outside its range, as odd lots trade at other prices.
 _AVERAGE_LEEWAY = 0.01
@@ -30,36 +28,38 @@ def invalid_fields(responses: DataFrame) -> DataFrame:
 
     ``problem`` is 'missing', 'too_long', 'bad_value' or 'unknown'.
     """
-    decoded = decode_replies(spread(responses.where(succeeded())), ["response_id"], validate=True)
-    return bars_of(decoded).select("response_id", "position", F.inline("problems"))
+    return reply_problems(spread(responses.where(succeeded()), "response_id"), "response_id")
 
 
 def required_field_counts(lines: DataFrame) -> DataFrame:
     """Per price file and required column, the values for which the warehouse would reject it."""
     whole = ~F.col("ragged")
-    checked = F.count_if(whole)
-    per_column = []
-    for index, (name, value) in enumerate(zip(PRICE_NAMES, price_columns().values())):
-        written = F.count(F.when(whole, field_text(index)))
-        converted = F.count(F.when(whole, value))
-        per_column += [(checked - written).alias(f"empty_{name}"), (written - converted).alias(f"bad_{name}")]
-    counts = bind_columns(lines, PRICE_NAMES).groupBy("file_id").agg(
-        F.count_if("ragged").alias("ragged_lines"), checked.alias("checked_lines"), *per_column
+    counts = price_texts(lines).groupBy("file_id").agg(
+        F.count_if("ragged").alias("ragged_lines"),
+        F.count_if(whole).alias("checked_lines"),
+        F.array(*(F.count(F.when(whole, F.col(f.column))) for f in BAR_FIELDS)).alias("written"),
+        F.array(*(F.count(F.when(whole, price_value(f))) for f in BAR_FIELDS)).alias("converted"),
+    )
+    checked = F.col("checked_lines")
+    loadable = (F.col("ragged_lines") == 0) & (F.array_min("converted") == checked)
+    names = F.lit([field.csv_name for field in BAR_FIELDS]).alias("column_name")
+    every_file = lines.select("file_id").distinct().join(counts, "file_id", "left")
+    per_column = every_file.select(
+        "file_id",
+        "ragged_lines",
+        checked,
+        loadable.alias("loadable"),
+        F.inline(F.arrays_zip(names, *(F.coalesce(n, F.array()).alias(n) for n in ("written", "converted")))),
+    )
+    return per_column.fillna(0).fillna(True).select(
+        "file_id",
+        "column_name",
+        "ragged_lines",
+        checked,
+        (checked - F.col("written")).alias("empty_values"),
+        (F.col("written") - F.col("converted")).alias("bad_values"),
+        "loadable",
     )
-    files = lines.select("file_id").distinct().join(counts, "file_id", "left").fillna(0)
-    faults = [name for name in counts.columns if name not in ("file_id", "checked_lines")]
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            "ragged_lines",
-            "checked_lines",
-            F.col(f"empty_{name}").alias("empty_values"),
-            F.col(f"bad_{name}").alias("bad_values"),
-        )
-        for name in PRICE_NAMES
-    ]
-    loadable = (F.greatest(*faults) == 0).alias("loadable")
-    return files.select("file_id", F.inline(F.array(*columns)), loadable)
 
 
 def broken_rules(history: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -123,7 +123,7 @@ def reconcile_sources(history: DataFrame, lines: DataFrame) -> DataFrame:
 
 def upsert_effects(history: DataFrame, records: DataFrame) -> DataFrame:
     """What an upsert of the pushed records would do to each of their keys. Nothing is written."""
-    bars = decode_records(spread(records)).select("record_id", *BAR_COLUMNS)
+    bars = decode_records(spread(records, "record_id")).select("record_id", *BAR_COLUMNS)
     batch = latest(bars.where(all_filled(BAR_KEY)), BAR_KEY, ["record_id"])
     stored, pushed = F.col("stored"), F.struct(*BAR_VALUES)
     action = F.when(stored.isNull(), "insert").when(stored == pushed, "unchanged").otherwise("update")

@@ -1,6 +1,5 @@
 """Each symbol over time. All of it starts from the current bars, at most one per symbol and day."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ from marketlake.schemas import BAR_COUNTS, BAR_KEY, BAR_PRICES
 
 # A price basis that moves out of this range overnight is taken for a split or a reverse split.
 _USUAL_BASIS_RATIO = (0.6, 1.7)
-_RSI_BARS = 14
 
 
 def weekly_and_monthly_bars(history: DataFrame) -> DataFrame:
@@ -60,36 +58,6 @@ def moving_statistics(history: DataFrame) -> DataFrame:
     )
 
 
-def recursive_indicators(history: DataFrame) -> DataFrame:
-    """The exponential moving averages of 12 and 26 bars, and Wilder's relative strength.
-
-    Each value depends on the one before, which no window frame can express, so pandas runs
-    through each symbol's closes.
-    """
-    closes = priced_bars(history).select(*BAR_KEY, "close_price")
-    schema = "stock_id string, trade_date date, ema_12 double, ema_26 double, rsi_14 double"
-    return closes.groupBy("stock_id").applyInPandas(_smooth, schema)
-
-
-def _smooth(bars: pd.DataFrame) -> pd.DataFrame:
-    bars = bars.sort_values("trade_date", ignore_index=True)
-    close = bars.pop("close_price")
-    gain = _wilder_mean(close.diff().clip(lower=0))
-    loss = _wilder_mean((-close.diff()).clip(lower=0))
-    return bars.assign(
-        ema_12=close.ewm(span=12, adjust=False).mean(),
-        ema_26=close.ewm(span=26, adjust=False).mean(),
-        rsi_14=100 * gain / (gain + loss),
-    )
-
-
-def _wilder_mean(moves: pd.Series) -> pd.Series:
-    """Starts as the plain mean of the first moves, and then gives each new one a fixed weight."""
-    seeded = moves.where(moves.index > _RSI_BARS)
-    seeded[_RSI_BARS : _RSI_BARS + 1] = moves[: _RSI_BARS + 1].mean()
-    return seeded.ewm(alpha=1 / _RSI_BARS, adjust=False).mean()
-
-
 def split_adjusted_closes(history: DataFrame) -> DataFrame:
     """Closes restated on the symbol's newest price basis, so that they compare across splits.
 

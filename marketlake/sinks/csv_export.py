@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from marketlake.functions.csv import BOM
 from marketlake.functions.text import folder_name
 from marketlake.schemas import STRING, struct
-from marketlake.storage import Folder, Location, quick_listing, wide_writing
+from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
 # RFC 4180 quoting, and text kept exactly as it is.
 _DIALECT = {
@@ -48,7 +48,7 @@ class CsvExport:
             .select(_FOLDER, *self.schema.names)
             .toDF(_FOLDER, BOM + self.header[0], *self.header[1:])
         )
-        writer = arranged.write.partitionBy(_FOLDER).mode("overwrite")
+        writer = arranged.write.options(**NO_SIDE_FILES).partitionBy(_FOLDER).mode("overwrite")
         writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **_DIALECT)
         self.folder.create()
         with wide_writing(rows.sparkSession):

@@ -10,7 +10,7 @@ from marketlake.operators import keyed
 from marketlake.schemas import LONG, struct
 from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
-from marketlake.storage import Folder, Location, quick_listing, wide_writing
+from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
@@ -69,7 +69,7 @@ class ParquetTable:
         return columns.withColumn(column, self.partitioning.value()).hint("rebalance", column)
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        return arranged.write.partitionBy(*self._levels())
+        return arranged.write.options(**NO_SIDE_FILES).partitionBy(*self._levels())
 
     def _overwrite(self, arranged: DataFrame) -> None:
         """Replace exactly the partitions that ``arranged`` has rows for."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sinks.partitioning import Partitioning
 from marketlake.sinks.tables import ParquetTable
-from marketlake.storage import Folder, Location, quick_listing
+from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing
 
 _COMPLETE = "_COMPLETE"
 _VERSION = re.compile(r"version=(\d+)")
@@ -33,7 +33,7 @@ class VersionedTable:
                 table = ParquetTable(self.spark, version.path, rows.schema, partitioning)
                 table.append(rows)
                 return table.read()
-            rows.write.mode("append").parquet(version.path)
+            rows.write.options(**NO_SIDE_FILES).mode("append").parquet(version.path)
             return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read(self) -> DataFrame:

@@ -13,6 +13,13 @@ from marketlake.session import cores, tuned
 
 Location = str | os.PathLike
 
+# Writer options that stop Hadoop from putting a hidden checksum file beside each file on a local or
+# mounted disk. Parquet pages carry their own checksums, and exports are meant to be edited.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder on any file system that Hadoop can reach."""
@@ -90,7 +97,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_workspace(spark, label)
-    rows.write.parquet(location)
+    rows.write.options(**NO_SIDE_FILES).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

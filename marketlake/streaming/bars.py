@@ -12,11 +12,11 @@ from marketlake.operators.replies import (
     decode_records,
     decode_replies,
     failures_of,
-    rejected_replies,
+    last_bars,
+    rejections_of,
     succeeded,
 )
 from marketlake.operators.shaping import spread
-from marketlake.plans.ingest import last_accepted_bars
 from marketlake.plans.requests import distinct_requests
 from marketlake.schemas import (
     BAR,
@@ -53,7 +53,7 @@ class AppendBars(StreamJob):
     def start(self, requests: DataFrame, api: PriceApi) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
             replies = api.answer(distinct_requests(batch))
-            with cached(decode_replies(replies, ["request_id", "data_id", "http_status"])) as decoded:
+            with cached(decode_replies(replies, "request_id", "data_id", "http_status")) as decoded:
                 self.failed_requests.write_batch(failures_of(decoded), batch_id)
                 deliveries = balanced_join(batch.select("request_id"), bars_of(decoded), ["request_id"])
                 self.table.write_batch(deliveries, batch_id)
@@ -70,7 +70,7 @@ class UpsertBars(StreamJob):
 
     def _declare_tables(self) -> None:
         self.table = keyed_bars(self.spark, self.path("bars"), response_id=LONG)
-        rejection = struct(response_id=LONG, reason=STRING, invalid_bars=LONG)
+        rejection = struct(response_id=LONG, reason=STRING)
         self.rejected_responses = BatchTable(self.spark, self.path("rejected_responses"), rejection)
 
     def start(self, responses: DataFrame) -> StreamingQuery:
@@ -78,10 +78,9 @@ class UpsertBars(StreamJob):
             return latest(stored.unionByName(new), key, ["response_id"])
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(decode_replies(spread(batch), ["response_id"], validate=True)) as decoded:
-                rejected = rejected_replies(decoded)
-                self.rejected_responses.write_batch(rejected, batch_id)
-                self.table.merge(last_accepted_bars(decoded, rejected), newest)
+            with cached(decode_replies(spread(batch, "response_id"), "response_id", validate=True)) as decoded:
+                self.rejected_responses.write_batch(rejections_of(decoded), batch_id)
+                self.table.merge(last_bars(decoded), newest)
 
         return self._start(responses.where(succeeded()), store)
 
