@@ -1,5 +1,6 @@
 """Landing raw data from the live services, for the other jobs to decode later."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,13 @@ from marketlake.operators.courses import plan_crawls
 from marketlake.operators.joins import lookup
 from marketlake.operators.replies import succeeded
 from marketlake.plans.requests import distinct_requests
-from marketlake.schemas import INPUTS
 from marketlake.session import concurrently
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sources.catalog_api import LiveCatalogApi
 from marketlake.sources.file_host import FileHost
-from marketlake.sources.inputs import input_path
 from marketlake.sources.price_api import PriceApi
 from marketlake.storage import Location
+from marketlake.tables import landed_table
 
 FILE_KINDS = ("price", "margin")
 
@@ -46,18 +46,18 @@ def land_all(
 
 def land_responses(requests: DataFrame, api: PriceApi, data_dir: Location) -> DataFrame:
     """Make the first call of each request that has none in ``bar_responses`` yet."""
-    table = _landed_table(requests, data_dir, "bar_responses")
+    table = _target(requests, data_dir, "bar_responses")
     called = table.read().select("request_id").distinct()
     replies = api.answer(distinct_requests(requests).join(called, "request_id", "left_anti"))
     table.append(replies.withColumn("attempt", F.lit(1)))
     return replies
 
 
-def land_catalog(categories: DataFrame, api: LiveCatalogApi, data_dir: Location) -> DataFrame:
+def land_catalog(categories: Sequence[str] | DataFrame, api: LiveCatalogApi, data_dir: Location) -> DataFrame:
     """Crawl each category once, and append the calls to ``catalog_pages``."""
     first_calls = api.first_calls(categories)
     calls = first_calls.unionByName(api.pages(plan_crawls(first_calls)))
-    _landed_table(calls, data_dir, "catalog_pages").append(calls)
+    _target(calls, data_dir, "catalog_pages").append(calls)
     return calls
 
 
@@ -68,14 +68,14 @@ def land_files(files: DataFrame, host: FileHost, data_dir: Location) -> DataFram
     attempts = attempts.join(kinds, "url")
     for kind in FILE_KINDS:
         of_kind = attempts.where(F.col("file_kind") == kind).select("file_id")
-        table = _landed_table(lines, data_dir, f"{kind}_csv_lines")
+        table = _target(lines, data_dir, f"{kind}_csv_lines")
         table.append(lookup(lines, of_kind, ["file_id"], "left_semi"))
-    _landed_table(attempts, data_dir, "csv_downloads").append(attempts)
+    _target(attempts, data_dir, "csv_downloads").append(attempts)
     return attempts
 
 
-def _landed_table(rows: DataFrame, data_dir: Location, name: str) -> ParquetTable:
-    table = ParquetTable(rows.sparkSession, input_path(data_dir, name), INPUTS[name])
+def _target(rows: DataFrame, data_dir: Location, name: str) -> ParquetTable:
+    table = landed_table(rows.sparkSession, data_dir, name)
     table.create_if_absent()
     return table
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import build_url
@@ -19,6 +19,11 @@ POLITE_CLIENT = HttpClient(lanes=1, interval=1.0, headers={"User-Agent": "market
 _CALL_COLUMNS = INPUTS["catalog_pages"].names
 
 
+def page_url(endpoint: str) -> Column:
+    """The address of a row's ``page_no`` of its ``category``, which the API calls a group."""
+    return build_url(endpoint, category=F.lit("COURSE"), groups=F.col("category"), page=F.col("page_no"))
+
+
 class CatalogApi(Protocol):
     def first_calls(self, categories: Sequence[str] | None) -> DataFrame:
         """The unpaged call of each crawl of the categories, which tells how many pages it has."""
@@ -49,10 +54,8 @@ class LiveCatalogApi:
         return self._call(wanted).select(*_CALL_COLUMNS)
 
     def _call(self, pages: DataFrame) -> DataFrame:
-        url = build_url(
-            self.endpoint, category=F.lit("COURSE"), groups=F.col("category"), page=F.col("page_no")
-        )
-        return self.client.get(pages.withColumn("url", url)).withColumnRenamed("call_id", "page_id")
+        replies = self.client.get(pages.withColumn("url", page_url(self.endpoint)))
+        return replies.withColumnRenamed("call_id", "page_id")
 
 
 @dataclass(frozen=True)

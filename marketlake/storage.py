@@ -43,6 +43,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._here))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._here)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 

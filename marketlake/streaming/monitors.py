@@ -13,7 +13,7 @@ from marketlake.operators.replies import succeeded
 from marketlake.plans.requests import distinct_requests
 from marketlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
 from marketlake.sinks.partitioning import by_month
-from marketlake.sinks.tables import KeyedTable, PartitionedTable
+from marketlake.sinks.tables import KeyedTable, ParquetTable, PartitionedTable
 from marketlake.streaming.runner import StreamJob
 
 
@@ -32,7 +32,9 @@ class SlotOutcomes(StreamJob):
         key = ["slot_start", "market"]
         self.table = KeyedTable(self.spark, self.path("outcomes"), schema, key, by_month("slot_start"))
 
-    def start(self, responses: DataFrame, requests: DataFrame) -> StreamingQuery:
+    def start(self, responses: DataFrame, requests: ParquetTable) -> StreamingQuery:
+        """``requests`` is read anew for each batch, as it grows while the stream runs."""
+
         def add(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
             unseen = new.join(stored, [*key, "batch_id"], "left_anti")
             return self._added_up(stored.unionByName(unseen), *key)
@@ -40,7 +42,8 @@ class SlotOutcomes(StreamJob):
         def store(batch: DataFrame, batch_id: int) -> None:
             numbered = batch.withColumn("batch_id", F.lit(batch_id))
             per_request = self._added_up(numbered, "request_id", "slot_start")
-            labelled = per_request.join(_requests_of(batch, requests, "market"), "request_id", "left")
+            markets = _requests_of(batch, requests.read(), "market")
+            labelled = per_request.join(markets, "request_id", "left")
             self.table.merge(self._added_up(labelled, "slot_start", market_label()), add)
 
         status = F.col("http_status")
@@ -133,7 +136,7 @@ class DeadLetters(StreamJob):
         self._attempts = KeyedTable(self.spark, self.path("attempts"), attempt, key, months)
         self.table = PartitionedTable(self.spark, self.path("dead_letters"), letter, months)
 
-    def start(self, responses: DataFrame, requests: DataFrame) -> StreamingQuery:
+    def start(self, responses: DataFrame, requests: ParquetTable) -> StreamingQuery:
         """A response counts only if its request is in ``requests`` when the response arrives."""
 
         def newest(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
@@ -141,7 +144,7 @@ class DeadLetters(StreamJob):
             return keyed.latest(stored.unionByName(new), key, ["response_id"], **flags)
 
         def store(batch: DataFrame, _: int) -> None:
-            limited = requests.where(attempts_allowed().isNotNull())
+            limited = requests.read().where(attempts_allowed().isNotNull())
             details = _requests_of(batch, limited, "data_id", "sent_at", "on_failure")
             months = self._attempts.merge(balanced_join(batch, details, ["request_id"]), newest)
             self.table.overwrite_partitions(_given_up(self._attempts.read_partitions(months)))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.schemas import INPUTS
 from marketlake.session import cores, tuned
 from marketlake.sinks.tables import ParquetTable
-from marketlake.storage import Location
+from marketlake.sources.inputs import input_path
+from marketlake.storage import Folder, Location
 
 _STATE = "spark.sql.streaming.stateStore"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -35,6 +37,15 @@ def follow(
     return reader.parquet(os.fspath(folder))
 
 
+def follow_input(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
+    """The stream of one of a data folder's tables. A table that is one file comes as one batch."""
+    table = Folder(spark, input_path(data_dir, name))
+    if not table.is_file():
+        return follow(spark, table.path, INPUTS[name])
+    parent, _, file_name = table.path.rpartition("/")
+    return spark.readStream.schema(INPUTS[name]).parquet(parent, pathGlobFilter=file_name)
+
+
 def replay(table: DataFrame, inbox: Location, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to bring a streaming job up to date.
 

@@ -15,6 +15,7 @@ from marketlake.schemas import (
     COURSE,
     DATE,
     DOUBLE,
+    INPUTS,
     INT,
     LONG,
     REQUEST,
@@ -26,6 +27,7 @@ from marketlake.sinks.csv_export import CsvExport
 from marketlake.sinks.namespace import TableDeclaration
 from marketlake.sinks.partitioning import Partitioning, by_hash, by_label, by_month
 from marketlake.sinks.tables import KeyedTable, ParquetTable
+from marketlake.sources.inputs import input_path
 from marketlake.storage import Location
 
 BY_TRADE_MONTH = by_month("trade_date")
@@ -37,6 +39,11 @@ DECLARED_PRICE_TABLES = (
 _REPLY = struct(response_id=LONG, fetched_at=TIMESTAMP, http_status=INT, body=STRING)
 
 
+def landed_table(spark: SparkSession, data_dir: Location, name: str) -> ParquetTable:
+    """One of a data folder's tables. Each read sees the files that have landed by then."""
+    return ParquetTable(spark, input_path(data_dir, name), INPUTS[name])
+
+
 def bar_heap(spark: SparkSession, location: Location) -> ParquetTable:
     """Bars as they were fetched, repeats included."""
     return ParquetTable(spark, location, BAR)
