@@ -50,7 +50,9 @@ def query(context: Context) -> None:
 def refresh_watchlist(context: Context) -> None:
     """Queue a reload of every watched symbol, once per twelve-hour slot."""
     now = context.options.now or datetime.datetime.now(datetime.UTC)
-    requests.issue_refresh(context.watchlist(), context.table(tables.request_queue), now, context.scope())
+    requests.issue_refresh(
+        context.watchlist(), context.table(tables.request_queue), now, context.scope()
+    )
 
 
 @_command("input", *_SCOPE, "table")
@@ -86,7 +88,9 @@ def upsert_bars(context: Context) -> None:
 def export_bars(context: Context) -> None:
     """Fetch the requests' bars and keep one CSV file per symbol."""
     export = context.export(tables.bar_export)
-    ingest.export_bars(context.requests(), context.price_api(), *context.days(), export, context.aside)
+    ingest.export_bars(
+        context.requests(), context.price_api(), *context.days(), export, context.aside
+    )
 
 
 @_command(*_API, "requests")
@@ -222,7 +226,9 @@ def export_history(context: Context) -> None:
 def count_rows(context: Context) -> None:
     """Check a load by counting each symbol's rows in a table."""
     table = context.database_table()
-    stored = table.read() if table else context.stored(context.options.table, struct(stock_id=STRING))
+    stored = table.read() if table else context.stored(
+        context.options.table, struct(stock_id=STRING)
+    )
     context.deliver(loads.rows_per_symbol(stored))
 
 
@@ -292,7 +298,9 @@ def stream_daily_totals(context: Context) -> None:
 @_command("input", *_STREAM)
 def stream_route_requests(context: Context) -> None:
     """Drop redelivered requests and file the others by market."""
-    context.run_stream(queue.RouteRequests, context.stream("bar_requests"), context.input("watchlist"))
+    context.run_stream(
+        queue.RouteRequests, context.stream("bar_requests"), context.input("watchlist")
+    )
 
 
 @_command("input", *_STREAM)

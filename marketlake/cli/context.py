@@ -109,7 +109,9 @@ class Context:
         if not options.jdbc_url:
             return None
         password = os.environ.get(PASSWORD_VARIABLE)
-        database = Database(self.spark, options.jdbc_url, options.jdbc_user, password, options.jdbc_class)
+        database = Database(
+            self.spark, options.jdbc_url, options.jdbc_user, password, options.jdbc_class
+        )
         return database.table(options.table, key)
 
     def table[T](self, kind: Callable[[SparkSession, str], T]) -> T:

@@ -39,7 +39,9 @@ OPTIONS = {
     "lanes": _option("--lanes", "calls made side by side", type=int, default=8),
     "pause": _option("--pause", "least seconds between a lane's calls", type=float, default=0.0),
     "timeout": _option("--timeout", "seconds to wait for a service", type=float, default=30.0),
-    "link_prefix": _option("--link-prefix", "what a course's link starts with", default=LINK_PREFIX),
+    "link_prefix": _option(
+        "--link-prefix", "what a course's link starts with", default=LINK_PREFIX
+    ),
     # Where to write.
     "table": _option("--table", "the table's folder, or its name in the database", required=True),
     "export": _option("--export", "folder for one CSV file per key", required=True),

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from marketlake.plans.requests import distinct_requests
 from marketlake.storage import Location
 
 _USUAL_SYMBOL = r"\A[0-9A-Z]{1,12}\z"
-_TRAIT_SLOTS = 4_096
 
 
 def examples(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -27,10 +26,12 @@ def examples(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def train(training: DataFrame, location: Location) -> PipelineModel:
     """Fit a logistic regression on the requests' traits, and store it."""
     stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_SLOTS),
+        CountVectorizer(inputCol="traits", outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4),
     ]
-    labelled = training.select(_traits().alias("traits"), F.col("failed").cast("double").alias("label"))
+    labelled = training.select(
+        _traits().alias("traits"), F.col("failed").cast("double").alias("label")
+    )
     return fit_and_store(stages, labelled, "0.5D AS probability", location)
 
 

@@ -10,13 +10,15 @@ from marketlake.storage import Location
 
 
 def fit_and_store(
-    stages: list, training: DataFrame, fallback: str, location: Location
+    stages: list, training: DataFrame, fallback: str, location: Location, fewest_rows: int = 1
 ) -> PipelineModel:
     """Fit the stages and save the model at ``location``, which must not exist yet.
 
-    Without any training row the model is just the SQL expression ``fallback``.
+    With fewer distinct training rows than the stages need, the model is just the SQL expression
+    ``fallback``.
     """
-    if training.isEmpty():
+    different = training if fewest_rows == 1 else training.distinct()
+    if len(different.take(fewest_rows)) < fewest_rows:
         model = PipelineModel([SQLTransformer(statement=f"SELECT *, {fallback} FROM __THIS__")])
     else:
         model = Pipeline(stages=stages).fit(training)

@@ -37,7 +37,8 @@ def train(symbols: DataFrame, location: Location, groups: int = 8, seed: int = 0
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=groups, predictionCol="cluster", seed=seed, maxIter=100, tol=0.005),
     ]
-    return fit_and_store(stages, _with_features(symbols), "0 AS cluster", location)
+    points = _with_features(symbols).select("unscaled")
+    return fit_and_store(stages, points, "0 AS cluster", location, fewest_rows=2)
 
 
 def assign(model: PipelineModel, symbols: DataFrame) -> DataFrame:

@@ -55,7 +55,10 @@ def score(bars: DataFrame, usual: DataFrame) -> DataFrame:
     scores |= {name: F.when(enough, _deviation(name)) for name in _TRAITS}
     scores["rare_symbol"] = F.when(~enough, SUSPECT_SCORE - 1)
     worst = F.greatest(
-        *(F.struct(value.alias("score"), F.lit(name).alias("reason")) for name, value in scores.items())
+        *(
+            F.struct(value.alias("score"), F.lit(name).alias("reason"))
+            for name, value in scores.items()
+        )
     )
     return (
         bars.join(usual, "stock_id", "left")

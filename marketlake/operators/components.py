@@ -38,7 +38,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(
+        F.col("neighbour")
+    )
     linked = balanced_join(edges, _least_neighbours(edges), ["node"])
     return linked.select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()
 

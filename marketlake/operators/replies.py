@@ -62,7 +62,9 @@ def decode_replies(replies: DataFrame, *kept: str, validate: bool = False) -> Da
     if validate:
         parsed = select_once(parsed, "*", flaw=F.get(schema_problems("body", "bars"), 0))
         flawed = F.isnotnull("flaw")
-        reason = F.format_string("bar %d, %s: %s", "flaw.position", "flaw.field_name", "flaw.problem")
+        reason = F.format_string(
+            "bar %d, %s: %s", "flaw.position", "flaw.field_name", "flaw.problem"
+        )
         failure, message = failure.when(flawed, _REJECTED), message.when(flawed, reason)
         bars = F.when(~flawed, bars)
     judged = parsed.select(
@@ -73,7 +75,9 @@ def decode_replies(replies: DataFrame, *kept: str, validate: bool = False) -> Da
         bars.alias("bars"),
     )
     elements = judged.select("*", F.posexplode_outer("bars").alias("position", "bar"))
-    return elements.select(*kept, "failure", "message", "total_bars", "position", *bar_columns("bar"))
+    return elements.select(
+        *kept, "failure", "message", "total_bars", "position", *bar_columns("bar")
+    )
 
 
 def bars_of(decoded: DataFrame) -> DataFrame:

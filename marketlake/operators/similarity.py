@@ -51,7 +51,7 @@ def similar_pairs(
     tile_size: int = TILE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """The pairs of values of ``name``, ``a`` before ``b``, whose ``similarity`` reaches ``threshold``.
+    """The pairs of names, ``a`` before ``b``, whose ``similarity`` reaches ``threshold``.
 
     Every returned similarity is the true cosine. Vectors that are all 0 take no part.
     """

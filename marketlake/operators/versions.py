@@ -17,7 +17,7 @@ def versions(
     values: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """One row per run of a key's consecutive writes with equal ``values``, null being equal to null.
+    """One row per run of a key's consecutive writes with equal ``values``. Null equals null.
 
     ``order`` must be total, and starts with the time of a write. Each version has ``version_no``
     (from 1), ``valid_from``, ``valid_to`` (null for the last) and its number of ``writes``.

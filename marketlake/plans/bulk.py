@@ -11,9 +11,9 @@ from marketlake.operators.csv_lines import (
     ragged_lines,
     whole_lines,
 )
+from marketlake.operators.downloads import check_downloads, copies_per_address
 from marketlake.operators.inference import discover_columns, typed_table
 from marketlake.operators.joins import lookup
-from marketlake.operators.replies import succeeded
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.session import cached
 from marketlake.sinks.database import DatabaseTable
@@ -24,23 +24,12 @@ from marketlake.sources.file_host import FileHost
 
 
 def download_newest(addresses: DataFrame, host: FileHost, aside: SideOutputs) -> DataFrame:
-    """The lines of each address's newest complete download. Unusable downloads are set aside.
-
-    A download can break off after status 200, so its lines are measured against the size that
-    the server announced.
-    """
+    """The lines of each address's newest complete download. Unusable downloads are set aside."""
     attempts, lines = host.download(addresses)
-    received = F.sum(F.octet_length("line_text") + 1).alias("received_bytes")
-    problem = (
-        F.when(~succeeded(), "failed")
-        .when(F.isnull("received_bytes"), "empty")
-        .when(F.col("received_bytes") != F.col("content_length"), "incomplete")
-    )
-    measured = attempts.join(lines.groupBy("file_id").agg(received), "file_id", "left")
-    judged = aside.write("downloads", measured.withColumn("problem", problem))
-    aside.write("failed_downloads", judged.where(F.isnotnull("problem")))
-    newest = judged.where(F.isnull("problem")).groupBy("url").agg(F.max("file_id").alias("file_id"))
-    return lookup(lines, newest.select("file_id"), ["file_id"], "left_semi")
+    checked = aside.write("downloads", check_downloads(attempts, lines))
+    aside.write("failed_downloads", checked.where(F.isnotnull("problem")))
+    newest = copies_per_address(checked).select("file_id")
+    return lookup(lines, newest, ["file_id"], "left_semi")
 
 
 def replace_prices(
@@ -88,11 +77,9 @@ def backfill_bars(lines: DataFrame, table: KeyedTable, aside: SideOutputs) -> No
     If the table has a ``source`` column, the new rows say 'bulk' there. Stored keys are taken out
     first, so that partitions which lack nothing aren't rewritten.
     """
-    table.create_if_absent()
-    table.recover()
     with cached(decode_price_lines(lines)) as decoded:
         aside.write("unusable_lines", _unusable_lines(decoded))
-        lacking = newest_bulk_bars(decoded).join(table.read(), table.key, "left_anti")
+        lacking = newest_bulk_bars(decoded).join(table.keys_near(decoded), table.key, "left_anti")
         table.upsert(lacking.withColumn("source", F.lit("bulk")))
 
 

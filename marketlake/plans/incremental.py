@@ -6,7 +6,7 @@ from marketlake.operators.csv_lines import decode_price_lines, ragged_lines, who
 from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR, CSV_LINE, LONG, struct
 from marketlake.session import cached
-from marketlake.sinks.tables import BatchTable
+from marketlake.sinks.tables import BatchTable, SideTable
 from marketlake.storage import Folder, Location
 
 _PLANNED = "_PLANNED"
@@ -25,7 +25,7 @@ class IncrementalPriceLoad:
         self.spark = spark
         ledger = Folder(spark, ledger)
         self.table = BatchTable(spark, table, struct(struct(file_id=LONG, line_no=LONG), BAR))
-        self.ragged_lines = BatchTable(spark, f"{ledger.path}/ragged_lines", CSV_LINE)
+        self.ragged_lines = SideTable(spark, f"{ledger.path}/ragged_lines", CSV_LINE)
         self._loads = ledger / "loads"
 
     def run(self, lines: DataFrame) -> int:
@@ -35,7 +35,9 @@ class IncrementalPriceLoad:
         due = sorted(self._numbers(_PLANNED) - self._numbers(_LOADED))
         if due and not self._files(due).join(offered, "file_id", "left_anti").isEmpty():
             raise ValueError("the input lacks files that a stopped load had begun")
-        with cached(offered.join(self._files(self._numbers(_PLANNED)), "file_id", "left_anti")) as new:
+        with cached(
+            offered.join(self._files(self._numbers(_PLANNED)), "file_id", "left_anti")
+        ) as new:
             if new.count():
                 due.append(self._plan(new))
         for number in due:

@@ -142,7 +142,9 @@ def load_records(records: DataFrame, aside: SideOutputs) -> DataFrame:
     """Turn pushed JSON records into typed bars, each once. Unreadable payloads are set aside."""
     decoded = decode_records(records.dropDuplicates(["record_id"]))
     unreadable = F.isnotnull("rejection")
-    typed = materialize(decoded.withColumn("payload", F.when(unreadable, F.col("payload"))), "records")
+    typed = materialize(
+        decoded.withColumn("payload", F.when(unreadable, F.col("payload"))), "records"
+    )
     aside.write("unreadable_records", typed.where(unreadable).select(*records.columns))
     return typed.where(~unreadable).select("record_id", *BAR_COLUMNS)
 
@@ -164,4 +166,6 @@ def _export_newest_replies(bars: DataFrame, export: CsvExport) -> None:
     The join is on the reply's id, which unlike the symbol is never hot.
     """
     newest = bars.groupBy("data_id").agg(F.max("response_id").alias("response_id"))
-    export.write(bars.join(newest, ["data_id", "response_id"], "left_semi"), "data_id", ["position"])
+    export.write(
+        bars.join(newest, ["data_id", "response_id"], "left_semi"), "data_id", ["position"]
+    )

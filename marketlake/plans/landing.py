@@ -53,7 +53,9 @@ def land_responses(requests: DataFrame, api: PriceApi, data_dir: Location) -> Da
     return replies
 
 
-def land_catalog(categories: Sequence[str] | DataFrame, api: LiveCatalogApi, data_dir: Location) -> DataFrame:
+def land_catalog(
+    categories: Sequence[str] | DataFrame, api: LiveCatalogApi, data_dir: Location
+) -> DataFrame:
     """Crawl each category once, and append the calls to ``catalog_pages``."""
     first_calls = api.first_calls(categories)
     calls = first_calls.unionByName(api.pages(plan_crawls(first_calls)))

@@ -80,7 +80,9 @@ def issue_refresh(
     queue.create_if_absent()
     sent = queue.read() if sent_elsewhere is None else queue.read().unionByName(sent_elsewhere)
     in_slot = sent.where(F.col("sent_at") >= slot_start(moment_literal(now)))
-    due = fan_out(watchlist, scope).join(in_slot.select("data_id").distinct(), "data_id", "left_anti")
+    due = fan_out(watchlist, scope).join(
+        in_slot.select("data_id").distinct(), "data_id", "left_anti"
+    )
     queue.append(as_requests(due, now))
 
 
@@ -95,7 +97,9 @@ def plan_catch_up(
 
     Returns the stored requests, which also tell ``last_stored`` and ``days_behind``.
     """
-    in_scope = F.col("trade_date").between(day_literal(scope.first_day), day_literal(scope.last_day))
+    in_scope = F.col("trade_date").between(
+        day_literal(scope.first_day), day_literal(scope.last_day)
+    )
     reached = history.where(in_scope).groupBy(F.col("stock_id").alias("data_id"))
     reached = reached.agg(F.max("trade_date").alias("last_stored"))
     resume = F.coalesce(F.date_add("last_stored", 1), "start_date")

@@ -36,7 +36,9 @@ def triage(requests: DataFrame, responses: DataFrame, aside: SideOutputs) -> Dat
         .when(F.isnull("done"), "waiting")
         .otherwise(state_after_failures(F.col("attempts")))
     )
-    judged = distinct_requests(requests).join(calls, "request_id", "left").withColumn("state", state)
+    judged = distinct_requests(requests).join(
+        calls, "request_id", "left"
+    ).withColumn("state", state)
     states = aside.write("request_states", judged.drop("done").fillna({"attempts": 0}))
     to_retry = states.where(F.col("state") == "retry").select(*REQUEST.names)
     concurrently(
@@ -108,7 +110,9 @@ def _advance(still_open: DataFrame, api: PriceApi, tries: int) -> DataFrame:
         F.max_by(F.struct(*_LAST_REPLY), "attempt").alias("reply"),
     )
     new_calls, reply = F.col("new_calls"), F.col("reply")
-    updates = {name: F.when(new_calls > 0, reply[name]).otherwise(F.col(name)) for name in _LAST_REPLY}
+    updates = {
+        name: F.when(new_calls > 0, reply[name]).otherwise(F.col(name)) for name in _LAST_REPLY
+    }
     updates |= {"calls": calls + new_calls, "elapsed_ms": F.col("elapsed_ms") + F.col("new_ms")}
     state = (
         F.when(succeeded(), "done")

@@ -4,8 +4,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators.downloads import check_downloads, copies_per_address
 from marketlake.queries.run import Run
-from marketlake.reports import api_health, loads, margin, quality
+from marketlake.reports import api_health, coverage, loads, margin, quality
 from marketlake.sources.inputs import read_input
 
 AUDIT_MOMENT = datetime.datetime(2025, 4, 1)
@@ -42,6 +43,29 @@ def serve_requests_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.bars_for_requests(run.input("bar_requests"), run.input("bar_history"))
 
 
+def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that the watchlist lacks, repeats, mislabels or names in vain."""
+    run = Run(spark, data_dir)
+    return coverage.watchlist_problems(run.input("watchlist"), run.input("bar_history"))
+
+
+def mistyped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored symbols that are only another way of typing a stored symbol."""
+    return coverage.mistyped_symbols(read_input(spark, data_dir, "bar_history"))
+
+
+def load_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each trading day's bars were first stored."""
+    return coverage.load_delays(read_input(spark, data_dir, "bar_history"))
+
+
+def download_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bulk file's newest complete copy, and whether it should be downloaded again."""
+    run = Run(spark, data_dir)
+    lines = run.input("price_csv_lines").union(run.input("margin_csv_lines"))
+    return copies_per_address(check_downloads(run.input("csv_downloads"), lines))
+
+
 def bar_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of a fetched bar that breaks the declared schema."""
     return quality.invalid_fields(read_input(spark, data_dir, "bar_responses"))

@@ -61,7 +61,9 @@ def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest date ranges that cover each symbol's requests."""
-    return requests.fewest_ranges(Run(spark, data_dir).input("bar_requests"), FULL_HISTORY.first_day)
+    return requests.fewest_ranges(
+        Run(spark, data_dir).input("bar_requests"), FULL_HISTORY.first_day
+    )
 
 
 def fetch_bar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def preview_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("requests"), F.min("request_id").alias("example")
     )
     for group in alike.orderBy(F.desc("requests")).take(_MESSAGES_LOGGED):
-        log.warning("%(requests)d requests like %(example)d: %(failure)s %(message)r", group.asDict())
+        log.warning(
+            "%(requests)d requests like %(example)d: %(failure)s %(message)r", group.asDict()
+        )
     return bars
 
 

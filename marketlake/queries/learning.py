@@ -1,4 +1,4 @@
-"""Fitting and storing each model. The supervised ones learn from the past and score what came later."""
+"""Fitting and storing each model. Supervised ones learn from the past and score later rows."""
 
 import datetime
 
@@ -18,7 +18,7 @@ SALES_CUT = "2024-07"
 
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of each bar's log volume from ``VOLUME_CUT`` on, beside the true and the last one."""
+    """Forecasts of each bar's log volume from ``VOLUME_CUT`` on, with the true one."""
     run = Run(spark, data_dir)
     examples = materialize(volume.examples(run.input("bar_history")), "volume-examples")
     past = F.col("trade_date") < day_literal(VOLUME_CUT)
@@ -27,13 +27,15 @@ def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_fetch_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a failed first call for each request from ``FAILURE_CUT`` on, and its outcome."""
+    """The chance of a failed first call for each request from ``FAILURE_CUT`` on."""
     run = Run(spark, data_dir)
     examples = failures.examples(run.input("bar_requests"), run.input("bar_responses"))
     examples = materialize(examples, "failure-examples")
     past = F.col("sent_at") < moment_literal(FAILURE_CUT)
     model = failures.train(examples.where(past), run.path("model"))
-    return failures.score(model, examples.where(~past)).select("request_id", "failed", "probability")
+    return failures.score(model, examples.where(~past)).select(
+        "request_id", "failed", "probability"
+    )
 
 
 def predict_course_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def predict_course_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility, liquidity and price level, and which of eight peer groups it is in."""
+    """Each symbol's volatility, liquidity and price level, and its peer group out of eight."""
     run = Run(spark, data_dir)
     symbols = materialize(peers.profiles(run.input("bar_history")), "symbol-profiles")
     return peers.assign(peers.train(symbols, run.path("model")), symbols)

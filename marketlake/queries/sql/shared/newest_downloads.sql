@@ -1,13 +1,2 @@
 -- Per address, the newest download that is complete.
-SELECT file_kind, max(file_id) AS file_id
-FROM csv_downloads
-JOIN (
-    SELECT file_kind, file_id, sum(strlen(line_text) + 1) AS received
-    FROM (
-        SELECT 'price' AS file_kind, * FROM price_csv_lines
-        UNION ALL SELECT 'margin', * FROM margin_csv_lines
-    )
-    GROUP BY ALL
-) USING (file_kind, file_id)
-WHERE http_status = 200 AND coalesce(content_length = received, true)
-GROUP BY file_kind, url
+SELECT file_kind, max(file_id) AS file_id FROM @complete_downloads GROUP BY file_kind, url

@@ -54,7 +54,9 @@ def stream_slot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API calls and their outcomes by refresh slot and market."""
     run = Run(spark, data_dir)
     responses = _stream(run, "bar_responses")
-    return _catch_up(run, monitors.SlotOutcomes, responses, landed_table(spark, data_dir, "bar_requests"))
+    return _catch_up(
+        run, monitors.SlotOutcomes, responses, landed_table(spark, data_dir, "bar_requests")
+    )
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that their failure policy has given up."""
     run = Run(spark, data_dir)
     responses = _stream(run, "bar_responses")
-    return _catch_up(run, monitors.DeadLetters, responses, landed_table(spark, data_dir, "bar_requests"))
+    return _catch_up(
+        run, monitors.DeadLetters, responses, landed_table(spark, data_dir, "bar_requests")
+    )
 
 
 def _stream(run: Run, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How the price API behaved: errors, outcomes, latency, outages and answers that miss the question."""
+"""How the price API behaved: errors, outcomes, latency, outages and wrong answers."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,9 @@ def outcomes_per_market(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Each body is reduced to its number of bars first, so that no body is shuffled.
     """
     success_id = F.when(succeeded(), F.col("response_id"))
-    measured = select_once(spread(responses, "response_id"), "request_id", success_id=success_id, bars=bar_count())
+    measured = select_once(
+        spread(responses, "response_id"), "request_id", success_id=success_id, bars=bar_count()
+    )
     per_request = measured.groupBy("request_id").agg(
         F.count("*").alias("calls"),
         F.max("success_id").alias("success_id"),
@@ -49,7 +51,11 @@ def outcomes_per_market(requests: DataFrame, responses: DataFrame) -> DataFrame:
         distinct_requests(requests)
         .join(per_request, "request_id", "left")
         .groupBy(market_label(), outcome.alias("outcome"))
-        .agg(F.count("*").alias("requests"), F.sum("calls").alias("calls"), F.sum("bars").alias("bars"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("calls").alias("calls"),
+            F.sum("bars").alias("bars"),
+        )
         .fillna(0)
     )
 
@@ -62,7 +68,10 @@ def latency_quantiles(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return timed.groupBy(market_label(), outcome.otherwise("failed").alias("outcome")).agg(
         F.count("*").alias("calls"),
         F.max("elapsed_ms").alias("max_ms"),
-        *(quantiles[place].alias(name) for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])),
+        *(
+            quantiles[place].alias(name)
+            for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])
+        ),
     )
 
 
@@ -100,7 +109,9 @@ def scope_audit(responses: DataFrame, requests: DataFrame, calendar: TradingCale
     """
     kept = ("response_id", "request_id", "fetched_at")
     bars = bar_texts("date", "stock_id")
-    parsed = select_once(spread(responses.where(succeeded()), "response_id"), *kept, bars=bars).dropna(subset="bars")
+    parsed = select_once(
+        spread(responses.where(succeeded()), "response_id"), *kept, bars=bars
+    ).dropna(subset="bars")
     days = F.array_compact(F.transform("bars.date", lambda text: to_day(text)))
     contents = select_once(parsed, *kept, symbols=F.col("bars.stock_id"), days=days)
     asked = _with_request(contents, requests, "data_id", "start_date", "end_date", how="inner")

@@ -55,7 +55,11 @@ def changes_between_crawls(calls: DataFrame) -> DataFrame:
     later = placed.dropna(subset="previous").select(*key, "values")
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
-    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _TRACKED for side in ("old", "new")]
+    sides = [
+        F.col(f"{side}.{name}").alias(f"{side}_{name}")
+        for name in _TRACKED
+        for side in ("old", "new")
+    ]
     compared = earlier.toDF(*key, "old").join(later.toDF(*key, "new"), key, "full")
     return compared.select(*key, change.alias("change"), *sides).dropna(subset="change")
 
@@ -65,7 +69,9 @@ def lineages(calls: DataFrame) -> DataFrame:
 
     Each id is linked only to its name's least id, which connects the same ids as all pairs would.
     """
-    names = materialize(sightings(calls, ["uniquename"]).select("id", "uniquename").distinct(), "names")
+    names = materialize(
+        sightings(calls, ["uniquename"]).select("id", "uniquename").distinct(), "names"
+    )
     holders = names.dropna().groupBy("uniquename").agg(F.min("id").alias("holder"))
     links = balanced_join(names, holders, ["uniquename"], "left").select("id", "holder")
     roots = connected_components(links).toDF("id", "root")

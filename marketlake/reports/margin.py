@@ -14,7 +14,7 @@ _FLOWS = ("margin_buy", "margin_sell", "margin_repaid", "short_sell", "short_cov
 
 
 def valued_balances(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Each day's margin balance valued at the latest known close, and short sales relative to it."""
+    """Each day's margin balance valued at the latest known close, and the short ratio."""
     closes = priced_bars(history).select(
         *BAR_KEY, F.col("trade_date").alias("price_date"), "close_price"
     )

@@ -35,7 +35,9 @@ def most_traded(history: DataFrame, places: int = 10) -> DataFrame:
     traded = _traded_values(history)
     money = F.col("trading_money")
     ranking = Window.partitionBy("trade_date").orderBy(money.desc(), "stock_id")
-    leaders = traded.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    leaders = traded.withColumn("place", F.row_number().over(ranking)).where(
+        F.col("place") <= places
+    )
     totals = traded.groupBy("trade_date").agg(F.sum(money.cast("double")).alias("total"))
     return leaders.join(totals, "trade_date").select(
         "trade_date", "place", "stock_id", money, (money / F.col("total")).alias("day_share")

@@ -49,7 +49,11 @@ def required_field_counts(lines: DataFrame) -> DataFrame:
         "ragged_lines",
         checked,
         loadable.alias("loadable"),
-        F.inline(F.arrays_zip(names, *(F.coalesce(n, F.array()).alias(n) for n in ("written", "converted")))),
+        F.inline(
+            F.arrays_zip(
+                names, *(F.coalesce(n, F.array()).alias(n) for n in ("written", "converted"))
+            )
+        ),
     )
     return per_column.fillna(0).fillna(True).select(
         "file_id",
@@ -94,9 +98,13 @@ def spread_mismatches(history: DataFrame, calendar: TradingCalendar) -> DataFram
         "spread",
     )
     error = F.abs(F.col("close_price") - F.col("previous_close") - F.col("spread"))
-    skipped = calendar.days_before(F.col("trade_date")) - calendar.days_through(F.col("previous_date"))
+    skipped = calendar.days_before(F.col("trade_date")) - calendar.days_through(
+        F.col("previous_date")
+    )
     cause = F.when(skipped > 0, "gap").when(F.col("spread") == 0, "zero_spread").otherwise("other")
-    return paired.where(error > _SPREAD_LEEWAY).withColumns({"skipped_days": skipped, "cause": cause})
+    return paired.where(error > _SPREAD_LEEWAY).withColumns(
+        {"skipped_days": skipped, "cause": cause}
+    )
 
 
 def reconcile_sources(history: DataFrame, lines: DataFrame) -> DataFrame:
@@ -126,7 +134,9 @@ def upsert_effects(history: DataFrame, records: DataFrame) -> DataFrame:
     bars = decode_records(spread(records, "record_id")).select("record_id", *BAR_COLUMNS)
     batch = latest(bars.where(all_filled(BAR_KEY)), BAR_KEY, ["record_id"])
     stored, pushed = F.col("stored"), F.struct(*BAR_VALUES)
-    action = F.when(stored.isNull(), "insert").when(stored == pushed, "unchanged").otherwise("update")
+    action = F.when(stored.isNull(), "insert").when(
+        stored == pushed, "unchanged"
+    ).otherwise("update")
     changed = F.when(stored != pushed, F.array_join(_differences(stored, pushed), ","))
     return batch.join(_packed(current_bars(history), "stored"), list(BAR_KEY), "left").select(
         *BAR_KEY, "record_id", action.alias("action"), changed.alias("changed_columns")

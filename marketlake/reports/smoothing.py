@@ -37,7 +37,9 @@ def _indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = [starts[lengths > n] + n for n in range(lengths.max(initial=0))]
         averages = [_smooth(closes, steps, 2 / (span + 1), seeded_by=1) for span in _EMA_SPANS]
         strength = pa.array(_relative_strength(closes, steps), from_pandas=True)
-        yield pa.record_batch([batch["stock_id"].take(symbol), days, *averages, strength], _INDICATORS.names)
+        yield pa.record_batch(
+            [batch["stock_id"].take(symbol), days, *averages, strength], _INDICATORS.names
+        )
 
 
 def _relative_strength(closes: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -50,7 +52,9 @@ def _relative_strength(closes: np.ndarray, steps: list[np.ndarray]) -> np.ndarra
         return 100 * gains / (gains + losses)
 
 
-def _smooth(values: np.ndarray, steps: list[np.ndarray], weight: float, seeded_by: int) -> np.ndarray:
+def _smooth(
+    values: np.ndarray, steps: list[np.ndarray], weight: float, seeded_by: int
+) -> np.ndarray:
     """Per symbol, start with the mean of the first values, then move towards each new one.
 
     Before the mean is complete, the result is NaN.

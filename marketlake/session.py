@@ -40,9 +40,13 @@ def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions inside the block.
 
-    The lineage stays, so the blocks of a lost executor are computed again.
+    The lineage stays, so the blocks of a lost executor are computed again. Adaptive execution may
+    size the cached partitions, as it does any others.
     """
-    rows.persist()
+    with tuned(
+        rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    ):
+        rows.persist()
     try:
         yield rows
     finally:

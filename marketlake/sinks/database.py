@@ -66,7 +66,9 @@ class Database:
             raise ValueError("set spark.marketlake.jdbc.url to a database that executors can reach")
         home = f"{shared.path}/marketlake/derby-{spark.sparkContext.applicationId}"
         Folder(spark, f"file:{home}").create()
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
+        spark._jvm.System.getProperties().putIfAbsent(
+            "derby.stream.error.file", f"{home}/derby.log"
+        )
         return cls(spark, f"jdbc:derby:{home}/data;create=true")
 
     def table(self, name: str, key: Sequence[str] = ()) -> "DatabaseTable":
@@ -142,7 +144,9 @@ class DatabaseTable:
         options = {**self.database.options, "dbtable": table, "fetchsize": _ROWS_PER_TRIP}
         if split_on:
             column = self._sql.quote(split_on)
-            low, high = self.database.single_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+            low, high = self.database.single_row(
+                f"SELECT MIN({column}), MAX({column}) FROM {table}"
+            )
             if low is not None:
                 options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
                 options |= {"numPartitions": self.database.connections}

@@ -6,7 +6,9 @@ from pyspark.sql.types import StructField, StructType
 
 from marketlake.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, MAX_SYMBOL_LENGTH, STRING
 
-_TYPES = {BOOLEAN: "BOOLEAN", DATE: "DATE", DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT"}
+_TYPES = {
+    BOOLEAN: "BOOLEAN", DATE: "DATE", DOUBLE: "DOUBLE PRECISION", INT: "INTEGER", LONG: "BIGINT"
+}
 
 
 class StandardSql:
@@ -41,7 +43,8 @@ class StandardSql:
 
     def insert(self, source: str, target: str, columns: Sequence[str]) -> str:
         names = self.quote(*columns)
-        return f"INSERT INTO {self.quote(target)} ({names}) SELECT {names} FROM {self.quote(source)}"
+        staged = f"SELECT {names} FROM {self.quote(source)}"
+        return f"INSERT INTO {self.quote(target)} ({names}) {staged}"
 
     def upsert(self, source: str, target: str, columns: Sequence[str], key: Sequence[str]) -> str:
         names = [self.quote(column) for column in columns]

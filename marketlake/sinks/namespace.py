@@ -38,17 +38,27 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self._name = _identifier(name)
-        path = Folder(spark, location).path
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(path)}")
+        self._path = Folder(spark, location).uri()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_literal(self._path)}")
 
     def declare(self, table: TableDeclaration) -> None:
-        """Create the table if it is absent. An existing one keeps its rows and its schema."""
-        layout = f"PARTITIONED BY ({_identifier(table.partitioned_by)})" if table.partitioned_by else ""
+        """Create the table if it is absent. An existing one keeps its rows and its schema.
+
+        A catalog without a metastore forgets its tables with the session. Declaring them again
+        finds the rows that are stored at their location.
+        """
+        name, column = self._qualified(table.name), table.partitioned_by
+        layout = f"PARTITIONED BY ({_identifier(column)})" if column else ""
+        folder = Folder(self.spark, self._path) / table.name
+        is_new = not self.spark.catalog.tableExists(name)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} ({table.schema.toDDL()}) "
-            f"USING parquet {layout} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) "
+            f"USING parquet {layout} LOCATION {_literal(folder.path)} "
             f"TBLPROPERTIES ('{_REQUIRED}' = {_literal(json.dumps(list(table.required)))})"
         )
+        folder.create()
+        if is_new and column and folder.names():
+            self.spark.catalog.recoverPartitions(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows by column name. A null in a required column fails the whole load."""

@@ -32,7 +32,7 @@ def by_month(source: str) -> Partitioning:
 
 
 def by_label(source: str) -> Partitioning:
-    """One folder per label. The label also stays in the rows, as a folder name can't hold any text."""
+    """One folder per label. The label stays in the rows too, as not every text names a folder."""
     return Partitioning(source, f"{source}_folder", STRING, folder_name)
 
 

@@ -12,6 +12,7 @@ from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
 from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
+_DECLARATION = "_DECLARATION"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -19,7 +20,10 @@ _PUBLISHED = "_PUBLISHED"
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make a write of ``rows`` fail, and so commit nothing, if one of ``columns`` holds a null."""
     return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"required column {name} is null")) for name in columns}
+        {
+            name: F.coalesce(name, F.raise_error(f"required column {name} is null"))
+            for name in columns
+        }
     )
 
 
@@ -39,10 +43,21 @@ class ParquetTable:
         self.partitioning = partitioning
 
     def create_if_absent(self) -> None:
-        self.folder.create()
+        """Create the table, or make sure that the existing one is declared the same way.
+
+        Writing with other columns would silently lose the stored ones in the next rewrite.
+        """
+        layout = f" PARTITIONED BY ({', '.join(self._levels())})" if self._levels() else ""
+        declared = self.schema.simpleString() + layout
+        stored = self.folder.read_text(_DECLARATION)
+        if not stored:
+            self.folder.write_text(_DECLARATION, declared)
+        elif stored != declared:
+            raise ValueError(f"{self.folder.path} is declared as {stored}, not as {declared}")
 
     def append(self, rows: DataFrame) -> None:
         """Add the declared columns of ``rows``, creating the table if it is absent."""
+        self.create_if_absent()
         with wide_writing(rows.sparkSession):
             self._writer(self._arranged(rows)).mode("append").parquet(self.folder.path)
 
@@ -73,12 +88,17 @@ class ParquetTable:
 
     def _overwrite(self, arranged: DataFrame) -> None:
         """Replace exactly the partitions that ``arranged`` has rows for."""
-        writer = self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self.create_if_absent()
+        writer = self._writer(arranged).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        )
         with wide_writing(arranged.sparkSession):
             writer.parquet(self.folder.path)
 
     def _scan(self, base: Folder, parts: Sequence[str] | None = None) -> DataFrame:
-        levels = {name: kind for name, kind in self._levels().items() if name not in self.schema.names}
+        levels = {
+            name: kind for name, kind in self._levels().items() if name not in self.schema.names
+        }
         reader = self.spark.read.schema(struct(self.schema, **levels))
         with quick_listing(self.spark):
             if parts is None:
@@ -91,23 +111,26 @@ class BatchTable(ParquetTable):
     """A table that grows by numbered batches. Writing a batch again replaces it."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.create_if_absent()
         self._overwrite(self._arranged(rows).withColumn("batch", F.lit(batch_id).cast(LONG)))
 
     def _levels(self) -> dict[str, DataType]:
         return {**super()._levels(), "batch": LONG}
 
 
+class SideTable(BatchTable):
+    """A batch table for the few rows that a job sets aside, which it gathers into few files."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).hint("rebalance")
+
+
 class PartitionedTable(ParquetTable):
     """A table whose partitions can be replaced without touching the others."""
 
     def partitions(self) -> set[str]:
         """The values of the stored partitions, as they stand in the folder names."""
         prefix = f"{self.partitioning.column}="
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{self.folder.path} isn't partitioned by {self.partitioning.column}")
-        return {name.removeprefix(prefix) for name in names}
+        return {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """Read stored partitions without even listing the files of the others."""
@@ -177,11 +200,20 @@ class KeyedTable(PartitionedTable):
             self.overwrite_partitions(combine(self.read().limit(0), batch, self.key))
             return self.partitions()
         with cached(batch):
-            values = batch.select(self.partitioning.value().cast("string")).distinct()
-            touched = {value for (value,) in values.collect()}
+            touched = self._touched_by(batch)
             merged = combine(self.read_partitions(touched & stored), batch, self.key)
             if touched & stored:
                 self.rewrite_partitions(merged)
             elif touched:
                 self.overwrite_partitions(merged)
         return touched & self.partitions()
+
+    def keys_near(self, batch: DataFrame) -> DataFrame:
+        """The stored keys in the partitions that ``batch`` falls in, to prepare a merge."""
+        self.create_if_absent()
+        self.recover()
+        return self.read_partitions(self._touched_by(batch) & self.partitions()).select(*self.key)
+
+    def _touched_by(self, batch: DataFrame) -> set[str]:
+        partitions = batch.select(self.partitioning.value().cast("string")).distinct()
+        return {value for (value,) in partitions.collect()}

@@ -80,8 +80,8 @@ class SideOutputs:
         self.folder = Folder(spark, location)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and return them as read back."""
-        return self.table(name).replace(rows)
+        """Store ``rows``, in few files however thinly they are spread, and read them back."""
+        return self.table(name).replace(rows.hint("rebalance"))
 
     def read(self, name: str) -> DataFrame:
         """What the latest run set aside under ``name``."""

@@ -56,7 +56,9 @@ class Warehouse:
         table = self._current()
         first, last = first_day.isoformat(), last_day.isoformat()
         rows = table.read_partitions([day for day in table.partitions() if first <= day <= last])
-        return rows.where(F.col("trade_date").between(day_literal(first_day), day_literal(last_day)))
+        return rows.where(
+            F.col("trade_date").between(day_literal(first_day), day_literal(last_day))
+        )
 
     def rewrite_days(
         self,

@@ -21,7 +21,9 @@ _CALL_COLUMNS = INPUTS["catalog_pages"].names
 
 def page_url(endpoint: str) -> Column:
     """The address of a row's ``page_no`` of its ``category``, which the API calls a group."""
-    return build_url(endpoint, category=F.lit("COURSE"), groups=F.col("category"), page=F.col("page_no"))
+    return build_url(
+        endpoint, category=F.lit("COURSE"), groups=F.col("category"), page=F.col("page_no")
+    )
 
 
 class CatalogApi(Protocol):
@@ -50,7 +52,9 @@ class LiveCatalogApi:
 
     def pages(self, plans: DataFrame) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(1), F.col("planned_pages").cast("int")))
-        wanted = plans.where(F.col("planned_pages") > 0).select(*CRAWL_KEY, numbers.alias("page_no"))
+        wanted = plans.where(F.col("planned_pages") > 0).select(
+            *CRAWL_KEY, numbers.alias("page_no")
+        )
         return self._call(wanted).select(*_CALL_COLUMNS)
 
     def _call(self, pages: DataFrame) -> DataFrame:

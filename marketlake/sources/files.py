@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
-from marketlake.storage import Location, materialize
+from marketlake.storage import Location, materialize, quick_listing
 
 
 def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame, DataFrame]:
@@ -17,7 +17,9 @@ def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame
     lines, and only the splits' line counts meet to give the offsets. A file's id is a hash of its
     path, so it is the same in every run.
     """
-    scanned = spark.read.text([os.fspath(location) for location in locations]).select(
+    with quick_listing(spark):
+        text = spark.read.text(list(map(os.fspath, locations)), recursiveFileLookup=True)
+    scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -27,8 +29,12 @@ def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame
     splits = lines.groupBy("file_id", "split").agg(
         F.min("read_order").alias("first_read"), F.count("*").alias("lines")
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split")) - F.col("lines")
-    offsets = splits.select("file_id", "split", (lines_before - F.col("first_read")).alias("offset"))
+    lines_before = F.sum("lines").over(
+        Window.partitionBy("file_id").orderBy("split")
+    ) - F.col("lines")
+    offsets = splits.select(
+        "file_id", "split", (lines_before - F.col("first_read")).alias("offset")
+    )
     numbered = lookup(lines, offsets, ["file_id", "split"]).select(
         "file_id", (F.col("read_order") + F.col("offset") + 1).alias("line_no"), "line_text"
     )

@@ -7,14 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import build_url
-from marketlake.operators.joins import balanced_join
+from marketlake.operators.joins import balanced_join, lookup
 from marketlake.operators.keyed import latest
 from marketlake.operators.replies import succeeded
+from marketlake.operators.shaping import estimated_bytes
 from marketlake.sources.http import HttpClient
 
 # The query parameters of a call, which are columns of a request.
 PARAMETERS = ("dataset", "data_id", "start_date", "end_date")
 REPLY_COLUMNS = ("response_id", "fetched_at", "elapsed_ms", "http_status", "body")
+# Requests this many times smaller than a recording, such as one batch of a stream, can ask for
+# only a part of it. That part is then picked out before any body is shuffled.
+_FEW_REQUESTS_RATIO = 100
 
 
 def request_url(endpoint: str) -> Column:
@@ -28,7 +32,7 @@ class PriceApi(Protocol):
         """Each request once, with the ``REPLY_COLUMNS`` added. Without a reply they are null."""
 
     def keep_calling(self, requests: DataFrame) -> DataFrame:
-        """Call each request until it succeeds, from ``next_attempt`` on and at most ``tries`` times.
+        """Call each request until it succeeds, at most ``tries`` times from ``next_attempt`` on.
 
         Returns ``request_id``, ``attempt`` and the ``REPLY_COLUMNS`` of each call made.
         """
@@ -66,8 +70,14 @@ class RecordedPriceApi:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         order = [-F.col("response_id")] if self.first_call else [succeeded(), "response_id"]
-        replies = latest(self.responses.select("request_id", *REPLY_COLUMNS), ["request_id"], order)
-        return requests.join(replies.hint("merge"), "request_id", "left")
+        responses = self.responses.select("request_id", *REPLY_COLUMNS)
+        if _FEW_REQUESTS_RATIO * estimated_bytes(requests) < estimated_bytes(responses):
+            responses = lookup(
+                responses, requests.select("request_id"), ["request_id"], "left_semi"
+            )
+        # Bodies compress so well that Spark would take them for small enough to broadcast.
+        replies = latest(responses, ["request_id"], order).hint("merge")
+        return requests.join(replies, "request_id", "left")
 
     def keep_calling(self, requests: DataFrame) -> DataFrame:
         """Replays each attempt's first response. The calls end where the recording has a hole."""

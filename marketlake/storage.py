@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._here).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._here)
 
@@ -52,7 +56,18 @@ class Folder:
 
     def mark(self, marker: str) -> None:
         """Put an empty marker file into the folder."""
-        self._files.create(self._entry(marker)).close()
+        self.write_text(marker, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._entry(name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """A small file's content; empty if there is no such file."""
+        if not self.has(name):
+            return ""
+        with closing(self._files.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
 
     def change_mark(self, old: str, new: str) -> None:
         if not self._files.rename(self._entry(old), self._entry(new)):

@@ -32,7 +32,7 @@ from marketlake.schemas import (
 )
 from marketlake.session import cached
 from marketlake.sinks.partitioning import by_day, by_hash
-from marketlake.sinks.tables import BatchTable, KeyedTable, PartitionedTable
+from marketlake.sinks.tables import BatchTable, KeyedTable, PartitionedTable, SideTable
 from marketlake.sources.price_api import PriceApi
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
 from marketlake.tables import BY_TRADE_MONTH, keyed_bars
@@ -47,15 +47,19 @@ class AppendBars(StreamJob):
 
     def _declare_tables(self) -> None:
         self.table = BatchTable(self.spark, self.path("bars"), struct(struct(request_id=LONG), BAR))
-        failure = struct(request_id=LONG, data_id=STRING, http_status=INT, failure=STRING, message=STRING)
-        self.failed_requests = BatchTable(self.spark, self.path("failed_requests"), failure)
+        failure = struct(
+            request_id=LONG, data_id=STRING, http_status=INT, failure=STRING, message=STRING
+        )
+        self.failed_requests = SideTable(self.spark, self.path("failed_requests"), failure)
 
     def start(self, requests: DataFrame, api: PriceApi) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
             replies = api.answer(distinct_requests(batch))
             with cached(decode_replies(replies, "request_id", "data_id", "http_status")) as decoded:
                 self.failed_requests.write_batch(failures_of(decoded), batch_id)
-                deliveries = balanced_join(batch.select("request_id"), bars_of(decoded), ["request_id"])
+                deliveries = balanced_join(
+                    batch.select("request_id"), bars_of(decoded), ["request_id"]
+                )
                 self.table.write_batch(deliveries, batch_id)
 
         return self._start(requests, store)
@@ -71,14 +75,16 @@ class UpsertBars(StreamJob):
     def _declare_tables(self) -> None:
         self.table = keyed_bars(self.spark, self.path("bars"), response_id=LONG)
         rejection = struct(response_id=LONG, reason=STRING)
-        self.rejected_responses = BatchTable(self.spark, self.path("rejected_responses"), rejection)
+        self.rejected_responses = SideTable(self.spark, self.path("rejected_responses"), rejection)
 
     def start(self, responses: DataFrame) -> StreamingQuery:
         def newest(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
             return latest(stored.unionByName(new), key, ["response_id"])
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(decode_replies(spread(batch, "response_id"), "response_id", validate=True)) as decoded:
+            with cached(
+                decode_replies(spread(batch, "response_id"), "response_id", validate=True)
+            ) as decoded:
                 self.rejected_responses.write_batch(rejections_of(decoded), batch_id)
                 self.table.merge(last_bars(decoded), newest)
 
@@ -92,7 +98,7 @@ class RecordsToWarehouse(StreamJob):
         schema = struct(struct(record_id=LONG), BAR)
         self.table = BatchTable(self.spark, self.path("bars"), schema, by_day("trade_date"))
         rejection = struct(INPUTS["bar_records"], rejection=STRING)
-        self.rejected_records = BatchTable(self.spark, self.path("rejected_records"), rejection)
+        self.rejected_records = SideTable(self.spark, self.path("rejected_records"), rejection)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
@@ -109,7 +115,9 @@ class LatestBars(StreamJob):
 
     def _declare_tables(self) -> None:
         schema = struct(struct(record_id=LONG), BAR, last_received=TIMESTAMP)
-        self.table = KeyedTable(self.spark, self.path("board"), schema, ["stock_id"], by_hash("stock_id"))
+        self.table = KeyedTable(
+            self.spark, self.path("board"), schema, ["stock_id"], by_hash("stock_id")
+        )
 
     def start(self, records: DataFrame) -> StreamingQuery:
         bars = _keyed_records(records).withColumnRenamed("received_at", "last_received")
@@ -128,9 +136,13 @@ class DailyTotals(StreamJob):
 
     def _declare_tables(self) -> None:
         amounts = struct(trading_volume=LONG, trading_money=LONG)
-        share = struct(amounts, stock_id=STRING, trade_date=DATE, record_id=LONG, first_record_id=LONG)
+        share = struct(
+            amounts, stock_id=STRING, trade_date=DATE, record_id=LONG, first_record_id=LONG
+        )
         total = struct(struct(trade_date=DATE, symbols=LONG, revised_symbols=LONG), amounts)
-        self._shares = KeyedTable(self.spark, self.path("contributions"), share, BAR_KEY, BY_TRADE_MONTH)
+        self._shares = KeyedTable(
+            self.spark, self.path("contributions"), share, BAR_KEY, BY_TRADE_MONTH
+        )
         self.table = PartitionedTable(self.spark, self.path("totals"), total, BY_TRADE_MONTH)
 
     def start(self, records: DataFrame) -> StreamingQuery:

@@ -28,9 +28,13 @@ class SlotOutcomes(StreamJob):
 
     def _declare_tables(self) -> None:
         counts = dict.fromkeys(self._COUNTS, LONG)
-        schema = struct(slot_start=TIMESTAMP, market=STRING, **counts, max_elapsed_ms=INT, batch_id=LONG)
+        schema = struct(
+            slot_start=TIMESTAMP, market=STRING, **counts, max_elapsed_ms=INT, batch_id=LONG
+        )
         key = ["slot_start", "market"]
-        self.table = KeyedTable(self.spark, self.path("outcomes"), schema, key, by_month("slot_start"))
+        self.table = KeyedTable(
+            self.spark, self.path("outcomes"), schema, key, by_month("slot_start")
+        )
 
     def start(self, responses: DataFrame, requests: ParquetTable) -> StreamingQuery:
         """``requests`` is read anew for each batch, as it grows while the stream runs."""
@@ -47,12 +51,17 @@ class SlotOutcomes(StreamJob):
             self.table.merge(self._added_up(labelled, "slot_start", market_label()), add)
 
         status = F.col("http_status")
-        conditions = [F.lit(True), succeeded(), status.isNull(), status != 200, F.col("attempt") > 1]
+        conditions = [
+            F.lit(True), succeeded(), status.isNull(), status != 200, F.col("attempt") > 1
+        ]
         calls = responses.select(
             "request_id",
             slot_start(F.col("fetched_at")).alias("slot_start"),
             F.col("elapsed_ms").alias("max_elapsed_ms"),
-            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in zip(self._COUNTS, conditions)),
+            *(
+                F.when(holds, 1).otherwise(0).alias(name)
+                for name, holds in zip(self._COUNTS, conditions)
+            ),
         )
         return self._start(calls, store)
 
@@ -81,7 +90,9 @@ class OverdueRequests(StreamJob):
         schema = struct(
             request_id=LONG, data_id=STRING, sent_at=TIMESTAMP, deadline=TIMESTAMP, overdue=BOOLEAN
         )
-        self.table = KeyedTable(self.spark, self.path("overdue"), schema, ["request_id"], by_month("sent_at"))
+        self.table = KeyedTable(
+            self.spark, self.path("overdue"), schema, ["request_id"], by_month("sent_at")
+        )
 
     def start(self, requests: DataFrame, responses: DataFrame) -> StreamingQuery:
         def span(moment: str) -> Column:
@@ -130,8 +141,12 @@ class DeadLetters(StreamJob):
     def _declare_tables(self) -> None:
         request = struct(request_id=LONG, data_id=STRING, sent_at=TIMESTAMP)
         call = struct(response_id=LONG, http_status=INT, fetched_at=TIMESTAMP)
-        attempt = struct(request, call, on_failure=STRING, attempt=INT, done=BOOLEAN, failed=BOOLEAN)
-        letter = struct(request, state=STRING, attempts=INT, last_status=INT, last_fetched_at=TIMESTAMP)
+        attempt = struct(
+            request, call, on_failure=STRING, attempt=INT, done=BOOLEAN, failed=BOOLEAN
+        )
+        letter = struct(
+            request, state=STRING, attempts=INT, last_status=INT, last_fetched_at=TIMESTAMP
+        )
         key, months = ["request_id", "attempt"], by_month("sent_at")
         self._attempts = KeyedTable(self.spark, self.path("attempts"), attempt, key, months)
         self.table = PartitionedTable(self.spark, self.path("dead_letters"), letter, months)
@@ -149,7 +164,9 @@ class DeadLetters(StreamJob):
             months = self._attempts.merge(balanced_join(batch, details, ["request_id"]), newest)
             self.table.overwrite_partitions(_given_up(self._attempts.read_partitions(months)))
 
-        calls = responses.select("request_id", "attempt", "response_id", "http_status", "fetched_at")
+        calls = responses.select(
+            "request_id", "attempt", "response_id", "http_status", "fetched_at"
+        )
         return self._start(calls.withColumns({"done": succeeded(), "failed": ~succeeded()}), store)
 
     def read(self) -> DataFrame:
@@ -173,4 +190,5 @@ def _given_up(attempts: DataFrame) -> DataFrame:
 def _requests_of(calls: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """The distinct requests behind a batch of calls."""
     called = calls.select("request_id").distinct()
-    return distinct_requests(requests.select("request_id", *columns)).join(called, "request_id", "left_semi")
+    delivered = requests.select("request_id", *columns)
+    return distinct_requests(balanced_join(delivered, called, ["request_id"], "left_semi"))

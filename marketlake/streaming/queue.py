@@ -22,7 +22,9 @@ class RouteRequests(StreamJob):
 
     def _declare_tables(self) -> None:
         schema = struct(request_id=LONG, market=STRING)
-        schema = struct(schema, **{f.name: f.dataType for f in REQUEST if f.name not in schema.names})
+        schema = struct(
+            schema, **{f.name: f.dataType for f in REQUEST if f.name not in schema.names}
+        )
         self.table = BatchTable(self.spark, self.path("routed"), schema, by_label("market"))
 
     def start(self, requests: DataFrame, watchlist: DataFrame) -> StreamingQuery:
@@ -82,7 +84,9 @@ class HeavySymbols(StreamJob):
         gathered = greatest.agg(
             F.max("deliveries").alias("total_deliveries"),
             F.collect_list(counter).alias("counters"),
-            F.when(F.count("data_id") > self.COUNTERS, F.min("deliveries")).otherwise(0).alias("cut"),
+            F.when(
+                F.count("data_id") > self.COUNTERS, F.min("deliveries")
+            ).otherwise(0).alias("cut"),
         )
         kept = F.filter("counters", lambda entry: entry["deliveries"] > F.col("cut"))
         lowered = F.transform(

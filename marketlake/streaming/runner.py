@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.operators.shaping import is_small
 from marketlake.schemas import INPUTS
 from marketlake.session import cores, tuned
 from marketlake.sinks.tables import ParquetTable
@@ -52,13 +53,14 @@ def replay(table: DataFrame, inbox: Location, batches: int = 3) -> DataFrame:
     A table that is one folder of enough files is followed where it lies. Any other is first dealt
     into files under ``inbox``.
     """
-    files = table.inputFiles()
+    spark, files = table.sparkSession, table.inputFiles()
     folders = {file.rpartition("/")[0] for file in files}
     if len(files) >= batches and len(folders) == 1:
         per_batch = math.ceil(len(files) / batches)
-        return follow(table.sparkSession, unquote(folders.pop()), table.schema, per_batch)
-    table.repartition(batches).write.parquet(os.fspath(inbox))
-    return follow(table.sparkSession, inbox, table.schema, files_per_batch=1)
+        return follow(spark, unquote(folders.pop()), table.schema, per_batch)
+    per_batch = 1 if is_small(table) else cores(spark)
+    table.repartition(batches * per_batch).write.parquet(os.fspath(inbox))
+    return follow(spark, inbox, table.schema, per_batch)
 
 
 def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
@@ -103,7 +105,9 @@ class StreamJob(ABC):
     def _declare_tables(self) -> None:
         """Set ``table``, which holds the result, and any other table that the job keeps."""
 
-    def _start(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def _start(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's id, to ``store``."""
 
         def store_adaptively(batch: DataFrame, batch_id: int) -> None:
@@ -121,5 +125,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store_adaptively)
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with tuned(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores(self.spark)}):
+        with tuned(
+            self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores(self.spark)}
+        ):
             return writer.start()

@@ -23,7 +23,9 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ in their last digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))

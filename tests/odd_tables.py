@@ -1,4 +1,4 @@
-"""A small data folder of awkward rows. All of it, the broken texts too, is made up for the tests."""
+"""A small data folder of awkward rows. All of it, broken texts too, is made up for the tests."""
 
 import datetime
 import json
@@ -27,7 +27,9 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in INPUTS.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), input_path(folder, name))
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), input_path(folder, name)
+        )
     return str(folder)
 
 
@@ -108,12 +110,18 @@ def _history(rng: random.Random, calendar: list[datetime.date]) -> list[tuple]:
     for _ in range(300):
         volume, money, trades = rng.choices([None, 0, -5, 7, 2**40], [1, 1, 1, 6, 2], k=3)
         prices = rng.choices([None, 0.0, -1.5, 10.0, 12345678.9], [1, 1, 1, 12, 1], k=5)
-        bars.append((rng.choice(odd_days), rng.choice([*SYMBOLS, None]), volume, money, *prices, trades))
+        bars.append(
+            (rng.choice(odd_days), rng.choice([*SYMBOLS, None]), volume, money, *prices, trades)
+        )
     for _ in range(300):
         close = rng.choices([11.0, 12.0, None], [6, 1, 1])[0]
-        bars.append((datetime.date(2025, 6, 2), "0050", 1000, 2**40, 10.0, 11.5, 9.5, close, -0.25, 7))
+        bars.append(
+            (datetime.date(2025, 6, 2), "0050", 1000, 2**40, 10.0, 11.5, 9.5, close, -0.25, 7)
+        )
     rng.shuffle(bars)
-    moments = [datetime.datetime(2025, 4, 1) + datetime.timedelta(days) for days in (-200, -1, 0, 1, 90)]
+    moments = [
+        datetime.datetime(2025, 4, 1) + datetime.timedelta(days) for days in (-200, -1, 0, 1, 90)
+    ]
     return [(3 * number, rng.choice(moments), *bar) for number, bar in enumerate(bars)]
 
 
@@ -141,13 +149,21 @@ def _odd_bars(rng: random.Random) -> list[object]:
         *({"date": day} for day in ("2025", "2025-02-30", "2025-6-2", "114/06/03", None, 20250602)),
         *({"date": day} for day in (" 2025-06-02", "2025-06-02\n", "2024-02-29", "1500-03-01")),
         *({"stock_id": symbol} for symbol in (*SYMBOLS, None, 2330, "a:b]")),
-        *({"Trading_Volume": n} for n in (12.5, 12.0, "12", "+12", "1,234", 2**63, -(2**63), "", True)),
-        *({"open": n} for n in ("--", "NaN", "1e999", "1d", " 1", "1e3", ".5", None, [1], {"a": 1})),
+        *(
+            {"Trading_Volume": n}
+            for n in (12.5, 12.0, "12", "+12", "1,234", 2**63, -(2**63), "", True)
+        ),
+        *(
+            {"open": n}
+            for n in ("--", "NaN", "1e999", "1d", " 1", "1e3", ".5", None, [1], {"a": 1})
+        ),
         {"remark": None},
         {"Open": 1},
     ]
     shuffled = dict(rng.sample(list(api_bar().items()), 10))
-    nine_and_another = {name.replace("spread", "change"): value for name, value in api_bar().items()}
+    nine_and_another = {
+        name.replace("spread", "change"): value for name, value in api_bar().items()
+    }
     no_bars = [None, 7, "text", [], {}, json.dumps(api_bar())]
     return [*(api_bar(**change) for change in changes), shuffled, nine_and_another, *no_bars]
 
@@ -174,7 +190,9 @@ def _responses(rng: random.Random) -> list[tuple]:
         api_body(*long_range),
         api_body(*long_range[1:]),
     ]
-    messages = ['{"msg":" wait\\n\\u66f4 "}', '{"msg":null}', '{"msg":{"a":1}}', '{"msg":"cut', None]
+    messages = [
+        '{"msg":" wait\\n\\u66f4 "}', '{"msg":null}', '{"msg":{"a":1}}', '{"msg":"cut', None
+    ]
     calls = [(request, 1, 200, body) for request, body in enumerate(bodies)]
     for request in range(len(bodies), 210):
         for attempt in sorted(rng.choices(range(1, 6), k=rng.choice([0, 1, 4, 12]))):
@@ -212,10 +230,27 @@ def _price_files() -> dict[int, list[str | None]]:
     quoted_header = ",".join(f'"{name}"' for name in PRICE_HEADER.split(","))
     odd_days = ["2025/06-02", "2025-06-02 25:00:00", "2025-06-02T00:00:00", "114/06/03", "2025", ""]
     return {
-        1: [BOM + PRICE_HEADER, good, good, "", PRICE_HEADER, quoted_header, f"2025/06/03,50,{values}"],
-        2: [BOM + quoted_header, f'"2025/06/09 13:30:00","q""u,o\\te",{values}', f"2020-01-01, 7,{values}"],
-        3: [",".join(reversed(line.split(","))) for line in (PRICE_HEADER, good.replace("11,", "12,"))],
-        4: [PRICE_HEADER, good, good + ",", good[:-2], f'2025-06-02,"0050,{values}', " ", good + '"'],
+        1: [
+            BOM + PRICE_HEADER,
+            good,
+            good,
+            "",
+            PRICE_HEADER,
+            quoted_header,
+            f"2025/06/03,50,{values}",
+        ],
+        2: [
+            BOM + quoted_header,
+            f'"2025/06/09 13:30:00","q""u,o\\te",{values}',
+            f"2020-01-01, 7,{values}",
+        ],
+        3: [
+            ",".join(reversed(line.split(",")))
+            for line in (PRICE_HEADER, good.replace("11,", "12,"))
+        ],
+        4: [
+            PRICE_HEADER, good, good + ",", good[:-2], f'2025-06-02,"0050,{values}', " ", good + '"'
+        ],
         5: [PRICE_HEADER, *(f"{day},0050,{values}" for day in odd_days), f'2025-06-02,"",{values}'],
         6: [PRICE_HEADER, '2025-06-04,0050,12.5,"1,234",--,X0.00,,NaN,1e999, 7', "," * 9],
         7: [PRICE_HEADER.replace("Change", "change"), good],
@@ -233,13 +268,19 @@ def _margin_files() -> dict[int, list[str | None]]:
     )
     first = ["2025-06-02,0050,5,2,1,100,1,0,10,", '2025-06-03,0050,5,2,1,102,1,0,12,"a, ""b"""']
     later = ["2025-06-08,0050,5,2,1,90,1.5,0,13,", "2025-06-09,0050,,0,0,0,0,0,-0,更正"]
-    odd = ["2020-01-01,0050,0,0,0,7,0,0,1,", "2025-06-02,777,1,1,1,1,1,1,1,", ",,1,1,1,1,1,1,1,", "1,2"]
+    odd = [
+        "2020-01-01,0050,0,0,0,7,0,0,1,", "2025-06-02,777,1,1,1,1,1,1,1,", ",,1,1,1,1,1,1,1,", "1,2"
+    ]
     return {
         101: [header, *first, header, "", *odd],
         102: [BOM + header, *first[:1], *later],
         103: [header, *odd],
         104: [header, *later],
-        105: ["stock_id,Note,note,,a.b `c`,rate,big", f"007,1,x,2025-01-01,-0.0,1,{2**63}", "7,01,,,0,2.5,1"],
+        105: [
+            "stock_id,Note,note,,a.b `c`,rate,big",
+            f"007,1,x,2025-01-01,-0.0,1,{2**63}",
+            "7,01,,,0,2.5,1",
+        ],
         106: ["stock_id,unused"],
         107: [None, "1,2"],
     }
@@ -267,7 +308,9 @@ def _product(rng: random.Random) -> object:
         "price": rng.choice([100, 250.5, "300", "free", None, 0, -5]),
         "averageRating": rng.choice([4.5, 3, None]),
         "numRating": rng.choice([0, 2, 10, 2.5]),
-        "owner": rng.choice([{"name": rng.choice(texts)}] * 9 + [{}, None, "someone", [{"name": "x"}]]),
+        "owner": rng.choice(
+            [{"name": rng.choice(texts)}] * 9 + [{}, None, "someone", [{"name": "x"}]]
+        ),
         "numSoldTickets": rng.choice([0, 5, "5", 90, -1, None]),
         "metaDescription": rng.choice(texts),
         "coverImage": rng.choice([{"url": "https://img.example/1", "width": 1}, None]),
@@ -278,15 +321,24 @@ def _product(rng: random.Random) -> object:
 
 
 def _catalog(rng: random.Random) -> list[tuple]:
-    pagings = [(7, 2), (6, 2), ("4", "2"), (0, 2), (5, 0), (-1, 2), (2.5, 1), (None, 2), (10**12, 3)]
+    pagings = [
+        (7, 2), (6, 2), ("4", "2"), (0, 2), (5, 0), (-1, 2), (2.5, 1), (None, 2), (10**12, 3)
+    ]
     calls = []
     for crawl, (count, limit) in enumerate(pagings + pagings[:2] * 6):
         category = rng.choice(["design", "Design", "photo/video & 手作"])
         for page_no in [None, *rng.choices([None, 0, 1, 1, 2, 2, 3, 4, 2000], k=6)]:
-            body = catalog_body(*(_product(rng) for _ in range(rng.randrange(4))), count=count, limit=limit)
-            outcomes = [(200, body), (200, body[:-3]), (200, '{"data":{}}'), (502, body), (None, None)]
+            body = catalog_body(
+                *(_product(rng) for _ in range(rng.randrange(4))), count=count, limit=limit
+            )
+            outcomes = [
+                (200, body), (200, body[:-3]), (200, '{"data":{}}'), (502, body), (None, None)
+            ]
             calls.append((crawl, category, page_no, *rng.choices(outcomes, [16, 1, 1, 1, 1])[0]))
-    chain = [{"_id": f"link-{n // 2 * 7 % 41:02}", "uniquename": f"chain-{(n + 1) // 2}"} for n in range(80)]
+    chain = [
+        {"_id": f"link-{n // 2 * 7 % 41:02}", "uniquename": f"chain-{(n + 1) // 2}"}
+        for n in range(80)
+    ]
     calls.append((99, "unplanned", 1, 200, catalog_body(*chain)))
     whole = catalog_body({"_id": "a"}, {"_id": "b"}, count=2)
     calls += [(100, "whole", None, 200, whole), (100, "whole", 1, 200, whole)]
