@@ -8,7 +8,7 @@ median and interquartile range, which the misloaded bars themselves can't drag a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import all_filled, all_of
+from marketlake.functions.columns import all_filled, all_of, using
 from marketlake.plans.requests import DAILY_BARS, as_requests
 from marketlake.schemas import BAR_COUNTS, BAR_KEY, BAR_PRICES, BAR_VALUES
 
@@ -28,12 +28,17 @@ _TRAITS = {
 
 
 def learn(bars: DataFrame) -> DataFrame:
-    """Each symbol's number of ``bars`` and the quartiles of each trait: the model to store."""
-    quartiles = [
-        F.percentile_approx(F.expr(formula), [0.25, 0.5, 0.75], 200).alias(name)
+    """From current bars, each symbol's number of ``bars`` and the quartiles of each trait."""
+
+    def quartiles(ordered: Column) -> Column:
+        places = [(F.size(ordered) * share).cast("int") for share in (0.25, 0.5, 0.75)]
+        return F.array(*(F.get(ordered, place) for place in places))
+
+    traits = [
+        using(F.sort_array(F.collect_list(F.expr(formula))), quartiles).alias(name)
         for name, (formula, _) in _TRAITS.items()
     ]
-    return bars.groupBy("stock_id").agg(F.count("*").alias("bars"), *quartiles)
+    return bars.groupBy("stock_id").agg(F.count("*").alias("bars"), *traits)
 
 
 def score(bars: DataFrame, usual: DataFrame) -> DataFrame:

@@ -107,14 +107,16 @@ def decode_records(records: DataFrame, validate: bool = False) -> DataFrame:
     """Add the typed bar columns to records whose ``payload`` is one flat JSON object.
 
     ``rejection`` is 'unreadable' if the payload isn't a JSON object. With ``validate`` it is
-    also set unless the payload has exactly the ten fields, all filled and convertible.
+    also set unless the payload has exactly the ten fields, all filled and convertible. Only
+    rejected records keep their payload.
     """
     typed = select_once(records, "*", bar=parse_bar("payload")).select("*", *bar_columns("bar"))
     rejection = F.when(F.isnull("bar"), "unreadable")
     if validate:
         rejection = rejection.when(~all_filled(BAR_COLUMNS), "missing_or_bad_value")
         rejection = rejection.when(has_unknown_field("payload"), "unknown_field")
-    return typed.withColumn("rejection", rejection).drop("bar")
+    judged = typed.withColumn("rejection", rejection).drop("bar")
+    return judged.withColumn("payload", F.when(F.isnotnull("rejection"), F.col("payload")))
 
 
 def _parsed(replies: DataFrame) -> DataFrame:

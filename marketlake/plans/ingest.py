@@ -140,11 +140,8 @@ def preview_bars(requests: DataFrame, api: PriceApi, in_full: int = 60, ends: in
 
 def load_records(records: DataFrame, aside: SideOutputs) -> DataFrame:
     """Turn pushed JSON records into typed bars, each once. Unreadable payloads are set aside."""
-    decoded = decode_records(records.dropDuplicates(["record_id"]))
+    typed = materialize(decode_records(records.dropDuplicates(["record_id"])), "records")
     unreadable = F.isnotnull("rejection")
-    typed = materialize(
-        decoded.withColumn("payload", F.when(unreadable, F.col("payload"))), "records"
-    )
     aside.write("unreadable_records", typed.where(unreadable).select(*records.columns))
     return typed.where(~unreadable).select("record_id", *BAR_COLUMNS)
 

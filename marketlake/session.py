@@ -7,15 +7,23 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.app.name": "marketlake",
+    "spark.ui.enabled": "false",
+    # Loads and micro-batches repeat the same few hundred plans, so their code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("marketlake").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def cores(spark: SparkSession) -> int:

@@ -30,7 +30,7 @@ from marketlake.schemas import (
     TIMESTAMP,
     struct,
 )
-from marketlake.session import cached
+from marketlake.session import cached, concurrently
 from marketlake.sinks.partitioning import by_day, by_hash
 from marketlake.sinks.tables import BatchTable, KeyedTable, PartitionedTable, SideTable
 from marketlake.sources.price_api import PriceApi
@@ -103,11 +103,14 @@ class RecordsToWarehouse(StreamJob):
     def start(self, records: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
             rejected = F.isnotnull("rejection")
-            with cached(decode_records(batch, validate=True)) as decoded:
-                self.rejected_records.write_batch(decoded.where(rejected), batch_id)
-                self.table.write_batch(decoded.where(~rejected), batch_id)
+            concurrently(
+                self.spark,
+                lambda: self.rejected_records.write_batch(batch.where(rejected), batch_id),
+                lambda: self.table.write_batch(batch.where(~rejected), batch_id),
+            )
 
-        return self._start(drop_redeliveries(records, "record_id"), store)
+        decoded = decode_records(drop_redeliveries(records, "record_id"), validate=True)
+        return self._start_stateful(decoded, store)
 
 
 class LatestBars(StreamJob):
@@ -124,7 +127,7 @@ class LatestBars(StreamJob):
         board = latest(
             bars, ["stock_id"], ["trade_date", "record_id"], last_received=F.max("last_received")
         )
-        return self._start(board, lambda changed, _: self.table.upsert(changed))
+        return self._start_stateful(board, lambda changed, _: self.table.upsert(changed))
 
 
 class DailyTotals(StreamJob):

@@ -124,7 +124,9 @@ class OverdueRequests(StreamJob):
             )
         )
         known = verdicts.where(F.isnotnull("sent_at")).drop("span")
-        return self._start(known, lambda changed, _: self.table.merge(changed, list_or_clear))
+        return self._start_stateful(
+            known, lambda changed, _: self.table.merge(changed, list_or_clear)
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().where("overdue").drop("overdue")

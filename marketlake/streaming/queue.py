@@ -8,7 +8,6 @@ from pyspark.sql.types import ArrayType
 from marketlake.operators.joins import Lookup
 from marketlake.operators.markets import DEFAULT_MARKET, watched_symbols
 from marketlake.schemas import LONG, REQUEST, STRING, struct
-from marketlake.session import cached
 from marketlake.sinks.partitioning import by_label
 from marketlake.sinks.tables import BatchTable
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
@@ -33,10 +32,9 @@ class RouteRequests(StreamJob):
         market = F.coalesce("market", "listed_market", F.lit(DEFAULT_MARKET))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.table.write_batch(listed.join(batch).withColumn("market", market), batch_id)
+            self.table.write_batch(listed.join(batch).withColumn("market", market), batch_id)
 
-        return self._start(drop_redeliveries(requests, "request_id"), store)
+        return self._start_stateful(drop_redeliveries(requests, "request_id"), store)
 
 
 class HeavySymbols(StreamJob):

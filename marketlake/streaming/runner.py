@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.operators.shaping import is_small
+from marketlake.operators.shaping import estimated_bytes
 from marketlake.schemas import INPUTS
 from marketlake.session import cores, tuned
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sources.inputs import input_path
-from marketlake.storage import Folder, Location
+from marketlake.storage import NO_SIDE_FILES, Folder, Location
 
+Store = Callable[[DataFrame, int], object]
+
+_SMALLEST_FILE_BYTES = 2**18
 _STATE = "spark.sql.streaming.stateStore"
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 # State is never evicted, so it is kept on disk and only its changes are checkpointed.
 _STATE_ON_DISK = {
     f"{_STATE}.providerClass": (
@@ -58,7 +60,7 @@ def replay(table: DataFrame, inbox: Location, batches: int = 3) -> DataFrame:
     if len(files) >= batches and len(folders) == 1:
         per_batch = math.ceil(len(files) / batches)
         return follow(spark, unquote(folders.pop()), table.schema, per_batch)
-    per_batch = 1 if is_small(table) else cores(spark)
+    per_batch = min(cores(spark), 1 + estimated_bytes(table) // (batches * _SMALLEST_FILE_BYTES))
     table.repartition(batches * per_batch).write.parquet(os.fspath(inbox))
     return follow(spark, inbox, table.schema, per_batch)
 
@@ -105,27 +107,25 @@ class StreamJob(ABC):
     def _declare_tables(self) -> None:
         """Set ``table``, which holds the result, and any other table that the job keeps."""
 
-    def _start(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], object]
-    ) -> StreamingQuery:
+    def _start(self, stream: DataFrame, store: Store) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's id, to ``store``."""
-
-        def store_adaptively(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for the sake of the stateful steps. Those are
-            # planned by now, and the writes need it to size their tasks and files.
-            settings = batch.sparkSession.conf
-            for_the_stream = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
-            try:
-                store(batch, batch_id)
-            finally:
-                settings.set(_ADAPTIVE, for_the_stream)
-
         self.table.create_if_absent()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store_adaptively)
-        writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with tuned(
-            self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores(self.spark)}
-        ):
-            return writer.start()
+        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+        return writer.start(checkpointLocation=self.path("checkpoint"))
+
+    def _start_stateful(self, stream: DataFrame, store: Store) -> StreamingQuery:
+        """Like ``_start``, for a stream that aggregates or deduplicates.
+
+        Every use of such a batch would update the state again, so it is written out once and
+        ``store`` works on that copy.
+        """
+
+        def store_copy(batch: DataFrame, batch_id: int) -> None:
+            with Folder(self.spark, self.path("batches")).staging() as copy:
+                batch.write.options(**NO_SIDE_FILES).mode("append").parquet(copy.path)
+                store(self.spark.read.schema(batch.schema).parquet(copy.path), batch_id)
+
+        one_store_per_core = {"spark.sql.shuffle.partitions": cores(self.spark)}
+        with tuned(self.spark, _STATE_ON_DISK | one_store_per_core):
+            return self._start(stream, store_copy)

@@ -18,10 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Nothing may depend on the session's time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
-        "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("local[*]", settings)
