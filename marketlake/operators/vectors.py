@@ -30,9 +30,9 @@ def return_vectors(history: DataFrame, fewest_days: int) -> Vectors:
     series = series.withColumn("days", F.size("entries")).where(F.col("days") >= fewest_days)
     series = materialize(series, "returns")
     days_seen = series.select(F.posexplode("entries.day").alias("place", "day"))
-    per_day = days_seen.groupBy("day").agg(
-        F.count_if(F.col("place") == 0).alias("symbols")
-    ).collect()
+    # Each symbol is counted on the day of its first entry, so one job gives days and symbols.
+    symbols = F.count_if(F.col("place") == 0).alias("symbols")
+    per_day = days_seen.groupBy("day").agg(symbols).collect()
     all_days = np.sort([row["day"] for row in per_day])
 
     @F.pandas_udf("array<double>")

@@ -162,7 +162,7 @@ def _export_newest_replies(bars: DataFrame, export: CsvExport) -> None:
 
     The join is on the reply's id, which unlike the symbol is never hot.
     """
-    newest = bars.groupBy("data_id").agg(F.max("response_id").alias("response_id"))
-    export.write(
-        bars.join(newest, ["data_id", "response_id"], "left_semi"), "data_id", ["position"]
-    )
+    named = bars.where(F.col("data_id") != "")
+    newest = named.groupBy("data_id").agg(F.max("response_id").alias("response_id"))
+    last_replies = named.join(newest.select("response_id"), "response_id", "left_semi")
+    export.write(last_replies, "data_id", ["position"])

@@ -36,10 +36,8 @@ def triage(requests: DataFrame, responses: DataFrame, aside: SideOutputs) -> Dat
         .when(F.isnull("done"), "waiting")
         .otherwise(state_after_failures(F.col("attempts")))
     )
-    judged = distinct_requests(requests).join(
-        calls, "request_id", "left"
-    ).withColumn("state", state)
-    states = aside.write("request_states", judged.drop("done").fillna({"attempts": 0}))
+    called = distinct_requests(requests).join(calls, "request_id", "left").fillna({"attempts": 0})
+    states = aside.table("request_states").replace(called.withColumn("state", state).drop("done"))
     to_retry = states.where(F.col("state") == "retry").select(*REQUEST.names)
     concurrently(
         requests.sparkSession,

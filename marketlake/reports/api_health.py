@@ -108,10 +108,8 @@ def scope_audit(responses: DataFrame, requests: DataFrame, calendar: TradingCale
     The checks run on each response's own arrays, so bars are never shuffled one by one.
     """
     kept = ("response_id", "request_id", "fetched_at")
-    bars = bar_texts("date", "stock_id")
-    parsed = select_once(
-        spread(responses.where(succeeded()), "response_id"), *kept, bars=bars
-    ).dropna(subset="bars")
+    successes = spread(responses.where(succeeded()), "response_id")
+    parsed = select_once(successes, *kept, bars=bar_texts("date", "stock_id")).dropna(subset="bars")
     days = F.array_compact(F.transform("bars.date", lambda text: to_day(text)))
     contents = select_once(parsed, *kept, symbols=F.col("bars.stock_id"), days=days)
     asked = _with_request(contents, requests, "data_id", "start_date", "end_date", how="inner")

@@ -134,9 +134,9 @@ def upsert_effects(history: DataFrame, records: DataFrame) -> DataFrame:
     bars = decode_records(spread(records, "record_id")).select("record_id", *BAR_COLUMNS)
     batch = latest(bars.where(all_filled(BAR_KEY)), BAR_KEY, ["record_id"])
     stored, pushed = F.col("stored"), F.struct(*BAR_VALUES)
-    action = F.when(stored.isNull(), "insert").when(
-        stored == pushed, "unchanged"
-    ).otherwise("update")
+    action = (
+        F.when(stored.isNull(), "insert").when(stored == pushed, "unchanged").otherwise("update")
+    )
     changed = F.when(stored != pushed, F.array_join(_differences(stored, pushed), ","))
     return batch.join(_packed(current_bars(history), "stored"), list(BAR_KEY), "left").select(
         *BAR_KEY, "record_id", action.alias("action"), changed.alias("changed_columns")

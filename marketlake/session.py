@@ -51,9 +51,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The lineage stays, so the blocks of a lost executor are computed again. Adaptive execution may
     size the cached partitions, as it does any others.
     """
-    with tuned(
-        rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
-    ):
+    resizable = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
+    with tuned(rows.sparkSession, resizable):
         rows.persist()
     try:
         yield rows

@@ -39,9 +39,9 @@ class CsvExport:
         self.header = list(header)
 
     def write(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
-        """Overwrite the file of each non-empty ``key`` in ``rows``, and leave the others alone."""
+        """Overwrite the file of each ``key`` in ``rows``, and leave the others alone."""
         arranged = (
-            rows.where(F.col(key) != "")
+            rows.dropna(subset=key)
             .withColumn(_FOLDER, folder_name(F.col(key)))
             .repartition(_FOLDER)
             .sortWithinPartitions(_FOLDER, *order)

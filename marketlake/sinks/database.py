@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.schemas import DATE, INT, LONG
 from marketlake.session import cores
 from marketlake.sinks.dialects import dialect_for
 from marketlake.storage import Folder, shared_folder
@@ -138,19 +139,19 @@ class DatabaseTable:
             if not self._create_from(staging):
                 self.database.execute(*self._keying(staging), *self._sql.swap(staging, self.name))
 
-    def read(self, split_on: str | None = None) -> DataFrame:
-        """The table, read in parallel over ranges of the date or number column ``split_on``."""
-        table = self._sql.quote(self.name)
-        options = {**self.database.options, "dbtable": table, "fetchsize": _ROWS_PER_TRIP}
-        if split_on:
-            column = self._sql.quote(split_on)
-            low, high = self.database.single_row(
-                f"SELECT MIN({column}), MAX({column}) FROM {table}"
-            )
+    def read(self) -> DataFrame:
+        """The table, read in parallel over ranges of its first date or integer column."""
+        database, table = self.database, self._sql.quote(self.name)
+        reader = database.spark.read.format("jdbc")
+        reader = reader.options(**database.options, dbtable=table, fetchsize=_ROWS_PER_TRIP)
+        splittable = [f.name for f in reader.load().schema if f.dataType in (DATE, INT, LONG)]
+        if splittable:
+            column = self._sql.quote(splittable[0])
+            low, high = database.single_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
             if low is not None:
-                options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-                options |= {"numPartitions": self.database.connections}
-        return self.database.spark.read.format("jdbc").options(**options).load()
+                reader = reader.options(partitionColumn=column, numPartitions=database.connections)
+                reader = reader.options(lowerBound=low, upperBound=high)
+        return reader.load()
 
     def _keying(self, staging: str) -> list[str]:
         return [self._sql.add_primary_key(staging, self.key)] if self.key else []

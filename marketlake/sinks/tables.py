@@ -18,7 +18,11 @@ _PUBLISHED = "_PUBLISHED"
 
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make a write of ``rows`` fail, and so commit nothing, if one of ``columns`` holds a null."""
+    """Make a write of ``rows`` fail, and so commit nothing, if one of ``columns`` holds a null.
+
+    Apply it last. A join or filter on top of it would let Catalyst move the check down, to rows
+    that an earlier filter was meant to remove.
+    """
     return rows.withColumns(
         {
             name: F.coalesce(name, F.raise_error(f"required column {name} is null"))
@@ -89,11 +93,9 @@ class ParquetTable:
     def _overwrite(self, arranged: DataFrame) -> None:
         """Replace exactly the partitions that ``arranged`` has rows for."""
         self.create_if_absent()
-        writer = self._writer(arranged).mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        )
+        writer = self._writer(arranged).options(partitionOverwriteMode="dynamic")
         with wide_writing(arranged.sparkSession):
-            writer.parquet(self.folder.path)
+            writer.mode("overwrite").parquet(self.folder.path)
 
     def _scan(self, base: Folder, parts: Sequence[str] | None = None) -> DataFrame:
         levels = {
@@ -194,7 +196,6 @@ class KeyedTable(PartitionedTable):
         """Store ``combine(stored rows, batch, key)``, and return the partitions written."""
         self.create_if_absent()
         self.recover()
-        batch = require_values(batch, self.key)
         stored = self.partitions()
         if not stored:
             self.overwrite_partitions(combine(self.read().limit(0), batch, self.key))
@@ -214,6 +215,9 @@ class KeyedTable(PartitionedTable):
         self.recover()
         return self.read_partitions(self._touched_by(batch) & self.partitions()).select(*self.key)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(require_values(rows, self.key))
+
     def _touched_by(self, batch: DataFrame) -> set[str]:
         partitions = batch.select(self.partitioning.value().cast("string")).distinct()
         return {value for (value,) in partitions.collect()}

@@ -29,12 +29,9 @@ def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame
     splits = lines.groupBy("file_id", "split").agg(
         F.min("read_order").alias("first_read"), F.count("*").alias("lines")
     )
-    lines_before = F.sum("lines").over(
-        Window.partitionBy("file_id").orderBy("split")
-    ) - F.col("lines")
-    offsets = splits.select(
-        "file_id", "split", (lines_before - F.col("first_read")).alias("offset")
-    )
+    in_file_order = Window.partitionBy("file_id").orderBy("split")
+    offset = F.sum("lines").over(in_file_order) - F.col("lines") - F.col("first_read")
+    offsets = splits.select("file_id", "split", offset.alias("offset"))
     numbered = lookup(lines, offsets, ["file_id", "split"]).select(
         "file_id", (F.col("read_order") + F.col("offset") + 1).alias("line_no"), "line_text"
     )

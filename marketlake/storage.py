@@ -29,7 +29,7 @@ class Folder:
         self.path = os.fspath(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._here = self._hadoop_path(self.path)
-        self._files = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._here.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

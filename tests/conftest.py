@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -68,7 +68,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "bar_history": _history(rng, calendar),
         "watchlist": [(n, rng.choice([*SYMBOLS, "never"]), rng.choice(MARKETS)) for n in range(40)],
         "bar_requests": _requests(rng),
-        "bar_responses": _responses(rng),
+        "bar_responses": _responses(rng) + _outages(),
         "bar_records": _records(rng),
         "price_revisions": _revisions(rng),
         "csv_downloads": _downloads("price", prices) + _downloads("margin", margins),
@@ -208,6 +208,17 @@ def _responses(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _outages() -> list[tuple]:
+    """Calls in the ten-minute buckets from 23:40 on: down over midnight, half down, silent."""
+    buckets = [[503], [None, 200, 500], [500, 500], [500, 200], [None], [], [502], [429]]
+    start = datetime.datetime(2025, 7, 4, 23, 40)
+    calls = [(place, status) for place, statuses in enumerate(buckets) for status in statuses]
+    return [
+        (5000 + n, 300 + n % 3, 1, start + datetime.timedelta(minutes=10 * place), 1, status, None)
+        for n, (place, status) in enumerate(calls)
+    ]
+
+
 def _records(rng: random.Random) -> list[tuple]:
     bars = [*(_some_bar(rng) for _ in range(60)), *_odd_bars(rng)]
     payloads = [*map(json.dumps, bars), *_broken_texts(json.dumps(api_bar()))]

@@ -32,9 +32,7 @@ def name():
 def test_writers_that_race_to_create_the_table_all_get_their_rows_in(spark, database, name):
     load = table(spark, BAR, MAY, bar(None, None, None))
     concurrently(spark, *[lambda: database.table(name).append(load)] * 3)
-    assert rows(database.table(name).read(split_on="trade_date")) == [
-        bar(None, None, None)
-    ] * 3 + [MAY] * 3
+    assert rows(database.table(name).read()) == [bar(None, None, None)] * 3 + [MAY] * 3
 
 
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(
@@ -64,7 +62,7 @@ def test_a_stopped_replacement_leaves_the_old_table(spark, database, name):
         upkeep.replace_with_sequence(spark, prices, 3)
     assert rows(prices.read()) == [MAY]
     upkeep.replace_with_sequence(spark, prices, 3)
-    assert values(prices.read(split_on="column_1"), "column_1") == [0, 1, 2]
+    assert values(prices.read(), "column_1") == [0, 1, 2]
 
 
 def test_fetched_bars_can_be_upserted_into_a_database(spark, database, name, aside):

@@ -68,9 +68,8 @@ def test_a_restart_does_not_call_again_for_landed_requests(spark, tmp_path):
     ingest.land_replies(requests.where("request_id = 1"), price_api(web), landed)
     ingest.land_replies(requests, price_api(web), landed)
     assert list(web.counts().values()) == [1, 1]
-    assert [
-        row[1:] for row in rows(landed.read(), "response_id", "http_status", "body")
-    ] == [OK, BUSY]
+    in_call_order = rows(landed.read(), "response_id", "http_status", "body")
+    assert [row[1:] for row in in_call_order] == [OK, BUSY]
 
 
 def test_retries_follow_the_policy_across_a_restart(spark, tmp_path, aside):

@@ -122,9 +122,8 @@ def test_a_single_training_row_is_enough(spark, odd_dir, tmp_path):
 
     symbol = table(spark, "volatility double, log_money double, log_close double", (0.1, 2.0, 3.0))
     peers.train(symbol, tmp_path / "peers")
-    assert values(
-        peers.assign(PipelineModel.load(str(tmp_path / "peers")), symbol), "cluster"
-    ) == [0]
+    stored = PipelineModel.load(str(tmp_path / "peers"))
+    assert values(peers.assign(stored, symbol), "cluster") == [0]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -130,9 +130,8 @@ def test_versions_of_hot_keys_are_united_across_chunks(spark, nothing_is_small):
         ]
     frame = table(spark, "key string, at int, id int, value int", *rng.sample(writes, len(writes)))
     found = versions(frame, ["key"], ["at", "id"], ["value"], rows_per_task=15)
-    assert rows(
-        found, "key", "version_no", "value", "valid_from", "valid_to", "writes"
-    ) == sorted(expected)
+    columns = ["key", "version_no", "value", "valid_from", "valid_to", "writes"]
+    assert rows(found, *columns) == sorted(expected)
 
 
 def test_components_follow_long_chains_cycles_and_hubs(spark):

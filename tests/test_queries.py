@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from marketlake.queries.expected import expected_sql, stated_queries
 from marketlake.queries.index import all_queries
+from marketlake.session import concurrently
 from tests.compare import assert_same_table, connect
 
 # These choose their plan by the size of their inputs.
@@ -41,7 +44,9 @@ def check(spark, name, data_dir):
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_matches_sql_on_sample_data_and_on_odd_rows(spark, data_root, odd_dir, name):
-    assert check(spark, name, data_root / "sf0.001") + check(spark, name, odd_dir) > 0
+    checks = [partial(check, spark, name, folder) for folder in (data_root / "sf0.001", odd_dir)]
+    _, odd_rows = concurrently(spark, *checks)
+    assert odd_rows > 0
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)

@@ -102,6 +102,14 @@ def test_a_null_key_fails_the_upsert_and_leaves_the_table_alone(spark, tmp_path)
     assert rows(keyed.read()) == [MAY]
 
 
+def test_null_keys_that_were_filtered_out_fail_nothing(spark, tmp_path):
+    source, keyed = tables.bar_heap(spark, tmp_path / "a"), tables.keyed_bars(spark, tmp_path / "b")
+    source.append(table(spark, BAR, MAY, bar(None, None, None)).coalesce(1))
+    for _ in range(2):
+        keyed.upsert(source.read().where("close_price + 1 > 0"))
+    assert rows(keyed.read()) == [MAY]
+
+
 def test_a_table_with_other_columns_or_another_layout_is_refused(spark, tmp_path):
     tables.keyed_bars(spark, tmp_path, by_day("trade_date")).upsert(table(spark, BAR, MAY))
     other_layout = tables.keyed_bars(spark, tmp_path)

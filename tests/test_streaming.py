@@ -67,9 +67,8 @@ def run_with_a_replayed_batch(spark, folder, source_dir, job_type, streamed, oth
 
     def run():
         job = job_type(spark, folder / "job")
-        job.start(
-            *(follow_input(spark, folder, name) for name in streamed), *others
-        ).awaitTermination()
+        streams = [follow_input(spark, folder, name) for name in streamed]
+        job.start(*streams, *others).awaitTermination()
         return job
 
     deliver(0)
