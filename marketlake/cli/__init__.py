@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from marketlake.cli.commands import COMMANDS
 from marketlake.cli.context import Context
 from marketlake.cli.options import OPTIONS
@@ -26,4 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     settings = dict(setting.split("=", 1) for setting in options.conf)
-    options.run(Context(create_session(options.master, settings), options))
+    context = Context(create_session(options.master, settings), options)
+    try:
+        options.run(context)
+    except (FileNotFoundError, AnalysisException) as mistake:
+        raise SystemExit(f"marketlake: {mistake}") from mistake
+    context.tell_what_was_set_aside()

@@ -29,6 +29,7 @@ _DAYS = ("first_day", "last_day")
 _SCOPE = ("symbols", *_DAYS, "dataset")
 _TARGET = ("table", "jdbc_url", "jdbc_user", "jdbc_class")
 _STREAM = ("location", "interval")
+_NO_FILES = "marketlake: no usable file was found, so the table was left as it is"
 
 
 def _command(*options: str) -> Callable:
@@ -155,7 +156,8 @@ def land_files(context: Context) -> None:
 def replace_prices(context: Context) -> None:
     """Replace a table with the bulk price files."""
     table = context.database_table() or context.table(VersionedTable)
-    bulk.replace_prices(context.csv_lines("price"), table, context.aside)
+    if not bulk.replace_prices(context.csv_lines("price"), table, context.aside):
+        raise SystemExit(_NO_FILES)
 
 
 @_command(*_FILES, *_TARGET)
@@ -163,7 +165,7 @@ def replace_margin(context: Context) -> None:
     """Replace a table with margin files, inferring their columns and types."""
     table = context.database_table() or context.table(VersionedTable)
     if not bulk.replace_margin_data(context.csv_lines("margin"), table, context.aside):
-        raise SystemExit("no usable file was found, so the table was left as it is")
+        raise SystemExit(_NO_FILES)
 
 
 @_command(*_FILES, "table", "ledger")

@@ -123,9 +123,12 @@ class Context:
 
     @cached_property
     def aside(self) -> SideOutputs:
-        location = self.options.aside or new_workspace(self.spark, "aside")
-        print(f"Failures and rejected rows go to {location}", file=sys.stderr)
-        return SideOutputs(self.spark, location)
+        location = getattr(self.options, "aside", None)
+        return SideOutputs(self.spark, location or new_workspace(self.spark, "aside"))
+
+    def tell_what_was_set_aside(self) -> None:
+        for name, rows in self.aside.written.items():
+            print(f"{rows.count()} rows in {self.aside.folder.path}/{name}", file=sys.stderr)
 
     def deliver(self, result: DataFrame) -> None:
         if self.options.output:

@@ -34,11 +34,18 @@ def download_newest(addresses: DataFrame, host: FileHost, aside: SideOutputs) ->
 
 def replace_prices(
     lines: DataFrame, table: VersionedTable | DatabaseTable, aside: SideOutputs
-) -> None:
-    """Replace a table's rows and schema with the bars of the price files."""
+) -> bool:
+    """Replace a table's rows and schema with the bars of the price files.
+
+    Without any file, as when every download has failed, an existing table stays as it is and the
+    result is false.
+    """
+    if table.exists() and lines.isEmpty():
+        return False
     with cached(decode_price_lines(lines)) as decoded:
         aside.write("ragged_lines", ragged_lines(decoded))
         table.replace(whole_lines(decoded).select(*BAR_COLUMNS))
+    return True
 
 
 def replace_margin_data(

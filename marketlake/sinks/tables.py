@@ -13,6 +13,7 @@ from marketlake.sinks.partitioning import Partitioning
 from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
 _DECLARATION = "_DECLARATION"
+_STAGING = "_staging"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
@@ -97,16 +98,16 @@ class ParquetTable:
         with wide_writing(arranged.sparkSession):
             writer.mode("overwrite").parquet(self.folder.path)
 
-    def _scan(self, base: Folder, parts: Sequence[str] | None = None) -> DataFrame:
+    def _scan(self, base: Folder, partitions: Collection[str] | None = None) -> DataFrame:
         levels = {
             name: kind for name, kind in self._levels().items() if name not in self.schema.names
         }
         reader = self.spark.read.schema(struct(self.schema, **levels))
         with quick_listing(self.spark):
-            if parts is None:
+            if partitions is None:
                 return reader.parquet(base.path)
-            paths = [f"{base.path}/{part}" for part in parts]
-            return reader.option("basePath", base.path).parquet(*paths)
+            paths = [f"{base.path}/{self.partitioning.column}={value}" for value in partitions]
+            return reader.option("basePath", base.path).parquet(*sorted(paths))
 
 
 class BatchTable(ParquetTable):
@@ -129,15 +130,24 @@ class SideTable(BatchTable):
 class PartitionedTable(ParquetTable):
     """A table whose partitions can be replaced without touching the others."""
 
+    def read(self) -> DataFrame:
+        return self.read_partitions(self.partitions()) if self._unpublished() else super().read()
+
     def partitions(self) -> set[str]:
         """The values of the stored partitions, as they stand in the folder names."""
-        prefix = f"{self.partitioning.column}="
-        return {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
+        return self._partitions_in(self.folder) | self._partitions_in(self._unpublished())
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """Read stored partitions without even listing the files of the others."""
-        parts = [f"{self.partitioning.column}={value}" for value in sorted(partitions)]
-        return self._scan(self.folder, parts).select(*self.schema.names)
+        """Read stored partitions without even listing the files of the others.
+
+        After a stop in the middle of a swap, the staged partitions stand in for the table's own.
+        """
+        staging = self._unpublished()
+        staged = self._partitions_in(staging).intersection(partitions)
+        rows = self._scan(self.folder, set(partitions) - staged)
+        if staged:
+            rows = rows.unionByName(self._scan(staging, staged))
+        return rows.select(*self.schema.names)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, with rows that can be computed again."""
@@ -150,7 +160,7 @@ class PartitionedTable(ParquetTable):
         stop between the two would lose it. So the rows are first staged in full, and stay there
         until the swap is over. Call ``recover`` before reading the rows.
         """
-        with (self.folder / "_staging").staging() as staging:
+        with (self.folder / _STAGING).staging() as staging:
             with wide_writing(rows.sparkSession):
                 self._writer(self._arranged(rows)).mode("append").parquet(staging.path)
             staging.mark(_STAGED)
@@ -158,10 +168,19 @@ class PartitionedTable(ParquetTable):
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its rows had been staged."""
-        stagings = self.folder / "_staging"
-        for staging in (stagings / name for name in stagings.names()):
-            if staging.has(_STAGED):
-                self._publish(staging)
+        if staging := self._unpublished():
+            self._publish(staging)
+
+    def _unpublished(self) -> Folder | None:
+        """The rewrite that is staged but not swapped in. Writers never leave two."""
+        stagings = self.folder / _STAGING
+        staged = (name for name in stagings.names() if stagings.has(f"{name}/{_STAGED}"))
+        return next((stagings / name for name in staged), None)
+
+    def _partitions_in(self, folder: Folder | None) -> set[str]:
+        prefix = f"{self.partitioning.column}="
+        names = folder.names() if folder else []
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _publish(self, staging: Folder) -> None:
         self._overwrite(self._scan(staging))

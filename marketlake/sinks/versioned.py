@@ -43,6 +43,9 @@ class VersionedTable:
         with quick_listing(self.spark):
             return self.spark.read.parquet(version.path)
 
+    def exists(self) -> bool:
+        return self.current() is not None
+
     def current(self) -> Folder | None:
         """The folder that readers should use, if there is one yet."""
         newest_first = map(self._version, reversed(self._numbers()))
@@ -78,10 +81,12 @@ class SideOutputs:
 
     def __init__(self, spark: SparkSession, location: Location):
         self.folder = Folder(spark, location)
+        self.written: dict[str, DataFrame] = {}
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows``, in few files however thinly they are spread, and read them back."""
-        return self.table(name).replace(rows.hint("rebalance"))
+        self.written[name] = self.table(name).replace(rows.hint("rebalance"))
+        return self.written[name]
 
     def read(self, name: str) -> DataFrame:
         """What the latest run set aside under ``name``."""

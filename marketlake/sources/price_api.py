@@ -29,7 +29,7 @@ class PriceApi(Protocol):
     """Turns a table of distinct requests into a table of replies."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Each request once, with the ``REPLY_COLUMNS`` added. Without a reply they are null."""
+        """Each request once, with the ``REPLY_COLUMNS`` added. No reply means no status."""
 
     def keep_calling(self, requests: DataFrame) -> DataFrame:
         """Call each request until it succeeds, at most ``tries`` times from ``next_attempt`` on.
@@ -40,7 +40,10 @@ class PriceApi(Protocol):
 
 @dataclass(frozen=True)
 class LivePriceApi:
-    """The API at ``endpoint``, called from the executors."""
+    """The API at ``endpoint``, called from the executors.
+
+    A call that gets no reply has the reason, such as a timeout, as its ``body``.
+    """
 
     endpoint: str
     client: HttpClient = HttpClient()
@@ -54,7 +57,8 @@ class LivePriceApi:
 
     def _call(self, requests: DataFrame) -> DataFrame:
         replies = self.client.get(requests.withColumn("url", request_url(self.endpoint)))
-        return replies.withColumnRenamed("call_id", "response_id")
+        explained = replies.withColumn("body", F.coalesce("body", "error"))
+        return explained.withColumnRenamed("call_id", "response_id")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from marketlake.session import tuned
 from marketlake.sinks.tables import BatchTable
 from marketlake.sinks.versioned import VersionedTable
 from marketlake.sinks.warehouse import Warehouse
+from marketlake.sources.file_host import RecordedFileHost
 from marketlake.sources.files import read_csv_files
 from marketlake.storage import Folder
 from tests.helpers import NOON, bar, data_files, day, rows, stopping, table, values
@@ -49,6 +50,16 @@ def test_ragged_lines_are_set_aside_with_file_and_line_number(spark, tmp_path, a
     assert rows(aside.read("ragged_lines")) == [(1, 4, "1,2"), (2, 2, '"open')]
 
 
+def test_failed_downloads_never_blank_the_price_table(spark, tmp_path, aside):
+    prices, files = VersionedTable(spark, tmp_path / "prices"), price_files(spark, [line(JUNE)])
+    prices.replace(table(spark, BAR, MAY))
+    broken_off = table(spark, INPUTS["csv_downloads"], (1, "price", "address", NOON, 200, 10**6))
+    lines = bulk.download_newest(broken_off, RecordedFileHost(broken_off, files), aside)
+    assert not bulk.replace_prices(lines, prices, aside)
+    assert rows(prices.read()) == [MAY]
+    assert values(aside.read("failed_downloads"), "problem") == ["incomplete"]
+
+
 def test_one_rare_value_decides_a_margin_columns_type(spark, tmp_path, aside):
     usual = ["0050,1,1,2025-06-02,2025-06-02,"] * 500
     lines = numbered_lines({1: ["stock_id,a,b,c,d,e", *usual, "50,2,0.5,2025-06-03,soon,"]})

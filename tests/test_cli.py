@@ -130,3 +130,10 @@ def test_declared_tables_are_listed(run, tmp_path, capsys):
 def test_a_missing_data_folder_is_explained(run, tmp_path):
     with pytest.raises(SystemExit, match="needs --input"):
         run(f"upsert-bars --table {tmp_path}")
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run(f"query rows_per_symbol --input {tmp_path}")
+
+
+def test_a_run_tells_what_it_set_aside(run, data, tmp_path, capsys):
+    run(f"append-bars --input {data} --table {tmp_path}/bars --aside {tmp_path}/aside")
+    assert f"1 rows in {tmp_path}/aside/failed_requests" in capsys.readouterr().err

@@ -44,8 +44,9 @@ def test_one_call_per_request_feeds_the_table_the_files_and_the_failures(spark,
     assert list(web.counts().values()) == [1, 1, 1]
     assert {timeout for *_, timeout in web.calls()} == {7}
     assert heap.read().count() == export.read().count() == 1
-    assert rows(aside.read("failed_requests"), "request_id", "failure") == [
-        (2, "http_error"), (3, "no_reply")
+    assert rows(aside.read("failed_requests"), "request_id", "failure", "message") == [
+        (2, "http_error", "slow down"),
+        (3, "no_reply", "TimeoutError('timed out')"),
     ]
 
 

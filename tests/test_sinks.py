@@ -78,7 +78,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert not data_files(tmp_path / "_staging")
 
 
-def test_a_partition_lost_in_the_middle_of_a_swap_comes_back(spark, tmp_path):
+def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, tmp_path):
     keyed = tables.keyed_bars(spark, tmp_path)
     keyed.upsert(table(spark, BAR, MAY, JUNE))
     added, corrected = bar("2330", "2025-06-02"), bar("2330", "2025-06-02", 5.0)
@@ -86,9 +86,10 @@ def test_a_partition_lost_in_the_middle_of_a_swap_comes_back(spark, tmp_path):
         keyed.upsert(table(spark, BAR, added))
     for file in data_files(tmp_path / "month=2025-06-01"):
         file.unlink()
+    assert rows(keyed.read()) == [MAY, JUNE, added]
 
     keyed.upsert(table(spark, BAR, added))
-    assert rows(keyed.read()) == [MAY, JUNE, added]
+    assert rows(spark.read.parquet(str(tmp_path)).drop("month")) == [MAY, JUNE, added]
     keyed.upsert(table(spark, BAR, corrected))
     keyed.recover()
     assert rows(keyed.read()) == [MAY, JUNE, corrected]
