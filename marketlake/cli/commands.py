@@ -3,10 +3,12 @@
 import datetime
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketlake import tables
 from marketlake.cli.context import Context
+from marketlake.cli.models import MODELS
 from marketlake.plans import bulk, catalog, ingest, landing, requests, retries, upkeep
 from marketlake.plans.incremental import IncrementalPriceLoad
 from marketlake.queries.index import all_queries
@@ -17,6 +19,7 @@ from marketlake.sinks.versioned import VersionedTable
 from marketlake.sinks.warehouse import Warehouse
 from marketlake.sources.catalog_api import LiveCatalogApi, RecordedCatalogApi
 from marketlake.sources.file_host import LiveFileHost
+from marketlake.storage import materialize
 from marketlake.streaming import bars, monitors, queue
 
 COMMANDS: dict[str, tuple[Callable[[Context], None], tuple[str, ...]]] = {}
@@ -28,7 +31,7 @@ _FILES = ("input", "csv", "urls", *_CLIENT, "aside")
 _DAYS = ("first_day", "last_day")
 _SCOPE = ("symbols", *_DAYS, "dataset")
 _TARGET = ("table", "jdbc_url", "jdbc_user", "jdbc_class")
-_STREAM = ("location", "interval")
+_STREAM = ("location", "interval", "output")
 _NO_FILES = "marketlake: no usable file was found, so the table was left as it is"
 
 
@@ -194,6 +197,19 @@ def read_warehouse(context: Context) -> None:
     context.deliver(context.table(Warehouse).read(*context.days()))
 
 
+@_command("table", *_DAYS)
+def remove_doubled_loads(context: Context) -> None:
+    """Remove the repeated rows from a range of the warehouse's days."""
+    upkeep.remove_doubled_loads(context.table(Warehouse), *context.days())
+
+
+@_command("input", *_TARGET, "aside")
+def load_records(context: Context) -> None:
+    """Replace a table with the pushed JSON records as typed bars."""
+    table = context.database_table() or context.table(VersionedTable)
+    table.replace(ingest.load_records(context.input("bar_records"), context.aside))
+
+
 @_command("input", *_TARGET, "aside")
 def upsert_revisions(context: Context) -> None:
     """Apply price writes to a table keyed by symbol and day."""
@@ -267,6 +283,20 @@ def upsert_courses(context: Context) -> None:
     catalog.upsert_courses(context.input("catalog_pages"), table, context.options.link_prefix)
 
 
+@_command("model_kind", "input", "model")
+def train(context: Context) -> None:
+    """Fit a model on everything in a data folder, and store it."""
+    kind = MODELS[context.options.kind]
+    kind.train(materialize(kind.training_rows(context.input), "training"), context.options.model)
+
+
+@_command("model_kind", "input", "model", "output")
+def score(context: Context) -> None:
+    """Apply a stored model to the rows of a data folder."""
+    kind, model = MODELS[context.options.kind], PipelineModel.load(context.options.model)
+    context.deliver(kind.apply(model, kind.rows_to_score(context.input)))
+
+
 @_command(*_API, *_STREAM)
 def stream_append_bars(context: Context) -> None:
     """Serve the request queue, appending each request's bars."""

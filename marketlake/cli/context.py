@@ -139,3 +139,4 @@ class Context:
     def run_stream(self, job_type: type[StreamJob], *inputs: object) -> None:
         job = job_type(self.spark, self.options.location, self.options.interval)
         job.start(*inputs).awaitTermination()
+        self.deliver(job.read())

@@ -2,6 +2,7 @@
 
 import datetime
 
+from marketlake.cli.models import MODELS
 from marketlake.operators.courses import LINK_PREFIX
 from marketlake.plans.landing import FILE_KINDS
 from marketlake.plans.requests import DAILY_BARS
@@ -20,6 +21,8 @@ OPTIONS = {
     "master": _option("--master", "Spark master, unless spark-submit gives one"),
     "conf": _option("--conf", "a Spark setting", action="append", default=[], metavar="KEY=VALUE"),
     "query": _option("query", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
+    "model_kind": _option("kind", "the kind of model", choices=sorted(MODELS)),
+    "model": _option("--model", "the stored model's folder", required=True),
     # What to read.
     "input": _option("--input", "data folder that holds the landed tables"),
     "requests": _option("--requests", "table of requests to use instead of the data folder's"),

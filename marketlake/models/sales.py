@@ -14,11 +14,15 @@ from marketlake.storage import Location
 _MEASURES = ("bookmark_count", "price", "preordered_price", "average_rating", "video_length")
 
 
+def current_courses(calls: DataFrame) -> DataFrame:
+    """Each course as it was last seen, with the columns that the model needs."""
+    return newest_sightings(calls, ["id"], ["sold_num", "incubate_time", *_MEASURES])
+
+
 def examples(calls: DataFrame) -> DataFrame:
     """Each course that has sales and an ``incubate_time``, with ln(1 + tickets) as ``actual``."""
-    courses = newest_sightings(calls, ["id"], ["sold_num", "incubate_time", *_MEASURES])
-    usable = courses.where((F.col("sold_num") >= 0) & F.isnotnull("incubate_time"))
-    return usable.withColumn("actual", F.log1p("sold_num")).drop("sold_num")
+    usable = (F.col("sold_num") >= 0) & F.isnotnull("incubate_time")
+    return current_courses(calls).where(usable).withColumn("actual", F.log1p("sold_num"))
 
 
 def train(training: DataFrame, location: Location) -> PipelineModel:

@@ -1,6 +1,7 @@
 """The commands, from their options to the tables they leave."""
 
 import json
+import math
 import shlex
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from marketlake import tables
 from marketlake.cli import main
 from marketlake.cli.commands import COMMANDS
+from marketlake.cli.models import MODELS
 from marketlake.sinks.database import Database
 from tests.helpers import NOON, bar, data_files, day, request, response, rows, values
 from tests.odd_tables import (
@@ -36,6 +38,7 @@ WRITES = {
     "replace-margin": "--table {out}",
     "load-new-prices": "--table {out} --ledger {out}-ledger",
     "backfill-bars": "--table {out}",
+    "load-records": "--table {out}",
     "upsert-revisions": "--table {out}",
     "export-history": "--export {out}",
     "export-catalog": "--category design --export {out}",
@@ -91,7 +94,11 @@ def test_requests_left_waiting_are_the_next_runs_input(spark, run, data, tmp_pat
 
 def test_csv_files_go_into_the_warehouse_and_come_out_by_date(spark, run, tmp_path):
     (tmp_path / "prices.csv").write_text(f"{PRICE_HEADER}\n{PRICE_LINE}\n", encoding="utf-8-sig")
-    run(f"load-warehouse --csv {tmp_path}/prices.csv --table {tmp_path}/warehouse --mode truncate")
+    for mode in ("truncate", "append"):
+        run(
+            f"load-warehouse --csv {tmp_path}/prices.csv --table {tmp_path}/warehouse --mode {mode}"
+        )
+    run(f"remove-doubled-loads --table {tmp_path}/warehouse {RANGE}")
     run(f"read-warehouse --table {tmp_path}/warehouse {RANGE} --output {tmp_path}/june")
     assert rows(spark.read.parquet(f"{tmp_path}/june")) == [bar("0050", "2025-06-02")]
     with pytest.raises(SystemExit):
@@ -122,6 +129,15 @@ def test_symbols_can_be_named_on_the_command_line(spark, run, data, tmp_path):
     assert rows(counts, "stock_id", "market") == [("00679B", "default"), ("2330", "twse")]
 
 
+@pytest.mark.parametrize("kind", MODELS)
+def test_a_stored_model_scores_another_folders_rows(spark, run, data_root, odd_dir, tmp_path, kind):
+    run(f"train {kind} --input {data_root}/sf0.001 --model {tmp_path}/model")
+    run(f"score {kind} --input {odd_dir} --model {tmp_path}/model --output {tmp_path}/scores")
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    found = values(scores, scores.columns[-1])
+    assert found and all(map(math.isfinite, found))
+
+
 def test_declared_tables_are_listed(run, tmp_path, capsys):
     run(f"declare-tables --namespace from_command_line --location {tmp_path}")
     assert "bars_heap" in capsys.readouterr().out

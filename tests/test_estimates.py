@@ -8,6 +8,7 @@ import pytest
 from marketlake.models import factor
 from marketlake.queries import analytics, checks, learning
 from marketlake.queries.expected import expand
+from marketlake.reports.loads import estimated_contents
 from marketlake.sources.inputs import read_input
 from tests.compare import connect
 from tests.helpers import rows
@@ -113,3 +114,10 @@ def test_the_market_factor_is_the_first_singular_vector(spark, data_dir):
 def test_the_method_for_long_histories_finds_the_same_factor(spark, odd_dir):
     exposures = factor.exposures(read_input(spark, odd_dir, "bar_history"), widest_gram=10)
     assert_first_singular_vector(rows(exposures), odd_dir)
+
+
+def test_repeated_and_reordered_rows_leave_the_estimates_unchanged(spark, data_root):
+    history = read_input(spark, data_root / "sf0.1", "bar_history")
+    once, twice = history.coalesce(1), history.union(history).repartition(5)
+    estimates = [rows(estimated_contents(bars).drop("stored_rows")) for bars in (once, twice)]
+    assert estimates[0] == estimates[1]
