@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from marketlake.cli.commands import COMMANDS
 from marketlake.cli.context import Context
 from marketlake.cli.options import OPTIONS
+from marketlake.queries.index import all_queries
 from marketlake.session import create_session
 
 
@@ -17,7 +18,13 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_query_list() if "query" in options else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in (*options, "master", "conf"):
             flag, settings = OPTIONS[option]
@@ -34,3 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (FileNotFoundError, AnalysisException) as mistake:
         raise SystemExit(f"marketlake: {mistake}") from mistake
     context.tell_what_was_set_aside()
+
+
+def _query_list() -> str:
+    entries = [f"  {name}\n      {query.__doc__}" for name, query in all_queries().items()]
+    return "\n".join(["queries:", *entries])

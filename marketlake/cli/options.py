@@ -20,7 +20,7 @@ def _option(flag: str, meaning: str, **settings: object) -> tuple[str, dict]:
 OPTIONS = {
     "master": _option("--master", "Spark master, unless spark-submit gives one"),
     "conf": _option("--conf", "a Spark setting", action="append", default=[], metavar="KEY=VALUE"),
-    "query": _option("query", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
+    "query": _option("query", "see the list below", choices=sorted(all_queries()), metavar="NAME"),
     "model_kind": _option("kind", "the kind of model", choices=sorted(MODELS)),
     "model": _option("--model", "the stored model's folder", required=True),
     # What to read.

@@ -34,6 +34,7 @@ def balanced_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to ``details``, which has few rows per key.
 
@@ -41,11 +42,14 @@ def balanced_join(
     key are dealt into shares and only that key's details are copied to every share. A fact's
     share follows from its input partition, so a retried task deals the same way, and equal
     copies of a row are split up too. Facts with a null key match nothing and go anywhere.
+
+    Finding the hot keys takes a pass over the keys. If the facts are costly to compute, give the
+    ``source`` that they were picked from, and the keys are counted there.
     """
     on = list(on)
     if is_small(details) or is_small(facts):
         return facts.join(details, on, how)
-    hot = F.broadcast(hot_keys(facts, on, rows_per_task))
+    hot = F.broadcast(hot_keys(facts if source is None else source, on, rows_per_task))
     shares = F.coalesce("shares", F.lit(1))
     share = F.spark_partition_id() % F.when(all_filled(on), shares).otherwise(_MOST_SHARES)
     dealt = facts.join(hot, on, "left").withColumn("share", share)

@@ -21,7 +21,7 @@ _QUANTILE_ACCURACY = 10_000
 def failed_calls(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Every call that gave no usable data, with its symbol, ``kind`` of failure and message."""
     failed = failed_replies(spread(responses, "response_id")).withColumnRenamed("failure", "kind")
-    return _with_request(failed, requests, "data_id").select(
+    return _with_request(failed, responses, requests).select(
         "response_id", "request_id", "data_id", "http_status", "kind", "message"
     )
 
@@ -62,7 +62,7 @@ def outcomes_per_market(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def latency_quantiles(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Estimated median and tail latency by market and outcome, from mergeable sketches."""
-    timed = _with_request(responses.where(F.isnotnull("elapsed_ms")), requests, "market")
+    timed = _with_request(responses.dropna(subset="elapsed_ms"), responses, requests)
     outcome = F.when(succeeded(), "succeeded").when(F.isnull("http_status"), "no_reply")
     quantiles = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return timed.groupBy(market_label(), outcome.otherwise("failed").alias("outcome")).agg(
@@ -112,7 +112,7 @@ def scope_audit(responses: DataFrame, requests: DataFrame, calendar: TradingCale
     parsed = select_once(successes, *kept, bars=bar_texts("date", "stock_id")).dropna(subset="bars")
     days = F.array_compact(F.transform("bars.date", lambda text: to_day(text)))
     contents = select_once(parsed, *kept, symbols=F.col("bars.stock_id"), days=days)
-    asked = _with_request(contents, requests, "data_id", "start_date", "end_date", how="inner")
+    asked = _with_request(contents, responses, requests, "inner")
 
     def count_outside(dates: Column, last: Column) -> Column:
         return F.size(F.filter(dates, lambda day: (day < F.col("start_date")) | (day > last)))
@@ -135,8 +135,7 @@ def scope_audit(responses: DataFrame, requests: DataFrame, calendar: TradingCale
 
 
 def _with_request(
-    calls: DataFrame, requests: DataFrame, *columns: str, how: str = "left"
+    calls: DataFrame, responses: DataFrame, requests: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """Add columns of each call's request. A request that is requeued for ever is a hot key."""
-    details = distinct_requests(requests.select("request_id", *columns))
-    return balanced_join(calls, details, ["request_id"], how)
+    """Add their request's columns to some of the responses. An endlessly requeued one is hot."""
+    return balanced_join(calls, distinct_requests(requests), ["request_id"], how, source=responses)

@@ -15,7 +15,7 @@ from marketlake.operators.history import by_symbol_and_date, current_bars, price
 from marketlake.operators.keyed import latest
 from marketlake.operators.replies import decode_records, reply_problems, succeeded
 from marketlake.operators.shaping import spread
-from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, BAR_VALUES
+from marketlake.schemas import BAR_COLUMNS, BAR_FIELDS, BAR_KEY, BAR_VALUES, BarField
 
 # The day's average price may lie this far outside its range, as odd lots trade at other prices.
 _AVERAGE_LEEWAY = 0.01
@@ -34,35 +34,30 @@ def invalid_fields(responses: DataFrame) -> DataFrame:
 def required_field_counts(lines: DataFrame) -> DataFrame:
     """Per price file and required column, the values for which the warehouse would reject it."""
     whole = ~F.col("ragged")
-    counts = price_texts(lines).groupBy("file_id").agg(
-        F.count_if("ragged").alias("ragged_lines"),
-        F.count_if(whole).alias("checked_lines"),
-        F.array(*(F.count(F.when(whole, F.col(f.column))) for f in BAR_FIELDS)).alias("written"),
-        F.array(*(F.count(F.when(whole, price_value(f))) for f in BAR_FIELDS)).alias("converted"),
-    )
-    checked = F.col("checked_lines")
-    loadable = (F.col("ragged_lines") == 0) & (F.array_min("converted") == checked)
-    names = F.lit([field.csv_name for field in BAR_FIELDS]).alias("column_name")
-    every_file = lines.select("file_id").distinct().join(counts, "file_id", "left")
-    per_column = every_file.select(
-        "file_id",
-        "ragged_lines",
-        checked,
-        loadable.alias("loadable"),
-        F.inline(
-            F.arrays_zip(
-                names, *(F.coalesce(n, F.array()).alias(n) for n in ("written", "converted"))
-            )
-        ),
-    )
-    return per_column.fillna(0).fillna(True).select(
-        "file_id",
-        "column_name",
-        "ragged_lines",
-        checked,
-        (checked - F.col("written")).alias("empty_values"),
-        (F.col("written") - F.col("converted")).alias("bad_values"),
-        "loadable",
+    ragged, checked = F.count_if("ragged"), F.count_if(whole)
+
+    def faults(field: BarField) -> Column:
+        written = F.count(F.when(whole, F.col(field.column)))
+        converted = F.count(F.when(whole, price_value(field)))
+        return F.struct(
+            F.lit(field.csv_name).alias("column_name"),
+            ragged.alias("ragged_lines"),
+            checked.alias("checked_lines"),
+            (checked - written).alias("empty_values"),
+            (written - converted).alias("bad_values"),
+        )
+
+    def is_clean(column: Column) -> Column:
+        return column["ragged_lines"] + column["empty_values"] + column["bad_values"] == 0
+
+    # These rows count as no line, and make files without data lines show too.
+    every_file = lines.select("file_id").distinct()
+    return (
+        price_texts(lines)
+        .unionByName(every_file, allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(F.array(*map(faults, BAR_FIELDS)).alias("columns"))
+        .select("file_id", F.inline("columns"), F.forall("columns", is_clean).alias("loadable"))
     )
 
 

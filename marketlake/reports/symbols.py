@@ -99,6 +99,7 @@ def betas(history: DataFrame, fewest_days: int = 30) -> DataFrame:
     """How strongly each symbol moves with the market, whose return is the mean of all symbols'."""
     own, market = F.col("daily_return"), F.col("market_return")
     returns = bars_with_return(history).select(*BAR_KEY, own)
+    # The calendar bounds this table, however many symbols there are.
     one_row_per_day = returns.groupBy("trade_date").agg(F.avg(own).alias("market_return"))
     market_moves, symbol_moves = F.min(market) < F.max(market), F.min(own) < F.max(own)
     covariance = F.covar_pop(own, market)

@@ -75,6 +75,15 @@ class Database:
     def table(self, name: str, key: Sequence[str] = ()) -> "DatabaseTable":
         return DatabaseTable(self, name, key)
 
+    def has_table(self, name: str) -> bool:
+        try:
+            self.single_row(f"SELECT COUNT(*) FROM {self.dialect.quote(name)} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() == self.dialect.no_such_table:
+                return False
+            raise
+        return True
+
     def table_names(self) -> list[str]:
         with self._connection() as connection:
             tables = connection.getMetaData().getTables(
@@ -89,10 +98,9 @@ class Database:
             try:
                 for statement in statements:
                     connection.createStatement().execute(statement)
-            except Py4JJavaError:
+                connection.commit()
+            finally:
                 connection.rollback()
-                raise
-            connection.commit()
 
     def single_row(self, query: str) -> list[str | None]:
         """The one row of an aggregating query, as text."""
@@ -117,7 +125,7 @@ class DatabaseTable:
         self._sql = database.dialect
 
     def exists(self) -> bool:
-        return self.name in self.database.table_names()
+        return self.database.has_table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, repeats included, creating the table if it is absent."""
@@ -185,6 +193,6 @@ class DatabaseTable:
                     yield staging
                     return
             finally:
-                if staging in database.table_names():
+                if database.has_table(staging):
                     database.execute(self._sql.drop(staging))
         raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")

@@ -15,6 +15,7 @@ class StandardSql:
     """Standard SQL, as Apache Derby speaks it."""
 
     quote_mark = '"'
+    no_such_table = "42X05"
     text_type = "CLOB"
     # Derby counts UTF-16 units, of which a character can take two.
     key_text_type = f"VARCHAR({2 * MAX_SYMBOL_LENGTH})"
@@ -68,6 +69,7 @@ class MySql(StandardSql):
     """MySQL 8. Text gets a binary collation, because the default one ignores case."""
 
     quote_mark = "`"
+    no_such_table = "42S02"
     text_type = "LONGTEXT COLLATE utf8mb4_0900_bin"
     key_text_type = f"VARCHAR({MAX_SYMBOL_LENGTH}) COLLATE utf8mb4_0900_bin"
 

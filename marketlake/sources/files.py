@@ -15,7 +15,7 @@ def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame
     Spark's CSV reader binds all files by position to one header and can't tell line numbers, so
     the files are read as text. A large file is still read in splits: each split numbers its own
     lines, and only the splits' line counts meet to give the offsets. A file's id is a hash of its
-    path, so it is the same in every run.
+    path, so it is the same in every run but doesn't tell which of two files is newer.
     """
     with quick_listing(spark):
         text = spark.read.text(list(map(os.fspath, locations)), recursiveFileLookup=True)

@@ -99,8 +99,6 @@ class _Lane:
         self._client = client
         self._number = number
         self._last_micros = 0
-        # The first call waits too, since the task before this one may have just made its last.
-        self._next_turn = time.monotonic() + client.interval
 
     def replies(self, calls: list[dict]) -> Iterator[dict]:
         """Failed calls go to the back of the queue, so their delay holds up no other call."""
@@ -136,9 +134,11 @@ class _Lane:
             yield row
 
     def _take_turn(self, not_before: float = 0.0) -> dict:
-        """Wait for the next turn. Its id is unique across lanes and grows with time."""
-        time.sleep(max(0.0, max(self._next_turn, not_before) - time.monotonic()))
-        self._next_turn = time.monotonic() + self._client.interval
+        """Pause, and then give the next call its time and an id that is unique across lanes.
+
+        The first call pauses too, since the task before this one may have just made its last.
+        """
+        time.sleep(max(self._client.interval, not_before - time.monotonic()))
         micros = self._last_micros = max(time.time_ns() // 1000, self._last_micros + 1)
         moment = datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=micros)
         return {"call_id": micros * MOST_LANES + self._number, "fetched_at": moment}

@@ -10,6 +10,7 @@ from marketlake.operators.markets import DEFAULT_MARKET, watched_symbols
 from marketlake.schemas import LONG, REQUEST, STRING, struct
 from marketlake.sinks.partitioning import by_label
 from marketlake.sinks.tables import BatchTable
+from marketlake.sources.price_api import PARAMETERS
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
 
 
@@ -20,11 +21,10 @@ class RouteRequests(StreamJob):
     """
 
     def _declare_tables(self) -> None:
-        schema = struct(request_id=LONG, market=STRING)
-        schema = struct(
-            schema, **{f.name: f.dataType for f in REQUEST if f.name not in schema.names}
-        )
-        self.table = BatchTable(self.spark, self.path("routed"), schema, by_label("market"))
+        self.table = BatchTable(self.spark, self.path("routed"), REQUEST, by_label("market"))
+
+    def read(self) -> DataFrame:
+        return super().read().select("request_id", "market", "sent_at", *PARAMETERS, "on_failure")
 
     def start(self, requests: DataFrame, watchlist: DataFrame) -> StreamingQuery:
         """The sender's label counts first, and then the symbol's in the watchlist."""
@@ -56,12 +56,12 @@ class HeavySymbols(StreamJob):
     def start(self, requests: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
             before = self.table.read().where(F.col("batch_id") == batch_id - 1)
-            arrived = batch.select("data_id", F.lit(1))
             # The total is counted as one more symbol, the null one, which no other can outweigh.
-            totals = before.select(F.lit(None), "total_deliveries").union(
-                batch.agg(F.lit(None), F.count("*"))
+            counts = (
+                before.select(F.inline("counters"))
+                .union(before.select(F.lit(None), "total_deliveries"))
+                .union(batch.select(F.explode(F.array("data_id", F.lit(None))), F.lit(1)))
             )
-            counts = before.select(F.inline("counters")).union(arrived).union(totals)
             summary = self._summarize(counts).withColumn("batch_id", F.lit(batch_id))
             # Two slots are used in turn, so a replayed batch still finds the summary before it.
             self.table.write_batch(summary, batch_id % 2)
@@ -79,12 +79,11 @@ class HeavySymbols(StreamJob):
         merged = counts.groupBy("data_id").agg(F.sum("deliveries").alias("deliveries"))
         greatest = merged.orderBy(F.desc("deliveries"), "data_id").limit(self.COUNTERS + 2)
         counter = F.when(F.isnotnull("data_id"), F.struct("data_id", "deliveries"))
+        overfull = F.count("data_id") > self.COUNTERS
         gathered = greatest.agg(
             F.max("deliveries").alias("total_deliveries"),
             F.collect_list(counter).alias("counters"),
-            F.when(
-                F.count("data_id") > self.COUNTERS, F.min("deliveries")
-            ).otherwise(0).alias("cut"),
+            F.when(overfull, F.min("deliveries")).otherwise(0).alias("cut"),
         )
         kept = F.filter("counters", lambda entry: entry["deliveries"] > F.col("cut"))
         lowered = F.transform(

@@ -115,7 +115,7 @@ def test_the_catalog_is_discovered_and_crawled_at_one_page_per_second(spark, tmp
     assert rows(aside.read("pages_to_fetch"), "first_page", "problem") == [(1, "failed")]
     assert web.counts() == dict.fromkeys(pages, 1)
     assert all("User-Agent" in headers for _, _, headers, _ in web.calls())
-    assert all(later[1] - earlier[1] >= 0.99 for earlier, later in itertools.pairwise(web.calls()))
+    assert all(later[1] - earlier[1] >= 1 for earlier, later in itertools.pairwise(web.calls()))
 
 
 def test_only_complete_downloads_are_loaded_whatever_their_line_ends(spark, tmp_path, aside):
