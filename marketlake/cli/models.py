@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from marketlake.models import failures, peers, sales, volume
-from marketlake.plans.requests import distinct_requests
+from marketlake.operators.requests import distinct_requests
 
 Reader = Callable[[str], DataFrame]
 

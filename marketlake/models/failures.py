@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.models.fitting import fit_and_store
 from marketlake.operators.replies import succeeded
-from marketlake.plans.requests import distinct_requests
+from marketlake.operators.requests import distinct_requests
 from marketlake.storage import Location
 
 _USUAL_SYMBOL = r"\A[0-9A-Z]{1,12}\z"

@@ -10,10 +10,10 @@ from marketlake.operators.shaping import broadcast_threshold, estimated_bytes, i
 from marketlake.storage import materialize
 
 # A key with more rows than this is shared among tasks.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 10_000
 # A key that isn't among this many heaviest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
-_MOST_SHARES = 1_024
+_MOST_SHARES = 4_096
 _BROADCAST_BYTES = 64 * 2**20
 
 

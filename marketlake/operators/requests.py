@@ -1,15 +1,20 @@
-"""What happens to a request after a failure, by its ``on_failure`` policy.
+"""Requests as a queue delivers them, and what their ``on_failure`` policy says after a failure.
 
 'retry' allows a fixed number of attempts and 'requeue' any number. Anything else allows one.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The first call and three retries.
 MAX_ATTEMPTS = 4
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request once. A queue may deliver one again, always with the same content."""
+    return requests.dropDuplicates(["request_id"])
+
+
 def attempts_allowed() -> Column:
     """How often the policy lets a request be called; null if there is no limit."""
     policy = F.col("on_failure")

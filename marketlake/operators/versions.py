@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.joins import ROWS_PER_TASK, hot_keys, lookup
 from marketlake.operators.shaping import is_small
+from marketlake.session import cores
 from marketlake.storage import materialize
 
+_CHUNKS_PER_CORE = 8
+
 
 def versions(
     writes: DataFrame,
@@ -27,19 +30,24 @@ def versions(
     """
     key = list(key)
     rows = writes.select(*key, *order, F.struct(*values).alias("content"))
-    hot = None if is_small(rows) else materialize(hot_keys(rows, key, rows_per_task), "hot-keys")
-    chunks = hot and hot.agg(F.sum("shares")).first()[0]
-    if chunks:
-        ordinary = rows.join(F.broadcast(hot), key, "left_anti")
-        cut = rows.join(F.broadcast(hot), key, "left_semi").repartitionByRange(chunks, *key, *order)
-        in_chunks = _runs(cut.withColumn("chunk", F.spark_partition_id()), [*key, "chunk"], order)
-        stitched = _stitch(materialize(in_chunks, "versions"), key)
-        runs = _runs(ordinary, key, order).unionByName(stitched)
-    else:
-        runs = _runs(rows, key, order)
+    runs = _runs(rows, key, order)
+    if not is_small(rows):
+        hot = F.broadcast(materialize(hot_keys(rows, key, rows_per_task), "hot-keys"))
+        if shares := hot.agg(F.sum("shares")).first()[0]:
+            chunks = min(shares, _CHUNKS_PER_CORE * cores(rows.sparkSession))
+            of_hot_keys = _runs_in_chunks(rows.join(hot, key, "left_semi"), key, order, chunks)
+            runs = _runs(rows.join(hot, key, "left_anti"), key, order).unionByName(of_hot_keys)
     return runs.select(*key, "content.*", "version_no", "valid_from", "valid_to", "writes")
 
 
+def _runs_in_chunks(
+    rows: DataFrame, key: list[str], order: Sequence[str], chunks: int
+) -> DataFrame:
+    """The cuts are chosen from a sample, so the chunks' versions are written down to fix them."""
+    cut = rows.repartitionByRange(chunks, *key, *order).withColumn("chunk", F.spark_partition_id())
+    return _stitch(materialize(_runs(cut, [*key, "chunk"], order), "versions"), key)
+
+
 def _runs(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The versions within each group. All windows share one shuffle and one sort."""
     in_order = Window.partitionBy(*group).orderBy(*order)

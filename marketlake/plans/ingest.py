@@ -19,7 +19,8 @@ from marketlake.operators.replies import (
     last_bars,
     rejections_of,
 )
-from marketlake.plans.requests import Scope, as_requests, distinct_requests, fan_out
+from marketlake.operators.requests import distinct_requests
+from marketlake.plans.requests import Scope, as_requests, fan_out
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.session import cached
 from marketlake.sinks.csv_export import CsvExport

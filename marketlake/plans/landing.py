@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.courses import plan_crawls
 from marketlake.operators.joins import lookup
 from marketlake.operators.replies import succeeded
-from marketlake.plans.requests import distinct_requests
+from marketlake.operators.requests import distinct_requests
 from marketlake.session import concurrently
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sources.catalog_api import LiveCatalogApi

@@ -11,6 +11,7 @@ from marketlake.functions.clock import day_literal, moment_literal, slot_start
 from marketlake.operators.history import by_symbol_and_date, keyed_rows
 from marketlake.operators.markets import watched_symbols, with_market
 from marketlake.operators.ranges import merge_ranges
+from marketlake.operators.requests import distinct_requests
 from marketlake.schemas import BAR_KEY, REQUEST
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sinks.versioned import VersionedTable
@@ -29,11 +30,6 @@ class Scope:
     dataset: str = DAILY_BARS
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once. A queue may deliver one again, always with the same content."""
-    return requests.dropDuplicates(["request_id"])
-
-
 def fan_out(watchlist: DataFrame, scope: Scope, endpoint: str | None = None) -> DataFrame:
     """One wanted call per watched symbol, with its market and, given an endpoint, its ``url``."""
     wanted = watched_symbols(watchlist).select(

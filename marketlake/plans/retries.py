@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.keyed import latest
-from marketlake.operators.policies import MAX_ATTEMPTS, attempts_allowed, state_after_failures
 from marketlake.operators.replies import succeeded
-from marketlake.plans.requests import distinct_requests
+from marketlake.operators.requests import (
+    MAX_ATTEMPTS,
+    attempts_allowed,
+    distinct_requests,
+    state_after_failures,
+)
 from marketlake.schemas import REQUEST
 from marketlake.session import cached, concurrently
 from marketlake.sinks.tables import ParquetTable

@@ -10,8 +10,8 @@ from marketlake.operators.joins import balanced_join
 from marketlake.operators.markets import market_label
 from marketlake.operators.ranges import merge_ranges
 from marketlake.operators.replies import bar_count, bar_texts, failed_replies, succeeded
+from marketlake.operators.requests import distinct_requests
 from marketlake.operators.shaping import select_once, spread
-from marketlake.plans.requests import distinct_requests
 
 _BUCKET_MINUTES = 10
 # A quantile's place is off by at most one part in this many.

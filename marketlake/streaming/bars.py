@@ -16,8 +16,8 @@ from marketlake.operators.replies import (
     rejections_of,
     succeeded,
 )
+from marketlake.operators.requests import distinct_requests
 from marketlake.operators.shaping import spread
-from marketlake.plans.requests import distinct_requests
 from marketlake.schemas import (
     BAR,
     BAR_COLUMNS,

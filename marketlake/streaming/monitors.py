@@ -8,9 +8,8 @@ from marketlake.functions.clock import epoch_minute, slot_start
 from marketlake.operators import keyed
 from marketlake.operators.joins import balanced_join
 from marketlake.operators.markets import market_label
-from marketlake.operators.policies import attempts_allowed, state_after_failures
 from marketlake.operators.replies import succeeded
-from marketlake.plans.requests import distinct_requests
+from marketlake.operators.requests import attempts_allowed, distinct_requests, state_after_failures
 from marketlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
 from marketlake.sinks.partitioning import by_month
 from marketlake.sinks.tables import KeyedTable, ParquetTable, PartitionedTable
