@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import all_filled
 from marketlake.operators.shaping import broadcast_threshold, estimated_bytes, is_small
+from marketlake.schemas import LONG
 from marketlake.storage import materialize
 
 # A key with more rows than this is shared among tasks.
@@ -40,8 +41,8 @@ def balanced_join(
 
     ``how`` is inner, left, left_semi or left_anti. Unless a side is small, the facts of each hot
     key are dealt into shares and only that key's details are copied to every share. A fact's
-    share follows from its input partition, so a retried task deals the same way, and equal
-    copies of a row are split up too. Facts with a null key match nothing and go anywhere.
+    share follows from its ids and its input partition, so a retried task deals the same way, and
+    equal copies of a row are split up too. Facts with a null key match nothing and go anywhere.
 
     Finding the hot keys takes a pass over the keys. If the facts are costly to compute, give the
     ``source`` that they were picked from, and the keys are counted there.
@@ -51,7 +52,9 @@ def balanced_join(
         return facts.join(details, on, how)
     hot = F.broadcast(hot_keys(facts if source is None else source, on, rows_per_task))
     shares = F.coalesce("shares", F.lit(1))
-    share = F.spark_partition_id() % F.when(all_filled(on), shares).otherwise(_MOST_SHARES)
+    ids = [field.name for field in facts.schema if field.dataType == LONG]
+    salt = F.hash(F.spark_partition_id(), *ids)
+    share = F.pmod(salt, F.when(all_filled(on), shares).otherwise(_MOST_SHARES))
     dealt = facts.join(hot, on, "left").withColumn("share", share)
     every_share = F.explode(F.sequence(F.lit(0), shares - 1))
     copied = details.join(hot, on, "left").withColumn("share", every_share)

@@ -57,9 +57,17 @@ def test_a_balanced_join_equals_a_plain_one(skewed, nothing_is_small, how):
     assert rows(joined) == rows(facts.join(details, "key", how))
 
 
-def test_a_balanced_join_deals_hot_and_null_keys_to_many_tasks(spark, skewed, nothing_is_small):
+@pytest.mark.parametrize(
+    "reshape",
+    [lambda facts: facts.coalesce(1), lambda facts: facts.drop("id")],
+    ids=["all in one partition", "equal copies"],
+)
+def test_a_balanced_join_deals_hot_and_null_keys_to_many_tasks(
+    spark, skewed, nothing_is_small, reshape
+):
+    facts, details = skewed
     with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = joins.balanced_join(*skewed, ["key"], "left", rows_per_task=250)
+        joined = joins.balanced_join(reshape(facts), details, ["key"], "left", rows_per_task=250)
         placed = joined.withColumn("task", F.spark_partition_id())
         tasks = dict(rows(placed.groupBy("key").agg(F.count_distinct("task"))))
     assert tasks.pop(0) >= 5 and tasks.pop(None) >= 5
