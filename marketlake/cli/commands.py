@@ -159,7 +159,11 @@ def land_files(context: Context) -> None:
 def replace_prices(context: Context) -> None:
     """Replace a table with the bulk price files."""
     table = context.database_table() or context.table(VersionedTable)
-    if not bulk.replace_prices(context.csv_lines("price"), table, context.aside):
+    if not context.options.url:
+        bulk.replace_prices(context.csv_lines("price"), table, context.aside)
+        return
+    addresses, host = context.addresses(), context.file_host("price")
+    if not bulk.download_and_replace_prices(addresses, host, table, context.aside):
         raise SystemExit(_NO_FILES)
 
 

@@ -19,7 +19,7 @@ from marketlake.schemas import INPUTS, REQUEST
 from marketlake.sinks.database import Database, DatabaseTable
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sinks.versioned import SideOutputs, VersionedTable
-from marketlake.sources.file_host import LiveFileHost, RecordedFileHost
+from marketlake.sources.file_host import FileHost, LiveFileHost, RecordedFileHost
 from marketlake.sources.files import read_csv_files
 from marketlake.sources.http import HttpClient
 from marketlake.sources.inputs import read_input
@@ -89,6 +89,12 @@ class Context:
     def addresses(self) -> DataFrame:
         return self.spark.createDataFrame([(url,) for url in self.options.url or []], "url string")
 
+    def file_host(self, kind: str) -> FileHost:
+        if not self.options.input:
+            return LiveFileHost(self.client())
+        recorded = self.input("csv_downloads").where(F.col("file_kind") == kind)
+        return RecordedFileHost(recorded, self.input(f"{kind}_csv_lines"))
+
     def csv_lines(self, kind: str) -> DataFrame:
         """The lines of the given files, of the given addresses, or of the data folder."""
         if self.options.csv:
@@ -97,11 +103,7 @@ class Context:
             return lines
         if not self.options.url:
             return self.input(f"{kind}_csv_lines")
-        host = LiveFileHost(self.client())
-        if self.options.input:
-            recorded = self.input("csv_downloads").where(F.col("file_kind") == kind)
-            host = RecordedFileHost(recorded, self.input(f"{kind}_csv_lines"))
-        return download_newest(self.addresses(), host, self.aside)
+        return download_newest(self.addresses(), self.file_host(kind), self.aside)
 
     def database_table(self, *key: str) -> DatabaseTable | None:
         """The target table, if the command names a database."""

@@ -34,17 +34,24 @@ def download_newest(addresses: DataFrame, host: FileHost, aside: SideOutputs) ->
 
 def replace_prices(
     lines: DataFrame, table: VersionedTable | DatabaseTable, aside: SideOutputs
+) -> None:
+    """Replace a table's rows and schema with the bars of the price files."""
+    with cached(decode_price_lines(lines)) as decoded:
+        aside.write("ragged_lines", ragged_lines(decoded))
+        table.replace(whole_lines(decoded).select(*BAR_COLUMNS))
+
+
+def download_and_replace_prices(
+    addresses: DataFrame, host: FileHost, table: VersionedTable | DatabaseTable, aside: SideOutputs
 ) -> bool:
-    """Replace a table's rows and schema with the bars of the price files.
+    """Replace a table with each address's newest complete download.
 
-    Without any file, as when every download has failed, an existing table stays as it is and the
-    result is false.
+    If every download fails, an existing table stays as it is and the result is false.
     """
+    lines = download_newest(addresses, host, aside)
     if table.exists() and lines.isEmpty():
         return False
-    with cached(decode_price_lines(lines)) as decoded:
-        aside.write("ragged_lines", ragged_lines(decoded))
-        table.replace(whole_lines(decoded).select(*BAR_COLUMNS))
+    replace_prices(lines, table, aside)
     return True
 
 

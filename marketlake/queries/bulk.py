@@ -28,7 +28,7 @@ def replace_prices_from_download(spark: SparkSession, data_dir: str) -> DataFram
     """Replace the price table with each address's newest complete download, and return it."""
     run = Run(spark, data_dir)
     table = run.versioned("prices")
-    bulk.replace_prices(_downloaded(run, "price"), table, run.aside)
+    bulk.download_and_replace_prices(*_addresses_and_host(run, "price"), table, run.aside)
     return table.read()
 
 
@@ -36,7 +36,8 @@ def replace_margin_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the margin table with the downloaded margin files, and profile its columns."""
     run = Run(spark, data_dir)
     table = run.versioned("margin")
-    if bulk.replace_margin_data(_downloaded(run, "margin"), table, run.aside):
+    lines = bulk.download_newest(*_addresses_and_host(run, "margin"), run.aside)
+    if bulk.replace_margin_data(lines, table, run.aside):
         return loads.column_profile(table.read())
     return spark.createDataFrame([], loads.PROFILE)
 
@@ -69,7 +70,6 @@ def resume_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.table.read()
 
 
-def _downloaded(run: Run, kind: str) -> DataFrame:
+def _addresses_and_host(run: Run, kind: str) -> tuple[DataFrame, RecordedFileHost]:
     downloads = run.input("csv_downloads").where(F.col("file_kind") == kind)
-    host = RecordedFileHost(downloads, run.input(f"{kind}_csv_lines"))
-    return bulk.download_newest(downloads.select("url"), host, run.aside)
+    return downloads.select("url"), RecordedFileHost(downloads, run.input(f"{kind}_csv_lines"))

@@ -54,8 +54,8 @@ def test_failed_downloads_never_blank_the_price_table(spark, tmp_path, aside):
     prices, files = VersionedTable(spark, tmp_path / "prices"), price_files(spark, [line(JUNE)])
     prices.replace(table(spark, BAR, MAY))
     broken_off = table(spark, INPUTS["csv_downloads"], (1, "price", "address", NOON, 200, 10**6))
-    lines = bulk.download_newest(broken_off, RecordedFileHost(broken_off, files), aside)
-    assert not bulk.replace_prices(lines, prices, aside)
+    host = RecordedFileHost(broken_off, files)
+    assert not bulk.download_and_replace_prices(broken_off, host, prices, aside)
     assert rows(prices.read()) == [MAY]
     assert values(aside.read("failed_downloads"), "problem") == ["incomplete"]
 
