@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from marketlake.llm.arrays import nest, offsets_of
@@ -47,7 +48,10 @@ def merge_index(captures: DataFrame, range_rows: int = 100_000) -> DataFrame:
         StructType().add("range", IntegerType()).add("run", ArrayType(capture)),
     )
     placed = StructType().add("range", IntegerType()).add("place", LongType()).add(capture["row"])
-    merged = materialize(runs.groupBy("range").applyInArrow(_merge_range, placed), "index")
+    declared = to_arrow_schema(placed)
+    ranges = runs.groupBy("range")
+    merged = ranges.applyInArrow(lambda pieces: _merge_range(pieces).cast(declared), placed)
+    merged = materialize(merged, "index")
 
     position = (F.col("range_start") + F.col("place")).alias("index_position")
     index = merged.join(F.broadcast(_range_starts(merged)), "range").select(
