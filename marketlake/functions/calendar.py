@@ -2,46 +2,48 @@
 
 import datetime
 from collections.abc import Iterable
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import day_literal
-
-_LONGEST_SPAN_DAYS = 300 * 366
+_EPOCH = datetime.date(1970, 1, 1)
+# A longer closure ends a stretch of the calendar, and takes no room in it.
+_LONGEST_KEPT_GAP_DAYS = 31
 
 
 class TradingCalendar:
     """The days on which the market was open, numbered from 1.
 
-    A calendar has at most one entry per day, however much is traded. It therefore travels in
-    the plan as one constant array, and each question about a date is a single lookup.
+    A calendar's size follows from its trading days, however much is traded and however far apart
+    they lie. It therefore travels in the plan as constant arrays, and a date is simply looked up.
     """
 
     def __init__(self, days: Iterable[datetime.date]):
-        open_days = set(days)
-        first = min(open_days, default=datetime.date(2000, 1, 1))
-        self._span = (max(open_days, default=first) - first).days + 1
-        if self._span > _LONGEST_SPAN_DAYS:
-            raise ValueError(f"a trading calendar of {self._span} days can't be right")
-        is_open = (first + datetime.timedelta(offset) in open_days for offset in range(self._span))
-        self._first = day_literal(first)
-        self._open_before = F.expr(f"array({','.join(map(str, accumulate(is_open, initial=0)))})")
+        open_days = {(day - _EPOCH).days for day in days}
+        in_order = sorted(open_days)
+        gaps = [pair for pair in pairwise(in_order) if pair[1] - pair[0] > _LONGEST_KEPT_GAP_DAYS]
+        self._firsts = [*in_order[:1], *(after for _, after in gaps)]
+        lasts = [*(before for before, _ in gaps), *in_order[-1:]]
+        stretches = [range(first, last + 1) for first, last in zip(self._firsts, lasts)]
+        is_open = (day in open_days for stretch in stretches for day in stretch)
+        self._lengths = list(map(len, stretches))
+        self._open_before = _constants(accumulate(is_open, initial=0))
+        self._days = _constants(in_order)
 
     @classmethod
     def load(cls, trading_days: DataFrame) -> "TradingCalendar":
         """Read a table with one ``trade_date`` per open day."""
         days = trading_days.select("trade_date").dropna().distinct()
-        return cls(day for (day,) in days.take(_LONGEST_SPAN_DAYS + 1))
+        return cls(day for (day,) in days.collect())
 
     def days_before(self, day: Column) -> Column:
         """The number of trading days before ``day``."""
-        return self._count(F.datediff(day, self._first))
+        return self._count(F.unix_date(day))
 
     def days_through(self, day: Column) -> Column:
         """The number of trading days up to and including ``day``: a trading day's own number."""
-        return self._count(F.datediff(day, self._first) + 1)
+        return self._count(F.unix_date(day) + 1)
 
     def days_between(self, first: Column, last: Column) -> Column:
         """The number of trading days from ``first`` to ``last``. A null ``first`` is open."""
@@ -52,8 +54,19 @@ class TradingCalendar:
 
     def day_numbered(self, number: Column) -> Column:
         """The date of the trading day with this number."""
-        day_after = F.array_position(self._open_before, number.cast("int")).cast("int") - 1
-        return F.date_add(self._first, day_after - 1)
+        return F.date_from_unix_date(F.get(self._days, number.cast("int") - 1))
+
+    def _count(self, day: Column) -> Column:
+        def passed(first: Column, length: Column) -> Column:
+            return F.least(F.greatest(day - first, F.lit(0)), length)
+
+        if len(self._firsts) == 1:
+            place = passed(F.lit(self._firsts[0]), F.lit(self._lengths[0]))
+        else:
+            parts = F.zip_with(_constants(self._firsts), _constants(self._lengths), passed)
+            place = F.aggregate(parts, F.lit(0), lambda total, part: total + part)
+        return F.get(self._open_before, place)
+
 
-    def _count(self, offset: Column) -> Column:
-        return F.get(self._open_before, F.least(F.greatest(offset, F.lit(0)), F.lit(self._span)))
+def _constants(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({','.join(map(str, numbers))})").cast("array<int>")

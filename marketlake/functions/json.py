@@ -1,5 +1,7 @@
 """Strict JSON decoding: a text counts only if it is valid as a whole."""
 
+import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +12,8 @@ from marketlake.functions.columns import using
 
 ALL_FIELDS = "map<string,string>"
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,}\]])"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,18 +32,27 @@ def parse_document(text: Column, data_type: str) -> Column:
 
     ``from_json`` stops after the first value and ignores what follows. Placing the text inside
     an envelope makes it read on: only a text that is exactly one value leaves the envelope whole.
+    A text can't close the envelope and open a new one either, because it doesn't know the seal.
     """
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type}>, closed boolean, misfit string"
+    exact = _with_digits_kept(text, re.findall(r"(\w+)`?:string", data_type))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), exact, F.lit(f'],"{_SEAL}":[]}}}}'))
+    schema = f"{_SEAL} map<string,array<{data_type}>>, misfit string"
 
-    def only_value(envelope: Column) -> Column:
-        values = envelope["values"]
-        whole = envelope["closed"] & envelope["misfit"].isNull() & (F.array_size(values) == 1)
-        return F.when(whole, values[0])
+    def only_value(parsed: Column) -> Column:
+        envelope = parsed[_SEAL]
+        sealed = (F.size(envelope) == 2) & envelope[_SEAL].isNotNull()
+        whole = sealed & parsed["misfit"].isNull() & (F.array_size(envelope[""]) == 1)
+        return F.when(whole, envelope[""][0])
 
     return using(F.from_json(enveloped, schema, _OPTIONS), only_value)
 
 
+def with_numbers_marked(text: Column, mark: str) -> Column:
+    """A JSON text in which every unquoted number has become a string of ``mark`` and its digits."""
+    up_to_number = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(text, f"{up_to_number}({_NUMBER})", f'$1"{mark}$2"')
+
+
 def array_at(text: Column, path: str, element_type: str) -> Column:
     """The array at the dotted ``path`` of a JSON text; null unless every element fits the type."""
     steps = path.split(".")
@@ -82,5 +95,14 @@ def string_field(text: Column, name: str) -> Column:
     )
 
 
+def _with_digits_kept(text: Column, names: Sequence[str]) -> Column:
+    """Quote fractions under these names, which the parser would otherwise print in its own way."""
+    if not names:
+        return text
+    not_plain = r"(?!(?:-?[1-9]\d*+|0)[^.eE])"
+    field = rf'"({"|".join(names)})"\s*+:\s*+{not_plain}({_NUMBER})'
+    return F.regexp_replace(text, field, '"$1":"$2"')
+
+
 def _nested(steps: Sequence[str], leaf_type: str) -> str:
     return reduce(lambda inner, step: f"struct<`{step}`:{inner}>", reversed(steps), leaf_type)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import Lookup, hot_keys
+from marketlake.operators.joins import Lookup
 from marketlake.operators.shaping import select_once
 from marketlake.operators.vectors import Vectors
 from marketlake.storage import materialize
@@ -91,12 +91,16 @@ def _hashed(vectors: Vectors, name: str, banding: Banding, seed: int) -> DataFra
 
 
 def _candidates(hashed: DataFrame, banding: Banding, tile_size: int) -> DataFrame:
-    """The distinct pairs that share a bucket and have close sketches. No bucket is cut short."""
+    """The distinct pairs that share a bucket and have close sketches.
+
+    Buckets of one are dropped before the self-join, every crowded one is tiled, and none is cut.
+    """
     members = hashed.select("name", "sketch", F.posexplode("bands").alias("band", "key")).select(
         "name", "sketch", F.xxhash64("band", "key").alias("bucket")
     )
-    crowded = F.broadcast(hot_keys(members, ["bucket"], tile_size))
-    members = members.join(crowded, "bucket", "left").fillna({"shares": 1})
+    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = sizes.select("bucket", F.ceil(F.col("count") / tile_size).cast("int").alias("shares"))
+    members = materialize(Lookup(shared, ["bucket"]).join(members, "inner"), "bucket-members")
     own = F.pmod(F.hash("name"), "shares")
     every = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     tile = ["bucket", "row", "column"]

@@ -75,6 +75,7 @@ def test_json_counts_only_if_it_is_valid_as_a_whole(spark):
     valid = ' {"a": "x", "b": null}\n'
     cut_off = [valid[:length] for length in range(len(valid) - 1)]
     extended = [valid + tail for tail in ("x", "}", "]", "{}", ',"c":1', ",1")]
+    extended += [valid + tail for tail in ('],"x":[1', '],"":[{}', ']},"x":{"":[{}', "]}}")]
     broken = [*cut_off, *extended, "{'a': 1}", '{"a": NaN}', '{"a": 01}', "[{}]", "null", None]
     found = apply(spark, lambda text: parse_document(text, ALL_FIELDS), [valid, *broken])
     assert found == {valid: {"a": "x", "b": None}} | dict.fromkeys(broken)
@@ -86,6 +87,14 @@ def test_elements_that_are_not_objects_keep_their_place_without_fields(spark):
     assert found[text] == [None, {"c": "2"}, None, None, None]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["12345678.5", "12.50", "1e5", "-0", "50"]
+    expected = {f'{{"a" : {number} }}': number for number in numbers}
+    expected |= {'{"a": 01.5}': None, '{"a": "\\"a\\":1.50,"}': '"a":1.50,'}
+    found = apply(spark, lambda text: parse_document(text, "struct<a:string>")["a"], expected)
+    assert found == expected
+
+
 def test_only_a_string_is_a_string_field(spark):
     expected = {'{"m": " a\\n"}': " a\n", '{"m": 1}': None, '{"m": null}': None, '{"M": "a"}': None}
     assert apply(spark, lambda text: string_field(text, "m"), expected) == expected
@@ -123,9 +132,11 @@ def test_slots_start_at_midnight_and_noon_in_taipei(spark):
     assert spark.range(1).select(local_noon).first()[0] == at("2025-07-01 04:00")
 
 
-def test_the_calendar_counts_trading_days_inside_and_outside_its_span(spark):
+@pytest.mark.parametrize("chosen", [(3, 4, 8), (0, 4, 13)])
+def test_the_calendar_counts_trading_days_inside_and_outside_its_span(spark, chosen):
     days = [day("2025-06-01") + datetime.timedelta(offset) for offset in range(12)]
-    open_days = [days[2], days[3], days[7]]
+    days = [day("1600-01-01"), *days, datetime.date.max]
+    open_days = [days[place] for place in chosen]
     calendar = TradingCalendar(open_days)
 
     def facts(date):

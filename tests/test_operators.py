@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlake.operators import joins
+from marketlake.operators import joins, similarity
 from marketlake.operators.components import connected_components
 from marketlake.operators.keyed import latest
 from marketlake.operators.median import exact_median
@@ -19,6 +19,7 @@ from marketlake.operators.similarity import similar_pairs
 from marketlake.operators.vectors import Vectors
 from marketlake.operators.versions import versions
 from marketlake.session import tuned
+from marketlake.storage import materialize
 from tests.helpers import plan_of, rows, table
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -182,4 +183,19 @@ def test_similar_pairs_are_true_and_nearly_all_found_even_in_crowded_buckets(spa
 
     assert len(found) == len(pairs) and copies <= found <= expected
     assert len(found - copies) >= 0.95 * len(expected - copies) > 50
-    assert all(similarity == pytest.approx(cosines[a, b]) for a, b, similarity in pairs)
+    assert all(cosine == pytest.approx(cosines[a, b]) for a, b, cosine in pairs)
+
+
+def test_every_crowded_bucket_is_tiled_and_no_lone_member_is_joined(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(
+        similarity,
+        "materialize",
+        lambda frame, label: stored.setdefault(label, materialize(frame, label)),
+    )
+    matrix = np.random.default_rng(0).standard_normal((150, 60)).tolist()
+    frame = table(spark, "id int, vector array<double>", *enumerate(matrix + matrix[:50] * 2))
+    assert similar_pairs(Vectors(frame, 250, 60), "id", 0.85, tile_size=2).count() == 150
+    buckets = stored["bucket-members"].groupBy("bucket", "shares").count()
+    assert buckets.where("shares > 1").count() > 1_000
+    assert buckets.where("count < 2 OR count > 2 * shares").isEmpty()
