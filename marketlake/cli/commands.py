@@ -5,11 +5,12 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake import tables
 from marketlake.cli.context import Context
 from marketlake.cli.models import MODELS
-from marketlake.plans import bulk, catalog, ingest, landing, requests, retries, upkeep
+from marketlake.plans import bulk, catalog, datasets, ingest, landing, requests, retries, upkeep
 from marketlake.plans.incremental import IncrementalPriceLoad
 from marketlake.queries.index import all_queries
 from marketlake.reports import loads
@@ -31,7 +32,7 @@ _FILES = ("input", "csv", "urls", *_CLIENT, "aside")
 _DAYS = ("first_day", "last_day")
 _SCOPE = ("symbols", *_DAYS, "dataset")
 _TARGET = ("table", "jdbc_url", "jdbc_user", "jdbc_class")
-_STREAM = ("location", "interval", "output")
+_STREAM = ("location", "target", "buckets", "state_partitions", "interval", "output")
 _NO_FILES = "marketlake: no usable file was found, so the table was left as it is"
 
 
@@ -73,7 +74,7 @@ def plan_backfill(context: Context) -> None:
     requests.plan_backfill(history, context.calendar(), watchlist, context.table(VersionedTable))
 
 
-@_command(*_FETCH, *_TARGET, "also_export")
+@_command(*_FETCH, *_TARGET, "also_export", "prefix")
 def append_bars(context: Context) -> None:
     """Fetch the requests' bars and append them to a keyless table."""
     table = context.database_table() or context.table(tables.bar_heap)
@@ -81,14 +82,14 @@ def append_bars(context: Context) -> None:
     ingest.append_bars(context.requests(), context.price_api(), table, context.aside, export)
 
 
-@_command(*_FETCH, *_TARGET)
+@_command(*_FETCH, *_TARGET, "buckets")
 def upsert_bars(context: Context) -> None:
     """Fetch the requests' bars and merge them into a keyed table."""
-    table = context.database_table(*BAR_KEY) or context.table(tables.keyed_bars)
+    table = context.database_table(*BAR_KEY) or context.keyed_table(tables.keyed_bars)
     ingest.upsert_bars(context.requests(), context.price_api(), table, context.aside)
 
 
-@_command(*_FETCH, *_DAYS, "export")
+@_command(*_FETCH, *_DAYS, "export", "prefix")
 def export_bars(context: Context) -> None:
     """Fetch the requests' bars and keep one CSV file per symbol."""
     export = context.export(tables.bar_export)
@@ -97,11 +98,26 @@ def export_bars(context: Context) -> None:
     )
 
 
-@_command(*_API, "requests")
+@_command(*_FETCH, "export", "prefix")
+def publish_bars(context: Context) -> None:
+    """Fetch the requests' bars, whatever their days, and refresh each symbol's CSV file."""
+    export = context.export(tables.bar_export)
+    ingest.publish_bars(context.requests(), context.price_api(), export, context.aside)
+
+
+@_command(*_FETCH, "location")
+def append_datasets(context: Context) -> None:
+    """Append the requests' records to one table per dataset, with whatever fields they have."""
+    location = context.options.location
+    datasets.append_records(context.requests(), context.price_api(), location, context.aside)
+
+
+@_command(*_FETCH)
 def preview_bars(context: Context) -> None:
-    """Show what the requests would fetch, and which fail, without storing it."""
-    for part in ingest.preview_bars(context.requests(), context.price_api()):
-        part.show(truncate=40)
+    """Show what the requests would fetch, without storing it, and report all that fail."""
+    fetched, failures = ingest.preview_bars(context.requests(), context.price_api())
+    fetched.show(truncate=40)
+    context.aside.write("failed_requests", failures)
 
 
 @_command(*_FETCH, "markets", "table", "waiting")
@@ -175,6 +191,14 @@ def replace_margin(context: Context) -> None:
         raise SystemExit(_NO_FILES)
 
 
+@_command("required_csv", "columns", *_TARGET, "aside")
+def load_csv(context: Context) -> None:
+    """Replace a table with some columns of any CSV files, whose fields may hold line breaks."""
+    table = context.database_table() or context.table(VersionedTable)
+    schema = StructType.fromDDL(context.options.columns)
+    bulk.replace_from_csv(context.stored_csv_lines(), schema, table, context.aside)
+
+
 @_command(*_FILES, "table", "ledger")
 def load_new_prices(context: Context) -> None:
     """Append the price files that haven't been loaded yet, each exactly once."""
@@ -182,17 +206,25 @@ def load_new_prices(context: Context) -> None:
     load.run(context.csv_lines("price"))
 
 
-@_command(*_FILES, "table")
+@_command(*_FILES, "table", "buckets")
 def backfill_bars(context: Context) -> None:
     """Insert the bars of the price files that a keyed table lacks."""
-    bulk.backfill_bars(context.csv_lines("price"), context.table(tables.keyed_bars), context.aside)
+    table = context.keyed_table(tables.keyed_bars)
+    bulk.backfill_bars(context.csv_lines("price"), table, context.aside)
 
 
 @_command(*_FILES, "table", "mode")
 def load_warehouse(context: Context) -> None:
     """Load the flawless price files into the day-partitioned warehouse."""
-    lines = context.csv_lines("price")
-    bulk.load_warehouse(lines, context.table(Warehouse), context.aside, context.options.mode)
+    lines, warehouse = context.csv_lines("price"), context.table(Warehouse)
+    if not bulk.load_warehouse(lines, warehouse, context.aside, context.options.mode):
+        raise SystemExit(_NO_FILES)
+
+
+@_command("table")
+def compact_warehouse(context: Context) -> None:
+    """Merge the small files that streams and appends have left in the warehouse's days."""
+    context.table(Warehouse).compact()
 
 
 @_command("table", *_DAYS, "output")
@@ -214,31 +246,31 @@ def load_records(context: Context) -> None:
     table.replace(ingest.load_records(context.input("bar_records"), context.aside))
 
 
-@_command("input", *_TARGET, "aside")
+@_command("input", *_TARGET, "buckets", "aside")
 def upsert_revisions(context: Context) -> None:
     """Apply price writes to a table keyed by symbol and day."""
-    table = context.database_table(*BAR_KEY) or context.table(tables.keyed_prices)
+    table = context.database_table(*BAR_KEY) or context.keyed_table(tables.keyed_prices)
     upkeep.upsert_revisions(context.input("price_revisions"), table, context.aside)
 
 
-@_command("input", "table", "aside")
+@_command("input", "table", "buckets", "aside")
 def correct_closes(context: Context) -> None:
     """Correct the closes in a keyed table of bars from the price revisions."""
-    table = context.table(tables.keyed_bars)
+    table = context.keyed_table(tables.keyed_bars)
     upkeep.correct_closes(context.input("price_revisions"), table, context.aside)
 
 
-@_command("input", *_TARGET, "aside")
+@_command("input", *_TARGET, "buckets", "aside")
 def compact_history(context: Context) -> None:
     """Merge the last write of each symbol and day into a keyed table."""
     history = context.input("bar_history")
     if table := context.database_table(*BAR_KEY):
         upkeep.upsert_history(history, table, context.aside)
     else:
-        upkeep.compact_history(history, context.table(tables.keyed_bars), context.aside)
+        upkeep.compact_history(history, context.keyed_table(tables.keyed_bars), context.aside)
 
 
-@_command("input", "export")
+@_command("input", "export", "prefix")
 def export_history(context: Context) -> None:
     """Write each symbol's whole history to one CSV file."""
     upkeep.export_history(context.input("bar_history"), context.export(tables.bar_export))
@@ -269,7 +301,7 @@ def declare_tables(context: Context) -> None:
     context.deliver(namespace.listing())
 
 
-@_command("input", "endpoint", "categories", "link_prefix", "export", "aside")
+@_command("input", "endpoint", "categories", "link_prefix", "export", "prefix", "aside")
 def export_catalog(context: Context) -> None:
     """Crawl the course catalog and keep one CSV file per category."""
     options, export = context.options, context.export(tables.course_export)
@@ -280,10 +312,10 @@ def export_catalog(context: Context) -> None:
     catalog.export_catalog(api, options.category, export, context.aside, options.link_prefix)
 
 
-@_command("input", "link_prefix", "table")
+@_command("input", "link_prefix", "table", "buckets")
 def upsert_courses(context: Context) -> None:
     """Merge the crawled courses into a table with one row per course."""
-    table = context.table(tables.keyed_courses)
+    table = context.keyed_table(tables.keyed_courses)
     catalog.upsert_courses(context.input("catalog_pages"), table, context.options.link_prefix)
 
 
@@ -315,7 +347,7 @@ def stream_upsert_bars(context: Context) -> None:
 
 @_command("input", *_STREAM)
 def stream_records(context: Context) -> None:
-    """Insert each pushed record once into a day-partitioned table."""
+    """Insert each pushed record once into the day-partitioned warehouse."""
     context.run_stream(bars.RecordsToWarehouse, context.stream("bar_records"))
 
 
@@ -349,7 +381,7 @@ def stream_heavy_symbols(context: Context) -> None:
 def stream_slot_outcomes(context: Context) -> None:
     """Count API calls by refresh slot, market and outcome."""
     responses = context.stream("bar_responses")
-    context.run_stream(monitors.SlotOutcomes, responses, context.input_table("bar_requests"))
+    context.run_stream(monitors.SlotOutcomes, context.stream("bar_requests"), responses)
 
 
 @_command("input", *_STREAM)
@@ -363,4 +395,4 @@ def stream_overdue_requests(context: Context) -> None:
 def stream_dead_letters(context: Context) -> None:
     """List the requests that their failure policy has given up."""
     responses = context.stream("bar_responses")
-    context.run_stream(monitors.DeadLetters, responses, context.input_table("bar_requests"))
+    context.run_stream(monitors.DeadLetters, context.stream("bar_requests"), responses)

@@ -26,7 +26,6 @@ from marketlake.sources.inputs import read_input
 from marketlake.sources.price_api import LivePriceApi, PriceApi, RecordedPriceApi
 from marketlake.storage import new_workspace
 from marketlake.streaming.runner import StreamJob, follow_input
-from marketlake.tables import landed_table
 
 
 class Context:
@@ -41,9 +40,6 @@ class Context:
             raise SystemExit(f"this command needs --input, a data folder that holds {wanted}")
         return self.options.input
 
-    def input_table(self, name: str) -> ParquetTable:
-        return landed_table(self.spark, self.data_dir(name), name)
-
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir(name), name)
 
@@ -98,13 +94,16 @@ class Context:
     def csv_lines(self, kind: str) -> DataFrame:
         """The lines of the given files, of the given addresses, or of the data folder."""
         if self.options.csv:
-            files, lines = read_csv_files(self.spark, *self.options.csv)
-            self.aside.write("files", files)
-            return lines
+            return self.stored_csv_lines()
         if not self.options.url:
             return self.input(f"{kind}_csv_lines")
         return download_newest(self.addresses(), self.file_host(kind), self.aside)
 
+    def stored_csv_lines(self) -> DataFrame:
+        files, lines = read_csv_files(self.spark, *self.options.csv)
+        self.aside.write("files", files)
+        return lines
+
     def database_table(self, *key: str) -> DatabaseTable | None:
         """The target table, if the command names a database."""
         options = self.options
@@ -120,8 +119,12 @@ class Context:
         """The target table, as a folder of the given kind."""
         return kind(self.spark, self.options.table)
 
-    def export[T](self, kind: Callable[[SparkSession, str], T]) -> T:
-        return kind(self.spark, self.options.export)
+    def keyed_table[T](self, kind: Callable[[SparkSession, str, int], T]) -> T:
+        return kind(self.spark, self.options.table, self.options.buckets)
+
+    def export[T](self, kind: Callable[..., T]) -> T:
+        named = {"prefix": self.options.prefix} if self.options.prefix else {}
+        return kind(self.spark, self.options.export, **named)
 
     @cached_property
     def aside(self) -> SideOutputs:
@@ -139,6 +142,14 @@ class Context:
             result.show(truncate=40)
 
     def run_stream(self, job_type: type[StreamJob], *inputs: object) -> None:
-        job = job_type(self.spark, self.options.location, self.options.interval)
+        options = self.options
+        job = job_type(
+            self.spark,
+            options.location,
+            options.interval,
+            options.table,
+            options.buckets,
+            options.state_partitions,
+        )
         job.start(*inputs).awaitTermination()
         self.deliver(job.read())

@@ -8,6 +8,7 @@ from marketlake.plans.landing import FILE_KINDS
 from marketlake.plans.requests import DAILY_BARS
 from marketlake.queries.index import all_queries
 from marketlake.sinks.warehouse import WRITE_MODES
+from marketlake.tables import KEY_BUCKETS
 
 PASSWORD_VARIABLE = "MARKETLAKE_JDBC_PASSWORD"
 _DAY = {"type": datetime.date.fromisoformat, "metavar": "DAY", "required": True}
@@ -30,6 +31,8 @@ OPTIONS = {
     "markets": _option("--market", "the markets to serve", nargs="+", required=True),
     "categories": _option("--category", "the categories to crawl", nargs="+"),
     "csv": _option("--csv", "CSV files or folders to load", nargs="+"),
+    "required_csv": _option("--csv", "CSV files or folders to load", nargs="+", required=True),
+    "columns": _option("--columns", "as in 'id string, price double'", required=True),
     "urls": _option("--url", "addresses of CSV files; replayed if --input is given", nargs="+"),
     "kind": _option("--kind", "what the files hold", choices=FILE_KINDS, default="price"),
     "first_day": _option("--from", "first day, included", dest="first_day", **_DAY),
@@ -49,6 +52,10 @@ OPTIONS = {
     "table": _option("--table", "the table's folder, or its name in the database", required=True),
     "export": _option("--export", "folder for one CSV file per key", required=True),
     "also_export": _option("--export", "also write one CSV file per symbol to this folder"),
+    "prefix": _option("--prefix", "what the exported files' names start with"),
+    "target": _option("--table", "keep the result in this table instead of under --location"),
+    "buckets": _option("--buckets", "key buckets of a keyed table", type=int, default=KEY_BUCKETS),
+    "state_partitions": _option("--state-partitions", "fixed at a stream's first start", type=int),
     "output": _option("--output", "write the result to this new folder instead of showing it"),
     "aside": _option("--aside", "folder for failures and rejected rows"),
     "waiting": _option("--waiting", "table for the requests left unserved", required=True),

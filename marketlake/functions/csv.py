@@ -9,6 +9,14 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A field and its comma, right after the previous one: quoted, or not starting with a quote.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# Whole fields, and then a quoted one that is still open at the end of the line.
+_LEFT_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_in_quotes(line: Column, began_in_quotes: bool = False) -> Column:
+    """Whether the line's end lies in a quoted field, so that its record goes on."""
+    text = F.concat(F.lit('"'), line) if began_in_quotes else line
+    return text.contains('"') & text.rlike(_LEFT_OPEN)
 
 
 def without_bom(line: Column) -> Column:

@@ -83,10 +83,19 @@ def decode_price_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def newest_bulk_bars(decoded: DataFrame) -> DataFrame:
-    """Per symbol and day, the last complete line of the newest file that has one."""
-    complete = decoded.where("complete").select(*LINE_KEY, *BAR_COLUMNS)
-    return latest(complete, BAR_KEY, LINE_KEY).select(*BAR_COLUMNS)
+def file_orders(lines: DataFrame) -> DataFrame | None:
+    """Each file's ``file_order``, if the lines carry one because their ids tell no order."""
+    if "file_order" not in lines.columns:
+        return None
+    return lines.where(F.col("line_no") == 1).select("file_id", "file_order")
+
+
+def newest_bulk_bars(decoded: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Per symbol and day, the last complete line of the newest file by ``orders`` or by id."""
+    complete, order = decoded.where("complete").select(*LINE_KEY, *BAR_COLUMNS), LINE_KEY
+    if orders is not None:
+        complete, order = lookup(complete, orders, ["file_id"]), ("file_order", "line_no")
+    return latest(complete, BAR_KEY, order).select(*BAR_COLUMNS)
 
 
 def newest_margin_rows(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.operators.replies import succeeded
 
 
@@ -22,6 +23,16 @@ def check_downloads(attempts: DataFrame, lines: DataFrame) -> DataFrame:
     return measured.withColumn("problem", problem)
 
 
+def identified_by_content(lines: DataFrame) -> DataFrame:
+    """Give each download a ``file_id`` that follows from its ``url`` and its lines alone.
+
+    Fetching an unchanged file again then gives the same id, and a corrected file a new one.
+    """
+    content = F.bit_xor(F.xxhash64("url", "line_no", "line_text")).alias("content_id")
+    renamed = lookup(lines, lines.groupBy("file_id").agg(content), ["file_id"])
+    return renamed.select(F.col("content_id").alias("file_id"), "line_no", "line_text")
+
+
 def copies_per_address(checked: DataFrame) -> DataFrame:
     """Per address, its ``downloads``, the ``unusable`` ones and its newest complete ``file_id``.
 

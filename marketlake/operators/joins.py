@@ -77,6 +77,11 @@ class Lookup:
             self._fits = _measured_bytes(rows) <= _BROADCAST_BYTES
         self._rows = rows
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether a join leaves the other side where it is."""
+        return self._fits or is_small(self._rows)
+
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         if self._fits:
             return facts.join(F.broadcast(self._rows), self._on, how)

@@ -36,6 +36,11 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return stored.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
 
 
+def insert_missing(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key isn't stored."""
+    return batch.join(stored, list(key), "left_anti")
+
+
 def update_matched(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Overwrite the columns that ``batch`` has, nulls included, in matching rows. Insert none."""
     changed = [column for column in batch.columns if column not in key]

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlake.functions.convert import convert
 from marketlake.operators.csv_lines import (
     LINE_KEY,
     decode_price_lines,
+    file_orders,
     newest_bulk_bars,
     pick_fields,
     ragged_lines,
     whole_lines,
 )
 from marketlake.operators.downloads import check_downloads, copies_per_address
-from marketlake.operators.inference import discover_columns, typed_table
+from marketlake.operators.inference import as_field, discover_columns, typed_table
 from marketlake.operators.joins import lookup
+from marketlake.operators.keyed import insert_missing
 from marketlake.schemas import BAR_COLUMNS
 from marketlake.session import cached
 from marketlake.sinks.database import DatabaseTable
@@ -24,12 +28,15 @@ from marketlake.sources.file_host import FileHost
 
 
 def download_newest(addresses: DataFrame, host: FileHost, aside: SideOutputs) -> DataFrame:
-    """The lines of each address's newest complete download. Unusable downloads are set aside."""
+    """The lines, with their ``url``, of each address's newest complete download.
+
+    Unusable downloads are set aside.
+    """
     attempts, lines = host.download(addresses)
     checked = aside.write("downloads", check_downloads(attempts, lines))
     aside.write("failed_downloads", checked.where(F.isnotnull("problem")))
-    newest = copies_per_address(checked).select("file_id")
-    return lookup(lines, newest, ["file_id"], "left_semi")
+    newest = copies_per_address(checked).select("file_id", "url")
+    return lookup(lines, newest, ["file_id"], "inner")
 
 
 def replace_prices(
@@ -57,44 +64,70 @@ def download_and_replace_prices(
 
 def replace_margin_data(
     lines: DataFrame, table: VersionedTable | DatabaseTable, aside: SideOutputs
-) -> bool:
+) -> list[str]:
     """Replace a table with files of unknown schema, whose columns and types are inferred.
 
-    Only ``stock_id`` is known to be text. Without any header there is no schema to give the
-    table, so it stays as it is and the result is false.
+    Only ``stock_id`` is known to be text. Returns the columns' names as the headers spell them.
+    Without any, there is no schema to give the table, so it stays as it is.
     """
     names = discover_columns(lines)
-    text_if_ragged = F.when(F.col("ragged"), F.col("line_text"))
-    with cached(pick_fields(lines, names).withColumn("line_text", text_if_ragged)) as texts:
+    with cached(_texts(lines, names)) as texts:
         aside.write("ragged_lines", ragged_lines(texts))
         if names:
             table.replace(typed_table(whole_lines(texts), names, identifiers=["stock_id"]))
-    return bool(names)
+    return list(names.values())
+
+
+def replace_from_csv(
+    lines: DataFrame, schema: StructType, table: VersionedTable | DatabaseTable, aside: SideOutputs
+) -> None:
+    """Replace a table with the named columns of any CSV files, and each record's ``row_no``.
+
+    A field that is empty, missing or doesn't convert to its column's type is null.
+    """
+    names = {f"field_{index}": field.name for index, field in enumerate(schema)}
+    values = [as_field(convert(F.col(own), f.dataType), f) for own, f in zip(names, schema)]
+    with cached(_texts(lines, names)) as texts:
+        aside.write("ragged_lines", ragged_lines(texts))
+        table.replace(whole_lines(texts).select((F.col("line_no") - 1).alias("row_no"), *values))
 
 
 def load_warehouse(
     lines: DataFrame, warehouse: Warehouse, aside: SideOutputs, mode: str = "append"
-) -> None:
-    """Load price files into the warehouse. A file with any bad line is rejected whole."""
+) -> bool:
+    """Load price files into the warehouse. A file with any bad line is rejected whole.
+
+    A truncating load without a usable row, as when every download has failed, is refused: the
+    stored days stay, and the result is false.
+    """
     with cached(decode_price_lines(lines)) as decoded:
         bad_lines = aside.write("bad_lines", _unusable_lines(decoded))
         rejected = bad_lines.groupBy("file_id").agg(
             F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line")
         )
         rejected = aside.write("rejected_files", rejected).select("file_id")
-        warehouse.load(lookup(decoded, rejected, ["file_id"], "left_anti"), mode)
+        usable = lookup(decoded, rejected, ["file_id"], "left_anti")
+        if mode == "truncate" and usable.isEmpty():
+            return False
+        warehouse.load(usable, mode)
+    return True
 
 
 def backfill_bars(lines: DataFrame, table: KeyedTable, aside: SideOutputs) -> None:
     """Insert the bars of the price files that the keyed table lacks. Stored bars stay whole.
 
-    If the table has a ``source`` column, the new rows say 'bulk' there. Stored keys are taken out
-    first, so that partitions which lack nothing aren't rewritten.
+    If the table has a ``source`` column, the new rows say 'bulk' there. No file is rewritten.
     """
     with cached(decode_price_lines(lines)) as decoded:
         aside.write("unusable_lines", _unusable_lines(decoded))
-        lacking = newest_bulk_bars(decoded).join(table.keys_near(decoded), table.key, "left_anti")
-        table.upsert(lacking.withColumn("source", F.lit("bulk")))
+        offered = newest_bulk_bars(decoded, file_orders(lines))
+        table.merge(offered.withColumn("source", F.lit("bulk")), insert_missing)
+
+
+def _texts(lines: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The named fields of each line. Only ragged lines keep their ``line_text``."""
+    text_if_ragged = F.when(F.col("ragged"), F.col("line_text"))
+    return pick_fields(lines, names).withColumn("line_text", text_if_ragged)
 
 
 def _unusable_lines(decoded: DataFrame) -> DataFrame:

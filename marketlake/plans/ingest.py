@@ -21,7 +21,7 @@ from marketlake.operators.replies import (
 )
 from marketlake.operators.requests import distinct_requests
 from marketlake.plans.requests import Scope, as_requests, fan_out
-from marketlake.schemas import BAR_COLUMNS
+from marketlake.schemas import BAR_COLUMNS, REQUEST
 from marketlake.session import cached
 from marketlake.sinks.csv_export import CsvExport
 from marketlake.sinks.database import DatabaseTable
@@ -40,11 +40,15 @@ class Preview(NamedTuple):
 
 
 def land_replies(requests: DataFrame, api: PriceApi, table: ParquetTable) -> None:
-    """Call the API for each request that isn't landed yet, and store the raw replies."""
+    """Call the API for each request that isn't landed yet, and store the raw replies.
+
+    Replies land slice by slice, so a restart calls only the rest.
+    """
     table.create_if_absent()
     landed = table.read().select("request_id")
     pending = distinct_requests(requests).join(landed, "request_id", "left_anti")
-    table.append(api.answer(pending.withColumn("market", market_label())))
+    for part in api.slices(pending.withColumn("market", market_label())):
+        table.append(api.answer(part))
 
 
 def append_bars(
@@ -76,6 +80,18 @@ def export_bars(
         _export_newest_replies(bars_of(decoded).where(in_range), export)
 
 
+def publish_bars(requests: DataFrame, api: PriceApi, export: CsvExport, aside: SideOutputs) -> None:
+    """Overwrite each symbol's file with all its fetched bars, under a name that spells it in full.
+
+    Symbols that are too long for that are set aside.
+    """
+    fits = export.spells_out(F.col("data_id"))
+    with _fetched(requests, api, aside) as decoded:
+        bars = bars_of(decoded)
+        aside.add("overlong_symbols", bars.where(~fits).select("data_id"))
+        _export_newest_replies(bars.where(fits), export)
+
+
 def upsert_bars(
     requests: DataFrame, api: PriceApi, table: KeyedTable | DatabaseTable, aside: SideOutputs
 ) -> None:
@@ -85,7 +101,7 @@ def upsert_bars(
     """
     with _fetched(requests, api, aside, validate=True) as decoded:
         aside.write("rejected_responses", rejections_of(decoded))
-        table.upsert(last_bars(decoded).select(*BAR_COLUMNS))
+        table.upsert(last_bars(decoded))
 
 
 def ingest_markets(
@@ -96,12 +112,17 @@ def ingest_markets(
     waiting: VersionedTable,
     aside: SideOutputs,
 ) -> None:
-    """Serve the requests of some markets. The rest is left in ``waiting`` for a later run."""
-    labelled = requests.withColumn("market", market_label())
+    """Serve the requests of some markets. The rest joins those ``waiting`` for a later run."""
+    labelled = requests.select(*REQUEST.names).withColumn("market", market_label())
     served = F.col("market").isin(list(markets))
     with _fetched(labelled.where(served), api, aside) as decoded:
         table.append(bars_of(decoded))
-    waiting.replace(distinct_requests(labelled.where(~served)), by_label("market"))
+    unserved = labelled.where(~served)
+    if version := waiting.current():
+        earlier = ParquetTable(waiting.spark, version.path, REQUEST).read()
+        still_open = earlier.join(labelled.where(served), "request_id", "left_anti")
+        unserved = unserved.unionByName(still_open)
+    waiting.replace(distinct_requests(unserved), by_label("market"))
 
 
 def ingest_watchlist(

@@ -45,12 +45,15 @@ def land_all(
 
 
 def land_responses(requests: DataFrame, api: PriceApi, data_dir: Location) -> DataFrame:
-    """Make the first call of each request that has none in ``bar_responses`` yet."""
+    """Make the first call of each request that has none in ``bar_responses`` yet.
+
+    Replies land slice by slice, so a restart calls only the rest. Returns those of this run.
+    """
     table = _target(requests, data_dir, "bar_responses")
     called = table.read().select("request_id").distinct()
-    replies = api.answer(distinct_requests(requests).join(called, "request_id", "left_anti"))
-    table.append(replies.withColumn("attempt", F.lit(1)))
-    return replies
+    for part in api.slices(distinct_requests(requests).join(called, "request_id", "left_anti")):
+        table.append(api.answer(part).withColumn("attempt", F.lit(1)))
+    return table.read().join(called, "request_id", "left_anti")
 
 
 def land_catalog(

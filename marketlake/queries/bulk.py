@@ -1,19 +1,22 @@
 """Loading the bulk CSV files."""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import tables
+from marketlake.functions.columns import all_filled
 from marketlake.operators.history import current_bars
 from marketlake.plans import bulk
 from marketlake.plans.incremental import IncrementalPriceLoad
 from marketlake.queries.run import Run, in_two_loads
-from marketlake.reports import loads
-from marketlake.schemas import STRING
+from marketlake.reports import profiles
+from marketlake.schemas import BAR_COLUMNS, STRING
 from marketlake.sinks.warehouse import Warehouse
-from marketlake.sources.file_host import RecordedFileHost
+
+log = logging.getLogger(__name__)
 
 
 def replace_prices_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def replace_prices_from_download(spark: SparkSession, data_dir: str) -> DataFram
     """Replace the price table with each address's newest complete download, and return it."""
     run = Run(spark, data_dir)
     table = run.versioned("prices")
-    bulk.download_and_replace_prices(*_addresses_and_host(run, "price"), table, run.aside)
+    bulk.download_and_replace_prices(*run.downloads("price"), table, run.aside)
     return table.read()
 
 
@@ -36,10 +39,10 @@ def replace_margin_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the margin table with the downloaded margin files, and profile its columns."""
     run = Run(spark, data_dir)
     table = run.versioned("margin")
-    lines = bulk.download_newest(*_addresses_and_host(run, "margin"), run.aside)
+    lines = bulk.download_newest(*run.downloads("margin"), run.aside)
     if bulk.replace_margin_data(lines, table, run.aside):
-        return loads.column_profile(table.read())
-    return spark.createDataFrame([], loads.PROFILE)
+        return profiles.column_profile(table.read(), ["total"])
+    return profiles.no_columns(spark, ["total"])
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,17 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(datetime.date.min, datetime.date.max)
 
 
+def warehouse_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a warehouse of the stored bars with the newest downloads, and return all its days."""
+    run = Run(spark, data_dir)
+    warehouse = Warehouse(spark, run.path("warehouse"))
+    warehouse.load(run.input("bar_history").where(all_filled(BAR_COLUMNS)))
+    lines = bulk.download_newest(*run.downloads("price"), run.aside)
+    if not bulk.load_warehouse(lines, warehouse, run.aside, "truncate"):
+        log.warning("no download had a usable row, so the warehouse was left as it is")
+    return warehouse.read(datetime.date.min, datetime.date.max)
+
+
 def backfill_from_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a keyed table of the current bars up from the price files, and return it."""
     run = Run(spark, data_dir)
@@ -68,8 +82,3 @@ def resume_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for offered in (earlier_files, lines, lines):
         load.run(offered)
     return load.table.read()
-
-
-def _addresses_and_host(run: Run, kind: str) -> tuple[DataFrame, RecordedFileHost]:
-    downloads = run.input("csv_downloads").where(F.col("file_kind") == kind)
-    return downloads.select("url"), RecordedFileHost(downloads, run.input(f"{kind}_csv_lines"))

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import tables
-from marketlake.functions.clock import slot_start
+from marketlake.functions.clock import moment_literal, slot_start
 from marketlake.operators.history import current_bars
 from marketlake.operators.markets import MARKETS
-from marketlake.plans import ingest, requests, retries
+from marketlake.plans import datasets, ingest, requests, retries
 from marketlake.queries.run import FULL_HISTORY, Run
+from marketlake.reports import profiles
 from marketlake.sources.price_api import RecordedPriceApi
 
 PRICE_ENDPOINT = "https://quotes.example/data"
 EXPORT_RANGE = (datetime.date(2025, 1, 1), datetime.date(2025, 8, 18))
-_MESSAGES_LOGGED = 10
+SECOND_EXPORT_FROM = datetime.datetime(2025, 8, 1)
 
 log = logging.getLogger(__name__)
 
@@ -77,16 +78,11 @@ def fetch_bar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The head and tail of each request's bars. Nothing is stored; failures are logged."""
+    """The head and tail of each request's bars. No bar is stored; every failure is reported."""
     run = Run(spark, data_dir)
     bars, failures = ingest.preview_bars(run.input("bar_requests"), run.price_api())
-    alike = failures.groupBy("failure", "message").agg(
-        F.count("*").alias("requests"), F.min("request_id").alias("example")
-    )
-    for group in alike.orderBy(F.desc("requests")).take(_MESSAGES_LOGGED):
-        log.warning(
-            "%(requests)d requests like %(example)d: %(failure)s %(message)r", group.asDict()
-        )
+    run.aside.write("failed_requests", failures)
+    log.warning("failed requests are listed in %s", run.aside.table("failed_requests").folder.path)
     return bars
 
 
@@ -108,6 +104,29 @@ def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read(asked.select("data_id").distinct())
 
 
+def publish_named_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a folder of CSV files named by symbol in two runs, and list what each file holds."""
+    run = Run(spark, data_dir)
+    asked, export = run.input("bar_requests"), tables.bar_export(spark, run.path("export"))
+    earlier = F.col("sent_at") < moment_literal(SECOND_EXPORT_FROM)
+    for part in (asked.where(earlier), asked.where(~earlier)):
+        ingest.publish_bars(part, run.price_api(), export, run.aside)
+    return export.read_files().groupBy("file_name").agg(
+        F.count("*").alias("cnt"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.sum("trading_money").alias("total_money"),
+    )
+
+
+def append_any_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each dataset's records with whatever fields they have, and profile them per symbol."""
+    run = Run(spark, data_dir)
+    asked, location = run.input("bar_requests"), run.path("datasets")
+    stored = datasets.append_records(asked, run.price_api(), location, run.aside)
+    return profiles.per_dataset_and_symbol(spark, {name: t.read() for name, t in stored.items()})
+
+
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every request's bars into a keyed table of the current bars, and return the table."""
     run = Run(spark, data_dir)

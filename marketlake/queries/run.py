@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import TradingCalendar
 from marketlake.plans.requests import Scope
 from marketlake.sinks.versioned import SideOutputs, VersionedTable
+from marketlake.sources.file_host import RecordedFileHost
 from marketlake.sources.inputs import read_input
 from marketlake.sources.price_api import RecordedPriceApi
 from marketlake.storage import Location, new_workspace
@@ -32,6 +33,11 @@ class Run:
     def price_api(self) -> RecordedPriceApi:
         return RecordedPriceApi(self.input("bar_responses"))
 
+    def downloads(self, kind: str) -> tuple[DataFrame, RecordedFileHost]:
+        """The addresses of the bulk files of one kind, and the recording that answers them."""
+        attempts = self.input("csv_downloads").where(F.col("file_kind") == kind)
+        return attempts.select("url"), RecordedFileHost(attempts, self.input(f"{kind}_csv_lines"))
+
     @cached_property
     def workspace(self) -> str:
         return new_workspace(self.spark, "run")

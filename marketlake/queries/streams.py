@@ -1,10 +1,14 @@
 """Each streaming job, run until it has caught up with the landed tables. Returns its result."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.queries.run import Run
+from marketlake.plans import bulk
+from marketlake.queries.run import Run, in_two_loads
+from marketlake.sinks.warehouse import Warehouse
 from marketlake.streaming import bars, monitors, queue
-from marketlake.streaming.runner import StreamJob, replay
+from marketlake.streaming.runner import StreamJob, follow_input, replay
 from marketlake.tables import landed_table
 
 
@@ -26,6 +30,25 @@ def stream_records_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     return _catch_up(run, bars.RecordsToWarehouse, _stream(run, "bar_records"))
 
 
+def bulk_load_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warehouse after a bulk load, a stream of pushed records, a compaction and the rest."""
+    run = Run(spark, data_dir)
+    warehouse = Warehouse(spark, run.path("warehouse"))
+    bulk.load_warehouse(run.input("price_csv_lines"), warehouse, run.aside)
+    job = bars.RecordsToWarehouse(spark, run.path("stream"), target=run.path("warehouse"))
+    inbox = landed_table(spark, run.workspace, "bar_records")
+
+    def catch_up_with(arrivals: DataFrame) -> None:
+        inbox.append(arrivals)
+        job.start(follow_input(spark, run.workspace, "bar_records")).awaitTermination()
+
+    earlier, later = in_two_loads(run.input("bar_records"), "record_id")
+    catch_up_with(earlier)
+    warehouse.compact()
+    catch_up_with(later)
+    return warehouse.read(datetime.date.min, datetime.date.max)
+
+
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest pushed bar."""
     run = Run(spark, data_dir)
@@ -53,32 +76,29 @@ def stream_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_slot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API calls and their outcomes by refresh slot and market."""
     run = Run(spark, data_dir)
-    responses = _stream(run, "bar_responses")
-    return _catch_up(
-        run, monitors.SlotOutcomes, responses, landed_table(spark, data_dir, "bar_requests")
-    )
+    return _catch_up(run, monitors.SlotOutcomes, *_requests_and_responses(run))
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that got no success within ten minutes."""
     run = Run(spark, data_dir)
-    requests, responses = _stream(run, "bar_requests"), _stream(run, "bar_responses")
-    return _catch_up(run, monitors.OverdueRequests, requests, responses)
+    return _catch_up(run, monitors.OverdueRequests, *_requests_and_responses(run))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that their failure policy has given up."""
     run = Run(spark, data_dir)
-    responses = _stream(run, "bar_responses")
-    return _catch_up(
-        run, monitors.DeadLetters, responses, landed_table(spark, data_dir, "bar_requests")
-    )
+    return _catch_up(run, monitors.DeadLetters, *_requests_and_responses(run))
 
 
 def _stream(run: Run, name: str) -> DataFrame:
     return replay(run.input(name), run.path(name))
 
 
+def _requests_and_responses(run: Run) -> tuple[DataFrame, DataFrame]:
+    return _stream(run, "bar_requests"), _stream(run, "bar_responses")
+
+
 def _catch_up(run: Run, job_type: type[StreamJob], *inputs: object) -> DataFrame:
     job = job_type(run.spark, run.path("stream"))
     job.start(*inputs).awaitTermination()

@@ -1,8 +1,9 @@
 """Creating a Spark session, and borrowing its settings, cache and cores for a piece of work."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +32,31 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, where tasks see this machine's files and memory."""
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
 @contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, except those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Apply ``settings`` inside the block, except those that the session sets itself."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overridden(spark, unset)
 
 
 @contextmanager

@@ -1,73 +1,136 @@
-"""Spreadsheet-ready exports: one CSV file per symbol or category."""
+"""Spreadsheet-ready exports: one CSV file per symbol or category, under a stable name."""
 
-from collections.abc import Sequence
+import csv
+import io
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.csv import BOM
-from marketlake.functions.text import folder_name
-from marketlake.schemas import STRING, struct
-from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
+from marketlake.operators.joins import lookup
+from marketlake.storage import Folder, Location, materialize, reach_from_task
 
 # RFC 4180 quoting, and text kept exactly as it is.
-_DIALECT = {
-    "header": True,
+DIALECT = {
     "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-_FOLDER = "key"
+LONGEST_NAME_BYTES = 240
+# What some file system or other doesn't allow in a name, and the sign that escapes it.
+_UNSAFE = r'[\x00-\x1F\x7F%/\\:*?"<>|]'
 
 
 class CsvExport:
-    """A folder with one file per key, ``key=<name>/part-*.csv``, in UTF-8 with BOM and header.
+    """A folder with one file per key, ``<prefix><key>.csv``, in UTF-8 with BOM and header.
+
+    Characters that a name can't hold are written as ``%`` and two hex digits. A name that would
+    be too long keeps the key's beginning, followed by ``%~`` and a hash of all of it.
 
     One file means one writing task per key. That task streams sorted rows, which spill if need
-    be, so a key's size is limited by time and not by memory.
+    be, into a hidden draft and then gives that its name, so a reader never sees half a file.
     """
 
     def __init__(
-        self, spark: SparkSession, location: Location, schema: StructType, header: Sequence[str]
+        self,
+        spark: SparkSession,
+        location: Location,
+        schema: StructType,
+        header: Sequence[str],
+        prefix: str = "export_",
     ):
+        if not prefix[:1].isalnum():
+            raise ValueError("the prefix must begin with a letter or digit to keep files visible")
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema
         self.header = list(header)
+        self.prefix = prefix
+
+    def file_name(self, key: Column) -> Column:
+        stem = self._escaped(F.substring(key, 1, 32))
+        shortened = F.concat(stem, F.lit("%~"), F.md5(key))
+        name = F.when(self.spells_out(key), self._escaped(key)).otherwise(shortened)
+        return F.concat(name, F.lit(".csv"))
+
+    def spells_out(self, key: Column) -> Column:
+        """Whether the key's file name has room for the whole key."""
+        return F.octet_length(self._escaped(key)) + len(".csv") <= LONGEST_NAME_BYTES
 
     def write(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
         """Overwrite the file of each ``key`` in ``rows``, and leave the others alone."""
-        arranged = (
-            rows.dropna(subset=key)
-            .withColumn(_FOLDER, folder_name(F.col(key)))
-            .repartition(_FOLDER)
-            .sortWithinPartitions(_FOLDER, *order)
-            .select(_FOLDER, *self.schema.names)
-            .toDF(_FOLDER, BOM + self.header[0], *self.header[1:])
-        )
-        writer = arranged.write.options(**NO_SIDE_FILES).partitionBy(_FOLDER).mode("overwrite")
-        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **_DIALECT)
+        line = F.to_csv(F.struct(*self.schema.names), DIALECT).cast("binary")
+        arranged = rows.dropna(subset=key).repartition(key).sortWithinPartitions(key, *order)
+        lines = arranged.select(self.file_name(F.col(key)).alias("name"), line.alias("line"))
+        head = io.StringIO()
+        csv.writer(head, lineterminator="\n").writerow(self.header)
         self.folder.create()
-        with wide_writing(rows.sparkSession):
-            writer.csv(self.folder.path)
+        write = partial(_write_files, folder=self.folder.uri(), head=BOM + head.getvalue())
+        lines.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+    def read_files(self) -> DataFrame:
+        """The rows of all files with this export's prefix, each with its ``file_name``."""
+        reader = self.spark.read.schema(self.schema).options(header=True, multiLine=True, **DIALECT)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        rows = reader.csv(self.folder.path, pathGlobFilter="*.csv").withColumn("file_name", name)
+        return rows.where(F.col("file_name").startswith(self._escaped(F.lit(""))))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The files' rows, each with its ``row_no`` in its file, from 1.
 
         ``keys`` is a one-column table of distinct keys. If it is given, only those keys' rows
-        are returned, with the key in front.
+        are returned, with the key in front. One task reads a file in order, so only each file's
+        first place in that order has to be shuffled, and no row.
         """
-        reader = self.spark.read.schema(struct(self.schema, **{_FOLDER: STRING}))
-        with quick_listing(self.spark):
-            rows = reader.options(multiLine=True, **_DIALECT).csv(self.folder.path)
-        as_read = Window.partitionBy(_FOLDER).orderBy("read_order")
-        numbered = rows.withColumn("read_order", F.monotonically_increasing_id()).select(
-            _FOLDER, F.row_number().over(as_read).alias("row_no"), *self.schema.names
-        )
+        ordered = self.read_files().withColumn("read_order", F.monotonically_increasing_id())
+        rows = materialize(ordered, "export")
+        files = rows.groupBy("file_name").agg(F.min("read_order").alias("first_read"))
         if keys is not None:
-            named = keys.withColumn(_FOLDER, folder_name(keys[0]))
-            numbered = named.join(numbered, _FOLDER)
-        return numbered.drop(_FOLDER)
+            files = keys.withColumn("file_name", self.file_name(keys[0])).join(files, "file_name")
+        row_no = (F.col("read_order") - F.col("first_read") + 1).cast("int").alias("row_no")
+        in_front = [] if keys is None else keys.columns
+        placed = lookup(rows, files, ["file_name"], "inner")
+        return placed.select(*in_front, row_no, *self.schema.names)
+
+    def _escaped(self, key: Column) -> Column:
+        def escape(character: Column) -> Column:
+            code = F.concat(F.lit("%"), F.hex(character))
+            return F.when(character.rlike(_UNSAFE), code).otherwise(character)
+
+        name = F.concat(F.lit(self.prefix), key)
+        characters = F.regexp_extract_all(name, F.lit("(?s)."), 0)
+        escaped = F.array_join(F.transform(characters, escape), "")
+        return F.when(name.rlike(_UNSAFE), escaped).otherwise(name)
+
+
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: str, head: str
+) -> Iterator[pa.RecordBatch]:
+    files, path = reach_from_task(folder)
+    names = []
+    for name, pieces in groupby(_pieces(batches), lambda piece: piece[0]):
+        draft = f"{path}/.{uuid.uuid4().hex}.draft"
+        with files.open_output_stream(draft) as file:
+            file.write(head.encode())
+            file.writelines(text for _, text in pieces)
+        files.move(draft, f"{path}/{name}")
+        names.append(name)
+    yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each batch's runs of lines for one file, as that file's name and their text."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["name"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        for name, text in zip(runs.values, pc.binary_join(lines, b"\n")):
+            yield name.as_py(), text.as_py() + b"\n"

@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import DATE, INT, LONG
-from marketlake.session import cores
+from marketlake.session import cores, in_one_process
 from marketlake.sinks.dialects import dialect_for
 from marketlake.storage import Folder, shared_folder
 
@@ -63,7 +63,7 @@ class Database:
         Executors in other processes can't open it. A cluster needs a database server.
         """
         shared = urlparse(shared_folder(spark))
-        if shared.scheme not in ("", "file"):
+        if not in_one_process(spark) or shared.scheme not in ("", "file"):
             raise ValueError("set spark.marketlake.jdbc.url to a database that executors can reach")
         home = f"{shared.path}/marketlake/derby-{spark.sparkContext.applicationId}"
         Folder(spark, f"file:{home}").create()

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from marketlake.functions.columns import quotient
 from marketlake.functions.text import folder_name
 from marketlake.schemas import DATE, LONG, STRING
 
@@ -36,8 +37,14 @@ def by_label(source: str) -> Partitioning:
     return Partitioning(source, f"{source}_folder", STRING, folder_name)
 
 
-def by_hash(source: str, buckets: int = 8) -> Partitioning:
-    """For keys that have no date. A large bucket is still written by many tasks."""
+def by_hash(source: str, buckets: int) -> Partitioning:
+    """Deals the keys evenly. A large bucket is still written by many tasks."""
     return Partitioning(
         source, f"bucket_of_{buckets}", LONG, lambda key: F.pmod(F.xxhash64(key), buckets)
     )
+
+
+def by_id_range(source: str, ids: int = 2**20, folders: int = 64) -> Partitioning:
+    """For ids that rise with time, so that a batch of recent ones touches few folders."""
+    column = f"range_of_{ids}_in_{folders}"
+    return Partitioning(source, column, LONG, lambda key: F.pmod(quotient(key, ids), folders))

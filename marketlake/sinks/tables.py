@@ -1,10 +1,11 @@
 """Tables that are plain Parquet folders, which any tool can read. Each has one writer at a time."""
 
+import json
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from marketlake.operators import keyed
 from marketlake.schemas import LONG, struct
@@ -12,11 +13,19 @@ from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
 from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
+SMALL_FILE_BYTES = 32 * 2**20
+
 _DECLARATION = "_DECLARATION"
 _STAGING = "_staging"
+_REPLACED = "_replaced"
+_WRITERS = "_writers"
+_INTENT = "_INTENT"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
+# Given the stored rows with a batch's keys, the batch and the key: what those keys should hold.
+Combine = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make a write of ``rows`` fail, and so commit nothing, if one of ``columns`` holds a null.
@@ -33,19 +42,25 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class ParquetTable:
-    """A keyless table with a declared schema. Repeated rows accumulate."""
+    """A keyless table with a declared schema. Repeated rows accumulate.
+
+    ``layout`` gives the folder levels. ``hidden`` columns serve only some writers, such as a
+    stream: others may leave them out, and reads don't show them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         location: Location,
         schema: StructType,
-        partitioning: Partitioning | None = None,
+        *layout: Partitioning,
+        hidden: Collection[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = schema
-        self.partitioning = partitioning
+        self.layout = layout
+        self.shown = [name for name in schema.names if name not in hidden]
 
     def create_if_absent(self) -> None:
         """Create the table, or make sure that the existing one is declared the same way.
@@ -63,58 +78,61 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add the declared columns of ``rows``, creating the table if it is absent."""
         self.create_if_absent()
-        with wide_writing(rows.sparkSession):
-            self._writer(self._arranged(rows)).mode("append").parquet(self.folder.path)
+        self._write(rows, self.folder)
 
     def read(self) -> DataFrame:
-        return self._scan(self.folder).select(*self.schema.names)
+        return self._scan(self.folder).select(*self.shown)
 
     def read_only(self, *values: object) -> DataFrame:
-        """The rows with these values in the column that the table is partitioned by."""
-        source, column, _, derive = self.partitioning
-        in_folders = F.col(column).isin([derive(F.lit(value)) for value in values])
-        wanted = self._scan(self.folder).where(in_folders & F.col(source).isin(*values))
-        return wanted.select(*self.schema.names)
+        """The rows with these values in the column behind the outermost folder level."""
+        source, column, _, derive = self.layout[0]
+        wanted = F.lit(list(map(str, values))).cast(ArrayType(self.schema[source].dataType))
+        in_folders = F.array_contains(F.transform(wanted, derive), F.col(column))
+        rows = self._scan(self.folder).where(in_folders & F.array_contains(wanted, F.col(source)))
+        return rows.select(*self.shown)
 
     def _levels(self) -> dict[str, DataType]:
         """The partition columns, from the outermost folder inwards."""
-        return {self.partitioning.column: self.partitioning.type} if self.partitioning else {}
+        return {level.column: level.type for level in self.layout}
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        given = {*self.shown, *rows.columns}
+        return rows.select(*(name for name in self.schema.names if name in given)).to(self.schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Conform rows to the schema and gather each partition's, splitting large partitions."""
-        columns = rows.select(*self.schema.names).to(self.schema)
-        if not self.partitioning:
-            return columns
-        column = self.partitioning.column
-        return columns.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        columns = self._conformed(rows)
+        values = {level.column: level.value() for level in self.layout}
+        return columns.withColumns(values).hint("rebalance", *values) if values else columns
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         return arranged.write.options(**NO_SIDE_FILES).partitionBy(*self._levels())
 
-    def _overwrite(self, arranged: DataFrame) -> None:
-        """Replace exactly the partitions that ``arranged`` has rows for."""
-        self.create_if_absent()
-        writer = self._writer(arranged).options(partitionOverwriteMode="dynamic")
-        with wide_writing(arranged.sparkSession):
-            writer.mode("overwrite").parquet(self.folder.path)
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        with wide_writing(rows.sparkSession):
+            self._writer(self._arranged(rows)).mode("append").parquet(target.path)
 
-    def _scan(self, base: Folder, partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, base: Folder, subfolders: Collection[str] | None = None) -> DataFrame:
         levels = {
             name: kind for name, kind in self._levels().items() if name not in self.schema.names
         }
         reader = self.spark.read.schema(struct(self.schema, **levels))
         with quick_listing(self.spark):
-            if partitions is None:
+            if subfolders is None:
                 return reader.parquet(base.path)
-            paths = [f"{base.path}/{self.partitioning.column}={value}" for value in partitions]
-            return reader.option("basePath", base.path).parquet(*sorted(paths))
+            paths = sorted(f"{base.path}/{subfolder}" for subfolder in subfolders)
+            return reader.option("basePath", base.path).parquet(*paths)
 
 
 class BatchTable(ParquetTable):
     """A table that grows by numbered batches. Writing a batch again replaces it."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._overwrite(self._arranged(rows).withColumn("batch", F.lit(batch_id).cast(LONG)))
+        self.create_if_absent()
+        numbered = self._arranged(rows).withColumn("batch", F.lit(batch_id).cast(LONG))
+        writer = self._writer(numbered).options(partitionOverwriteMode="dynamic")
+        with wide_writing(rows.sparkSession):
+            writer.mode("overwrite").parquet(self.folder.path)
 
     def _levels(self) -> dict[str, DataType]:
         return {**super()._levels(), "batch": LONG}
@@ -128,67 +146,118 @@ class SideTable(BatchTable):
 
 
 class PartitionedTable(ParquetTable):
-    """A table whose partitions can be replaced without touching the others."""
+    """A table whose partitions can be replaced, or added to exactly once, one by one.
+
+    A partition is named by its folder values, joined by slashes. A change is written once, to a
+    staging folder, and then moved into place. If that is stopped half-way, reads take the rest
+    from where it was staged, and the next change finishes the move.
+    """
 
     def read(self) -> DataFrame:
         return self.read_partitions(self.partitions()) if self._unpublished() else super().read()
 
     def partitions(self) -> set[str]:
-        """The values of the stored partitions, as they stand in the folder names."""
         return self._partitions_in(self.folder) | self._partitions_in(self._unpublished())
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """Read stored partitions without even listing the files of the others.
-
-        After a stop in the middle of a swap, the staged partitions stand in for the table's own.
-        """
-        staging = self._unpublished()
-        staged = self._partitions_in(staging).intersection(partitions)
-        rows = self._scan(self.folder, set(partitions) - staged)
+    def read_partitions(self, partitions: Collection[str], with_hidden: bool = False) -> DataFrame:
+        """Read stored partitions without even listing the files of the others."""
+        staging, own = self._unpublished(), set(partitions)
+        staged = self._partitions_in(staging) & own
+        if staged:
+            own = own & self._partitions_in(self.folder) if _receipt(staging) else own - staged
+        rows = self._scan(self.folder, list(map(self._subfolder, own)))
         if staged:
-            rows = rows.unionByName(self._scan(staging, staged))
-        return rows.select(*self.schema.names)
+            rows = rows.unionByName(self._scan(staging, list(map(self._subfolder, staged))))
+        return rows.select(*(self.schema.names if with_hidden else self.shown))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, with rows that can be computed again."""
-        self._overwrite(self._arranged(rows))
+    def append(self, rows: DataFrame) -> None:
+        self.recover()
+        self._write(rows, self.folder)
+
+    def append_once(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Add a batch, unless ``writer``, whose batch ids rise, has added it before."""
+        self.recover()
+        if batch_id > int((self.folder / _WRITERS).read_text(writer) or -1):
+            self._change(rows, {writer: batch_id})
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, with rows read from the table itself.
+        """Replace the partitions that ``rows`` fall in. Call ``recover`` before reading them."""
+        self._change(rows, {})
 
-        Spark swaps a partition by deleting the old folder and then moving the new one in, and a
-        stop between the two would lose it. So the rows are first staged in full, and stay there
-        until the swap is over. Call ``recover`` before reading the rows.
-        """
-        with (self.folder / _STAGING).staging() as staging:
-            with wide_writing(rows.sparkSession):
-                self._writer(self._arranged(rows)).mode("append").parquet(staging.path)
-            staging.mark(_STAGED)
-            self._publish(staging)
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+        """Rewrite the partitions that have several small files, and return them. No row changes."""
+        self.recover()
+        small = self._scan(self.folder).where(F.col("_metadata.file_size") < small_file_bytes)
+        files = small.groupBy(F.concat_ws("/", *self._levels())).agg(
+            F.count_distinct("_metadata.file_path").alias("files")
+        )
+        scattered = {partition for partition, _ in files.where("files > 1").collect()}
+        if scattered:
+            self.rewrite_partitions(self.read_partitions(scattered, with_hidden=True))
+        return scattered
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after its rows had been staged."""
+        """Create the table if it is absent, and finish a change that was stopped after staging."""
+        self.create_if_absent()
         if staging := self._unpublished():
             self._publish(staging)
 
+    def superseded(self) -> list[str]:
+        """The folders that keep replaced partitions, for a retention policy. No read uses them."""
+        replaced = self.folder / _REPLACED
+        return [f"{replaced.path}/{name}" for name in replaced.names()]
+
+    def _change(self, rows: DataFrame, receipt: dict[str, int]) -> None:
+        """With a ``receipt`` to leave, the rows are added. Without one they replace partitions."""
+        with (self.folder / _STAGING).staging() as staging:
+            self._write(rows, staging)
+            staging.write_text(_INTENT, json.dumps(receipt))
+            staging.change_mark(_INTENT, _STAGED)
+            self._publish(staging)
+
+    def _publish(self, staging: Folder) -> None:
+        if receipt := _receipt(staging):
+            self._add_files(staging)
+            for writer, batch_id in receipt.items():
+                (self.folder / _WRITERS).write_text(writer, str(batch_id))
+        else:
+            self._overwrite(staging)
+        staging.change_mark(_STAGED, _PUBLISHED)
+
+    def _add_files(self, staging: Folder) -> None:
+        for partition in self._partitions_in(staging) - self._partitions_in(self.folder):
+            staging.move(self._subfolder(partition), self.folder)
+        for file in staging.matching(f"{self._any_subfolder()}/part-*"):
+            staging.move(file, self.folder)
+
+    def _overwrite(self, staging: Folder) -> None:
+        kept = self.folder / _REPLACED / staging.path.rpartition("/")[2]
+        stored = self._partitions_in(self.folder)
+        for partition in self._partitions_in(staging):
+            subfolder = self._subfolder(partition)
+            if partition in stored:
+                self.folder.move(subfolder, kept, subfolder.replace("/", ","))
+            staging.move(subfolder, self.folder)
+
     def _unpublished(self) -> Folder | None:
-        """The rewrite that is staged but not swapped in. Writers never leave two."""
+        """The change that is staged but not moved in. Writers never leave two."""
         stagings = self.folder / _STAGING
         staged = (name for name in stagings.names() if stagings.has(f"{name}/{_STAGED}"))
         return next((stagings / name for name in staged), None)
 
-    def _partitions_in(self, folder: Folder | None) -> set[str]:
-        prefix = f"{self.partitioning.column}="
-        names = folder.names() if folder else []
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    def _subfolder(self, partition: str) -> str:
+        return "/".join(map("=".join, zip(self._levels(), partition.split("/"))))
 
-    def _publish(self, staging: Folder) -> None:
-        self._overwrite(self._scan(staging))
-        staging.change_mark(_STAGED, _PUBLISHED)
+    def _any_subfolder(self) -> str:
+        return "/".join(f"{column}=*" for column in self._levels())
+
+    def _partitions_in(self, folder: Folder | None) -> set[str]:
+        paths = folder.matching(self._any_subfolder()) if folder else []
+        return {"/".join(step.partition("=")[2] for step in path.split("/")) for path in paths}
 
 
 class KeyedTable(PartitionedTable):
-    """A table with one row per key. A merge rewrites only the partitions that its batch touches.
+    """A table with one row per key. A merge writes only the partitions in which a row changes.
 
     A key must always fall in the same partition. Every merge is idempotent, so after a stop it
     is enough to run it again.
@@ -200,43 +269,59 @@ class KeyedTable(PartitionedTable):
         location: Location,
         schema: StructType,
         key: Sequence[str],
-        partitioning: Partitioning,
+        *layout: Partitioning,
+        hidden: Collection[str] = (),
     ):
-        super().__init__(spark, location, schema, partitioning)
+        super().__init__(spark, location, schema, *layout, hidden=hidden)
         self.key = list(key)
 
     def upsert(self, batch: DataFrame) -> set[str]:
         """Insert new keys and overwrite matching ones whole. ``batch`` has one row per key."""
-        return self.merge(batch.select(*self.schema.names), keyed.upsert)
+        return self.merge(self._conformed(batch), lambda stored, new, key: new)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame, list[str]], DataFrame]
-    ) -> set[str]:
-        """Store ``combine(stored rows, batch, key)``, and return the partitions written."""
-        self.create_if_absent()
+    def merge(self, batch: DataFrame, combine: Combine) -> set[str]:
+        """Store what ``combine`` makes of the batch's keys, and return the partitions written.
+
+        Rows that equal the stored ones are dropped first. If only new keys remain, they are added
+        without rewriting anything.
+        """
         self.recover()
-        stored = self.partitions()
-        if not stored:
-            self.overwrite_partitions(combine(self.read().limit(0), batch, self.key))
+        if not self.partitions():
+            nothing = self.read_partitions([], with_hidden=True)
+            self._write(combine(nothing.limit(0), batch, self.key), self.folder)
             return self.partitions()
-        with cached(batch):
-            touched = self._touched_by(batch)
-            merged = combine(self.read_partitions(touched & stored), batch, self.key)
-            if touched & stored:
-                self.rewrite_partitions(merged)
-            elif touched:
-                self.overwrite_partitions(merged)
-        return touched & self.partitions()
-
-    def keys_near(self, batch: DataFrame) -> DataFrame:
-        """The stored keys in the partitions that ``batch`` falls in, to prepare a merge."""
-        self.create_if_absent()
+        with cached(batch), cached(self._changes(batch, combine)) as changes:
+            updated = dict(changes.groupBy(self._partition()).agg(F.bool_or("known")).collect())
+            rows = changes.drop("known")
+            if any(updated.values()):
+                stored = self.read_partitions(self.partitions() & set(updated), with_hidden=True)
+                self.rewrite_partitions(keyed.upsert(stored, rows, self.key))
+            elif updated:
+                self._write(rows, self.folder)
+        return set(updated)
+
+    def rows_near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows, with hidden columns, of the partitions that ``batch`` falls in."""
         self.recover()
-        return self.read_partitions(self._touched_by(batch) & self.partitions()).select(*self.key)
+        touched = {value for (value,) in batch.select(self._partition()).distinct().collect()}
+        return self.read_partitions(touched & self.partitions(), with_hidden=True)
+
+    def _changes(self, batch: DataFrame, combine: Combine) -> DataFrame:
+        """The combined rows that differ from what is stored, and whether their key is ``known``."""
+        near = self.rows_near(batch)
+        matching = near.join(batch.select(*self.key), self.key, "left_semi")
+        proposed = self._conformed(combine(matching, batch, self.key))
+        row = F.struct(*self.shown)
+        compared = proposed.join(near.select(*self.key, row.alias("before")), self.key, "left")
+        changed = compared.where(~row.eqNullSafe(F.col("before")))
+        return changed.select(*self.schema.names, F.isnotnull("before").alias("known"))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(require_values(rows, self.key))
 
-    def _touched_by(self, batch: DataFrame) -> set[str]:
-        partitions = batch.select(self.partitioning.value().cast("string")).distinct()
-        return {value for (value,) in partitions.collect()}
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *(level.value() for level in self.layout))
+
+
+def _receipt(staging: Folder) -> dict[str, int]:
+    return json.loads(staging.read_text(_STAGED))

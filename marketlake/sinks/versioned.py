@@ -76,7 +76,7 @@ class VersionedTable:
 class SideOutputs:
     """A folder of named tables for what a job sets aside: failures, rejected rows, leftovers.
 
-    Each run writes a new version of each, so a rerun repeats nothing and erases nothing.
+    A run writes a new version of a table or adds to it. A rerun repeats nothing and erases nothing.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -88,8 +88,18 @@ class SideOutputs:
         self.written[name] = self.table(name).replace(rows.hint("rebalance"))
         return self.written[name]
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Keep ``rows`` beside those of earlier loads, each once however often a load is run."""
+        table = self.table(name)
+        if version := table.current():
+            new = rows.subtract(table.read()).hint("rebalance")
+            new.write.options(**NO_SIDE_FILES).mode("append").parquet(version.path)
+            self.written[name] = table.read()
+        else:
+            self.write(name, rows.distinct())
+
     def read(self, name: str) -> DataFrame:
-        """What the latest run set aside under ``name``."""
+        """What the latest run wrote under ``name``, or what all runs added."""
         return self.table(name).read()
 
     def table(self, name: str) -> VersionedTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.clock import day_literal
-from marketlake.schemas import BAR
+from marketlake.schemas import BAR, LONG, struct
 from marketlake.sinks.partitioning import by_day
 from marketlake.sinks.tables import PartitionedTable, require_values
 from marketlake.sinks.versioned import VersionedTable
@@ -18,7 +18,11 @@ WRITE_MODES = ("append", "truncate")
 
 
 class Warehouse:
-    """A day-partitioned table of bars. Truncating it starts a new version beside the old one."""
+    """A day-partitioned table of bars. Truncating it starts a new version beside the old one.
+
+    Bulk loads and a stream of pushed records can take turns on it. A pushed row also has its
+    ``record_id``, which reads show if ``schema`` names it.
+    """
 
     def __init__(self, spark: SparkSession, location: Location, schema: StructType = BAR):
         self.spark = spark
@@ -43,9 +47,16 @@ class Warehouse:
                 self._table(version).append(checked)
         else:
             self.create_if_absent()
-            table = self._current()
-            table.recover()
-            table.append(checked)
+            self._current().append(checked)
+
+    def append_once(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Append one of a stream's batches, unless it has been appended before."""
+        self.create_if_absent()
+        self._current().append_once(require_values(rows, self.schema.names), writer, batch_id)
+
+    def compact(self) -> set[str]:
+        """Merge the small files of each day that has several, and return those days."""
+        return self._current().compact()
 
     def read(
         self, first_day: datetime.date | None = None, last_day: datetime.date | None = None
@@ -54,9 +65,8 @@ class Warehouse:
         if first_day is None or last_day is None:
             raise ValueError("a warehouse read needs both a first and a last day")
         table = self._current()
-        first, last = first_day.isoformat(), last_day.isoformat()
-        rows = table.read_partitions([day for day in table.partitions() if first <= day <= last])
-        return rows.where(
+        rows = table.read_partitions(_days_between(table, first_day, last_day))
+        return rows.select(*self.schema.names).where(
             F.col("trade_date").between(day_literal(first_day), day_literal(last_day))
         )
 
@@ -69,7 +79,8 @@ class Warehouse:
         """Pass a range of days through ``change``, which must keep some rows of each day."""
         table = self._current()
         table.recover()
-        changed = change(self.read(first_day, last_day))
+        days = _days_between(table, first_day, last_day)
+        changed = change(table.read_partitions(days, with_hidden=True))
         table.rewrite_partitions(require_values(changed, self.schema.names))
 
     def _current(self) -> PartitionedTable:
@@ -79,4 +90,11 @@ class Warehouse:
         return self._table(version)
 
     def _table(self, version: Folder) -> PartitionedTable:
-        return PartitionedTable(self.spark, version.path, self.schema, by_day("trade_date"))
+        own = StructType([field for field in self.schema if field.name != "record_id"])
+        stored, hidden = struct(own, record_id=LONG), {"record_id"} - set(self.schema.names)
+        layout = by_day("trade_date")
+        return PartitionedTable(self.spark, version.path, stored, layout, hidden=hidden)
+
+
+def _days_between(table: PartitionedTable, first: datetime.date, last: datetime.date) -> list[str]:
+    return [day for day in table.partitions() if first.isoformat() <= day <= last.isoformat()]

@@ -1,11 +1,12 @@
 """HTTP calls from executors. Calls are rows going in, and replies are rows coming out.
 
 Python does only the I/O here. Bodies are landed in shared storage before anything decodes them,
-so no later action, and no lost executor, makes a finished call again.
+so no later action makes a call again, and a lost executor repeats only its current few.
 """
 
 import datetime
 import http.client
+import math
 import time
 import urllib.error
 import urllib.request
@@ -17,11 +18,12 @@ from itertools import batched
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.schemas import INT, LONG, STRING, TIMESTAMP, struct
-from marketlake.storage import materialize
+from marketlake.storage import NO_SIDE_FILES, materialize, new_workspace
 
 MOST_LANES = 1_024
 _CALL = struct(call_id=LONG, fetched_at=TIMESTAMP, http_status=INT, error=STRING)
@@ -46,10 +48,12 @@ class HttpClient:
 
     ``lanes`` tasks call side by side, each leaving ``interval`` seconds between its calls, so the
     service sees at most ``lanes / interval`` calls per second. Keep speculative execution off: a
-    speculative task would be one more lane.
+    speculative task would be one more lane. A task makes about ``calls_per_task`` calls, so more
+    calls mean more tasks, one slice after the other.
     """
 
     lanes: int = 8
+    calls_per_task: int = 25
     interval: float = 0.0
     timeout: float = 30.0
     retry_delay: float = 5.0
@@ -76,6 +80,18 @@ class HttpClient:
         """
         return self._run(files, _Lane.lines, _LINE, rows_per_batch=10_000)
 
+    def slices(self, calls: DataFrame) -> Iterator[DataFrame]:
+        """Cut ``calls``, as they are now, into parts that give each lane one task."""
+        calls = materialize(calls, "calls")
+        count = math.ceil(calls.count() / (self.lanes * self.calls_per_task))
+        if count <= 1:
+            yield calls
+            return
+        numbered = calls.withColumn("slice", F.monotonically_increasing_id() % count)
+        in_order = materialize(numbered.orderBy("slice"), "calls")
+        for number in range(count):
+            yield in_order.where(F.col("slice") == number).drop("slice")
+
     def _run(
         self, calls: DataFrame, work: Callable, added: StructType, rows_per_batch: int
     ) -> DataFrame:
@@ -88,8 +104,11 @@ class HttpClient:
                 for rows in batched(work(lane, batch.to_pylist()), rows_per_batch):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        lanes = calls.repartition(self.lanes)
-        return materialize(lanes.mapInArrow(run_lane, schema), "http")
+        landed = new_workspace(calls.sparkSession, "http")
+        for part in self.slices(calls):
+            replies = part.repartition(self.lanes).mapInArrow(run_lane, schema)
+            replies.write.options(**NO_SIDE_FILES).mode("append").parquet(landed)
+        return calls.sparkSession.read.schema(schema).parquet(landed)
 
 
 class _Lane:

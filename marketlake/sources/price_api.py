@@ -1,5 +1,6 @@
 """The price API, live or recorded. Jobs work the same with either."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,18 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import build_url
-from marketlake.operators.joins import balanced_join, lookup
+from marketlake.operators.joins import Lookup, balanced_join
 from marketlake.operators.keyed import latest
 from marketlake.operators.replies import succeeded
-from marketlake.operators.shaping import estimated_bytes
 from marketlake.sources.http import HttpClient
 
 # The query parameters of a call, which are columns of a request.
 PARAMETERS = ("dataset", "data_id", "start_date", "end_date")
 REPLY_COLUMNS = ("response_id", "fetched_at", "elapsed_ms", "http_status", "body")
-# Requests this many times smaller than a recording, such as one batch of a stream, can ask for
-# only a part of it. That part is then picked out before any body is shuffled.
-_FEW_REQUESTS_RATIO = 100
 
 
 def request_url(endpoint: str) -> Column:
@@ -37,6 +34,9 @@ class PriceApi(Protocol):
         Returns ``request_id``, ``attempt`` and the ``REPLY_COLUMNS`` of each call made.
         """
 
+    def slices(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The requests in parts, after each of which a job should save what it has got."""
+
 
 @dataclass(frozen=True)
 class LivePriceApi:
@@ -55,6 +55,9 @@ class LivePriceApi:
         attempt = (F.col("next_attempt") + F.col("try_no") - 1).alias("attempt")
         return self._call(requests).select("request_id", attempt, *REPLY_COLUMNS)
 
+    def slices(self, requests: DataFrame) -> Iterator[DataFrame]:
+        return self.client.slices(requests)
+
     def _call(self, requests: DataFrame) -> DataFrame:
         replies = self.client.get(requests.withColumn("url", request_url(self.endpoint)))
         explained = replies.withColumn("body", F.coalesce("body", "error"))
@@ -75,10 +78,10 @@ class RecordedPriceApi:
     def answer(self, requests: DataFrame) -> DataFrame:
         order = [-F.col("response_id")] if self.first_call else [succeeded(), "response_id"]
         responses = self.responses.select("request_id", *REPLY_COLUMNS)
-        if _FEW_REQUESTS_RATIO * estimated_bytes(requests) < estimated_bytes(responses):
-            responses = lookup(
-                responses, requests.select("request_id"), ["request_id"], "left_semi"
-            )
+        # Few requests, such as one batch of a stream, pick their bodies out before any shuffle.
+        asked = Lookup(requests.select("request_id"), ["request_id"])
+        if asked.is_broadcast:
+            responses = asked.join(responses, "left_semi")
         # Bodies compress so well that Spark would take them for small enough to broadcast.
         replies = latest(responses, ["request_id"], order).hint("merge")
         return requests.join(replies, "request_id", "left")
@@ -96,3 +99,7 @@ class RecordedPriceApi:
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         all_earlier_failed = F.count_if(~succeeded()).over(earlier) == try_no - 1
         return calls.withColumn("made", all_earlier_failed).where("made").select(*columns)
+
+    def slices(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """All at once, as a replay can be repeated for nothing."""
+        yield requests

@@ -1,20 +1,23 @@
 """Folders on shared storage, and the working space that jobs take under the checkpoint folder."""
 
+import copy
 import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.session import cores, tuned
+from marketlake.session import cores, in_one_process, tuned
 
 Location = str | os.PathLike
 
 # Writer options that stop Hadoop from putting a hidden checksum file beside each file on a local or
-# mounted disk. Parquet pages carry their own checksums, and exports are meant to be edited.
+# mounted disk. Parquet pages carry their own checksums.
 NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -32,7 +35,9 @@ class Folder:
         self._files = self._here.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        inner = copy.copy(self)
+        inner.path, inner._here = f"{self.path}/{name}", self._entry(name)
+        return inner
 
     def uri(self) -> str:
         """The absolute path, with its file system."""
@@ -47,6 +52,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._here))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths below the folder that fit a glob such as ``day=*/part-*``."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or []]
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._here)
@@ -73,6 +85,14 @@ class Folder:
         if not self._files.rename(self._entry(old), self._entry(new)):
             raise OSError(f"could not change the marker {old} of {self.path} to {new}")
 
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
+        """Move an entry, at any depth, to an unused name below ``target``."""
+        source, goal = self._entry(name), target._entry(new_name or name)
+        if not self._files.exists(parent := goal.getParent()):
+            self._files.mkdirs(parent)
+        if self._files.exists(goal) or not self._files.rename(source, goal):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new subfolder with a random name, which is removed once the block has succeeded.
@@ -88,6 +108,13 @@ class Folder:
         return self._hadoop_path(self._here, name)
 
 
+def reach_from_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task opens what ``Folder.uri`` names."""
+    if uri.startswith("/"):
+        return FileSystem.from_uri(uri)
+    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe=":/@"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
@@ -97,7 +124,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not in_one_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
     return context.getCheckpointDir()
@@ -122,8 +149,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def quick_listing(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list a table's folders with one task per core instead of one per folder."""
-    with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}):
+    """Have Spark list some folders without a job, and many with one task per core."""
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    with tuned(spark, {f"{listing}.threshold": 100, f"{listing}.parallelism": cores(spark)}):
         yield
 
 

@@ -1,5 +1,7 @@
 """Streams that keep the price tables current."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,11 +33,12 @@ from marketlake.schemas import (
     struct,
 )
 from marketlake.session import cached, concurrently
-from marketlake.sinks.partitioning import by_day, by_hash
-from marketlake.sinks.tables import BatchTable, KeyedTable, PartitionedTable, SideTable
+from marketlake.sinks.partitioning import by_hash
+from marketlake.sinks.tables import BatchTable, KeyedTable, SideTable
+from marketlake.sinks.warehouse import Warehouse
 from marketlake.sources.price_api import PriceApi
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
-from marketlake.tables import BY_TRADE_MONTH, keyed_bars
+from marketlake.tables import BY_TRADE_MONTH, keyed_bars, price_layout
 
 
 class AppendBars(StreamJob):
@@ -46,7 +49,8 @@ class AppendBars(StreamJob):
     """
 
     def _declare_tables(self) -> None:
-        self.table = BatchTable(self.spark, self.path("bars"), struct(struct(request_id=LONG), BAR))
+        schema = struct(struct(request_id=LONG), BAR)
+        self.table = BatchTable(self.spark, self.result_path("bars"), schema)
         failure = struct(
             request_id=LONG, data_id=STRING, http_status=INT, failure=STRING, message=STRING
         )
@@ -69,11 +73,12 @@ class UpsertBars(StreamJob):
     """Merges landed responses into the keyed price table.
 
     Each stored bar remembers its ``response_id``, so an older response that arrives late, or a
-    replayed one, overwrites nothing newer.
+    replayed one, overwrites nothing newer. A bar that was loaded in another way counts as oldest.
     """
 
     def _declare_tables(self) -> None:
-        self.table = keyed_bars(self.spark, self.path("bars"), response_id=LONG)
+        location = self.result_path("bars")
+        self.table = keyed_bars(self.spark, location, self.buckets, response_id=LONG)
         rejection = struct(response_id=LONG, reason=STRING)
         self.rejected_responses = SideTable(self.spark, self.path("rejected_responses"), rejection)
 
@@ -92,21 +97,29 @@ class UpsertBars(StreamJob):
 
 
 class RecordsToWarehouse(StreamJob):
-    """Inserts each pushed record once into a day-partitioned table, if it is a complete bar."""
+    """Inserts each pushed record once into the warehouse, if it is a complete bar.
+
+    Between runs, the warehouse may take bulk loads and be compacted.
+    """
+
+    table: Warehouse
 
     def _declare_tables(self) -> None:
         schema = struct(struct(record_id=LONG), BAR)
-        self.table = BatchTable(self.spark, self.path("bars"), schema, by_day("trade_date"))
+        self.table = Warehouse(self.spark, self.result_path("bars"), schema)
         rejection = struct(INPUTS["bar_records"], rejection=STRING)
         self.rejected_records = SideTable(self.spark, self.path("rejected_records"), rejection)
 
+    def read(self) -> DataFrame:
+        return self.table.read(datetime.date.min, datetime.date.max)
+
     def start(self, records: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
             rejected = F.isnotnull("rejection")
             concurrently(
                 self.spark,
                 lambda: self.rejected_records.write_batch(batch.where(rejected), batch_id),
-                lambda: self.table.write_batch(batch.where(~rejected), batch_id),
+                lambda: self.table.append_once(batch.where(~rejected), self.writer_id(), batch_id),
             )
 
         decoded = decode_records(drop_redeliveries(records, "record_id"), validate=True)
@@ -118,9 +131,8 @@ class LatestBars(StreamJob):
 
     def _declare_tables(self) -> None:
         schema = struct(struct(record_id=LONG), BAR, last_received=TIMESTAMP)
-        self.table = KeyedTable(
-            self.spark, self.path("board"), schema, ["stock_id"], by_hash("stock_id")
-        )
+        layout = by_hash("stock_id", self.buckets)
+        self.table = KeyedTable(self.spark, self.result_path("board"), schema, ["stock_id"], layout)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         bars = _keyed_records(records).withColumnRenamed("received_at", "last_received")
@@ -134,7 +146,7 @@ class DailyTotals(StreamJob):
     """Keeps daily trading totals in which a corrected bar replaces its earlier contribution.
 
     Each symbol's contribution to each day is kept in a keyed table. After a batch is merged into
-    that, the totals of the months it touched are added up again.
+    that, the totals of the days it touched are added up again.
     """
 
     def _declare_tables(self) -> None:
@@ -144,9 +156,11 @@ class DailyTotals(StreamJob):
         )
         total = struct(struct(trade_date=DATE, symbols=LONG, revised_symbols=LONG), amounts)
         self._shares = KeyedTable(
-            self.spark, self.path("contributions"), share, BAR_KEY, BY_TRADE_MONTH
+            self.spark, self.path("contributions"), share, BAR_KEY, *price_layout(self.buckets)
+        )
+        self.table = KeyedTable(
+            self.spark, self.result_path("totals"), total, ["trade_date"], BY_TRADE_MONTH
         )
-        self.table = PartitionedTable(self.spark, self.path("totals"), total, BY_TRADE_MONTH)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         def newest(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
@@ -154,17 +168,18 @@ class DailyTotals(StreamJob):
             return latest(both, key, ["record_id"], first_record_id=F.min("first_record_id"))
 
         def store(batch: DataFrame, _: int) -> None:
-            months = self._shares.merge(batch, newest)
-            totals = self._shares.read_partitions(months).groupBy("trade_date").agg(
+            self._shares.merge(batch, newest)
+            days = [day for (day,) in batch.select("trade_date").distinct().collect()]
+            totals = self._shares.read_only(*days).groupBy("trade_date").agg(
                 F.count("*").alias("symbols"),
                 F.count_if(F.col("first_record_id") < F.col("record_id")).alias("revised_symbols"),
                 F.sum("trading_volume").alias("trading_volume"),
                 F.sum("trading_money").alias("trading_money"),
             )
-            self.table.overwrite_partitions(totals)
+            self.table.upsert(totals)
 
         shares = _keyed_records(records).withColumn("first_record_id", F.col("record_id"))
-        return self._start(shares.select(*self._shares.schema.names), store)
+        return self._start_stateful(shares.select(*self._shares.schema.names), store)
 
 
 def _keyed_records(records: DataFrame) -> DataFrame:

@@ -1,54 +1,54 @@
 """Streams that watch the calls to the price API."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.clock import epoch_minute, slot_start
+from marketlake.functions.clock import epoch_minute, moment_literal, slot_start
 from marketlake.operators import keyed
-from marketlake.operators.joins import balanced_join
 from marketlake.operators.markets import market_label
 from marketlake.operators.replies import succeeded
-from marketlake.operators.requests import attempts_allowed, distinct_requests, state_after_failures
+from marketlake.operators.requests import distinct_requests, state_after_failures
 from marketlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, struct
-from marketlake.sinks.partitioning import by_month
-from marketlake.sinks.tables import KeyedTable, ParquetTable, PartitionedTable
-from marketlake.streaming.runner import StreamJob
+from marketlake.session import cached
+from marketlake.sinks.partitioning import by_id_range, by_month
+from marketlake.sinks.tables import KeyedTable
+from marketlake.streaming.runner import StreamJob, drop_redeliveries
 
 
 class SlotOutcomes(StreamJob):
     """Counts calls and their outcomes by refresh slot and market.
 
-    A batch's counts are added to the stored ones. Each row remembers the last batch that it
-    includes, so a replayed batch isn't added twice.
+    Calls whose request is known are added to their market's stored counts. The others wait, counted
+    per request, and are added when the request arrives; until then reads show them as 'default'.
+    Each row remembers the last batch that it includes, so a replayed batch isn't added twice.
     """
 
     _COUNTS = ("calls", "succeeded", "no_reply", "failed", "retries")
 
     def _declare_tables(self) -> None:
-        counts = dict.fromkeys(self._COUNTS, LONG)
-        schema = struct(
-            slot_start=TIMESTAMP, market=STRING, **counts, max_elapsed_ms=INT, batch_id=LONG
-        )
-        key = ["slot_start", "market"]
+        counts = struct(**dict.fromkeys(self._COUNTS, LONG), max_elapsed_ms=INT, batch_id=LONG)
+        by_request = by_id_range("request_id")
         self.table = KeyedTable(
-            self.spark, self.path("outcomes"), schema, key, by_month("slot_start")
+            self.spark,
+            self.result_path("outcomes"),
+            struct(struct(slot_start=TIMESTAMP, market=STRING), counts),
+            ["slot_start", "market"],
+            by_month("slot_start"),
         )
+        self._waiting = KeyedTable(
+            self.spark,
+            self.path("waiting"),
+            struct(counts, request_id=LONG, slot_start=TIMESTAMP),
+            ["request_id", "slot_start"],
+            by_request,
+        )
+        known = struct(request_id=LONG, market=STRING, arrived_in=LONG)
+        self._known = KeyedTable(self.spark, self.path("known"), known, ["request_id"], by_request)
 
-    def start(self, responses: DataFrame, requests: ParquetTable) -> StreamingQuery:
-        """``requests`` is read anew for each batch, as it grows while the stream runs."""
-
-        def add(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-            unseen = new.join(stored, [*key, "batch_id"], "left_anti")
-            return self._added_up(stored.unionByName(unseen), *key)
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            numbered = batch.withColumn("batch_id", F.lit(batch_id))
-            per_request = self._added_up(numbered, "request_id", "slot_start")
-            markets = _requests_of(batch, requests.read(), "market")
-            labelled = per_request.join(markets, "request_id", "left")
-            self.table.merge(self._added_up(labelled, "slot_start", market_label()), add)
-
+    def start(self, requests: DataFrame, responses: DataFrame) -> StreamingQuery:
         status = F.col("http_status")
         conditions = [
             F.lit(True), succeeded(), status.isNull(), status != 200, F.col("attempt") > 1
@@ -62,10 +62,35 @@ class SlotOutcomes(StreamJob):
                 for name, holds in zip(self._COUNTS, conditions)
             ),
         )
-        return self._start(calls, store)
+        sent = requests.select("request_id", market_label())
+        return self._start(calls.unionByName(sent, allowMissingColumns=True), self._store)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        self._known.create_if_absent()
+        self._waiting.create_if_absent()
+        unmatched = self._waiting.read().join(self._known.read(), "request_id", "left_anti")
+        counts = self.table.read().unionByName(unmatched, allowMissingColumns=True)
+        return self._added_up(counts, "slot_start", market_label()).drop("batch_id")
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        def add(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+            unseen = new.join(stored, [*key, "batch_id"], "left_anti")
+            return self._added_up(stored.unionByName(unseen), *key)
+
+        sent = distinct_requests(batch.where(F.isnotnull("market")).select("request_id", "market"))
+        self._known.merge(sent.withColumn("arrived_in", F.lit(batch_id)), keyed.insert_missing)
+        known = self._known.rows_near(batch)
+        calls = batch.where(F.isnull("market")).withColumn("batch_id", F.lit(batch_id))
+        per_request = self._added_up(calls, "request_id", "slot_start")
+        labelled = per_request.join(known, "request_id", "left")
+        just_arrived = known.where(F.col("arrived_in") == batch_id)
+        resolved = self._waiting.rows_near(sent).join(just_arrived, "request_id")
+        with cached(labelled):
+            matched = labelled.where(F.isnotnull("market")).unionByName(resolved)
+            matched = matched.withColumn("batch_id", F.lit(batch_id))
+            unmatched = labelled.where(F.isnull("market")).drop("market", "arrived_in")
+            self.table.merge(self._added_up(matched, "slot_start", "market"), add)
+            self._waiting.merge(unmatched, add)
 
     def _added_up(self, rows: DataFrame, *group: str | Column) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
@@ -80,27 +105,24 @@ class OverdueRequests(StreamJob):
     is cut into spans as long as the patience, so the time allowed covers the end of one span and
     the start of the next. The last success in the one and the first in the other then decide.
 
-    A request is listed until a timely success arrives. Its row then stays, with ``overdue`` false.
+    A request is stored until a timely success arrives. Its row then stays, with ``listed`` false.
+    A job that runs continuously shows a request only once its deadline has passed.
     """
 
     PATIENCE_MINUTES = 10
 
     def _declare_tables(self) -> None:
         schema = struct(
-            request_id=LONG, data_id=STRING, sent_at=TIMESTAMP, deadline=TIMESTAMP, overdue=BOOLEAN
+            request_id=LONG, data_id=STRING, sent_at=TIMESTAMP, deadline=TIMESTAMP, listed=BOOLEAN
         )
         self.table = KeyedTable(
-            self.spark, self.path("overdue"), schema, ["request_id"], by_month("sent_at")
+            self.spark, self.result_path("overdue"), schema, ["request_id"], by_month("sent_at")
         )
 
     def start(self, requests: DataFrame, responses: DataFrame) -> StreamingQuery:
         def span(moment: str) -> Column:
             return F.floor(epoch_minute(F.col(moment)) / self.PATIENCE_MINUTES)
 
-        def list_or_clear(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-            cleared = changed.where(~F.col("overdue")).join(stored, key, "left_semi")
-            return keyed.upsert(stored, changed.where("overdue").unionByName(cleared), key)
-
         sent = requests.select("request_id", span("sent_at").alias("span"), "data_id", "sent_at")
         own_span = span("fetched_at")
         answered = responses.where(succeeded()).select(
@@ -119,77 +141,64 @@ class OverdueRequests(StreamJob):
                 F.max("data_id").alias("data_id"),
                 sent_at.alias("sent_at"),
                 deadline.alias("deadline"),
-                (~on_time.eqNullSafe(True)).alias("overdue"),
+                (~on_time.eqNullSafe(True)).alias("listed"),
             )
         )
         known = verdicts.where(F.isnotnull("sent_at")).drop("span")
-        return self._start_stateful(
-            known, lambda changed, _: self.table.merge(changed, list_or_clear)
-        )
+        return self._start_stateful(known, lambda rows, _: self.table.merge(rows, _list_or_clear))
 
     def read(self) -> DataFrame:
-        return self.table.read().where("overdue").drop("overdue")
+        listed = self.table.read().where("listed").drop("listed")
+        now = moment_literal(datetime.datetime.now(datetime.UTC))
+        return listed.where(F.col("deadline") < now) if self.interval else listed
 
 
 class DeadLetters(StreamJob):
     """Lists the requests that their failure policy has given up.
 
-    Each attempt's last call is kept in a keyed table, so redone work counts once. After a batch is
-    merged into that, the list is derived again for the months it touched. A success that comes
-    afterwards takes a request off the list: its row stays, in state 'recovered'.
+    Requests and responses meet in the stream's state, in whichever order they come, and a batch
+    touches only its own requests. An attempt that was redone counts once. A success that comes
+    afterwards takes a request off the list: its row stays, with ``listed`` false.
     """
 
     def _declare_tables(self) -> None:
-        request = struct(request_id=LONG, data_id=STRING, sent_at=TIMESTAMP)
-        call = struct(response_id=LONG, http_status=INT, fetched_at=TIMESTAMP)
-        attempt = struct(
-            request, call, on_failure=STRING, attempt=INT, done=BOOLEAN, failed=BOOLEAN
-        )
+        request = struct(request_id=LONG, data_id=STRING, sent_at=TIMESTAMP, listed=BOOLEAN)
         letter = struct(
             request, state=STRING, attempts=INT, last_status=INT, last_fetched_at=TIMESTAMP
         )
-        key, months = ["request_id", "attempt"], by_month("sent_at")
-        self._attempts = KeyedTable(self.spark, self.path("attempts"), attempt, key, months)
-        self.table = PartitionedTable(self.spark, self.path("dead_letters"), letter, months)
-
-    def start(self, responses: DataFrame, requests: ParquetTable) -> StreamingQuery:
-        """A response counts only if its request is in ``requests`` when the response arrives."""
-
-        def newest(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-            flags = {name: F.bool_or(name) for name in ("done", "failed")}
-            return keyed.latest(stored.unionByName(new), key, ["response_id"], **flags)
-
-        def store(batch: DataFrame, _: int) -> None:
-            limited = requests.read().where(attempts_allowed().isNotNull())
-            details = _requests_of(batch, limited, "data_id", "sent_at", "on_failure")
-            months = self._attempts.merge(balanced_join(batch, details, ["request_id"]), newest)
-            self.table.overwrite_partitions(_given_up(self._attempts.read_partitions(months)))
+        self.table = KeyedTable(
+            self.spark,
+            self.result_path("dead_letters"),
+            letter,
+            ["request_id"],
+            by_month("sent_at"),
+        )
 
-        calls = responses.select(
-            "request_id", "attempt", "response_id", "http_status", "fetched_at"
+    def start(self, requests: DataFrame, responses: DataFrame) -> StreamingQuery:
+        details = ("data_id", "sent_at", "on_failure")
+        attempt = F.concat_ws("/", "request_id", "attempt").alias("attempt")
+        attempts = drop_redeliveries(responses.select("request_id", attempt), "attempt")
+        events = (
+            responses.select("request_id", "response_id", "http_status", "fetched_at")
+            .unionByName(attempts, allowMissingColumns=True)
+            .unionByName(requests.select("request_id", *details), allowMissingColumns=True)
         )
-        return self._start(calls.withColumns({"done": succeeded(), "failed": ~succeeded()}), store)
+        tracked = events.groupBy("request_id").agg(
+            *(F.max(name).alias(name) for name in details),
+            F.count("attempt").cast("int").alias("attempts"),
+            F.max_by("http_status", "response_id").alias("last_status"),
+            F.max_by("fetched_at", "response_id").alias("last_fetched_at"),
+            (~F.bool_or(succeeded())).alias("listed"),
+        )
+        judged = tracked.withColumn("state", state_after_failures(F.col("attempts")))
+        used_up = judged.where(F.isnotnull("sent_at") & (F.col("state") != "retry"))
+        return self._start_stateful(used_up, lambda rows, _: self.table.merge(rows, _list_or_clear))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("state") != "recovered").drop("sent_at")
-
-
-def _given_up(attempts: DataFrame) -> DataFrame:
-    """The requests that have failed and used up their attempts. None ever leaves this set."""
-    requests = attempts.groupBy("request_id", "data_id", "sent_at", "on_failure").agg(
-        F.count("*").cast("int").alias("attempts"),
-        F.max_by("http_status", "response_id").alias("last_status"),
-        F.max_by("fetched_at", "response_id").alias("last_fetched_at"),
-        F.bool_or("done").alias("done"),
-        F.bool_or("failed").alias("failed"),
-    )
-    state = state_after_failures(F.col("attempts"))
-    exhausted = requests.where(F.col("failed") & (state != "retry"))
-    return exhausted.withColumn("state", F.when(F.col("done"), "recovered").otherwise(state))
-
-
-def _requests_of(calls: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
-    """The distinct requests behind a batch of calls."""
-    called = calls.select("request_id").distinct()
-    delivered = requests.select("request_id", *columns)
-    return distinct_requests(balanced_join(delivered, called, ["request_id"], "left_semi"))
+        return self.table.read().where("listed").drop("listed", "sent_at")
+
+
+def _list_or_clear(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """The rows to list, and of the others only those that have been listed."""
+    cleared = changed.where(~F.col("listed")).join(stored, key, "left_semi")
+    return changed.where("listed").unionByName(cleared)

@@ -9,7 +9,7 @@ from marketlake.operators.joins import Lookup
 from marketlake.operators.markets import DEFAULT_MARKET, watched_symbols
 from marketlake.schemas import LONG, REQUEST, STRING, struct
 from marketlake.sinks.partitioning import by_label
-from marketlake.sinks.tables import BatchTable
+from marketlake.sinks.tables import BatchTable, PartitionedTable
 from marketlake.sources.price_api import PARAMETERS
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
 
@@ -17,11 +17,14 @@ from marketlake.streaming.runner import StreamJob, drop_redeliveries
 class RouteRequests(StreamJob):
     """Drops redelivered requests and files each request under its market.
 
-    A consumer reads its own markets with ``table.read_only``.
+    A consumer reads its own markets with ``table.read_only``, and ``table.compact`` merges the
+    batches' files.
     """
 
     def _declare_tables(self) -> None:
-        self.table = BatchTable(self.spark, self.path("routed"), REQUEST, by_label("market"))
+        self.table = PartitionedTable(
+            self.spark, self.result_path("routed"), REQUEST, by_label("market")
+        )
 
     def read(self) -> DataFrame:
         return super().read().select("request_id", "market", "sent_at", *PARAMETERS, "on_failure")
@@ -32,7 +35,8 @@ class RouteRequests(StreamJob):
         market = F.coalesce("market", "listed_market", F.lit(DEFAULT_MARKET))
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            self.table.write_batch(listed.join(batch).withColumn("market", market), batch_id)
+            routed = listed.join(batch).withColumn("market", market)
+            self.table.append_once(routed, self.writer_id(), batch_id)
 
         return self._start_stateful(drop_redeliveries(requests, "request_id"), store)
 
@@ -51,7 +55,7 @@ class HeavySymbols(StreamJob):
     def _declare_tables(self) -> None:
         counter = struct(data_id=STRING, deliveries=LONG)
         summary = struct(batch_id=LONG, total_deliveries=LONG, counters=ArrayType(counter))
-        self.table = BatchTable(self.spark, self.path("summary"), summary)
+        self.table = BatchTable(self.spark, self.result_path("summary"), summary)
 
     def start(self, requests: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Opening streams over landed tables, and starting a job on one."""
 
+import json
 import math
 import os
 from abc import ABC, abstractmethod
@@ -14,14 +15,16 @@ from pyspark.sql.types import StructType
 
 from marketlake.operators.shaping import estimated_bytes
 from marketlake.schemas import INPUTS
-from marketlake.session import cores, tuned
+from marketlake.session import cores, in_one_process, overridden, tuned
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sources.inputs import input_path
 from marketlake.storage import NO_SIDE_FILES, Folder, Location
+from marketlake.tables import KEY_BUCKETS
 
 Store = Callable[[DataFrame, int], object]
 
 _SMALLEST_FILE_BYTES = 2**18
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 # State is never evicted, so it is kept on disk and only its changes are checkpointed.
 _STATE_ON_DISK = {
@@ -74,7 +77,7 @@ def drop_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_places = np.unique(batch[id_column].to_numpy(), return_index=True)
+            _, first_places = np.unique(np.asarray(batch[id_column]), return_index=True)
             yield batch.take(first_places)
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
@@ -86,14 +89,30 @@ class StreamJob(ABC):
     With an ``interval`` such as '1 minute' it runs until stopped. Without one it works off what
     has arrived and then ends, which suits a job that is started by cron. Starting it again at the
     same location resumes it.
+
+    ``target`` puts the result table elsewhere, for example where a batch job has loaded it.
+    ``buckets`` is that of its keyed tables. ``state_partitions`` holds for the life of the
+    checkpoint; by default it is the session's number of shuffle partitions, or in local mode
+    without such a setting the number of cores.
     """
 
     table: ParquetTable
 
-    def __init__(self, spark: SparkSession, location: Location, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        interval: str | None = None,
+        target: Location | None = None,
+        buckets: int = KEY_BUCKETS,
+        state_partitions: int | None = None,
+    ):
         self.spark = spark
         self.location = os.fspath(location)
         self.interval = interval
+        self.target = target
+        self.buckets = buckets
+        self.state_partitions = state_partitions
         self._declare_tables()
 
     def read(self) -> DataFrame:
@@ -103,6 +122,13 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def result_path(self, name: str) -> Location:
+        return self.target or self.path(name)
+
+    def writer_id(self) -> str:
+        """The name under which tables remember this stream's batches: that of its checkpoint."""
+        return json.loads(Folder(self.spark, self.path("checkpoint")).read_text("metadata"))["id"]
+
     @abstractmethod
     def _declare_tables(self) -> None:
         """Set ``table``, which holds the result, and any other table that the job keeps."""
@@ -115,9 +141,9 @@ class StreamJob(ABC):
         return writer.start(checkpointLocation=self.path("checkpoint"))
 
     def _start_stateful(self, stream: DataFrame, store: Store) -> StreamingQuery:
-        """Like ``_start``, for a stream that aggregates or deduplicates.
+        """Like ``_start``, for a stream that aggregates, deduplicates or parses.
 
-        Every use of such a batch would update the state again, so it is written out once and
+        Every use of such a batch would do that work again, so it is written out once and
         ``store`` works on that copy.
         """
 
@@ -126,6 +152,7 @@ class StreamJob(ABC):
                 batch.write.options(**NO_SIDE_FILES).mode("append").parquet(copy.path)
                 store(self.spark.read.schema(batch.schema).parquet(copy.path), batch_id)
 
-        one_store_per_core = {"spark.sql.shuffle.partitions": cores(self.spark)}
-        with tuned(self.spark, _STATE_ON_DISK | one_store_per_core):
+        asked = {_PARTITIONS: self.state_partitions} if self.state_partitions else {}
+        local = {_PARTITIONS: cores(self.spark)} if in_one_process(self.spark) else {}
+        with overridden(self.spark, asked), tuned(self.spark, _STATE_ON_DISK | local):
             return self._start(stream, store_copy)

@@ -1,7 +1,8 @@
 """The tables that the batch jobs keep: their columns, keys and layouts.
 
-Keyed price tables are partitioned by month. Where a month is too much to rewrite for one late
-correction, pass ``by_day("trade_date")`` instead.
+Keyed price tables have a folder per month and bucket of symbols. So a day's corrections rewrite one
+month, and one symbol's history one bucket. Choose the buckets when a table is created, such that a
+folder holds a few hundred megabytes.
 """
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ from marketlake.sinks.tables import KeyedTable, ParquetTable
 from marketlake.sources.inputs import input_path
 from marketlake.storage import Location
 
+KEY_BUCKETS = 4
 BY_TRADE_MONTH = by_month("trade_date")
 DECLARED_PRICE_TABLES = (
     TableDeclaration("bars_heap", BAR),
@@ -55,27 +57,33 @@ def market_bars(spark: SparkSession, location: Location) -> ParquetTable:
 
 
 def keyed_bars(
-    spark: SparkSession,
-    location: Location,
-    partitioning: Partitioning = BY_TRADE_MONTH,
-    **extra_columns: DataType,
+    spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS, **extra_columns: DataType
 ) -> KeyedTable:
-    """One bar per symbol and day."""
-    return KeyedTable(spark, location, struct(BAR, **extra_columns), BAR_KEY, partitioning)
+    """One bar per symbol and day, for batch jobs and streams alike.
 
+    A fetched bar also has its ``response_id``, which reads show if it is among the extra columns.
+    """
+    schema = struct(BAR, **(extra_columns | {"response_id": LONG}))
+    hidden = {"response_id"} - extra_columns.keys()
+    return KeyedTable(spark, location, schema, BAR_KEY, *price_layout(buckets), hidden=hidden)
 
-def keyed_prices(
-    spark: SparkSession, location: Location, partitioning: Partitioning = BY_TRADE_MONTH
-) -> KeyedTable:
+
+def keyed_prices(spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS) -> KeyedTable:
     """One closing price per symbol and day."""
     schema = struct(stock_id=STRING, trade_date=DATE, price=DOUBLE)
-    return KeyedTable(spark, location, schema, BAR_KEY, partitioning)
+    return KeyedTable(spark, location, schema, BAR_KEY, *price_layout(buckets))
+
 
+def price_layout(buckets: int) -> tuple[Partitioning, Partitioning]:
+    return BY_TRADE_MONTH, by_hash("stock_id", buckets)
 
-def keyed_courses(spark: SparkSession, location: Location) -> KeyedTable:
+
+def keyed_courses(
+    spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS
+) -> KeyedTable:
     """One row per course, with the times at which it was first and last seen."""
     schema = struct(COURSE, first_seen=TIMESTAMP, last_seen=TIMESTAMP, page_id=LONG, position=INT)
-    return KeyedTable(spark, location, schema, ["id"], by_hash("id"))
+    return KeyedTable(spark, location, schema, ["id"], by_hash("id", buckets))
 
 
 def request_queue(spark: SparkSession, location: Location) -> ParquetTable:
@@ -94,11 +102,13 @@ def retry_ledger(spark: SparkSession, location: Location) -> ParquetTable:
     return ParquetTable(spark, location, schema)
 
 
-def bar_export(spark: SparkSession, location: Location) -> CsvExport:
+def bar_export(
+    spark: SparkSession, location: Location, prefix: str = "TaiwanStockPrice_"
+) -> CsvExport:
     """One CSV file per symbol, under the price API's field names."""
-    return CsvExport(spark, location, BAR, [field.api_name for field in BAR_FIELDS])
+    return CsvExport(spark, location, BAR, [field.api_name for field in BAR_FIELDS], prefix)
 
 
-def course_export(spark: SparkSession, location: Location) -> CsvExport:
+def course_export(spark: SparkSession, location: Location, prefix: str = "courses_") -> CsvExport:
     """One CSV file per category."""
-    return CsvExport(spark, location, COURSE, COURSE.names)
+    return CsvExport(spark, location, COURSE, COURSE.names, prefix)

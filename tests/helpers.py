@@ -65,7 +65,7 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+    return {*folder.rglob("part-*"), *folder.rglob("*.csv")}
 
 
 @contextmanager

@@ -1,13 +1,18 @@
 """What the CSV loads and the upkeep jobs set aside, and how they behave when they are run again."""
 
+import csv
+import datetime
 import gzip
+import os
+import random
 
 import pytest
 
 from marketlake import tables
 from marketlake.plans import bulk, catalog, upkeep
 from marketlake.plans.incremental import IncrementalPriceLoad
-from marketlake.schemas import BAR, CSV_LINE, INPUTS, LONG
+from marketlake.reports.profiles import column_profile
+from marketlake.schemas import BAR, CSV_LINE, INPUTS, LONG, STRING, struct
 from marketlake.session import tuned
 from marketlake.sinks.tables import BatchTable
 from marketlake.sinks.versioned import VersionedTable
@@ -177,3 +182,59 @@ def test_an_audit_lists_the_pages_to_fetch_again(spark, aside):
         (1, 4, 7, "missing"),
         (2, None, None, "no_plan"),
     ]
+
+
+def test_quoted_line_breaks_stay_in_their_record_across_splits(spark, tmp_path, aside):
+    chance = random.Random(0)
+    signs = ["a", ",", '"', "\n", "\r\n", "\\", " ", "é"]
+    records = [["".join(chance.choices(signs, k=6)) for _ in range(2)] for _ in range(300)]
+    records[100][0] = "x,y\n" * 500
+    with (tmp_path / "folded.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([["b", "a"], *records])
+    (tmp_path / "plain.csv").write_text('a,b\n5" disk,1\n')
+    (tmp_path / "cut.csv").write_text('a,b\nonly\n1,"never closed\nnot,a row\n')
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        _, lines = read_csv_files(spark, tmp_path)
+    loaded = VersionedTable(spark, tmp_path / "table")
+
+    bulk.replace_from_csv(lines, struct(a=STRING, b=STRING), loaded, aside)
+
+    expected = [(number, a, b) for number, (b, a) in enumerate(records, start=1)]
+    assert rows(loaded.read()) == sorted([*expected, (1, '5" disk', "1")])
+    assert values(aside.read("ragged_lines"), "line_no") == [2, 3, 4]
+
+
+def test_the_newest_file_wins_a_backfill(spark, tmp_path, aside):
+    for age in range(9):
+        file = tmp_path / f"prices_{age}.csv"
+        file.write_text(f"{PRICE_HEADER}\n{line(bar('0050', '2025-06-02', float(age)))}\n")
+        os.utime(file, (0, 10**9 - age // 2))
+    keyed = tables.keyed_bars(spark, tmp_path / "bars")
+    bulk.backfill_bars(read_csv_files(spark, tmp_path)[1], keyed, aside)
+    assert values(keyed.read(), "close_price") == [1.0]
+
+
+def test_a_truncating_load_without_a_usable_row_is_refused(spark, tmp_path, aside):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.load(table(spark, BAR, MAY))
+    for status, stored in ((503, MAY), (200, JUNE)):
+        download = table(spark, INPUTS["csv_downloads"], (1, "price", "url", NOON, status, None))
+        host = RecordedFileHost(download, price_files(spark, [line(JUNE)]))
+        lines = bulk.download_newest(download, host, aside)
+        assert bulk.load_warehouse(lines, warehouse, aside, "truncate") == (status == 200)
+        assert rows(warehouse.read(datetime.date.min, datetime.date.max)) == [stored]
+
+
+def test_invalid_revisions_of_all_loads_are_kept_once(spark, tmp_path, aside):
+    prices = tables.keyed_prices(spark, tmp_path / "prices")
+    for number in (1, 2, 2):
+        load = table(spark, INPUTS["price_revisions"], (number, NOON, None, "2025-06-02", 1.0))
+        upkeep.upsert_revisions(load, prices, aside)
+    assert values(aside.read("invalid_revisions"), "revision_id") == [1, 2]
+
+
+def test_a_margin_file_may_have_any_number_of_columns(spark, tmp_path, aside):
+    lines = numbered_lines({1: [line(f"c{n}" for n in range(2_001)), line(range(2_001))]})
+    margin = VersionedTable(spark, tmp_path / "margin")
+    bulk.replace_margin_data(table(spark, CSV_LINE, *lines), margin, aside)
+    assert values(column_profile(margin.read(), ["total"]), "total") == list(range(2_001))

@@ -32,6 +32,9 @@ WRITES = {
     "plan-backfill": "--table {out}",
     "upsert-bars": "--table {out}",
     "export-bars": f"{RANGE} --export {{out}}",
+    "publish-bars": "--export {out}",
+    "append-datasets": "--location {out}",
+    "preview-bars": "--aside {out}",
     "triage": "--aside {out}",
     "settle": "--ledger {out} --max-passes 1",
     "replace-prices": "--url https://files.example/p.csv --table {out}",
@@ -105,6 +108,27 @@ def test_csv_files_go_into_the_warehouse_and_come_out_by_date(spark, run, tmp_pa
         run(f"read-warehouse --table {tmp_path}/warehouse --from 2025-06-01")
 
 
+def test_streams_continue_the_tables_that_batch_jobs_loaded(spark, run, data, tmp_path):
+    keyed, warehouse = f"--table {tmp_path}/keyed", f"--table {tmp_path}/warehouse"
+    run(f"compact-history --input {data} {keyed}")
+    run(f"stream-upsert-bars --input {data} {keyed} --location {tmp_path}/a")
+    run(f"upsert-bars --input {data} {keyed}")
+    assert values(tables.keyed_bars(spark, tmp_path / "keyed").read(), "close_price") == [2.0, 11.0]
+
+    run(f"load-warehouse --input {data} {warehouse}")
+    run(f"stream-records --input {data} {warehouse} --location {tmp_path}/b --state-partitions 3")
+    run(f"compact-warehouse {warehouse}")
+    run(f"read-warehouse {warehouse} {RANGE} --output {tmp_path}/june")
+    assert rows(spark.read.parquet(f"{tmp_path}/june")) == [bar("0050", "2025-06-02")] * 2
+    assert len(list(tmp_path.glob("b/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_any_csv_file_is_loaded_by_its_columns(spark, run, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,note,other\r\n1,"two\r\nlines",x\r\n')
+    run(f"load-csv --csv {tmp_path}/a.csv --columns 'note string, n bigint' --table {tmp_path}/t")
+    assert rows(spark.read.parquet(f"{tmp_path}/t/version=1")) == [(1, "two\r\nlines", 1)]
+
+
 def test_a_compacted_table_takes_corrections(spark, run, data, tmp_path):
     for command in ("compact-history", "correct-closes"):
         run(f"{command} --input {data} --table {tmp_path}")
@@ -114,10 +138,10 @@ def test_a_compacted_table_takes_corrections(spark, run, data, tmp_path):
 def test_bars_go_into_a_database_and_are_counted_there(spark, run, data, tmp_path, capsys):
     database = Database.embedded(spark)
     target = f"--jdbc-url '{database.options['url']}' --table"
-    run(f"append-bars --input {data} {target} appended --export {tmp_path}")
+    run(f"append-bars --input {data} {target} appended --export {tmp_path} --prefix bars_")
     run(f"count-rows {target} appended")
     assert "|    0050|  2|" in capsys.readouterr().out
-    assert {file.parent.name for file in data_files(tmp_path)} == {"key=0050", "key=2330"}
+    assert {file.name for file in data_files(tmp_path)} == {"bars_0050.csv", "bars_2330.csv"}
     run(f"check-sink {target} appended --length 3")
     assert rows(database.table("appended").read()) == [(0,), (1,), (2,)]
 

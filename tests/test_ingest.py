@@ -6,13 +6,14 @@ import pytest
 
 from marketlake import tables
 from marketlake.functions.calendar import TradingCalendar
-from marketlake.plans import ingest, retries
+from marketlake.plans import datasets, ingest, retries
 from marketlake.plans.requests import Scope, find_holes, issue_refresh
+from marketlake.queries.ingest import preview_bars
 from marketlake.schemas import BAR, INPUTS, REQUEST
 from marketlake.sinks.versioned import VersionedTable
 from marketlake.sources.price_api import RecordedPriceApi
 from tests.helpers import NOON, bar, day, request, response, rows, table, values
-from tests.odd_tables import api_bar, api_body
+from tests.odd_tables import api_bar, api_body, write_tables
 
 SCOPE = Scope(day("2025-06-01"), day("2025-06-17"))
 
@@ -153,3 +154,39 @@ def test_triage_writes_the_next_runs_requests_and_the_dead_ones(spark, aside):
     retries.triage(requests, table(spark, INPUTS["bar_responses"], *failures), aside)
     assert rows(aside.read("retry_requests")) == [request(1, "0050")]
     assert rows(aside.read("dead_requests"), "request_id", "attempts") == [(2, 4)]
+
+
+def test_requests_keep_waiting_over_several_runs(spark, tmp_path, aside):
+    bars = tables.market_bars(spark, tmp_path / "bars")
+    waiting = VersionedTable(spark, tmp_path / "waiting")
+    for number, market in enumerate(["twse", "tpex", "tpex"]):
+        asked = table(spark, REQUEST, request(number, "0050", market))
+        ingest.ingest_markets(asked, recorded(spark), ["twse"], bars, waiting, aside)
+    assert values(waiting.read(), "request_id") == [1, 2]
+
+
+def test_the_ready_made_preview_reports_every_failure(spark, tmp_path, caplog):
+    asked = [request(n, "0050") for n in range(50)]
+    answers = [response(n, n, 500, f"problem {n}") for n in range(50)]
+    preview_bars(spark, write_tables(tmp_path, bar_requests=asked, bar_responses=answers))
+    report = VersionedTable(spark, caplog.records[-1].args[0]).read()
+    assert rows(report, "request_id", "message") == [(n, f"problem {n}") for n in range(50)]
+
+
+def test_a_later_load_of_a_dataset_keeps_the_types_and_adds_columns(spark, tmp_path, aside):
+    bodies = [
+        '{"data": [{"stock_id": 50, "n": 1, "note": 12.50}, 7, {"n": 2, "note": "#", "n": 3}]}',
+        '{"data": [{"n": 0.5, "N": 0.5, "a.b": {"c": [1]}}, {"n": "4"}]}',
+    ]
+    api = recorded(spark, *(response(n, n, 200, body) for n, body in enumerate(bodies)))
+    for number in range(2):
+        asked = table(spark, REQUEST, request(number, "0050"))
+        (stored,) = datasets.append_records(asked, api, tmp_path / "datasets", aside).values()
+    assert stored.read().columns == ["n", "note", "stock_id", "N_", "a.b"]
+    assert rows(stored.read()) == [
+        (None, None, None, 0.5, '{"c":[1]}'),
+        (1, "12.50", "50", None, None),
+        (3, "#", None, None, None),
+        (4, None, None, None, None),
+    ]
+    assert rows(aside.read("unconverted_values"), "name", "text") == [("n", "0.5")]

@@ -9,6 +9,7 @@ import pytest
 
 from marketlake import tables
 from marketlake.plans import bulk, catalog, ingest, landing, retries
+from marketlake.plans.incremental import IncrementalPriceLoad
 from marketlake.plans.requests import Scope
 from marketlake.schemas import INPUTS, REQUEST
 from marketlake.sources.catalog_api import POLITE_CLIENT, LiveCatalogApi
@@ -16,8 +17,8 @@ from marketlake.sources.file_host import LiveFileHost
 from marketlake.sources.http import HttpClient, open_url
 from marketlake.sources.inputs import read_input
 from marketlake.sources.price_api import LivePriceApi
-from tests.helpers import FakeWeb, day, request, rows, table, values
-from tests.odd_tables import api_bar, api_body, catalog_body
+from tests.helpers import FakeWeb, day, request, rows, stopping, table, values
+from tests.odd_tables import PRICE_HEADER, api_bar, api_body, catalog_body
 
 PRICES = "https://quotes.example/data"
 COURSES = "https://courses.example/search"
@@ -175,3 +176,40 @@ def test_an_error_status_is_a_reply_and_local_files_are_refused(monkeypatch):
         assert (reply.status, reply.read()) == (429, b"")
     with pytest.raises(ValueError, match="not a web address"):
         open_url("file:///made/up", {}, 1)
+
+
+def test_a_stopped_fetch_keeps_its_finished_slices(spark, tmp_path):
+    web = FakeWeb(tmp_path, {price_url(n): [OK] for n in range(12)})
+    api = LivePriceApi(PRICES, HttpClient(lanes=2, calls_per_task=2, opener=web.opener))
+    requests = table(spark, REQUEST, *(request(n, str(n)) for n in range(12)))
+    landed, slices = tables.landed_replies(spark, tmp_path / "replies"), itertools.count()
+    with stopping(LivePriceApi, "answer", lambda *_: next(slices) == 2):
+        ingest.land_replies(requests, api, landed)
+    assert 0 < landed.read().count() == len(web.calls()) < 12
+    ingest.land_replies(requests, api, landed)
+    assert values(landed.read(), "request_id") == list(range(12)) and len(web.calls()) == 12
+
+
+def test_a_lost_task_repeats_only_its_own_few_calls(spark, tmp_path):
+    web, log = FakeWeb(tmp_path, {str(n): [OK] for n in range(12)}), tmp_path / "calls.log"
+    answer = web.opener
+
+    def die_at_the_last_call(*call):
+        reply = answer(*call)
+        if len(log.read_text().splitlines()) == 12:
+            raise RuntimeError("executor lost on purpose")
+        return reply
+
+    client = HttpClient(lanes=1, calls_per_task=4, opener=die_at_the_last_call)
+    assert client.get(spark.range(12).coalesce(1).selectExpr("string(id) AS url")).count() == 12
+    assert len(web.calls()) == 12 + 4
+
+
+def test_a_file_is_loaded_again_only_if_its_content_has_changed(spark, tmp_path, aside):
+    url = "https://files.example/prices.csv"
+    copies = [(200, f"{PRICE_HEADER}\n2025-06-02,0050,1,1,1,1,1,{n},0,1\n") for n in (1, 1, 2)]
+    host = LiveFileHost(HttpClient(lanes=1, opener=FakeWeb(tmp_path, {url: copies}).opener))
+    load = IncrementalPriceLoad(spark, tmp_path / "prices", tmp_path / "ledger")
+    addresses = table(spark, "url string", (url,))
+    assert [load.run(bulk.download_newest(addresses, host, aside)) for _ in copies] == [1, 0, 1]
+    assert values(load.table.read(), "close_price") == [1.0, 2.0]

@@ -9,8 +9,12 @@ from marketlake.operators.replies import bars_of, decode_replies
 from marketlake.queries import analytics, checks
 from marketlake.queries.index import all_queries
 from marketlake.session import tuned
+from marketlake.sinks.database import Database
 from marketlake.sources.inputs import read_input
+from marketlake.sources.price_api import RecordedPriceApi
 from marketlake.storage import materialize, shared_folder
+from marketlake.streaming.bars import AppendBars
+from marketlake.streaming.runner import replay
 from tests.helpers import plan_of
 
 REPORTS = [
@@ -65,3 +69,26 @@ def test_tuning_yields_to_the_session_and_leaves_no_trace(spark):
     with tuned(spark, {chosen: 99, free: 5}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
     assert spark.conf.get(free, None) is None
+
+
+def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="that executors can reach"):
+        Database.embedded(spark)
+
+
+def test_a_stream_batch_shuffles_only_its_own_bodies(spark, odd_dir, tmp_path, monkeypatch):
+    answer, plans = RecordedPriceApi.answer, []
+
+    def answer_and_note(api, requests):
+        replies = answer(api, requests)
+        plans.append(plan_of(replies).split("\n\n")[0])
+        return replies
+
+    monkeypatch.setattr(RecordedPriceApi, "answer", answer_and_note)
+    requests = replay(read_input(spark, odd_dir, "bar_requests"), tmp_path / "inbox")
+    api = RecordedPriceApi(read_input(spark, odd_dir, "bar_responses"))
+    AppendBars(spark, tmp_path / "job").start(requests, api).awaitTermination()
+    picked_at_the_scan = r"BroadcastHashJoin LeftSemi.*\n.*Filter.*\n.*Scan parquet"
+    assert len(plans) == 3 and all(re.search(picked_at_the_scan, plan) for plan in plans)

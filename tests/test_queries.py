@@ -9,20 +9,9 @@ from marketlake.queries.index import all_queries
 from marketlake.session import concurrently
 from tests.compare import assert_same_table, connect
 
-# These choose their plan by the size of their inputs.
-SIZE_AWARE = [
-    "bar_revision_history",
-    "catalog_category_summary",
-    "catalog_changes",
-    "course_lineage",
-    "market_daily_summary",
-    "outage_episodes",
-    "required_field_report",
-    "response_errors",
-    "serve_requests_from_store",
-]
 # One job for each kind of target, and the reports that begin with an action.
 WRITE_NOTHING_GRACEFULLY = [
+    "append_any_dataset",
     "append_bars_database",
     "course_lineage",
     "export_bars_csv",
@@ -42,16 +31,20 @@ def check(spark, name, data_dir):
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_matches_sql_on_sample_data_and_on_odd_rows(spark, data_root, odd_dir, name):
-    checks = [partial(check, spark, name, folder) for folder in (data_root / "sf0.001", odd_dir)]
-    _, odd_rows = concurrently(spark, *checks)
-    assert odd_rows > 0
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A second session, in which no table counts as small enough for a shortcut or a broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
 
 
-@pytest.mark.parametrize("name", SIZE_AWARE)
-def test_matches_sql_with_the_plans_for_large_inputs(spark, odd_dir, nothing_is_small, name):
-    assert check(spark, name, odd_dir) > 0
+@pytest.mark.parametrize("name", stated_queries())
+def test_matches_sql_in_small_and_in_large_form(spark, as_if_large, data_root, odd_dir, name):
+    cases = [(spark, data_root / "sf0.001"), (spark, odd_dir), (as_if_large, odd_dir)]
+    checks = [partial(check, session, name, folder) for session, folder in cases]
+    _, *odd_rows = concurrently(spark, *checks)
+    assert min(odd_rows) > 0
 
 
 @pytest.mark.parametrize("name", WRITE_NOTHING_GRACEFULLY)

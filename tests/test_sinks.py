@@ -2,6 +2,8 @@
 
 import csv
 import datetime
+import itertools
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +18,7 @@ from marketlake.schemas import BAR, BAR_FIELDS, BAR_KEY, INT, LONG, STRING, stru
 from marketlake.sinks.csv_export import CsvExport
 from marketlake.sinks.namespace import Namespace, TableDeclaration
 from marketlake.sinks.partitioning import by_day
-from marketlake.sinks.tables import BatchTable, PartitionedTable
+from marketlake.sinks.tables import BatchTable, KeyedTable, PartitionedTable
 from marketlake.sinks.versioned import VersionedTable
 from marketlake.sinks.warehouse import Warehouse
 from marketlake.storage import Folder
@@ -68,19 +70,66 @@ def test_upserts_act_like_writes_to_a_dictionary_and_may_repeat(spark, tmp_path_
     assert rows(keyed.read()) == sorted({row[:2]: row for load in loads for row in load}.values())
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_partitions_in_which_a_row_changes(spark, tmp_path):
     keyed = tables.keyed_bars(spark, tmp_path)
-    keyed.upsert(table(spark, BAR, MAY, JUNE))
-    before = data_files(tmp_path)
-    assert keyed.upsert(table(spark, BAR, bar("0050", "2025-06-02", None))) == {"2025-06-01"}
-    assert {file.parent.name for file in before & data_files(tmp_path)} == {"month=2025-05-01"}
-    assert values(keyed.read(), "close_price") == [None, 11.0]
+    others = [bar(str(n), date) for n in range(20) for date in ("2025-05-30", "2025-06-02")]
+    keyed.upsert(table(spark, BAR, MAY, JUNE, *others))
+    before, corrected = data_files(tmp_path), bar("0050", "2025-06-02", None)
+    assert keyed.upsert(table(spark, BAR, MAY, JUNE, *others)) == set()
+    assert data_files(tmp_path) == before and len(before) == 2 * tables.KEY_BUCKETS
+
+    (partition,) = keyed.upsert(table(spark, BAR, MAY, corrected, *others))
+    (replaced,), (kept_at,) = before - data_files(tmp_path), keyed.superseded()
+    assert partition.startswith("2025-06-01/") and len(data_files(tmp_path)) == len(before) + 1
+    assert [file.name for file in data_files(Path(kept_at))] == [replaced.name]
+    assert rows(keyed.read()) == sorted([MAY, corrected, *others])
     assert not data_files(tmp_path / "_staging")
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, tmp_path):
+def test_one_symbols_history_rewrites_one_bucket_and_new_keys_nothing(spark, tmp_path):
+    keyed = tables.keyed_bars(spark, tmp_path)
+    days = ("2025-04-01", "2025-05-30", "2025-06-02")
+    keyed.upsert(table(spark, BAR, *(bar(str(n), date) for n in range(20) for date in days)))
+    written = keyed.upsert(table(spark, BAR, *(bar("7", date, 1.0) for date in days)))
+    assert len(written) == 3 and len({partition.split("/")[1] for partition in written}) == 1
+    before = data_files(tmp_path)
+    keyed.upsert(table(spark, BAR, JUNE))
+    assert before < data_files(tmp_path) and keyed.read().count() == 61
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_a_swap_can_stop_after_any_move(spark, tmp_path, moves):
     keyed = tables.keyed_bars(spark, tmp_path)
     keyed.upsert(table(spark, BAR, MAY, JUNE))
+    corrected, calls = [bar("0050", str(row[0]), 5.0) for row in (MAY, JUNE)], itertools.count()
+    with stopping(Folder, "move", lambda *_: next(calls) == moves):
+        keyed.upsert(table(spark, BAR, *corrected))
+    assert rows(keyed.read()) == corrected
+    keyed.recover()
+    assert rows(spark.read.parquet(str(tmp_path)), *BAR.names) == corrected
+
+
+def test_a_streams_batch_is_appended_once_across_stops_and_compactions(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    pushed = Warehouse(spark, tmp_path, struct(BAR, record_id=LONG))
+    batch, calls = table(spark, pushed.schema, (*MAY, 1), (*JUNE, 2)), itertools.count()
+    warehouse.load(table(spark, BAR, MAY))
+    with stopping(Folder, "move", lambda *_: next(calls) == 1):
+        pushed.append_once(batch, "stream", 0)
+    assert rows(warehouse.read(*ALL_DAYS)) == [MAY, MAY, JUNE]
+    pushed.append_once(batch, "stream", 0)
+    with stopping(Folder, "move", lambda *_: next(calls) == 3):
+        warehouse.compact()
+    assert rows(warehouse.read(*ALL_DAYS)) == [MAY, MAY, JUNE]
+    pushed.append_once(batch, "stream", 0)
+    assert values(pushed.read(*ALL_DAYS), "record_id") == [None, 1, 2]
+    assert len(warehouse.read(*ALL_DAYS).inputFiles()) == 2 and warehouse.compact() == set()
+
+
+def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, tmp_path):
+    keyed = KeyedTable(spark, tmp_path, BAR, BAR_KEY, tables.BY_TRADE_MONTH)
+    keyed.upsert(table(spark, BAR, bar("2330", "2025-06-02", 1.0)))
+    keyed.upsert(table(spark, BAR, MAY, JUNE))
     added, corrected = bar("2330", "2025-06-02"), bar("2330", "2025-06-02", 5.0)
     with stopping(PartitionedTable, "_overwrite"):
         keyed.upsert(table(spark, BAR, added))
@@ -112,9 +161,9 @@ def test_null_keys_that_were_filtered_out_fail_nothing(spark, tmp_path):
 
 
 def test_a_table_with_other_columns_or_another_layout_is_refused(spark, tmp_path):
-    tables.keyed_bars(spark, tmp_path, by_day("trade_date")).upsert(table(spark, BAR, MAY))
+    tables.keyed_bars(spark, tmp_path, buckets=2).upsert(table(spark, BAR, MAY))
     other_layout = tables.keyed_bars(spark, tmp_path)
-    other_columns = tables.keyed_prices(spark, tmp_path, by_day("trade_date"))
+    other_columns = tables.keyed_prices(spark, tmp_path, buckets=2)
     for mistaken in (other_layout, other_columns):
         with pytest.raises(ValueError, match="is declared as"):
             mistaken.upsert(table(spark, BAR, MAY).withColumn("price", F.lit(1.0)))
@@ -177,9 +226,10 @@ def test_an_export_has_one_file_per_symbol_with_bom_header_and_order(spark, tmp_
     export.write(table(spark, BAR, *bars).repartition(5), "stock_id", ["trade_date"])
     export.write(table(spark, BAR, bar("00679B", "2025-06-02", None)), "stock_id", ["trade_date"])
 
-    (kept,), (overwritten,) = (
-        list((tmp_path / name).iterdir()) for name in ("key=0050", "key=00679B")
-    )
+    kept, overwritten = sorted(tmp_path.iterdir())
+    assert kept.name == "TaiwanStockPrice_0050.csv"
+    assert overwritten.name == "TaiwanStockPrice_00679B.csv"
+    assert "Window" not in plan_of(export.read())
     assert [line.split(",")[0] for line in kept.read_text().splitlines()[1:]] == days
     header = ",".join(field.api_name for field in BAR_FIELDS)
     expected = f"{header}\n2025-06-02,00679B,1000,1099511627776,10.0,11.5,9.5,,-0.25,7\n"
@@ -188,13 +238,14 @@ def test_an_export_has_one_file_per_symbol_with_bom_header_and_order(spark, tmp_
 
 def test_any_text_survives_an_export(spark, tmp_path):
     texts = [text for text in SYMBOLS if text] + [
-        "a\nb", "a\r\nb\r", '"', "\\", '\\"', "\t", "a\0b"
+        "a\nb", "a\r\nb\r", '"', "\\", '\\"', "\t", "a\0b", "long" * 99, "1+1%41", "[x]"
     ]
     schema = struct(text=STRING, other=STRING)
     export = CsvExport(spark, tmp_path, schema, schema.names)
     export.write(table(spark, schema, *((text, text) for text in texts)), "text", [])
     assert rows(export.read()) == sorted((1, text, text) for text in texts)
     seen_by_others = []
+    assert {"export_a%0Ab.csv", "export_%5C%22.csv"} < {file.name for file in tmp_path.iterdir()}
     for file in data_files(tmp_path):
         with file.open(encoding="utf-8-sig", newline="") as lines:
             seen_by_others += [row["other"] for row in csv.DictReader(lines)]

@@ -1,5 +1,6 @@
 """Each stream gives the same result whatever the order, the batches and the restarts."""
 
+import datetime
 import random
 from collections import Counter
 
@@ -27,8 +28,15 @@ def watchlist(spark, data_dir):
     return read_input(spark, data_dir, "watchlist")
 
 
-def requests(spark, data_dir):
-    return landed_table(spark, data_dir, "bar_requests")
+def both_tables(spark, data_dir):
+    landed = [landed_table(spark, data_dir, name) for name in ("bar_requests", "bar_responses")]
+    for one in landed:
+        one.create_if_absent()
+    return landed
+
+
+def both_streams(spark, data_dir):
+    return [follow_input(spark, data_dir, name) for name in ("bar_requests", "bar_responses")]
 
 
 # Each query's job, the tables that it streams, and what else it is given.
@@ -39,9 +47,9 @@ JOBS = {
     "stream_latest_bar": (bars.LatestBars, ["bar_records"], []),
     "stream_revised_daily_totals": (bars.DailyTotals, ["bar_records"], []),
     "stream_route_requests": (queue.RouteRequests, ["bar_requests"], [watchlist]),
-    "stream_slot_outcomes": (monitors.SlotOutcomes, ["bar_responses"], [requests]),
+    "stream_slot_outcomes": (monitors.SlotOutcomes, ["bar_requests", "bar_responses"], []),
     "stream_overdue_requests": (monitors.OverdueRequests, ["bar_requests", "bar_responses"], []),
-    "stream_dead_letters": (monitors.DeadLetters, ["bar_responses"], [requests]),
+    "stream_dead_letters": (monitors.DeadLetters, ["bar_requests", "bar_responses"], []),
 }
 
 
@@ -120,11 +128,9 @@ def test_heavy_symbols_of_the_sample_data(spark, data_root):
 
 
 def test_a_running_monitor_sees_new_requests_and_withdraws_a_dead_letter(spark, tmp_path):
-    sent, answered = requests(spark, tmp_path), landed_table(spark, tmp_path, "bar_responses")
-    sent.create_if_absent()
-    answered.create_if_absent()
+    sent, answered = both_tables(spark, tmp_path)
     job = monitors.DeadLetters(spark, tmp_path / "job", interval="100 milliseconds")
-    running = job.start(follow_input(spark, tmp_path, "bar_responses"), sent)
+    running = job.start(*both_streams(spark, tmp_path))
     try:
         sent.append(table(spark, REQUEST, request(1, "0050", policy="discard")))
         for number, (status, listed) in enumerate([(500, ["dropped"]), (200, [])]):
@@ -135,6 +141,30 @@ def test_a_running_monitor_sees_new_requests_and_withdraws_a_dead_letter(spark,
         running.stop()
 
 
+@pytest.mark.parametrize("name", ["stream_slot_outcomes", "stream_dead_letters"])
+def test_requests_may_land_after_their_responses(spark, tmp_path, odd_dir, name):
+    sent, answered = both_tables(spark, tmp_path)
+    for target, source in ((answered, "bar_responses"), (sent, "bar_requests")):
+        target.append(read_input(spark, odd_dir, source))
+        job = JOBS[name][0](spark, tmp_path / "job")
+        job.start(*both_streams(spark, tmp_path)).awaitTermination()
+    expected = connect(odd_dir).sql(expected_sql(name)).to_arrow_table()
+    assert_same_table(job.read().toArrow(), expected)
+
+
+def test_a_running_monitor_lists_no_request_before_its_deadline(spark, tmp_path):
+    sent, _ = both_tables(spark, tmp_path)
+    just_now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+    sent.append(table(spark, REQUEST, request(1, "0050"), (2, just_now, *request(2, "0050")[2:])))
+    job = monitors.OverdueRequests(spark, tmp_path / "job", interval="100 milliseconds")
+    running = job.start(*both_streams(spark, tmp_path))
+    try:
+        running.processAllAvailable()
+        assert values(job.read(), "request_id") == [1]
+    finally:
+        running.stop()
+
+
 def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, tmp_path):
     stored = landed_table(spark, tmp_path / "my data", "watchlist")
     stored.append(
