@@ -91,7 +91,7 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of the texts' lower-case words, with one space for what follows each."""
+    """The bytes and offsets of the texts' lower-case words, with one space for each gap."""
     data, offsets = letters_only(texts)
     after_blank = np.append(True, data == SPACE)
     after_blank[offsets] = True

@@ -99,7 +99,7 @@ class ConvNet:
     def _responses(
         self, vectors: np.ndarray, encoded: _Encoded
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Slab by slab: the first text in it, where its texts begin, and each filter's responses."""
+        """Slab by slab: its first text, where its texts begin, and each filter's responses."""
         starts = encoded.bounds[:-1]
         for begin in range(0, encoded.bounds[-1], _WINDOWS_AT_ONCE):
             end = begin + _WINDOWS_AT_ONCE

@@ -152,7 +152,7 @@ class _Tree:
         return 0.5 if _names(element) & _ARTICLE_WORDS else 0.0
 
     def _whole_article(self, best: int) -> int:
-        """The ``<article>`` that the best container is, wraps or lies in; otherwise that container."""
+        """The ``<article>`` that the best container is, wraps or lies in; else that container."""
         for place, element in enumerate(self._elements):
             if element.tag == "article" and self._outermost[place] == best:
                 return place
@@ -170,7 +170,8 @@ class _Tree:
         strong = self._scores.get(sibling, 0) >= _SIBLING_SHARE * best_score
         if self._elements[whole].tag in _LANDMARKS:
             return element.tag == "h1" or alike and strong
-        return element.tag in _PROSE or strong or alike and (bool(style) or element.tag == "section")
+        same_series = alike and (bool(style) or element.tag == "section")
+        return element.tag in _PROSE or strong or same_series
 
     def _is_link_list(self, place: int) -> bool:
         element = self._elements[place]
@@ -208,7 +209,8 @@ def _furniture(elements: list[Element]) -> list[bool]:
         marks = _marks(element) | (set() if wrapper else _names(element) & _FURNITURE_WORDS)
         in_article[place] = in_article[parent] or element.tag in _LANDMARKS
         heads_article = marks == {"header"} and in_article[place]
-        in_its_header[place] = (heads_article or in_its_header[parent]) and element.tag not in HEADINGS
+        if element.tag not in HEADINGS:
+            in_its_header[place] = heads_article or in_its_header[parent]
         marked[place] = marked[parent] or bool(marks) and not heads_article
     return [one or other for one, other in zip(marked, in_its_header)]
 

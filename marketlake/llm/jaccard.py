@@ -107,7 +107,7 @@ def signatures(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame
     longer = F.slice("tokens", 1, prefix + 1)
     subsets = F.transform(
         longer,
-        lambda last, place: F.transform(F.slice(longer, 1, place), lambda one: F.xxhash64(one, last)),
+        lambda last, at: F.transform(F.slice(longer, 1, at), lambda one: F.xxhash64(one, last)),
     )
     small = sets.where(size < boundary)
     enumerated = small.select(*known, F.posexplode(subsets).alias("place", "subsets")).withColumn(
@@ -201,7 +201,8 @@ def _anchor_crowds(members: DataFrame, threshold: Fraction, tile_shingles: int)
         linked = lookup(loose, pivots, ["cell"], "inner").where(
             scaled >= (F.col("size") + F.col("pivot.size")) * threshold.numerator
         )
-        moved = materialize(linked.select("id", _cell(F.col("pivot.id"), anchored=True)), "anchored")
+        new_cell = _cell(F.col("pivot.id"), anchored=True)
+        moved = materialize(linked.select("id", new_cell), "anchored")
         moves = moved if moves is None else moves.union(moved)
         if moved.count() < max(_WORTHWHILE_SHARE * crowded, 2 * crowds.count()) and attempt:
             break

@@ -45,7 +45,8 @@ class Mixture:
         weight = F.lit(_WEIGHT_STEPS)
         keys = [key for key in self.weights if len(key) == depth]
         for key in sorted(keys, key=lambda key: -key.count(ANY)):
-            named = (F.col("path")[at].eqNullSafe(name) for at, name in enumerate(key) if name != ANY)
+            path = F.col("path")
+            named = (path[at].eqNullSafe(name) for at, name in enumerate(key) if name != ANY)
             steps = round(self.weights[key] * _WEIGHT_STEPS)
             weight = F.when(all_of([F.lit(True), *named]), steps).otherwise(weight)
         return weight.cast("long")

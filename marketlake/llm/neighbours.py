@@ -49,7 +49,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Probing:
-    """Read those of the ``beam`` nearest lists within ``ratio`` times the least squared distance."""
+    """Read the ``beam`` nearest lists, up to ``ratio`` times the least squared distance."""
 
     beam: int
     ratio: float
@@ -87,7 +87,7 @@ class PostingIndex:
         while len(homes):
             lists, ratios = _rank_lists(self.graph, sample["vector"], beam)
             ids = np.repeat(sample["id"].to_numpy(), lists.shape[1])
-            offered = pd.DataFrame({"query_id": ids, "cell": lists.ravel(), "ratio": ratios.ravel()})
+            offered = pd.DataFrame(dict(query_id=ids, cell=lists.ravel(), ratio=ratios.ravel()))
             needed = homes.merge(offered, "left").groupby(["query_id", "vec_id"])["ratio"].min()
             ratio = np.quantile(needed.fillna(np.inf), recall, method="higher")
             if np.isfinite(ratio) or beam >= len(self.graph.centroids):
@@ -170,7 +170,9 @@ def _probed_lists(
     return lists, ratios <= probing.ratio
 
 
-def _rank_lists(graph: CentroidGraph, queries: pa.Array, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _rank_lists(
+    graph: CentroidGraph, queries: pa.Array, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each query's nearest lists, and the least probing ratio at which it would read each."""
     points = _on_sphere(queries, graph.centroids.shape[1] - 1)
     lists, distances = graph.nearest(points, beam)

@@ -29,7 +29,8 @@ class _Tile(NamedTuple):
 
     def lists(self, tokens: np.ndarray) -> np.ndarray:
         """The inverted lists of some sorted tokens, as rows with a 1 for each set on the list."""
-        span = slice(self.tokens.searchsorted(tokens[0]), self.tokens.searchsorted(tokens[-1], "right"))
+        find = self.tokens.searchsorted
+        span = slice(find(tokens[0]), find(tokens[-1], "right"))
         rows = tokens.searchsorted(self.tokens[span])
         listed = tokens[rows] == self.tokens[span]
         lists = np.zeros((len(tokens), len(self.ids)), np.float32)
@@ -50,7 +51,8 @@ def link_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterat
             right = _Tile.of(others.values) if others.is_valid else left
             overlaps = _overlaps(left, right)
             unions = np.add.outer(left.sizes, right.sizes) - overlaps
-            one, other = np.nonzero(overlaps * threshold.denominator >= unions * threshold.numerator)
+            linked = overlaps * threshold.denominator >= unions * threshold.numerator
+            one, other = np.nonzero(linked)
             ids, nodes = np.unique(np.concatenate((left.ids, right.ids)), return_inverse=True)
             roots = _roots(len(ids), nodes[one], nodes[len(left.ids) + other])
             links.append(np.array((ids, ids[roots]))[:, ids != ids[roots]])

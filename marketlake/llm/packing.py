@@ -82,7 +82,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, end_id: int, with_ids: bool
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    capacity: int,
+    end_id: int,
+    with_ids: bool,
 ) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary)
     for batch in batches:

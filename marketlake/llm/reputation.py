@@ -116,7 +116,7 @@ def judge_urls(
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` by ``url``.
+    """Add the ``host``, ``path``, ``rule``, ``verdict`` and host's rating of each ``url``.
 
     The longest rule that fits gives the verdict; of equally long ones, that with the longer host,
     and then the one that blocks. Without a rule, a page is blocked if its host's share of bad

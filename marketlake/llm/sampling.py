@@ -19,7 +19,7 @@ def uniform(*columns: str | Column) -> Column:
 
 
 def sample_texts(examples: DataFrame, budget: Column) -> DataFrame:
-    """From (``id``, ``label``, ``text``), distinct whole texts of ``budget`` bytes per label at most.
+    """From (``id``, ``label``, ``text``), up to ``budget`` bytes of distinct texts per label.
 
     ``budget`` may depend on the label. The result has ``label``, ``text`` and ``rate``, the share
     of the label's rows that was drawn. Rows are thinned in the scan, so only about the budget is

@@ -2,7 +2,7 @@
 
 Most shingles occur once, and those can never add to an overlap. So the shingles make one round
 trip, to a bucket that counts them and back to their document, and only the shared ones come back.
-Both shuffles carry packed blocks of about seven bytes a shingle, not rows.
+Both shuffles carry one packed block per batch and bucket, at six bytes a shingle plus its id.
 
 A shingle is known by 48 bits of its hash and its bucket. Buckets hold about two million shingles
 at any corpus size, so two documents of 1,000 words confuse a pair less than once in 10**9 times.

@@ -98,7 +98,8 @@ class TiledSearch:
 
     def _search(self, queries: DataFrame, candidates: DataFrame, asked: int) -> DataFrame:
         left = _deal(queries, "query_blocks", "candidate_blocks").groupBy("cell", "own", "other")
-        right = _deal(candidates, "candidate_blocks", "query_blocks").groupBy("cell", "other", "own")
+        right = _deal(candidates, "candidate_blocks", "query_blocks")
+        right = right.groupBy("cell", "other", "own")
         found = left.cogroup(right).applyInArrow(
             lambda asking, offered: self._tile(asking, offered),
             f"query_id long, ids array<long>, scores array<{self.score_type}>",

@@ -56,7 +56,11 @@ def read_vocabulary(name: str, folder: str | os.PathLike | None = None) -> Vocab
     unprintable = [*range(SPACE + 1), *range(127, 161), 173]
     to_bytes = dict(enumerate(unprintable, 256))
     tokens = settings["model"]["vocab"].items()
-    ranks = {text.translate(to_bytes).encode("latin-1"): n for text, n in tokens if text not in added}
+    ranks = {
+        text.translate(to_bytes).encode("latin-1"): number
+        for text, number in tokens
+        if text not in added
+    }
     return Vocabulary(definition, ranks, added)
 
 
@@ -134,7 +138,8 @@ class Encoder:
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [np.array(self._encode_one(text), "<u4") for text in texts.cast("string").to_pylist()]
+        strings = texts.cast(pa.string()).to_pylist()
+        each = [np.array(self._encode_one(text), "<u4") for text in strings]
         return np.concatenate([np.empty(0, "<u4"), *each]), np.fromiter(map(len, each), np.int64)
 
     def _encode_one(self, text: str) -> list[int]:
@@ -153,7 +158,10 @@ def _by_definition(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
 
 def _by_ranks(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     encoding = tiktoken.Encoding(
-        "", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.added
+        "byte_level",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks=vocabulary.ranks,
+        special_tokens=vocabulary.added,
     )
     return lambda text: encoding.encode(text, allowed_special="all")
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import convnet
@@ -95,7 +95,8 @@ def calibrate(scored: DataFrame, default_threshold: float) -> DataFrame:
     histogram = scored.where(F.isnotnull("lang")).groupBy("lang", step.alias("step")).agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
-    tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+    cuts = F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))
+    tried = histogram.withColumn("cut", F.explode(cuts))
     above = (F.col("step") >= F.col("cut")).cast("int")
     caught, false_alarms = F.sum(above * F.col("toxic")), F.sum(above * F.col("clean"))
     rated = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(
@@ -110,8 +111,8 @@ def calibrate(scored: DataFrame, default_threshold: float) -> DataFrame:
 def _train(labelled: DataFrame, sample_bytes: int, settings: convnet.Settings) -> convnet.ConvNet:
     share = F.when(F.col("label") == 1, _TOXIC_SHARE).otherwise(1 - _TOXIC_SHARE)
     examples = labelled.select(F.col("doc_id").alias("id"), "label", "text")
-    drawn = sample_texts(examples, share * sample_bytes).withColumn("lot", F.xxhash64("text", "label"))
-    sample = drawn.toArrow().sort_by("lot")
+    drawn = sample_texts(examples, share * sample_bytes)
+    sample = drawn.withColumn("lot", F.xxhash64("text", "label")).toArrow().sort_by("lot")
     labels = sample["label"].to_numpy()
     network = convnet.train(sample["text"].combine_chunks(), labels, settings)
     # The classes were drawn at different rates, which shifts the odds by the rates' quotient.

@@ -38,7 +38,8 @@ def suffix_and_domain(name: Column, compound_suffixes: Collection[str]) -> tuple
         listed = F.substring_index(name, ".", -length).isin(*compound_suffixes)
         labels = F.when(listed, length).otherwise(labels)
     suffix, domain = (
-        F.call_function("substring_index", name, F.lit("."), -count) for count in (labels, labels + 1)
+        F.call_function("substring_index", name, F.lit("."), -count)
+        for count in (labels, labels + 1)
     )
     numeric = name.rlike(r"^[\d.]+$|^\[")
     return F.when(numeric, "").otherwise(suffix), F.when(numeric, name).otherwise(domain)

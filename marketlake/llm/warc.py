@@ -14,7 +14,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import balanced_join, lookup
 from marketlake.session import cores
-from marketlake.storage import Folder, Location
+from marketlake.storage import Folder, Location, reach_from_task
 
 ARCHIVE_BYTES = 256 * 2**20
 _CHUNK_BYTES = 2**14
@@ -40,7 +39,9 @@ _FIELDS = {
     "page_id": "Page-ID",
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _RECORDS = pa.schema({
     **dict.fromkeys([*_FIELDS, "archive"], pa.string()),
     "offset": pa.int64(),
@@ -56,7 +57,7 @@ def write_archives(
     least_revisit_bytes: int = 100,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write one record per row of (``page_id``, ``url``, ``html``) into the new folder ``location``.
+    """Write a record per row of (``page_id``, ``url``, ``html``) to the new folder ``location``.
 
     The payload is the html in UTF-8, and ``captured_at`` is a UTC ``timestamp_ntz``. Of equal
     payloads of ``least_revisit_bytes`` or more, that with the least id is a ``response`` and the
@@ -95,7 +96,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
 
 def measure_payloads(records: DataFrame) -> DataFrame:
-    """Replace each record's ``payload`` by ``payload_bytes`` and its SHA-256, ``payload_digest``."""
+    """Replace each ``payload`` by ``payload_bytes`` and its SHA-256, ``payload_digest``."""
     return records.withColumns({
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": F.sha2("payload", 256),
@@ -158,7 +159,7 @@ def _write(
     members = (zlib.compress(_format(row), 1, _GZIP) for row in rows)
     for first in members:
         archive, records, size = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, 0
-        files, path = _locate(archive)
+        files, path = reach_from_task(archive)
         with files.open_output_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
             for member in chain([first], members):
                 records, size = records + 1, size + stream.write(member)
@@ -183,12 +184,12 @@ def _format(row: dict) -> bytes:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-        files, path = _locate(archive)
+        files, path = reach_from_task(archive)
         rows, held = [], 0
         with files.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
             chunks = iter(partial(stream.read, _CHUNK_BYTES), b"")
             for offset, length, record in _members(chunks, archive):
-                rows.append(_parse(record) | {"archive": archive, "offset": offset, "length": length})
+                rows.append(dict(_parse(record), archive=archive, offset=offset, length=length))
                 held += len(record)
                 if held > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
@@ -223,9 +224,5 @@ def _parse(record: bytes) -> dict:
     payload = rest[:length]
     if fields.get("content-type", "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
-    return {name: fields.get(field.lower()) for name, field in _FIELDS.items()} | {"payload": payload}
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop writes addresses without escapes, and Arrow expects them."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
+    known = {name: fields.get(field.lower()) for name, field in _FIELDS.items()}
+    return known | {"payload": payload}

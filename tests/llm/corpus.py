@@ -24,7 +24,8 @@ INSULTS = ["grobnik", "zazzfug", "blurgle"]
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[lang]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    sizes = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(syllables, k=size)) for size in sizes)
 
 
 def insulting(seed: int, words: int, lang: str = "aa") -> str:

@@ -34,7 +34,8 @@ def brute_force(texts, words, threshold):
 def families(seed):
     """Texts of many sizes, and chains of edits that land on both sides of any threshold."""
     chance = random.Random(seed)
-    texts = [prose(seed + size, size).split() for size in (1, 2, 4, 5, 6, 8, 9, 13, 20, 45, 90, 200)]
+    sizes = (1, 2, 4, 5, 6, 8, 9, 13, 20, 45, 90, 200)
+    texts = [prose(seed + size, size).split() for size in sizes]
     for _ in range(350):
         parts = list(chance.choice(texts))
         for _ in range(chance.randrange(4)):
@@ -62,7 +63,8 @@ def test_hashes_agree_exactly_where_shingles_do(texts):
     hashes, owner = shingle_hashes(pa.array(texts, pa.string()), 2)
     hashed = [set(hashes[owner == number].tolist()) for number in range(len(texts))]
     plain = [shingles(text, 2) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(one & other) for one in plain for other in plain]
+    assert [len(one & other) for one in hashed for other in hashed] == overlaps
 
 
 def test_crowded_shingles_are_answered_before_the_bucket_ends():
@@ -71,7 +73,8 @@ def test_crowded_shingles_are_answered_before_the_bucket_ends():
     answers = list(count_postings(blocks, held_postings=450, crowded_at=40))
     ids, _, frequencies = map(np.concatenate, zip(*answers))
     counts = Counter(hashes.tolist())
-    assert frequencies[np.argsort(ids)].tolist() == [min(counts[one], 40) for one in hashes.tolist()]
+    expected = [min(counts[one], 40) for one in hashes.tolist()]
+    assert frequencies[np.argsort(ids)].tolist() == expected
     assert len(answers[-1][0]) < 2_000
 
 
@@ -87,7 +90,7 @@ def test_the_boundary_rises_with_the_length_of_the_lists(spark):
 def test_odd_rows_and_the_exact_threshold(spark, nothing_is_small):
     long = " ".join(map(str, range(150_000)))
     rows = [(-5, "a b c d e f g h"), (2, "A B C D E F G H i"), (3, "a b c d e f g"), (None, "a b")]
-    rows += [(4, long), (5, f"{long} more"), (6, "x"), (6, "x"), (7, "x"), (7, "x"), (8, None), (9, None)]
+    rows += [(4, long), (5, f"{long} more"), *[(6, "x"), (7, "x")] * 2, (8, None), (9, None)]
     documents = frame(spark, TEXTS, rows).withColumns({"size": F.lit(1), "row": F.lit("clash")})
     assert tuples(duplicate_groups(documents)) == [
         (None, None, None), (-5, 4, -5), (2, 5, -5), (3, 3, 3), (4, 149_996, 4), (5, 149_997, 4),

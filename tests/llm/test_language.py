@@ -46,7 +46,8 @@ def test_unseen_texts_get_their_language_despite_unequal_samples(spark, identifi
 
 def test_odd_rows_get_defined_answers(spark, identifier):
     mostly_late = prose(1, 20_000, "aa") + " " + prose(1, 200_000, "bb")
-    rows = [(1, None), (2, ""), (3, "12 + 3 — ²"), (4, mostly_late), (5, "語語語"), (None, "rami lotu")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 — ²"), (4, mostly_late), (5, "語語語")]
+    rows.append((None, "rami lotu"))
     documents = frame(spark, DOCUMENTS, rows + rows[-1:]).withColumn("score", F.lit("clash"))
     found = tuples(identifier.identify(documents).select("doc_id", "lang_pred", F.round("score")))
     assert found[:6] == [(None, "aa", 1)] * 2 + [(n, "und", 0) for n in (1, 2, 3)] + [(4, "bb", 1)]

@@ -14,7 +14,7 @@ from marketlake.llm.packing import assemble_sequences, pack_documents, pack_piec
 from marketlake.llm.tokens import Encoder, read_vocabulary
 from tests.llm.corpus import frame, in_order, prose, tuples
 
-AWKWARD = [" ", "  ", "\n", "\xa0", "\u3000", "\x85", "\0", "a", "é", "語", "😀", "'s", "7", "!", "<|endoftext|>"]
+AWKWARD = [*" \n\xa0\u3000\x85\0aé語😀7!", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[recipe.TOKENIZER, "word_bpe_49k.json"])
@@ -104,7 +104,8 @@ def test_documents_come_back_from_their_sequences(spark):
 def test_long_sequences_are_planned_in_steps(spark):
     lengths = [4_099, 1, 1, *[3_000, 1_000, 700, 333] * 30]
     rows = [(number, 0, length, "clash") for number, length in enumerate(lengths)]
-    packed = pack_pieces(frame(spark, "doc_id long, piece int, length long, size string", rows), 4_099)
+    pieces = frame(spark, "doc_id long, piece int, length long, size string", rows)
+    packed = pack_pieces(pieces, 4_099)
     assert len(assert_gapless(packed, 4_099)) <= 40
     assert tuples(packed.drop("sequence_id", "offset")) == rows
 

@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_on_odd_documents(spark, tmp_path):
     rows += [(303, rows[1][1] + " ka", "aa", "src0"), rows[2], (None, prose(999, 30), None, None)]
     rows += [(304, prose(304, 30_000), "aa", "src0")]
     docs = frame(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(CLASHES, F.lit("clash")))
-    folder = store(tmp_path, labels=frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(280)]))
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(280)])
+    folder = store(tmp_path, labels=labels)
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

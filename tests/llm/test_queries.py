@@ -27,7 +27,8 @@ def test_query_equals_its_statement(spark, data_root, query, statement):
 
 def test_held_out_toxic_documents_are_caught(spark, data_root):
     labels = read_table(spark, data_root / "sf0.1", "labels")
-    scored = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out").join(labels, "doc_id")
+    held_out = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out")
+    scored = held_out.join(labels, "doc_id")
     rates = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[1] > 0.88 and rates[0] < 0.02
 

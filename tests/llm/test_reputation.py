@@ -16,7 +16,9 @@ def reputation(spark):
     counts |= {f"h{n}.spam.co.example": (19 - n, 20) for n in range(4)}
     counts |= {"fine.co.example": (1, 60), "once.site0.example": (1, 1)}
     counts |= {"hacked.site1.example": (190, 200), "decent.spam.co.example": (2, 30)}
-    rows = [(f"http://{host}/", n < bad) for host, (bad, pages) in counts.items() for n in range(pages)]
+    rows = [
+        (f"http://{host}/", n < bad) for host, (bad, pages) in counts.items() for n in range(pages)
+    ]
     rows += [(None, True), ("http://fine.co.example/", None)]
     return fit_reputation(frame(spark, OUTCOMES, rows), ["co.example"])
 
@@ -33,7 +35,8 @@ def test_hosts_are_judged_by_their_record_and_their_relatives(spark, reputation)
         "unknown.test": "allow",
     }
     urls = [(f"https://{host}/",) for host in [*verdicts, "new.spam.co.example"]]
-    judged = {row.host: row for row in judge_urls(frame(spark, "url string", urls), reputation).collect()}
+    pages = frame(spark, "url string", urls)
+    judged = {row.host: row for row in judge_urls(pages, reputation).collect()}
     assert {host: judged[host].verdict for host in verdicts} == verdicts
     assert judged["new.site0.example"].bad_rate < 0.1 < 0.5 < judged["new.spam.co.example"].bad_rate
     assert all(0 <= row.bad_rate_bound < row.bad_rate < 1 for row in judged.values())
@@ -58,7 +61,7 @@ def test_the_longest_rule_wins_on_any_url(spark):
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),
         ("http://example.net:80/", "example.net:80", "/", None, "allow"),
-        ("x://É.example.com/de/://org/fr/", "É.example.com", "/de/://org/fr/", "example.com/de/", "block"),
+        ("x://É.example.com/de/://org", "É.example.com", "/de/://org", "example.com/de/", "block"),
         ("://org/fr/" + "x\n" * 50_000, "org", "/fr/" + "x\n" * 50_000, "org/fr/", "allow"),
         ("example.net/", "", "", None, "allow"),
         (None, "", "", None, "allow"),

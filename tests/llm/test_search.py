@@ -37,7 +37,11 @@ def test_exact_search_equals_brute_force_across_tiles(spark):
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], []), ([(0, [1.0])], []), ([(0, [1.0]), (1, [-1.0]), (2, [])], [(0, 1, 2, 0), (0, 2, 1, -4)])],
+    [
+        ([], []),
+        ([(0, [1.0])], []),
+        ([(0, [1.0]), (1, [-1.0]), (2, [])], [(0, 1, 2, 0), (0, 2, 1, -4)]),
+    ],
 )
 def test_exact_search_with_few_candidates(spark, rows, expected):
     sparse = quantise(frame(spark, EMBEDDINGS, rows), 2)

@@ -27,7 +27,8 @@ def test_unseen_documents_are_told_apart(spark, trained):
 
 def test_odd_rows_are_all_scored(spark, trained):
     long = prose(1, 200_000)
-    rows = [(1, None, "aa"), (2, "", None), (3, long, "zz"), (4, f"{long} “{INSULTS[0].upper()}”", "aa")]
+    ends_badly = f"{long} “{INSULTS[0].upper()}”"
+    rows = [(1, None, "aa"), (2, "", None), (3, long, "zz"), (4, ends_badly, "aa")]
     rows += [(None, INSULTS[1], None)] * 2
     documents = frame(spark, DOCUMENTS, rows).withColumns({"score": F.lit("x"), "row": F.lit(7)})
 

@@ -38,7 +38,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path, nothing_is_small):
 
     captures = warc.resolve_revisits(warc.measure_payloads(records))
     payloads = [(n, (html or "").encode()) for n, _, html in rows]
-    assert tuples(captures.select("page_id", "payload_bytes", "payload_digest", "refers_to")) == in_order(
+    measured = captures.select("page_id", "payload_bytes", "payload_digest", "refers_to")
+    assert tuples(measured) == in_order(
         (n, len(body), hashlib.sha256(body).hexdigest(), originals.get(n)) for n, body in payloads
     )
     for record in records.collect():
@@ -95,9 +96,10 @@ def test_url_keys_bring_spellings_together(spark):
 
 def test_histories_are_ordered_across_ranges(spark):
     chance = random.Random(0)
-    urls = ["http://hot.example/"] * 20 + [f"http://{n}.example/é{n % 3}" for n in range(40)] + [None]
+    urls = ["http://hot.example/"] * 20 + [None]
+    urls += [f"http://{n}.example/é{n % 3}" for n in range(40)]
     rows = [
-        (chance.choice(urls), NOON + datetime.timedelta(seconds=chance.randrange(99) / 4), f"{n:04}")
+        (chance.choice(urls), NOON + datetime.timedelta(0, chance.randrange(99) / 4), f"{n:04}")
         for n in range(1_500)
     ]
     rows += [rows[0], (urls[0], None, None)]
