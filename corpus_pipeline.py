@@ -15,23 +15,23 @@ from marketlake.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents flags. A null text counts as empty."""
+    """Drop what a classifier trained on the labelled documents flags. Null counts as empty."""
     labels = recipe.read_table(spark, sf_dir, "labels")
     return toxicity.fit_filter(docs, labels, recipe.TOXIC_FROM).keep_clean(spread(docs, "doc_id"))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or aren't clearly in one of the corpus's languages."""
+    """Drop texts that are null, have no letter, or aren't clearly in a language of the corpus."""
     return language.fit_identifier(docs).keep_identified(docs, recipe.MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows, copies and near copies: that with the least id."""
+    """Of each group of repeated rows, copies and near copies, keep one with the least id."""
     return jaccard.keep_one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents to reach the target weights. Null names form their own branch."""
+    """Drop and repeat whole documents to reach the target weights. Null is a name of its own."""
     sized = docs.select(F.struct("*").alias("document"), *recipe.mixing_columns())
     return mixing.mix(sized, recipe.MIXTURE).select("document.*")
 
