@@ -33,6 +33,7 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_OFTEN_LEFT_OPEN = frozenset(["form", "header", "nav"])
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # A class such as "has-sidebar" or "tag-social" describes the article instead of naming furniture.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
@@ -46,6 +47,8 @@ _PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre ul".split())
 _SHARES = (1, 1 / 2, 1 / 6)
 _SIBLING_SHARE = 0.2
 _MOSTLY_LINKS = 0.5
+# A container that is marked as an article is believed far more if it also holds the headline.
+_HEADLINE_FACTOR = 5
 
 
 class _Block(NamedTuple):
@@ -140,6 +143,9 @@ class _Tree:
         for place, top in enumerate(self._outermost):
             if top in points:
                 bonuses[top] = max(bonuses[top], self._bonus(place))
+        headlines = (owner for owner, *_ in blocks if self._elements[owner].tag == "h1")
+        for place in {self._outermost[self._container[owner]] for owner in headlines}:
+            bonuses[place] *= _HEADLINE_FACTOR
         return {
             place: earned * (1 + bonuses[place]) * (1 - self._link_density(place))
             for place, earned in points.items()
@@ -196,8 +202,8 @@ def _content_blocks(outline: Outline) -> list[_Block]:
 def _furniture(elements: list[Element]) -> list[bool]:
     """For each element, whether it or an ancestor is marked as something other than the article.
 
-    A name is no such mark on a wrapper around ``<main>`` or around an article with the headline,
-    and an article's own header keeps its headings.
+    A wrapper around ``<main>``, or around an article with the headline, isn't judged by its name
+    or for being a page-wide form. An article's own header keeps its headings.
     """
     holds = [{element.tag} & {"main", "article", "h1"} for element in elements]
     for place in range(len(elements) - 1, 0, -1):
@@ -206,7 +212,10 @@ def _furniture(elements: list[Element]) -> list[bool]:
     for place, element in enumerate(elements[1:], 1):
         parent = element.parent
         wrapper = "main" in holds[place] or len(holds[place]) > 1 or element.tag in ("html", "body")
-        marks = _marks(element) | (set() if wrapper else _names(element) & _FURNITURE_WORDS)
+        if wrapper:
+            marks = _marks(element) - _OFTEN_LEFT_OPEN
+        else:
+            marks = _marks(element) | _names(element) & _FURNITURE_WORDS
         in_article[place] = in_article[parent] or element.tag in _LANDMARKS
         heads_article = marks == {"header"} and in_article[place]
         if element.tag not in HEADINGS:

@@ -1,6 +1,7 @@
 """Small made-up corpora for the tests."""
 
 import random
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,9 +36,10 @@ def insulting(seed: int, words: int, lang: str = "aa") -> str:
 
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return spark.createDataFrame(table)
+    """A table of the rows. One that is too short is filled up with nulls."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
@@ -45,7 +47,7 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return in_order(map(tuple, rows.collect()))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 

@@ -53,6 +53,11 @@ PAGES = {
         "<head><title>No</title><![odd]><article><p><b>One<br><p>Two</i></p><p>Thr",
         ["One", "Two", "Thr"],
     ),
+    "page-wide form": (f"<form><main>{STORY}</main><button>Go</button></form>", [ONE, TWO]),
+    "short article, long chatter": (
+        f"<article><h1>Head</h1><p>{ONE}</article><div>{STORY * 2}</div>",
+        ["Head", ONE],
+    ),
     "plain text": ("just  words", ["just words"]),
     "no article": (f"<nav>{LINKS}</nav><form><p>{NOISE}</form><footer>End</footer>", []),
 }
