@@ -152,7 +152,8 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame, threshold: Fraction, boundary: int, tile_shingles: int) -> DataFrame:
     """Enough links (``id``, ``partner``) between distinct sets to connect what all links would."""
-    meetings = materialize(_meetings(signatures(sets, threshold, boundary)), "meetings")
+    postings = materialize(signatures(sets, threshold, boundary), "signatures")
+    meetings = materialize(_meetings(postings), "meetings")
     homes = meetings.groupBy("id").agg(_cell(F.min("first"), anchored=False))
     members = lookup(sets.select("id", "size", "tokens"), homes, ["id"], "inner")
     members = _anchor_crowds(materialize(members, "members"), threshold, tile_shingles)
@@ -176,7 +177,7 @@ def _meetings(postings: DataFrame) -> DataFrame:
         F.min("size").alias("smallest"),
         F.max("reach").alias("widest"),
     )
-    joined = postings.join(lists.where("first < last"), "signature")
+    joined = balanced_join(postings, lists.where("first < last"), ["signature"])
     viable = joined.where("smallest <= reach AND size <= widest")
     return viable.select(*postings.columns, "first")
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from marketlake.llm.arrays import nest, offsets_of, owners, places, portions
 from marketlake.llm.ordering import total_before
@@ -48,7 +49,7 @@ def pack_documents(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to any rows that have a ``length``.
 
     Lengths lie between 1 and ``capacity``. Other columns are kept, unless they have one of the
     two new names. ``pieces`` is read several times, so it should be a stored table.
@@ -63,7 +64,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     for length, count in sized.groupBy("size").count().collect():
         histogram[length] = count
     seats = _seats(pieces.sparkSession, plan_sequences(histogram))
-    ranked = total_before(sized, "size", F.xxhash64("row.doc_id", "row.piece"), F.lit(1), "rank")
+    fields = sized.schema["row"].dataType
+    lot = F.xxhash64(*(F.col("row")[f.name] for f in fields if isinstance(f.dataType, AtomicType)))
+    ranked = total_before(sized, "size", lot, F.lit(1), "rank")
     seated = ranked.join(
         F.broadcast(seats),
         F.expr("size = seat_size AND rank >= first_rank AND rank < end_rank"),

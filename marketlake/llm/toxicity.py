@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import convnet
 from marketlake.llm.sampling import sample_texts
 from marketlake.llm.words import text_or_empty
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import Lookup, lookup
 from marketlake.storage import materialize
 
 SAMPLE_BYTES = 16 * 2**20
@@ -69,7 +69,10 @@ def fit_filter(
         F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
     )
     texts = documents.select("doc_id", text_or_empty("text").alias("text"), "lang")
-    labelled = lookup(texts, verdicts, ["doc_id"], "inner")
+    by_document = Lookup(verdicts, ["doc_id"])
+    labelled = by_document.join(texts, "inner")
+    if not by_document.is_broadcast:
+        labelled = materialize(labelled, "labelled")
     network = _train(labelled, sample_bytes, settings)
     scored = labelled.select("lang", "label", toxicity_score(network, "text").alias("score"))
     thresholds = materialize(calibrate(scored, default_threshold), "thresholds")
