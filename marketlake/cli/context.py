@@ -119,7 +119,7 @@ class Context:
         """The target table, as a folder of the given kind."""
         return kind(self.spark, self.options.table)
 
-    def keyed_table[T](self, kind: Callable[[SparkSession, str, int], T]) -> T:
+    def keyed_table[T](self, kind: Callable[[SparkSession, str, int | None], T]) -> T:
         return kind(self.spark, self.options.table, self.options.buckets)
 
     def export[T](self, kind: Callable[..., T]) -> T:

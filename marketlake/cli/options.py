@@ -8,7 +8,6 @@ from marketlake.plans.landing import FILE_KINDS
 from marketlake.plans.requests import DAILY_BARS
 from marketlake.queries.index import all_queries
 from marketlake.sinks.warehouse import WRITE_MODES
-from marketlake.tables import KEY_BUCKETS
 
 PASSWORD_VARIABLE = "MARKETLAKE_JDBC_PASSWORD"
 _DAY = {"type": datetime.date.fromisoformat, "metavar": "DAY", "required": True}
@@ -54,7 +53,7 @@ OPTIONS = {
     "also_export": _option("--export", "also write one CSV file per symbol to this folder"),
     "prefix": _option("--prefix", "what the exported files' names start with"),
     "target": _option("--table", "keep the result in this table instead of under --location"),
-    "buckets": _option("--buckets", "key buckets of a keyed table", type=int, default=KEY_BUCKETS),
+    "buckets": _option("--buckets", "key buckets, if a keyed table is created", type=int),
     "state_partitions": _option("--state-partitions", "fixed at a stream's first start", type=int),
     "output": _option("--output", "write the result to this new folder instead of showing it"),
     "aside": _option("--aside", "folder for failures and rejected rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import all_filled
-from marketlake.functions.convert import convert, empty_to_null, to_bulk_day, to_day, to_integer
+from marketlake.functions.convert import convert, to_bulk_day, to_day, to_integer
 from marketlake.functions.csv import split_line, without_bom
 from marketlake.operators.joins import lookup
 from marketlake.operators.keyed import latest
@@ -41,7 +41,7 @@ def pick_fields(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
     split = spread(later_lines, *LINE_KEY).withColumn("fields", split_line(F.col("line_text")))
     repeats_header = F.isnotnull("fields") & F.col("fields").eqNullSafe(F.col("header"))
     fits = F.array_size("fields") == F.array_size("header")
-    texts = [_field_text(index).alias(column) for index, column in enumerate(names)]
+    texts = map(_field_text, range(len(names)), names)
     return (
         lookup(split, headers, ["file_id"])
         .where(~repeats_header)
@@ -111,6 +111,6 @@ def newest_margin_rows(lines: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return latest(typed.where(all_filled(BAR_KEY)), BAR_KEY, LINE_KEY).drop(*LINE_KEY)
 
 
-@cache
-def _field_text(index: int) -> Column:
-    return empty_to_null(F.get("fields", F.get("places", index)))
+def _field_text(index: int, column: str) -> Column:
+    """Written as SQL, which takes one call into the JVM; files can have thousands of columns."""
+    return F.expr(f"nullif(get(fields, get(places, {index})), '') AS `{column}`")

@@ -99,10 +99,10 @@ def _candidates(hashed: DataFrame, banding: Banding, tile_size: int) -> DataFram
         "name", "sketch", F.xxhash64("band", "key").alias("bucket")
     )
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = sizes.select("bucket", F.ceil(F.col("count") / tile_size).cast("int").alias("shares"))
+    shared = sizes.select("bucket", F.ceil(F.col("count") / tile_size).cast("int").alias("tiles"))
     members = materialize(Lookup(shared, ["bucket"]).join(members, "inner"), "bucket-members")
-    own = F.pmod(F.hash("name"), "shares")
-    every = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    own = F.pmod(F.hash("name"), "tiles")
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     tile = ["bucket", "row", "column"]
     left = members.select("bucket", own, every, "name", "sketch").toDF(*tile, "a", "sketch_a")
     right = members.select("bucket", every, own, "name", "sketch").toDF(*tile, "b", "sketch_b")

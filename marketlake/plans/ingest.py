@@ -101,7 +101,8 @@ def upsert_bars(
     """
     with _fetched(requests, api, aside, validate=True) as decoded:
         aside.write("rejected_responses", rejections_of(decoded))
-        table.upsert(last_bars(decoded))
+        newest = last_bars(decoded)
+        table.upsert(newest if isinstance(table, KeyedTable) else newest.select(*BAR_COLUMNS))
 
 
 def ingest_markets(

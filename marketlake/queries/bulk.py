@@ -67,7 +67,7 @@ def warehouse_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_from_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a keyed table of the current bars up from the price files, and return it."""
     run = Run(spark, data_dir)
-    table = tables.keyed_bars(spark, run.path("bars"), source=STRING)
+    table = run.keyed(tables.keyed_bars, "bar_history", source=STRING)
     table.upsert(current_bars(run.input("bar_history")).withColumn("source", F.lit("api")))
     bulk.backfill_bars(run.input("price_csv_lines"), table, run.aside)
     return table.read()

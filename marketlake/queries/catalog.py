@@ -22,7 +22,7 @@ def export_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all crawls into one row per course in two loads, and return the table."""
     run = Run(spark, data_dir)
-    table = tables.keyed_courses(spark, run.path("courses"))
+    table = run.keyed(tables.keyed_courses, "catalog_pages")
     for load in in_two_loads(run.input("catalog_pages"), "page_id"):
         catalog.upsert_courses(load, table)
     return table.read().drop(*SIGHTING_ORDER)

@@ -130,7 +130,7 @@ def append_any_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every request's bars into a keyed table of the current bars, and return the table."""
     run = Run(spark, data_dir)
-    table = tables.keyed_bars(spark, run.path("bars"))
+    table = run.keyed(tables.keyed_bars, "bar_history")
     table.upsert(current_bars(run.input("bar_history")))
     ingest.upsert_bars(run.input("bar_requests"), run.price_api(), table, run.aside)
     return table.read()

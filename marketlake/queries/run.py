@@ -1,18 +1,22 @@
 """What the ready-made queries share: their inputs, their working space and their default ranges."""
 
 import datetime
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from marketlake.functions.calendar import TradingCalendar
 from marketlake.plans.requests import Scope
+from marketlake.sinks.tables import KeyedTable
 from marketlake.sinks.versioned import SideOutputs, VersionedTable
 from marketlake.sources.file_host import RecordedFileHost
 from marketlake.sources.inputs import read_input
 from marketlake.sources.price_api import RecordedPriceApi
 from marketlake.storage import Location, new_workspace
+from marketlake.tables import buckets_for
 
 FULL_HISTORY = Scope(datetime.date(2024, 1, 1), datetime.date(2025, 6, 17))
 
@@ -45,6 +49,10 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.workspace}/{name}"
 
+    def keyed(self, kind: Callable[..., KeyedTable], source: str, **extra: DataType) -> KeyedTable:
+        """A new keyed table, with as many buckets as the input table ``source`` calls for."""
+        return kind(self.spark, self.path("keyed"), buckets_for(self.input(source)), **extra)
+
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
 

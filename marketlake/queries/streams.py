@@ -1,6 +1,7 @@
 """Each streaming job, run until it has caught up with the landed tables. Returns its result."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +10,25 @@ from marketlake.queries.run import Run, in_two_loads
 from marketlake.sinks.warehouse import Warehouse
 from marketlake.streaming import bars, monitors, queue
 from marketlake.streaming.runner import StreamJob, follow_input, replay
-from marketlake.tables import landed_table
+from marketlake.tables import buckets_for, landed_table
 
 
 def stream_append_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of every delivered request."""
     run = Run(spark, data_dir)
-    return _catch_up(run, bars.AppendBars, _stream(run, "bar_requests"), run.price_api())
+    return _catch_up(run, bars.AppendBars, ["bar_requests"], run.price_api())
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid fetched bar of each symbol and day."""
     run = Run(spark, data_dir)
-    return _catch_up(run, bars.UpsertBars, _stream(run, "bar_responses"))
+    return _catch_up(run, bars.UpsertBars, ["bar_responses"])
 
 
 def stream_records_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete pushed record once."""
     run = Run(spark, data_dir)
-    return _catch_up(run, bars.RecordsToWarehouse, _stream(run, "bar_records"))
+    return _catch_up(run, bars.RecordsToWarehouse, ["bar_records"])
 
 
 def bulk_load_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,54 +53,50 @@ def bulk_load_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest pushed bar."""
     run = Run(spark, data_dir)
-    return _catch_up(run, bars.LatestBars, _stream(run, "bar_records"))
+    return _catch_up(run, bars.LatestBars, ["bar_records"])
 
 
 def stream_revised_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trading totals with all corrections applied."""
     run = Run(spark, data_dir)
-    return _catch_up(run, bars.DailyTotals, _stream(run, "bar_records"))
+    return _catch_up(run, bars.DailyTotals, ["bar_records"])
 
 
 def stream_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once, with the market that it was routed to."""
     run = Run(spark, data_dir)
-    return _catch_up(run, queue.RouteRequests, _stream(run, "bar_requests"), run.input("watchlist"))
+    return _catch_up(run, queue.RouteRequests, ["bar_requests"], run.input("watchlist"))
 
 
 def stream_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that flood the request queue."""
     run = Run(spark, data_dir)
-    return _catch_up(run, queue.HeavySymbols, _stream(run, "bar_requests"))
+    return _catch_up(run, queue.HeavySymbols, ["bar_requests"])
 
 
 def stream_slot_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """API calls and their outcomes by refresh slot and market."""
     run = Run(spark, data_dir)
-    return _catch_up(run, monitors.SlotOutcomes, *_requests_and_responses(run))
+    return _catch_up(run, monitors.SlotOutcomes, ["bar_requests", "bar_responses"])
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that got no success within ten minutes."""
     run = Run(spark, data_dir)
-    return _catch_up(run, monitors.OverdueRequests, *_requests_and_responses(run))
+    return _catch_up(run, monitors.OverdueRequests, ["bar_requests", "bar_responses"])
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that their failure policy has given up."""
     run = Run(spark, data_dir)
-    return _catch_up(run, monitors.DeadLetters, *_requests_and_responses(run))
+    return _catch_up(run, monitors.DeadLetters, ["bar_requests", "bar_responses"])
 
 
-def _stream(run: Run, name: str) -> DataFrame:
-    return replay(run.input(name), run.path(name))
-
-
-def _requests_and_responses(run: Run) -> tuple[DataFrame, DataFrame]:
-    return _stream(run, "bar_requests"), _stream(run, "bar_responses")
-
-
-def _catch_up(run: Run, job_type: type[StreamJob], *inputs: object) -> DataFrame:
-    job = job_type(run.spark, run.path("stream"))
-    job.start(*inputs).awaitTermination()
+def _catch_up(
+    run: Run, job_type: type[StreamJob], streamed: Sequence[str], *others: object
+) -> DataFrame:
+    """Replay the ``streamed`` tables through a new job, whose tables are sized for them."""
+    landed = [run.input(name) for name in streamed]
+    job = job_type(run.spark, run.path("stream"), buckets=max(map(buckets_for, landed)))
+    job.start(*map(replay, landed, map(run.path, streamed)), *others).awaitTermination()
     return job.read()

@@ -41,6 +41,11 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def declaration_at(spark: SparkSession, location: Location) -> str:
+    """The columns and folder levels with which the table there was created; empty if it wasn't."""
+    return Folder(spark, location).read_text(_DECLARATION)
+
+
 class ParquetTable:
     """A keyless table with a declared schema. Repeated rows accumulate.
 
@@ -308,11 +313,10 @@ class KeyedTable(PartitionedTable):
 
     def _changes(self, batch: DataFrame, combine: Combine) -> DataFrame:
         """The combined rows that differ from what is stored, and whether their key is ``known``."""
-        near = self.rows_near(batch)
-        matching = near.join(batch.select(*self.key), self.key, "left_semi")
+        matching = self.rows_near(batch).join(batch.select(*self.key), self.key, "left_semi")
         proposed = self._conformed(combine(matching, batch, self.key))
         row = F.struct(*self.shown)
-        compared = proposed.join(near.select(*self.key, row.alias("before")), self.key, "left")
+        compared = proposed.join(matching.select(*self.key, row.alias("before")), self.key, "left")
         changed = compared.where(~row.eqNullSafe(F.col("before")))
         return changed.select(*self.schema.names, F.isnotnull("before").alias("known"))
 

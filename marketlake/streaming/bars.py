@@ -33,12 +33,11 @@ from marketlake.schemas import (
     struct,
 )
 from marketlake.session import cached, concurrently
-from marketlake.sinks.partitioning import by_hash
 from marketlake.sinks.tables import BatchTable, KeyedTable, SideTable
 from marketlake.sinks.warehouse import Warehouse
 from marketlake.sources.price_api import PriceApi
 from marketlake.streaming.runner import StreamJob, drop_redeliveries
-from marketlake.tables import BY_TRADE_MONTH, keyed_bars, price_layout
+from marketlake.tables import BY_TRADE_MONTH, key_buckets, keyed_bars, keyed_by_symbol_and_day
 
 
 class AppendBars(StreamJob):
@@ -60,11 +59,14 @@ class AppendBars(StreamJob):
         def store(batch: DataFrame, batch_id: int) -> None:
             replies = api.answer(distinct_requests(batch))
             with cached(decode_replies(replies, "request_id", "data_id", "http_status")) as decoded:
-                self.failed_requests.write_batch(failures_of(decoded), batch_id)
                 deliveries = balanced_join(
                     batch.select("request_id"), bars_of(decoded), ["request_id"]
                 )
-                self.table.write_batch(deliveries, batch_id)
+                concurrently(
+                    self.spark,
+                    lambda: self.failed_requests.write_batch(failures_of(decoded), batch_id),
+                    lambda: self.table.write_batch(deliveries, batch_id),
+                )
 
         return self._start(requests, store)
 
@@ -90,8 +92,11 @@ class UpsertBars(StreamJob):
             with cached(
                 decode_replies(spread(batch, "response_id"), "response_id", validate=True)
             ) as decoded:
-                self.rejected_responses.write_batch(rejections_of(decoded), batch_id)
-                self.table.merge(last_bars(decoded), newest)
+                concurrently(
+                    self.spark,
+                    lambda: self.rejected_responses.write_batch(rejections_of(decoded), batch_id),
+                    lambda: self.table.merge(last_bars(decoded), newest),
+                )
 
         return self._start(responses.where(succeeded()), store)
 
@@ -131,8 +136,9 @@ class LatestBars(StreamJob):
 
     def _declare_tables(self) -> None:
         schema = struct(struct(record_id=LONG), BAR, last_received=TIMESTAMP)
-        layout = by_hash("stock_id", self.buckets)
-        self.table = KeyedTable(self.spark, self.result_path("board"), schema, ["stock_id"], layout)
+        location = self.result_path("board")
+        layout = key_buckets(self.spark, location, "stock_id", self.buckets)
+        self.table = KeyedTable(self.spark, location, schema, ["stock_id"], layout)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         bars = _keyed_records(records).withColumnRenamed("received_at", "last_received")
@@ -155,8 +161,8 @@ class DailyTotals(StreamJob):
             amounts, stock_id=STRING, trade_date=DATE, record_id=LONG, first_record_id=LONG
         )
         total = struct(struct(trade_date=DATE, symbols=LONG, revised_symbols=LONG), amounts)
-        self._shares = KeyedTable(
-            self.spark, self.path("contributions"), share, BAR_KEY, *price_layout(self.buckets)
+        self._shares = keyed_by_symbol_and_day(
+            self.spark, self.path("contributions"), share, self.buckets
         )
         self.table = KeyedTable(
             self.spark, self.result_path("totals"), total, ["trade_date"], BY_TRADE_MONTH

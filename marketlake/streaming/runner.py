@@ -19,7 +19,6 @@ from marketlake.session import cores, in_one_process, overridden, tuned
 from marketlake.sinks.tables import ParquetTable
 from marketlake.sources.inputs import input_path
 from marketlake.storage import NO_SIDE_FILES, Folder, Location
-from marketlake.tables import KEY_BUCKETS
 
 Store = Callable[[DataFrame, int], object]
 
@@ -91,7 +90,7 @@ class StreamJob(ABC):
     same location resumes it.
 
     ``target`` puts the result table elsewhere, for example where a batch job has loaded it.
-    ``buckets`` is that of its keyed tables. ``state_partitions`` holds for the life of the
+    ``buckets`` is for its new keyed tables. ``state_partitions`` holds for the life of the
     checkpoint; by default it is the session's number of shuffle partitions, or in local mode
     without such a setting the number of cores.
     """
@@ -104,7 +103,7 @@ class StreamJob(ABC):
         location: Location,
         interval: str | None = None,
         target: Location | None = None,
-        buckets: int = KEY_BUCKETS,
+        buckets: int | None = None,
         state_partitions: int | None = None,
     ):
         self.spark = spark

@@ -1,13 +1,17 @@
 """The tables that the batch jobs keep: their columns, keys and layouts.
 
 Keyed price tables have a folder per month and bucket of symbols. So a day's corrections rewrite one
-month, and one symbol's history one bucket. Choose the buckets when a table is created, such that a
-folder holds a few hundred megabytes.
+month, and one symbol's history one bucket. The number of buckets is chosen when a table is created;
+later jobs may leave it out.
 """
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType
+import re
+from collections.abc import Collection
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
+
+from marketlake.operators.shaping import estimated_bytes
 from marketlake.schemas import (
     BAR,
     BAR_COLUMNS,
@@ -27,11 +31,12 @@ from marketlake.schemas import (
 from marketlake.sinks.csv_export import CsvExport
 from marketlake.sinks.namespace import TableDeclaration
 from marketlake.sinks.partitioning import Partitioning, by_hash, by_label, by_month
-from marketlake.sinks.tables import KeyedTable, ParquetTable
+from marketlake.sinks.tables import KeyedTable, ParquetTable, declaration_at
 from marketlake.sources.inputs import input_path
 from marketlake.storage import Location
 
 KEY_BUCKETS = 4
+_BYTES_PER_BUCKET = 4 * 2**30
 BY_TRADE_MONTH = by_month("trade_date")
 DECLARED_PRICE_TABLES = (
     TableDeclaration("bars_heap", BAR),
@@ -57,7 +62,7 @@ def market_bars(spark: SparkSession, location: Location) -> ParquetTable:
 
 
 def keyed_bars(
-    spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS, **extra_columns: DataType
+    spark: SparkSession, location: Location, buckets: int | None = None, **extra_columns: DataType
 ) -> KeyedTable:
     """One bar per symbol and day, for batch jobs and streams alike.
 
@@ -65,25 +70,47 @@ def keyed_bars(
     """
     schema = struct(BAR, **(extra_columns | {"response_id": LONG}))
     hidden = {"response_id"} - extra_columns.keys()
-    return KeyedTable(spark, location, schema, BAR_KEY, *price_layout(buckets), hidden=hidden)
+    return keyed_by_symbol_and_day(spark, location, schema, buckets, hidden)
 
 
-def keyed_prices(spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS) -> KeyedTable:
+def keyed_prices(spark: SparkSession, location: Location, buckets: int | None = None) -> KeyedTable:
     """One closing price per symbol and day."""
     schema = struct(stock_id=STRING, trade_date=DATE, price=DOUBLE)
-    return KeyedTable(spark, location, schema, BAR_KEY, *price_layout(buckets))
+    return keyed_by_symbol_and_day(spark, location, schema, buckets)
 
 
-def price_layout(buckets: int) -> tuple[Partitioning, Partitioning]:
-    return BY_TRADE_MONTH, by_hash("stock_id", buckets)
+def keyed_by_symbol_and_day(
+    spark: SparkSession,
+    location: Location,
+    schema: StructType,
+    buckets: int | None,
+    hidden: Collection[str] = (),
+) -> KeyedTable:
+    layout = BY_TRADE_MONTH, key_buckets(spark, location, "stock_id", buckets)
+    return KeyedTable(spark, location, schema, BAR_KEY, *layout, hidden=hidden)
 
 
 def keyed_courses(
-    spark: SparkSession, location: Location, buckets: int = KEY_BUCKETS
+    spark: SparkSession, location: Location, buckets: int | None = None
 ) -> KeyedTable:
     """One row per course, with the times at which it was first and last seen."""
     schema = struct(COURSE, first_seen=TIMESTAMP, last_seen=TIMESTAMP, page_id=LONG, position=INT)
-    return KeyedTable(spark, location, schema, ["id"], by_hash("id", buckets))
+    return KeyedTable(spark, location, schema, ["id"], key_buckets(spark, location, "id", buckets))
+
+
+def key_buckets(
+    spark: SparkSession, location: Location, key: str, buckets: int | None
+) -> Partitioning:
+    """The buckets asked for, or else those of the existing table, or else ``KEY_BUCKETS``."""
+    if not buckets:
+        declared = re.search(r"bucket_of_(\d+)", declaration_at(spark, location))
+        buckets = int(declared[1]) if declared else KEY_BUCKETS
+    return by_hash(key, buckets)
+
+
+def buckets_for(source: DataFrame) -> int:
+    """Enough buckets for a table of ``source``'s size to have folders of some 100 MB a month."""
+    return estimated_bytes(source) // _BYTES_PER_BUCKET + 1
 
 
 def request_queue(spark: SparkSession, location: Location) -> ParquetTable:

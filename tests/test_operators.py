@@ -196,6 +196,6 @@ def test_every_crowded_bucket_is_tiled_and_no_lone_member_is_joined(spark, monke
     matrix = np.random.default_rng(0).standard_normal((150, 60)).tolist()
     frame = table(spark, "id int, vector array<double>", *enumerate(matrix + matrix[:50] * 2))
     assert similar_pairs(Vectors(frame, 250, 60), "id", 0.85, tile_size=2).count() == 150
-    buckets = stored["bucket-members"].groupBy("bucket", "shares").count()
-    assert buckets.where("shares > 1").count() > 1_000
-    assert buckets.where("count < 2 OR count > 2 * shares").isEmpty()
+    buckets = stored["bucket-members"].groupBy("bucket", "tiles").count()
+    assert buckets.where("tiles > 1").count() > 1_000
+    assert buckets.where("count < 2 OR count > 2 * tiles").isEmpty()
