@@ -7,7 +7,7 @@ container is kept, with those of its siblings that look like more of the same ar
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,6 +38,10 @@ _ARTICLE_WORDS = frozenset("article body content entry main post story text".spl
 # A class such as "has-sidebar" or "tag-social" describes the article instead of naming furniture.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DISCUSSION = re.compile(
+    r"(?:\d+ |reader )?comments(?: \(\d+\))?|\d+ (?:comment|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _CONTAINERS = frozenset(["", *"article body center details div main section td".split()])
@@ -108,6 +112,7 @@ class _Tree:
         for place, element in enumerate(elements[1:], 1):
             if self._length[place] == self._length[element.parent]:
                 self._outermost[place] = self._outermost[element.parent]
+        self._headlines = {owner for owner, *_ in blocks if elements[owner].tag == "h1"}
         self._scores = self._score(blocks)
 
     def article(self) -> list[bool]:
@@ -143,8 +148,7 @@ class _Tree:
         for place, top in enumerate(self._outermost):
             if top in points:
                 bonuses[top] = max(bonuses[top], self._bonus(place))
-        headlines = (owner for owner, *_ in blocks if self._elements[owner].tag == "h1")
-        for place in {self._outermost[self._container[owner]] for owner in headlines}:
+        for place in {self._outermost[self._container[owner]] for owner in self._headlines}:
             bonuses[place] *= _HEADLINE_FACTOR
         return {
             place: earned * (1 + bonuses[place]) * (1 - self._link_density(place))
@@ -158,14 +162,25 @@ class _Tree:
         return 0.5 if _names(element) & _ARTICLE_WORDS else 0.0
 
     def _whole_article(self, best: int) -> int:
-        """The ``<article>`` that the best container is, wraps or lies in; else that container."""
-        for place, element in enumerate(self._elements):
-            if element.tag == "article" and self._outermost[place] == best:
-                return place
-        place = best
-        while place and self._elements[place].tag != "article":
+        """The marked article that the best container lies in or around; else that container.
+
+        One inside it counts if it has all of its text, or its headline and more.
+        """
+        around = self._nearest(best, ("article",))
+        inside = [place == best for place in range(len(self._elements))]
+        headed = {self._nearest(place, _LANDMARKS) for place in self._headlines}
+        marked = []
+        for place, element in enumerate(self._elements[1:], 1):
+            inside[place] |= inside[element.parent]
+            is_whole = self._outermost[place] == best or place in headed and self._blocks[place] > 1
+            if inside[place] and element.tag in _LANDMARKS and is_whole:
+                marked.append(place)
+        return around or max(marked, key=self._length.__getitem__, default=best)
+
+    def _nearest(self, place: int, tags: Collection[str]) -> int:
+        while place and self._elements[place].tag not in tags:
             place = self._elements[place].parent
-        return place or best
+        return place
 
     def _continues(self, sibling: int, whole: int, best_score: float) -> bool:
         element, chosen = self._elements[sibling], self._elements[self._outermost[whole]]
@@ -196,7 +211,20 @@ def _content_blocks(outline: Outline) -> list[_Block]:
         if text := _squeeze(piece for _, piece in pieces):
             links = _squeeze(piece for place, piece in pieces if elements[place].in_link)
             blocks.append(_Block(elements[pieces[0][0]].block, text, len(links)))
-    return blocks
+    return _without_discussions(elements, blocks)
+
+
+def _without_discussions(elements: list[Element], blocks: list[_Block]) -> list[_Block]:
+    """Drop the containers that open with a heading such as "3 Comments"."""
+    dropped, newest = [False] * len(elements), 0
+    for owner, text, _ in blocks:
+        parent = elements[owner].parent
+        if parent > newest and elements[owner].tag in HEADINGS and _DISCUSSION.fullmatch(text):
+            dropped[parent] = elements[owner].tag != "h1"
+        newest = max(newest, owner)
+    for place, element in enumerate(elements[1:], 1):
+        dropped[place] |= dropped[element.parent]
+    return [block for block in blocks if not dropped[block.owner]]
 
 
 def _furniture(elements: list[Element]) -> list[bool]:

@@ -1,5 +1,6 @@
 """A page's elements and text blocks, read leniently from real-world HTML."""
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -90,6 +91,12 @@ class _Reader(HTMLParser):
         self.outline.blocks[-1].append((self._open[-1], data))
         self._after_break &= data.isspace()
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do, instead of reading it as text."""
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment; the base class rejects unknown kinds."""
         return self.parse_bogus_comment(i, report)

@@ -58,6 +58,14 @@ PAGES = {
         f"<article><h1>Head</h1><p>{ONE}</article><div>{STORY * 2}</div>",
         ["Head", ONE],
     ),
+    "comments known by their heading": (
+        f"<div><div>{STORY}</div><div><h3>2 Comments</h3><div><p>{NOISE}</div></div></div>",
+        [ONE, TWO],
+    ),
+    "tiny article, long notice": (
+        f"<div>{NOISE}</div><article><h1>Head</h1><p>Short.</article>",
+        ["Head", "Short."],
+    ),
     "plain text": ("just  words", ["just words"]),
     "no article": (f"<nav>{LINKS}</nav><form><p>{NOISE}</form><footer>End</footer>", []),
 }
@@ -72,6 +80,8 @@ def test_the_article_is_found(name):
 def test_very_long_and_very_deep_pages_are_whole():
     assert main_text(f"<p>{ONE}" * 20_000) == "\n".join([ONE] * 20_000)
     assert main_text("<div><b>" * 20_000 + ONE + "</i>" * 20_000) == ONE
+    for never_ending in ("<a ", "<!--", "<script></s"):
+        assert main_text(ONE + never_ending * 100_000) == ONE
 
 
 @given(st.lists(st.sampled_from([*"<>/&\"= a![-", "<p>", "</div>", "<div>", "<article>", "<td>"])))
