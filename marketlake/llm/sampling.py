@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from marketlake.operators.joins import lookup
 
 _STEPS = 2**52
+# No text is drawn that would leave room for fewer than this many of its size.
+_FEWEST_TEXTS = 16
 
 
 def in_fold(key: str, fold: int, folds: int) -> Column:
@@ -26,7 +28,7 @@ def sample_texts(examples: DataFrame, budget: Column) -> DataFrame:
     shuffled, and the sample doesn't depend on the partitioning.
     """
     size = F.octet_length("text")
-    fitting = examples.where(size <= budget)
+    fitting = examples.where(size * _FEWEST_TEXTS <= budget)
     rates = fitting.groupBy("label").agg(
         F.least(F.try_divide(budget, F.sum(size)), F.lit(1.0)).alias("rate")
     )

@@ -108,7 +108,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     A revisit whose response isn't among the captures gets nulls.
     """
-    measures = ("payload_bytes", "payload_digest")
+    captures, measures = captures.drop("refers_to"), ("payload_bytes", "payload_digest")
     revisit = F.col("record_type").eqNullSafe("revisit")
     responses = captures.where(~revisit)
     originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(

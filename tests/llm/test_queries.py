@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import neighbours, queries, statements
+from marketlake.llm.__main__ import main
 from marketlake.llm.recipe import read_table
 from tests.compare import assert_same_table
 
@@ -62,3 +63,10 @@ def test_the_mixture_has_the_domains_weights(spark, data_root):
     tokens = dict(mixed.groupBy("domain").sum("tokens_taken").collect())
     shares = {domain: round(100 * own / sum(tokens.values()), 2) for domain, own in tokens.items()}
     assert shares == {"web": 45, "forums": 15, "news": 20, "books": 20}
+
+
+def test_the_command_line_packs_a_corpus_almost_without_waste(spark, data_root, tmp_path):
+    main(["pattern_packing", "--input", f"{data_root}/sf0.01", "--output", f"{tmp_path}/seats"])
+    seats = spark.read.parquet(f"{tmp_path}/seats")
+    tokens, sequences = seats.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+    assert tokens / 1024 <= sequences < 1.01 * tokens / 1024
