@@ -154,7 +154,9 @@ def _links(sets: DataFrame, threshold: Fraction, boundary: int, tile_shingles: i
     """Enough links (``id``, ``partner``) between distinct sets to connect what all links would."""
     postings = materialize(signatures(sets, threshold, boundary), "signatures")
     meetings = materialize(_meetings(postings), "meetings")
-    homes = meetings.groupBy("id").agg(_cell(F.min("first"), anchored=False))
+    # Joining the cell of its longest list leaves a long list only few different cells to pair up.
+    leader = F.min_by("first", F.struct(-F.col("length"), "first"))
+    homes = meetings.groupBy("id").agg(_cell(leader, anchored=False))
     members = lookup(sets.select("id", "size", "tokens"), homes, ["id"], "inner")
     members = _anchor_crowds(materialize(members, "members"), threshold, tile_shingles)
     tiles, tile_counts = _into_tiles(members, tile_shingles)
@@ -170,16 +172,16 @@ def _links(sets: DataFrame, threshold: Fraction, boundary: int, tile_shingles: i
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
-    """The postings that may have a partner on their list, each with the list's ``first`` id."""
+    """The postings that may have a partner, with their list's ``first`` id and ``length``."""
     lists = postings.groupBy("signature").agg(
         F.min("id").alias("first"),
-        F.max("id").alias("last"),
+        F.count("*").alias("length"),
         F.min("size").alias("smallest"),
         F.max("reach").alias("widest"),
     )
-    joined = balanced_join(postings, lists.where("first < last"), ["signature"])
+    joined = balanced_join(postings, lists.where("length > 1"), ["signature"])
     viable = joined.where("smallest <= reach AND size <= widest")
-    return viable.select(*postings.columns, "first")
+    return viable.select(*postings.columns, "first", "length")
 
 
 def _anchor_crowds(members: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
