@@ -44,8 +44,8 @@ def replace_prices(
 ) -> None:
     """Replace a table's rows and schema with the bars of the price files."""
     with cached(decode_price_lines(lines)) as decoded:
-        aside.write("ragged_lines", ragged_lines(decoded))
-        table.replace(whole_lines(decoded).select(*BAR_COLUMNS))
+        with aside.writing("ragged_lines", ragged_lines(decoded)):
+            table.replace(whole_lines(decoded).select(*BAR_COLUMNS))
 
 
 def download_and_replace_prices(
@@ -72,9 +72,9 @@ def replace_margin_data(
     """
     names = discover_columns(lines)
     with cached(_texts(lines, names)) as texts:
-        aside.write("ragged_lines", ragged_lines(texts))
-        if names:
-            table.replace(typed_table(whole_lines(texts), names, identifiers=["stock_id"]))
+        with aside.writing("ragged_lines", ragged_lines(texts)):
+            if names:
+                table.replace(typed_table(whole_lines(texts), names, identifiers=["stock_id"]))
     return list(names.values())
 
 
@@ -116,7 +116,7 @@ def load_warehouse(
 def backfill_bars(lines: DataFrame, table: KeyedTable, aside: SideOutputs) -> None:
     """Insert the bars of the price files that the keyed table lacks. Stored bars stay whole.
 
-    If the table has a ``source`` column, the new rows say 'bulk' there. No file is rewritten.
+    If the table has a ``source`` column, the new rows say 'bulk' there.
     """
     with cached(decode_price_lines(lines)) as decoded:
         aside.write("unusable_lines", _unusable_lines(decoded))

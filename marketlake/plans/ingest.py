@@ -97,12 +97,12 @@ def upsert_bars(
 ) -> None:
     """Merge fetched bars into a keyed table, the last write winning.
 
-    A response with any invalid bar is set aside whole, before the table is touched.
+    A response with any invalid bar is set aside whole, and none of it reaches the table.
     """
     with _fetched(requests, api, aside, validate=True) as decoded:
-        aside.write("rejected_responses", rejections_of(decoded))
         newest = last_bars(decoded)
-        table.upsert(newest if isinstance(table, KeyedTable) else newest.select(*BAR_COLUMNS))
+        with aside.writing("rejected_responses", rejections_of(decoded)):
+            table.upsert(newest if isinstance(table, KeyedTable) else newest.select(*BAR_COLUMNS))
 
 
 def ingest_markets(
@@ -176,8 +176,8 @@ def _fetched(
     """Fetch and decode each request once for the whole block, and set the failures aside."""
     replies = api.answer(distinct_requests(requests))
     with cached(decode_replies(replies, *_REPLY_DETAILS, validate=validate)) as decoded:
-        aside.write("failed_requests", failures_of(decoded))
-        yield decoded
+        with aside.writing("failed_requests", failures_of(decoded)):
+            yield decoded
 
 
 def _export_newest_replies(bars: DataFrame, export: CsvExport) -> None:

@@ -37,28 +37,33 @@ def in_one_process(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
     """Apply ``settings`` inside the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    return _applied(spark, settings, {key: spark.conf.get(key, None) for key in settings})
+
+
+def tuned(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Apply ``settings`` inside the block, except those that the session sets itself."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return _applied(spark, unset, dict.fromkeys(unset))
+
+
+@contextmanager
+def _applied(
+    spark: SparkSession, settings: Mapping[str, object], afterwards: Mapping[str, str | None]
+) -> Iterator[None]:
     for key, value in settings.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in afterwards.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
-def tuned(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
-    """Apply ``settings`` inside the block, except those that the session sets itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return overridden(spark, unset)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions inside the block.
@@ -75,6 +80,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action while the block runs, and wait for it at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores the other leaves."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from marketlake.operators import keyed
+from marketlake.operators.shaping import estimated_bytes
 from marketlake.schemas import LONG, struct
 from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
 from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, wide_writing
 
 SMALL_FILE_BYTES = 32 * 2**20
+_SMALL_FILES_TOLERATED = 16
 
 _DECLARATION = "_DECLARATION"
 _STAGING = "_staging"
@@ -288,7 +290,7 @@ class KeyedTable(PartitionedTable):
         """Store what ``combine`` makes of the batch's keys, and return the partitions written.
 
         Rows that equal the stored ones are dropped first. If only new keys remain, they are added
-        without rewriting anything.
+        without rewriting anything, until that has left many small files to merge.
         """
         self.recover()
         if not self.partitions():
@@ -298,8 +300,8 @@ class KeyedTable(PartitionedTable):
         with cached(batch), cached(self._changes(batch, combine)) as changes:
             updated = dict(changes.groupBy(self._partition()).agg(F.bool_or("known")).collect())
             rows = changes.drop("known")
-            if any(updated.values()):
-                stored = self.read_partitions(self.partitions() & set(updated), with_hidden=True)
+            stored = self.read_partitions(self.partitions() & set(updated), with_hidden=True)
+            if any(updated.values()) or _is_scattered(stored, len(updated)):
                 self.rewrite_partitions(keyed.upsert(stored, rows, self.key))
             elif updated:
                 self._write(rows, self.folder)
@@ -327,5 +329,10 @@ class KeyedTable(PartitionedTable):
         return F.concat_ws("/", *(level.value() for level in self.layout))
 
 
+def _is_scattered(stored: DataFrame, partitions: int) -> bool:
+    warranted = estimated_bytes(stored) // SMALL_FILE_BYTES + partitions * _SMALL_FILES_TOLERATED
+    return len(stored.inputFiles()) > warranted
+
+
 def _receipt(staging: Folder) -> dict[str, int]:
     return json.loads(staging.read_text(_STAGED))

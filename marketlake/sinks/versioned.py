@@ -2,10 +2,11 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import alongside
 from marketlake.sinks.partitioning import Partitioning
 from marketlake.sinks.tables import ParquetTable
 from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing
@@ -88,6 +89,10 @@ class SideOutputs:
         self.written[name] = self.table(name).replace(rows.hint("rebalance"))
         return self.written[name]
 
+    def writing(self, name: str, rows: DataFrame) -> AbstractContextManager[None]:
+        """Like ``write``, but while the block stores the job's main result."""
+        return alongside(self.folder.spark, lambda: self.write(name, rows))
+
     def add(self, name: str, rows: DataFrame) -> None:
         """Keep ``rows`` beside those of earlier loads, each once however often a load is run."""
         table = self.table(name)

@@ -6,11 +6,15 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import quotient
+from marketlake.functions.csv import ends_in_quotes
+from marketlake.operators.csv_records import join_folded_lines, plain_and_folded
 from marketlake.operators.joins import balanced_join
 from marketlake.schemas import CSV_LINE
 from marketlake.sources.http import HttpClient
 
 _ATTEMPT_COLUMNS = ("file_id", "url", "fetched_at", "http_status", "content_length")
+_LINES_PER_SPLIT = 500_000
 
 
 class Downloads(NamedTuple):
@@ -27,17 +31,27 @@ class FileHost(Protocol):
 
 @dataclass(frozen=True)
 class LiveFileHost:
-    """Downloads on the executors, one file per task at a time."""
+    """Downloads on the executors, one file per task at a time.
+
+    A line break inside quotes stays in its record, as a line feed.
+    """
 
     client: HttpClient = HttpClient()
 
     def download(self, addresses: DataFrame) -> Downloads:
         landed = self.client.download(addresses.select("url").distinct())
         landed = landed.withColumnRenamed("call_id", "file_id")
-        return Downloads(
-            landed.where(F.isnull("line_no")).select(*_ATTEMPT_COLUMNS),
-            landed.where(F.isnotnull("line_no")).select(*CSV_LINE.names),
+        lines = landed.where(F.isnotnull("line_no")).select(
+            *CSV_LINE.names,
+            quotient(F.col("line_no"), _LINES_PER_SPLIT).alias("split"),
+            ends_in_quotes(F.col("line_text")).alias("opens"),
         )
+        plain, folded = plain_and_folded(lines)
+        records = plain.select(*CSV_LINE.names)
+        if folded is not None:
+            in_order = folded.withColumnRenamed("line_no", "read_order")
+            records = records.union(join_folded_lines(in_order))
+        return Downloads(landed.where(F.isnull("line_no")).select(*_ATTEMPT_COLUMNS), records)
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,19 @@
 
 Spark's CSV reader binds all files by position to one header, can't tell record numbers, and gives
 a file with quoted line breaks to a single task. So the files are read as text, in splits. Each
-split works out its records for both cases, that it begins inside or outside quotes, and only the
-splits' summaries meet to settle which case holds and how many records came before.
+split numbers its own records, and only the splits' counts meet to give the offsets.
 """
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv import ends_in_quotes
+from marketlake.operators.csv_records import SPLIT, join_folded_lines, plain_and_folded
 from marketlake.operators.joins import lookup
 from marketlake.storage import Location, materialize, quick_listing
 
-_SPLIT = ["file_id", "split"]
-
 
 def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame, DataFrame]:
     """The files at ``locations`` (``file_id``, ``path``) and their records.
@@ -41,92 +39,21 @@ def read_csv_files(spark: SparkSession, *locations: Location) -> tuple[DataFrame
         ends_in_quotes(F.col("value")).alias("opens"),
     )
     lines = materialize(scanned, "csv-lines")
-    folded = materialize(lines.where("opens").select("file_id").distinct(), "csv-files")
-    records = _one_line_records(lookup(lines, folded, ["file_id"], "left_anti"))
-    if not folded.isEmpty():
-        records = records.union(_folded_records(lookup(lines, folded, ["file_id"], "left_semi")))
+    plain, folded = plain_and_folded(lines)
+    records = _one_line_records(plain)
+    if folded is not None:
+        records = records.union(join_folded_lines(folded, "file_order"))
     files = lines.select("file_id", "file_order.path").distinct()
     return files, records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def _one_line_records(lines: DataFrame) -> DataFrame:
     """Number the lines of files without a quoted line break. No line is shuffled."""
-    splits = lines.groupBy(*_SPLIT).agg(
+    splits = lines.groupBy(*SPLIT).agg(
         F.min("read_order").alias("first_read"), F.count("*").alias("lines")
     )
     in_file_order = Window.partitionBy("file_id").orderBy("split")
     offset = F.sum("lines").over(in_file_order) - F.col("lines") - F.col("first_read")
     line_no = (F.col("read_order") + F.col("offset") + 1).alias("line_no")
-    numbered = lookup(lines, splits.select(*_SPLIT, offset.alias("offset")), _SPLIT)
+    numbered = lookup(lines, splits.select(*SPLIT, offset.alias("offset")), SPLIT)
     return numbered.select("file_id", line_no, "line_text", "file_order")
-
-
-def _folded_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, also across splits."""
-    traced = materialize(_trace_quotes(lines), "csv-lines")
-    case = F.col("cases")[F.col("entry.inside")]
-    line_no = F.col("entry.records") + case["records"] + case["inside"]
-    numbered = lookup(traced, _split_entries(traced), _SPLIT).withColumn("line_no", line_no)
-
-    closed = F.col("line_no") <= F.col("whole_records")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "read_order", "line_text")))
-    whole = numbered.where(closed).groupBy("file_id", "line_no", "file_order").agg(
-        F.array_join(in_order["line_text"], "\n").alias("line_text")
-    )
-    text = F.col("line_text")
-    reopened = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')))
-    unclosed = numbered.where(~closed).withColumns({
-        "line_no": F.col("entry.lines") + case["lines"],
-        "line_text": F.when(F.col("opens"), text).otherwise(reopened),
-    })
-    columns = ("file_id", "line_no", "line_text", "file_order")
-    return whole.select(*columns).union(unclosed.select(*columns))
-
-
-def _trace_quotes(lines: DataFrame) -> DataFrame:
-    """Add ``cases``: the state after each line if its split began outside, or inside, quotes.
-
-    A state tells whether a quote is open, and how many records and lines have ended in the split.
-    A line keeps the quoting, flips it, or settles it whatever it was. So it is that of the last
-    settling line, or else of the split's beginning, flipped as often as lines have since.
-    """
-    in_order = Window.partitionBy(*_SPLIT).orderBy("read_order")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens, stays = F.col("opens"), F.col("stays")
-    marked = lines.withColumn("stays", ends_in_quotes(F.col("line_text"), began_in_quotes=True))
-    marked = marked.withColumn("flips", F.count_if(opens & ~stays).over(so_far))
-    settled = F.when(opens == stays, opens.cast("int") + F.col("flips"))
-    marked = marked.withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
-
-    def state(began: int) -> Column:
-        inside = ((F.coalesce("settled", F.lit(began)) + F.col("flips")) % 2).cast("int")
-        return _state(inside, F.count_if(inside == 0).over(so_far), F.count("*").over(so_far))
-
-    return marked.select(*lines.columns, F.array(state(0), state(1)).alias("cases"))
-
-
-def _split_entries(traced: DataFrame) -> DataFrame:
-    """The state in which each split is entered, and the number of its file's closed records."""
-
-    def pass_through(states: Column, split: Column) -> Column:
-        entry = F.element_at(states, -1)
-        own = split["cases"][entry["inside"]]
-        after = _state(own["inside"], *(entry[name] + own[name] for name in ("records", "lines")))
-        return F.array_append(states, after)
-
-    ends = traced.groupBy(*_SPLIT).agg(F.max_by("cases", "read_order").alias("cases"))
-    files = ends.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.struct("split", "cases"))).alias("splits")
-    )
-    none = F.lit(0).cast("long")
-    states = F.aggregate("splits", F.array(_state(F.lit(0), none, none)), pass_through)
-    entries = F.transform(
-        "splits",
-        lambda one, at: F.struct(one["split"].alias("split"), F.col("states")[at].alias("entry")),
-    )
-    whole_records = F.element_at("states", -1)["records"].alias("whole_records")
-    return files.withColumn("states", states).select("file_id", F.inline(entries), whole_records)
-
-
-def _state(inside: Column, records: Column, lines: Column) -> Column:
-    return F.struct(inside.alias("inside"), records.alias("records"), lines.alias("lines"))

@@ -213,3 +213,11 @@ def test_a_file_is_loaded_again_only_if_its_content_has_changed(spark, tmp_path,
     addresses = table(spark, "url string", (url,))
     assert [load.run(bulk.download_newest(addresses, host, aside)) for _ in copies] == [1, 0, 1]
     assert values(load.table.read(), "close_price") == [1.0, 2.0]
+
+
+def test_a_quoted_line_break_survives_a_download(spark, tmp_path, aside):
+    url, text = "https://files.example/margin.csv", 'id,note\r\n0050,"a\nb,c"\r\n2330,d\r\n'
+    web = FakeWeb(tmp_path, {url: [(200, text, {"Content-Length": str(len(text))})]})
+    host = LiveFileHost(HttpClient(lanes=1, opener=web.opener))
+    lines = bulk.download_newest(table(spark, "url string", (url,)), host, aside)
+    assert rows(lines, "line_no", "line_text")[1:] == [(2, '0050,"a\nb,c"'), (3, "2330,d")]

@@ -97,6 +97,15 @@ def test_one_symbols_history_rewrites_one_bucket_and_new_keys_nothing(spark, tmp
     assert before < data_files(tmp_path) and keyed.read().count() == 61
 
 
+def test_many_small_inserts_are_merged_in_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.sinks.tables._SMALL_FILES_TOLERATED", 2)
+    keyed, files = tables.keyed_bars(spark, tmp_path, buckets=1), []
+    for number in range(4):
+        keyed.upsert(table(spark, BAR, bar(str(number), "2025-06-02")))
+        files.append(len(keyed.read().inputFiles()))
+    assert files == [1, 2, 3, 1] and tables.keyed_bars(spark, tmp_path).read().count() == 4
+
+
 @pytest.mark.parametrize("moves", [1, 2, 3])
 def test_a_swap_can_stop_after_any_move(spark, tmp_path, moves):
     keyed = tables.keyed_bars(spark, tmp_path)
