@@ -49,9 +49,9 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.workspace}/{name}"
 
-    def keyed(self, kind: Callable[..., KeyedTable], source: str, **extra: DataType) -> KeyedTable:
-        """A new keyed table, with as many buckets as the input table ``source`` calls for."""
-        return kind(self.spark, self.path("keyed"), buckets_for(self.input(source)), **extra)
+    def keyed(self, kind: Callable[..., KeyedTable], fed_by: str, **extra: DataType) -> KeyedTable:
+        """A new keyed table, with as many buckets as the input table that feeds it calls for."""
+        return kind(self.spark, self.path("keyed"), buckets_for(self.input(fed_by)), **extra)
 
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
