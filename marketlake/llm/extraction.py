@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.arrays import use_small_batches
 from marketlake.llm.outline import HEADINGS, Element, Outline, read_outline
 from marketlake.llm.words import text_or_empty
 
@@ -77,7 +78,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py()) for html in batch), pa.string())
 
-    extracted = pages.withColumn("text", extract(text_or_empty("html")))
+    use_small_batches(pages.sparkSession)
+    # Otherwise Catalyst copies the call into filters on the text, and every page is parsed twice.
+    extracted = pages.withColumn("text", extract.asNondeterministic()(text_or_empty("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

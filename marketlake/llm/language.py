@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import portions
+from marketlake.llm.arrays import portions, use_small_batches
 from marketlake.llm.automaton import PhraseCounter, cut_into_blocks, normalise
 from marketlake.llm.sampling import uniform
 from marketlake.llm.words import text_or_empty
@@ -88,6 +88,7 @@ def fit_identifier(
     ``sample_bytes``. Its passages are distinct, and come from anywhere in up to about a thousand
     documents. Rows with a null language or without a letter teach nothing.
     """
+    use_small_batches(labelled.sparkSession)
     texts = labelled.select("doc_id", "lang", text_or_empty("text").alias("text"))
     usable = texts.where(F.isnotnull("lang") & _has_letter("text"))
     sizes = materialize(usable.groupBy("lang").count(), "languages")

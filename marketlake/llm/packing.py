@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from marketlake.llm.arrays import nest, offsets_of, owners, places, portions
+from marketlake.llm.arrays import nest, offsets_of, owners, places, portions, use_small_batches
 from marketlake.llm.ordering import total_before
 from marketlake.llm.patterns import Plan, plan_sequences
 from marketlake.llm.tokens import PORTION_BYTES, Encoder, Vocabulary
@@ -42,6 +42,7 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is a document, also with a null or repeated
     id. Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     cut = partial(_cut, vocabulary=vocabulary, capacity=capacity, end_id=end_id, with_ids=with_ids)
     pieces = spread(texts, "doc_id").mapInArrow(cut, _PIECES + ", ids array<int>" * with_ids)

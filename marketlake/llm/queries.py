@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
 def hierarchical_mixture(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every use of a document in a mixture of as many tokens as the corpus has."""
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    return mixing.mix(documents.select(*recipe.mixing_columns()), recipe.MIXTURE)
+    return mixing.mix(recipe.for_mixing(documents), recipe.MIXTURE)
 
 
 def exact_top_matches(spark: SparkSession, data_dir: Location) -> DataFrame:

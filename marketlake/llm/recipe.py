@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.arrays import use_small_batches
 from marketlake.llm.mixing import ANY, Mixture
 from marketlake.llm.reputation import Rule
 from marketlake.llm.tokens import read_vocabulary, token_count
@@ -49,16 +50,13 @@ def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def mixing_columns() -> list[Column]:
-    """What ``MIXTURE`` needs to know of a document: its id, its levels and its tokens."""
+def for_mixing(documents: DataFrame, *carried: Column) -> DataFrame:
+    """What ``MIXTURE`` needs to know of each document: its id, its levels and its tokens."""
+    use_small_batches(documents.sparkSession)
     domain = F.lit("web")
     for name, sources in DOMAINS.items():
         domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
     with_end_id = token_count("text", read_vocabulary(TOKENIZER)) + 1
-    return [
-        F.col("doc_id"),
-        domain.alias("domain"),
-        F.col("lang"),
-        F.col("source"),
-        with_end_id.alias("n_tokens"),
-    ]
+    return documents.select(
+        *carried, "doc_id", domain.alias("domain"), "lang", "source", with_end_id.alias("n_tokens")
+    )

@@ -4,7 +4,7 @@ Most shingles occur once, and those can never add to an overlap. So the shingles
 trip, to a bucket that counts them and back to their document, and only the shared ones come back.
 Both shuffles carry one packed block per batch and bucket, at six bytes a shingle plus its id.
 
-A shingle is known by 48 bits of its hash and its bucket. Buckets hold about two million shingles
+A shingle is known by 48 bits of its hash and its bucket. Buckets hold about a million shingles
 at any corpus size, so two documents of 1,000 words confuse a pair less than once in 10**9 times.
 """
 
@@ -28,14 +28,15 @@ from marketlake.llm.arrays import (
     run_starts,
     scramble,
     spans,
+    use_small_batches,
 )
 from marketlake.llm.words import spaced_words, text_or_empty
 from marketlake.operators.shaping import spread
 from marketlake.session import cores
 
-_TEXT_BYTES_PER_BUCKET = 12 * 2**20
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _PORTION_BYTES = 4 * 2**20
-_POSTINGS_HELD = 3_000_000
+_POSTINGS_HELD = 2_000_000
 # Frequencies stop here. A shingle that gets this far is answered at once instead of being held.
 _CROWDED = 2**16 - 1
 
@@ -56,6 +57,7 @@ def shingle_sets(documents: DataFrame, words: int, threshold: Fraction) -> DataF
     its shared shingles from the rarest on, and ``list_entries``, the summed frequencies of its
     prefix. If it shares everything, it has a ``digest`` that identical sets have in common.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     texts = texts.where(F.isnotnull("doc_id"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

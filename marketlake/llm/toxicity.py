@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import convnet
+from marketlake.llm.arrays import use_small_batches
 from marketlake.llm.sampling import sample_texts
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import Lookup, lookup
@@ -65,6 +66,7 @@ def fit_filter(
     Null ids and labels teach nothing, and a document with conflicting labels counts as toxic.
     Without any toxic example, nothing is flagged.
     """
+    use_small_batches(documents.sparkSession)
     verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(
         F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
     )
@@ -86,7 +88,8 @@ def toxicity_score(network: convnet.ConvNet, text: str | Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(network.predict(texts))
 
-    return score(text_or_empty(text))
+    # Otherwise Catalyst copies the call into filters on the score, and every text is scored twice.
+    return score.asNondeterministic()(text_or_empty(text))
 
 
 def calibrate(scored: DataFrame, default_threshold: float) -> DataFrame:

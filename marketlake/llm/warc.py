@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketlake.llm.arrays import use_small_batches
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import balanced_join, lookup
 from marketlake.session import cores
@@ -69,6 +70,7 @@ def write_archives(
     without an id, are all responses. Other columns are ignored, and an empty table gives no file.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     folder = Folder(spark, location)
     folder.create()
     records = _plan_records(pages, captured_at, least_revisit_bytes)

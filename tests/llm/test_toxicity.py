@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import convnet
 from marketlake.llm.sampling import sample_texts
 from marketlake.llm.toxicity import calibrate, fit_filter
+from tests.helpers import plan_of
 from tests.llm.corpus import DOCUMENTS, INSULTS, frame, insulting, prose, tuples
 
 LABELS = "doc_id long, toxic int"
@@ -39,6 +40,7 @@ def test_odd_rows_are_all_scored(spark, trained):
     assert judged[2].threshold == 0.3
     kept = trained.keep_clean(documents)
     assert tuples(kept) == tuples(documents.where("doc_id < 4"))
+    assert plan_of(trained.keep_clean(documents)).count(") ArrowEvalPython") == 1
 
 
 def test_wide_filters_see_word_order():
