@@ -5,20 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-BATCH_BYTES = 3 * 2**20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the session sets a limit.
-
-    Its own default is 64 MB, which each task holds several times over outside the heap. The
-    setting stays, because it is read only when a returned table is computed.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

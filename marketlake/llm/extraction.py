@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import use_small_batches
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.outline import HEADINGS, Element, Outline, read_outline
 from marketlake.llm.words import text_or_empty
 

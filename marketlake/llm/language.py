@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import portions, use_small_batches
+from marketlake.llm.arrays import portions
 from marketlake.llm.automaton import PhraseCounter, cut_into_blocks, normalise
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.sampling import uniform
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import lookup

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from marketlake.llm.arrays import nest, offsets_of, owners, places, portions, use_small_batches
+from marketlake.llm.arrays import nest, offsets_of, owners, places, portions
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.ordering import total_before
 from marketlake.llm.patterns import Plan, plan_sequences
 from marketlake.llm.tokens import PORTION_BYTES, Encoder, Vocabulary

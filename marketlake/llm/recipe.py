@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import use_small_batches
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.mixing import ANY, Mixture
 from marketlake.llm.reputation import Rule
 from marketlake.llm.tokens import read_vocabulary, token_count

@@ -28,8 +28,8 @@ from marketlake.llm.arrays import (
     run_starts,
     scramble,
     spans,
-    use_small_batches,
 )
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.words import spaced_words, text_or_empty
 from marketlake.operators.shaping import spread
 from marketlake.session import cores

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import convnet
-from marketlake.llm.arrays import use_small_batches
+from marketlake.llm.memory import release_freed_memory, use_small_batches
 from marketlake.llm.sampling import sample_texts
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import Lookup, lookup
@@ -76,6 +76,7 @@ def fit_filter(
     if not by_document.is_broadcast:
         labelled = materialize(labelled, "labelled")
     network = _train(labelled, sample_bytes, settings)
+    release_freed_memory(documents.sparkSession)
     scored = labelled.select("lang", "label", toxicity_score(network, "text").alias("score"))
     thresholds = materialize(calibrate(scored, default_threshold), "thresholds")
     return ToxicityFilter(network, thresholds, default_threshold)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketlake.llm.arrays import use_small_batches
+from marketlake.llm.memory import use_small_batches
 from marketlake.llm.words import text_or_empty
 from marketlake.operators.joins import balanced_join, lookup
 from marketlake.session import cores
