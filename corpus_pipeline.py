@@ -5,37 +5,61 @@ data folder, which holds the labels. All but the last return the columns that th
 Every stage gives no rows for an empty table, and passes extra columns through whatever their names.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import jaccard, language, mixing, packing, recipe, toxicity
+from marketlake.llm.memory import release_freed_memory
 from marketlake.llm.tokens import read_vocabulary
 from marketlake.operators.shaping import spread
 from marketlake.storage import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """Let a stage begin and end without the memory that earlier fitting and planning have freed."""
+
+    @wraps(work)
+    def lean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_freed_memory(spark)
+        result = work(spark, docs, sf_dir)
+        release_freed_memory(spark)
+        return result
+
+    return lean
+
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents flags. Null counts as empty."""
     labels = recipe.read_table(spark, sf_dir, "labels")
     return toxicity.fit_filter(docs, labels, recipe.TOXIC_FROM).keep_clean(spread(docs, "doc_id"))
 
 
+@_stage
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or aren't clearly in a language of the corpus."""
     return language.fit_identifier(docs).keep_identified(docs, recipe.MIN_LANGUAGE_SCORE)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of repeated rows, copies and near copies, keep one with the least id."""
     return jaccard.keep_one_per_group(docs)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat whole documents to reach the target weights. Null is a name of its own."""
     sized = recipe.for_mixing(docs, F.struct("*").alias("document"))
     return mixing.mix(sized, recipe.MIXTURE).select("document.*")
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Seat every piece in a sequence. A repeated document is packed as often as it comes."""
     vocabulary = read_vocabulary(recipe.TOKENIZER)
