@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SHARD_BITS = 12
+_LEAST_SHARD_BITS = 8
 
 
 def total_before(rows: DataFrame, group: str, lot: Column, weight: Column, name: str) -> DataFrame:
     """Add ``name``: the summed ``weight`` of the group's rows that have drawn a lower ``lot``.
 
     ``lot`` is a 64-bit hash; rows with the same one follow each other. Its top bits cut each group
-    into 4,096 shards. Only the shards' totals meet in one place, so a group that holds most of
-    the rows is still spread over the cluster. ``rows`` are read twice.
+    into more shards than there are shuffle partitions. Only the shards' totals meet in one place,
+    so a group that holds most of the rows is still spread over the cluster. The result doesn't
+    depend on the number of shards. ``rows`` are read twice.
     """
-    sharded = rows.withColumns({"lot": lot, "shard": F.shiftright(lot, 64 - _SHARD_BITS)})
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.shiftright(lot, 64 - max(partitions.bit_length(), _LEAST_SHARD_BITS))
+    sharded = rows.withColumns({"lot": lot, "shard": shard})
     totals = sharded.groupBy(group, "shard").agg(F.sum(weight).alias("total"))
     earlier_shards = _sum_before(F.col("total"), [group], "shard")
     starts = totals.select(group, "shard", earlier_shards.alias("shard_start"))
