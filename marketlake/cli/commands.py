@@ -203,7 +203,7 @@ def load_csv(context: Context) -> None:
 def load_new_prices(context: Context) -> None:
     """Append the price files that haven't been loaded yet, each exactly once."""
     load = IncrementalPriceLoad(context.spark, context.options.table, context.options.ledger)
-    load.run(context.csv_lines("price"))
+    load.run(context.csv_lines("price", by_content=True))
 
 
 @_command(*_FILES, "table", "buckets")

@@ -91,13 +91,13 @@ class Context:
         recorded = self.input("csv_downloads").where(F.col("file_kind") == kind)
         return RecordedFileHost(recorded, self.input(f"{kind}_csv_lines"))
 
-    def csv_lines(self, kind: str) -> DataFrame:
+    def csv_lines(self, kind: str, by_content: bool = False) -> DataFrame:
         """The lines of the given files, of the given addresses, or of the data folder."""
         if self.options.csv:
             return self.stored_csv_lines()
         if not self.options.url:
             return self.input(f"{kind}_csv_lines")
-        return download_newest(self.addresses(), self.file_host(kind), self.aside)
+        return download_newest(self.addresses(), self.file_host(kind), self.aside, by_content)
 
     def stored_csv_lines(self) -> DataFrame:
         files, lines = read_csv_files(self.spark, *self.options.csv)

@@ -1,8 +1,7 @@
 """Strict JSON decoding: a text counts only if it is valid as a whole."""
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -34,8 +33,7 @@ def parse_document(text: Column, data_type: str) -> Column:
     an envelope makes it read on: only a text that is exactly one value leaves the envelope whole.
     A text can't close the envelope and open a new one either, because it doesn't know the seal.
     """
-    exact = _with_digits_kept(text, re.findall(r"(\w+)`?:string", data_type))
-    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), exact, F.lit(f'],"{_SEAL}":[]}}}}'))
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
     schema = f"{_SEAL} map<string,array<{data_type}>>, misfit string"
 
     def only_value(parsed: Column) -> Column:
@@ -47,6 +45,22 @@ def parse_document(text: Column, data_type: str) -> Column:
     return using(F.from_json(enveloped, schema, _OPTIONS), only_value)
 
 
+def with_digits_kept(text: Column, names: Collection[str]) -> Column:
+    """A JSON text with the numbers under these names quoted.
+
+    Read into a text field, a fraction would otherwise be printed anew: 12.50 as 12.5.
+    """
+    if not names:
+        return text
+    field = rf'"({"|".join(names)})"\s*+:\s*+({_NUMBER})'
+    return F.regexp_replace(text, field, '"$1":"$2"')
+
+
+def may_be_reprinted(field: Column) -> Column:
+    """Whether a text field looks as if the parser had printed it from a number."""
+    return field.rlike(r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z').eqNullSafe(True)
+
+
 def with_numbers_marked(text: Column, mark: str) -> Column:
     """A JSON text in which every unquoted number has become a string of ``mark`` and its digits."""
     up_to_number = r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -95,14 +109,5 @@ def string_field(text: Column, name: str) -> Column:
     )
 
 
-def _with_digits_kept(text: Column, names: Sequence[str]) -> Column:
-    """Quote fractions under these names, which the parser would otherwise print in its own way."""
-    if not names:
-        return text
-    not_plain = r"(?!(?:-?[1-9]\d*+|0)[^.eE])"
-    field = rf'"({"|".join(names)})"\s*+:\s*+{not_plain}({_NUMBER})'
-    return F.regexp_replace(text, field, '"$1":"$2"')
-
-
 def _nested(steps: Sequence[str], leaf_type: str) -> str:
     return reduce(lambda inner, step: f"struct<`{step}`:{inner}>", reversed(steps), leaf_type)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import quotient
 from marketlake.functions.convert import convert, empty_to_null, to_integer
-from marketlake.functions.json import objects_at, parse_document, text_fields
+from marketlake.functions.json import objects_at, parse_document, text_fields, with_digits_kept
 from marketlake.operators.keyed import latest
 from marketlake.operators.replies import succeeded
 from marketlake.operators.shaping import select_once, spread
@@ -75,8 +75,11 @@ def newest_sightings(calls: DataFrame, key: Sequence[str], columns: Sequence[str
 
 @cache
 def _products(*columns: str) -> Column:
-    product = text_fields([_PRODUCT_FIELDS[column].api_path for column in columns])
-    return F.when(succeeded(), objects_at(F.col("body"), "data.courseData.products", product))
+    fields = [_PRODUCT_FIELDS[column] for column in columns]
+    texts = [field.api_path.rpartition(".")[2] for field in fields if field.type == STRING]
+    body = with_digits_kept(F.col("body"), texts)
+    product = text_fields([field.api_path for field in fields])
+    return F.when(succeeded(), objects_at(body, "data.courseData.products", product))
 
 
 @cache

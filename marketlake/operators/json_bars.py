@@ -35,17 +35,20 @@ _PARSED = struct(**{f.api_name: STRING if f.type == DATE else f.type for f in BA
 def parse_bar(column: str) -> Column:
     """The bar in a column of flat JSON objects; null if the text isn't a valid object."""
     text = F.col(column)
-    as_text = json.parse_document(text, _AS_TEXT)
+    as_text = json.parse_document(_with_symbol_kept(text), _AS_TEXT)
     converted = using(as_text, lambda bar: F.when(bar.isNotNull(), _convert_numbers(bar)))
-    return F.coalesce(json.parse_document(text, _PARSED.simpleString()), converted)
+    typed = json.parse_document(text, _PARSED.simpleString())
+    return F.coalesce(using(typed, lambda bar: F.when(~_symbol_in_doubt(bar), bar)), converted)
 
 
 @cache
 def parse_bars(column: str) -> Column:
     """The bars in a column of reply bodies; null without valid JSON that has a ``data`` array."""
     text = F.col(column)
-    converted = F.transform(json.objects_at(text, "data", _AS_TEXT), _convert_numbers)
-    return F.coalesce(json.array_at(text, "data", _PARSED.simpleString()), converted)
+    as_text = json.objects_at(_with_symbol_kept(text), "data", _AS_TEXT)
+    typed = json.array_at(text, "data", _PARSED.simpleString())
+    sure = using(typed, lambda bars: F.when(~F.exists(bars, _symbol_in_doubt), bars))
+    return F.coalesce(sure, F.transform(as_text, _convert_numbers))
 
 
 @cache
@@ -75,6 +78,14 @@ def has_unknown_field(column: str) -> Column:
     return (json.most_fields(text) > len(BAR_FIELDS)) & (F.size(names) > len(BAR_FIELDS))
 
 
+def _symbol_in_doubt(bar: Column) -> Column:
+    return json.may_be_reprinted(bar["stock_id"])
+
+
+def _with_symbol_kept(text: Column) -> Column:
+    return json.with_digits_kept(text, ["stock_id"])
+
+
 def _convert_numbers(bar: Column) -> Column:
     return F.struct(*(convert(bar[f.name], f.dataType).alias(f.name) for f in _PARSED))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import all_filled
-from marketlake.functions.json import objects_at, string_field, text_fields
+from marketlake.functions.json import objects_at, string_field, text_fields, with_digits_kept
 from marketlake.operators.json_bars import (
     bar_columns,
     has_unknown_field,
@@ -29,7 +29,8 @@ def succeeded() -> Column:
 @cache
 def bar_texts(*api_names: str) -> Column:
     """Some fields of a reply's bars, as text; null if it failed or has no usable ``data`` array."""
-    return F.when(succeeded(), objects_at(F.col("body"), "data", text_fields(api_names)))
+    body = with_digits_kept(F.col("body"), {"stock_id"}.intersection(api_names))
+    return F.when(succeeded(), objects_at(body, "data", text_fields(api_names)))
 
 
 def bar_count() -> Column:

@@ -14,7 +14,11 @@ from marketlake.operators.csv_lines import (
     ragged_lines,
     whole_lines,
 )
-from marketlake.operators.downloads import check_downloads, copies_per_address
+from marketlake.operators.downloads import (
+    check_downloads,
+    copies_per_address,
+    identified_by_content,
+)
 from marketlake.operators.inference import as_field, discover_columns, typed_table
 from marketlake.operators.joins import lookup
 from marketlake.operators.keyed import insert_missing
@@ -27,16 +31,21 @@ from marketlake.sinks.warehouse import Warehouse
 from marketlake.sources.file_host import FileHost
 
 
-def download_newest(addresses: DataFrame, host: FileHost, aside: SideOutputs) -> DataFrame:
-    """The lines, with their ``url``, of each address's newest complete download.
+def download_newest(
+    addresses: DataFrame, host: FileHost, aside: SideOutputs, by_content: bool = False
+) -> DataFrame:
+    """The lines of each address's newest complete download. Unusable downloads are set aside.
 
-    Unusable downloads are set aside.
+    Every download has a new ``file_id``. With ``by_content``, that follows from the address and
+    the lines instead, as a ledger of loaded files needs it.
     """
     attempts, lines = host.download(addresses)
     checked = aside.write("downloads", check_downloads(attempts, lines))
     aside.write("failed_downloads", checked.where(F.isnotnull("problem")))
     newest = copies_per_address(checked).select("file_id", "url")
-    return lookup(lines, newest, ["file_id"], "inner")
+    if by_content:
+        return identified_by_content(lookup(lines, newest, ["file_id"], "inner"))
+    return lookup(lines, newest.drop("url"), ["file_id"], "left_semi")
 
 
 def replace_prices(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.csv_lines import decode_price_lines, ragged_lines, whole_lines
-from marketlake.operators.downloads import identified_by_content
 from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR, CSV_LINE, LONG, struct
 from marketlake.session import cached
@@ -32,11 +31,9 @@ class IncrementalPriceLoad:
     def run(self, lines: DataFrame) -> int:
         """Load the files of ``lines`` that are still open. Returns the number of loads made.
 
-        Every download has a new id, so lines that name their ``url`` are known by their content.
+        A file must keep its id from run to run, so download with ``by_content``.
         """
         self.table.create_if_absent()
-        if "url" in lines.columns:
-            lines = identified_by_content(lines)
         offered = lines.select("file_id").distinct()
         due = sorted(self._numbers(_PLANNED) - self._numbers(_LOADED))
         if due and not self._files(due).join(offered, "file_id", "left_anti").isEmpty():

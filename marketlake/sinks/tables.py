@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from marketlake.operators import keyed
-from marketlake.operators.shaping import estimated_bytes
+from marketlake.operators.shaping import estimated_bytes, is_small
 from marketlake.schemas import LONG, struct
 from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
@@ -16,6 +16,7 @@ from marketlake.storage import NO_SIDE_FILES, Folder, Location, quick_listing, w
 
 SMALL_FILE_BYTES = 32 * 2**20
 _SMALL_FILES_TOLERATED = 16
+_FEW_PARTITIONS = 32
 
 _DECLARATION = "_DECLARATION"
 _STAGING = "_staging"
@@ -308,10 +309,16 @@ class KeyedTable(PartitionedTable):
         return set(updated)
 
     def rows_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows, with hidden columns, of the partitions that ``batch`` falls in."""
+        """The stored rows, with hidden columns, of the partitions that ``batch`` falls in.
+
+        A small table is given whole, which is cheaper than finding out.
+        """
         self.recover()
+        if len(stored := self.partitions()) <= _FEW_PARTITIONS:
+            if is_small(whole := self.read_partitions(stored, with_hidden=True)):
+                return whole
         touched = {value for (value,) in batch.select(self._partition()).distinct().collect()}
-        return self.read_partitions(touched & self.partitions(), with_hidden=True)
+        return self.read_partitions(touched & stored, with_hidden=True)
 
     def _changes(self, batch: DataFrame, combine: Combine) -> DataFrame:
         """The combined rows that differ from what is stored, and whether their key is ``known``."""

@@ -11,6 +11,7 @@ from marketlake.functions.text import build_url
 from marketlake.operators.joins import Lookup, balanced_join
 from marketlake.operators.keyed import latest
 from marketlake.operators.replies import succeeded
+from marketlake.operators.shaping import is_small
 from marketlake.sources.http import HttpClient
 
 # The query parameters of a call, which are columns of a request.
@@ -25,8 +26,11 @@ def request_url(endpoint: str) -> Column:
 class PriceApi(Protocol):
     """Turns a table of distinct requests into a table of replies."""
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Each request once, with the ``REPLY_COLUMNS`` added. No reply means no status."""
+    def answer(self, requests: DataFrame, one_of_many: bool = False) -> DataFrame:
+        """Each request once, with the ``REPLY_COLUMNS`` added. No reply means no status.
+
+        ``one_of_many`` tells that the requests are just one batch, as of a stream.
+        """
 
     def keep_calling(self, requests: DataFrame) -> DataFrame:
         """Call each request until it succeeds, at most ``tries`` times from ``next_attempt`` on.
@@ -48,7 +52,7 @@ class LivePriceApi:
     endpoint: str
     client: HttpClient = HttpClient()
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, one_of_many: bool = False) -> DataFrame:
         return self._call(requests).select(*requests.columns, *REPLY_COLUMNS)
 
     def keep_calling(self, requests: DataFrame) -> DataFrame:
@@ -75,13 +79,13 @@ class RecordedPriceApi:
     responses: DataFrame
     first_call: bool = False
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, one_of_many: bool = False) -> DataFrame:
         order = [-F.col("response_id")] if self.first_call else [succeeded(), "response_id"]
         responses = self.responses.select("request_id", *REPLY_COLUMNS)
-        # Few requests, such as one batch of a stream, pick their bodies out before any shuffle.
-        asked = Lookup(requests.select("request_id"), ["request_id"])
-        if asked.is_broadcast:
-            responses = asked.join(responses, "left_semi")
+        if one_of_many or not is_small(responses):
+            # Requests that can be broadcast pick their bodies out before any shuffle.
+            asked = Lookup(requests.select("request_id"), ["request_id"])
+            responses = asked.join(responses, "left_semi") if asked.is_broadcast else responses
         # Bodies compress so well that Spark would take them for small enough to broadcast.
         replies = latest(responses, ["request_id"], order).hint("merge")
         return requests.join(replies, "request_id", "left")

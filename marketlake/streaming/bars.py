@@ -57,7 +57,7 @@ class AppendBars(StreamJob):
 
     def start(self, requests: DataFrame, api: PriceApi) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            replies = api.answer(distinct_requests(batch))
+            replies = api.answer(distinct_requests(batch), one_of_many=True)
             with cached(decode_replies(replies, "request_id", "data_id", "http_status")) as decoded:
                 deliveries = balanced_join(
                     batch.select("request_id"), bars_of(decoded), ["request_id"]

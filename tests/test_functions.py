@@ -15,6 +15,7 @@ from marketlake.functions.clock import moment_literal, slot_start
 from marketlake.functions.csv import split_line
 from marketlake.functions.json import ALL_FIELDS, objects_at, parse_document, string_field
 from marketlake.functions.text import build_url, encode_parameter, folder_name
+from marketlake.operators.json_bars import parse_bar, parse_bars
 from tests.helpers import day, table
 from tests.odd_tables import SYMBOLS
 
@@ -88,11 +89,17 @@ def test_elements_that_are_not_objects_keep_their_place_without_fields(spark):
 
 
 def test_a_number_in_a_text_field_keeps_its_digits(spark):
-    numbers = ["12345678.5", "12.50", "1e5", "-0", "50"]
-    expected = {f'{{"a" : {number} }}': number for number in numbers}
-    expected |= {'{"a": 01.5}': None, '{"a": "\\"a\\":1.50,"}': '"a":1.50,'}
-    found = apply(spark, lambda text: parse_document(text, "struct<a:string>")["a"], expected)
-    assert found == expected
+    numbers = ["12345678.5", "12.50", "1e5", "1e999", "-0", "50"]
+    expected = {f'{{"stock_id" : {number} }}': number for number in numbers}
+    inner = '"stock_id":1.50,'
+    expected |= {'{"stock_id": 01.5}': None, json.dumps({"stock_id": inner, "open": "x"}): inner}
+
+    def symbols(template, decode):
+        texts = table(spark, "bar string, text string", *((b, template % b) for b in expected))
+        return dict(texts.select("bar", decode("text")["stock_id"]).collect())
+
+    assert symbols("%s", parse_bar) == expected
+    assert symbols('{"data": [%s]}', lambda column: parse_bars(column)[0]) == expected
 
 
 def test_only_a_string_is_a_string_field(spark):

@@ -211,7 +211,8 @@ def test_a_file_is_loaded_again_only_if_its_content_has_changed(spark, tmp_path,
     host = LiveFileHost(HttpClient(lanes=1, opener=FakeWeb(tmp_path, {url: copies}).opener))
     load = IncrementalPriceLoad(spark, tmp_path / "prices", tmp_path / "ledger")
     addresses = table(spark, "url string", (url,))
-    assert [load.run(bulk.download_newest(addresses, host, aside)) for _ in copies] == [1, 0, 1]
+    downloads = (bulk.download_newest(addresses, host, aside, by_content=True) for _ in copies)
+    assert list(map(load.run, downloads)) == [1, 0, 1]
     assert values(load.table.read(), "close_price") == [1.0, 2.0]
 
 

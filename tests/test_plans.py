@@ -81,8 +81,8 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
 def test_a_stream_batch_shuffles_only_its_own_bodies(spark, odd_dir, tmp_path, monkeypatch):
     answer, plans = RecordedPriceApi.answer, []
 
-    def answer_and_note(api, requests):
-        replies = answer(api, requests)
+    def answer_and_note(api, requests, **options):
+        replies = answer(api, requests, **options)
         plans.append(plan_of(replies).split("\n\n")[0])
         return replies
 
