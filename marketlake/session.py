@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SESSION_SETTINGS = {
     "spark.app.name": "marketlake",
     "spark.ui.enabled": "false",
+    # Spark describes the plan for that page after every stage, even when the page is off.
+    "spark.sql.ui.explainMode": "simple",
     # Loads and micro-batches repeat the same few hundred plans, so their code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

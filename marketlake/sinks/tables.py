@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from marketlake.operators import keyed
-from marketlake.operators.shaping import estimated_bytes, is_small
+from marketlake.operators.shaping import broadcast_threshold, estimated_bytes
 from marketlake.schemas import LONG, struct
 from marketlake.session import cached
 from marketlake.sinks.partitioning import Partitioning
@@ -283,30 +283,32 @@ class KeyedTable(PartitionedTable):
         super().__init__(spark, location, schema, *layout, hidden=hidden)
         self.key = list(key)
 
-    def upsert(self, batch: DataFrame) -> set[str]:
-        """Insert new keys and overwrite matching ones whole. ``batch`` has one row per key."""
-        return self.merge(self._conformed(batch), lambda stored, new, key: new)
+    def upsert(self, batch: DataFrame, version: str | None = None) -> set[str]:
+        """Insert new keys and overwrite matching ones whole, and return the partitions written.
 
-    def merge(self, batch: DataFrame, combine: Combine) -> set[str]:
-        """Store what ``combine`` makes of the batch's keys, and return the partitions written.
-
-        Rows that equal the stored ones are dropped first. If only new keys remain, they are added
-        without rewriting anything, until that has left many small files to merge.
+        ``batch`` has one row per key. If a ``version`` column is named, a row is overwritten only
+        by a higher version, so batches may come in any order. A stored null counts as the lowest.
         """
         self.recover()
+        batch = self._conformed(batch)
+        if not (stored := self.partitions()):
+            return self._load(batch)
+        if (whole := self._whole_if_small(stored)) is not None:
+            return self._store(self._changes(batch, whole, version))
+        with cached(batch):
+            matching = self._matching(self._touched(batch, stored), batch)
+            return self._store(self._changes(batch, matching, version))
+
+    def merge(self, batch: DataFrame, combine: Combine) -> set[str]:
+        """Store what ``combine`` makes of the batch's keys, and return the partitions written."""
+        self.recover()
         if not self.partitions():
             nothing = self.read_partitions([], with_hidden=True)
-            self._write(combine(nothing.limit(0), batch, self.key), self.folder)
-            return self.partitions()
-        with cached(batch), cached(self._changes(batch, combine)) as changes:
-            updated = dict(changes.groupBy(self._partition()).agg(F.bool_or("known")).collect())
-            rows = changes.drop("known")
-            stored = self.read_partitions(self.partitions() & set(updated), with_hidden=True)
-            if any(updated.values()) or _is_scattered(stored, len(updated)):
-                self.rewrite_partitions(keyed.upsert(stored, rows, self.key))
-            elif updated:
-                self._write(rows, self.folder)
-        return set(updated)
+            return self._load(combine(nothing.limit(0), batch, self.key))
+        with cached(batch):
+            matching = self._matching(self.rows_near(batch), batch)
+            proposed = self._conformed(combine(matching, batch, self.key))
+            return self._store(self._changes(proposed, matching))
 
     def rows_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows, with hidden columns, of the partitions that ``batch`` falls in.
@@ -314,20 +316,50 @@ class KeyedTable(PartitionedTable):
         A small table is given whole, which is cheaper than finding out.
         """
         self.recover()
-        if len(stored := self.partitions()) <= _FEW_PARTITIONS:
-            if is_small(whole := self.read_partitions(stored, with_hidden=True)):
-                return whole
+        whole = self._whole_if_small(stored := self.partitions())
+        return self._touched(batch, stored) if whole is None else whole
+
+    def _whole_if_small(self, stored: set[str]) -> DataFrame | None:
+        if len(stored) > _FEW_PARTITIONS:
+            return None
+        whole = self.read_partitions(stored, with_hidden=True)
+        return whole if estimated_bytes(whole) <= broadcast_threshold(self.spark) else None
+
+    def _touched(self, batch: DataFrame, stored: set[str]) -> DataFrame:
         touched = {value for (value,) in batch.select(self._partition()).distinct().collect()}
         return self.read_partitions(touched & stored, with_hidden=True)
 
-    def _changes(self, batch: DataFrame, combine: Combine) -> DataFrame:
-        """The combined rows that differ from what is stored, and whether their key is ``known``."""
-        matching = self.rows_near(batch).join(batch.select(*self.key), self.key, "left_semi")
-        proposed = self._conformed(combine(matching, batch, self.key))
-        row = F.struct(*self.shown)
-        compared = proposed.join(matching.select(*self.key, row.alias("before")), self.key, "left")
-        changed = compared.where(~row.eqNullSafe(F.col("before")))
-        return changed.select(*self.schema.names, F.isnotnull("before").alias("known"))
+    def _matching(self, rows: DataFrame, batch: DataFrame) -> DataFrame:
+        return rows.join(batch.select(*self.key), self.key, "left_semi")
+
+    def _changes(
+        self, proposed: DataFrame, stored: DataFrame, version: str | None = None
+    ) -> DataFrame:
+        """The proposed rows that would change what is stored, and whether their key is ``known``.
+
+        With a ``version``, only that column and the key are read of the stored rows.
+        """
+        state = F.struct(version) if version else F.struct(*self.shown)
+        before = F.col("before")
+        compared = proposed.join(stored.select(*self.key, state.alias("before")), self.key, "left")
+        changed = compared.where(before.isNull() | (state > before if version else state != before))
+        return changed.select(*self.schema.names, before.isNotNull().alias("known"))
+
+    def _load(self, rows: DataFrame) -> set[str]:
+        self._write(rows, self.folder)
+        return self.partitions()
+
+    def _store(self, changes: DataFrame) -> set[str]:
+        """New keys alone are added without a rewrite, until that has left many small files."""
+        with cached(changes):
+            updated = dict(changes.groupBy(self._partition()).agg(F.bool_or("known")).collect())
+            rows = changes.drop("known")
+            stored = self.read_partitions(self.partitions() & set(updated), with_hidden=True)
+            if any(updated.values()) or _is_scattered(stored, len(updated)):
+                self.rewrite_partitions(keyed.upsert(stored, rows, self.key))
+            elif updated:
+                self._write(rows, self.folder)
+        return set(updated)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(require_values(rows, self.key))

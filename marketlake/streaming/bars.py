@@ -85,9 +85,6 @@ class UpsertBars(StreamJob):
         self.rejected_responses = SideTable(self.spark, self.path("rejected_responses"), rejection)
 
     def start(self, responses: DataFrame) -> StreamingQuery:
-        def newest(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-            return latest(stored.unionByName(new), key, ["response_id"])
-
         def store(batch: DataFrame, batch_id: int) -> None:
             with cached(
                 decode_replies(spread(batch, "response_id"), "response_id", validate=True)
@@ -95,7 +92,7 @@ class UpsertBars(StreamJob):
                 concurrently(
                     self.spark,
                     lambda: self.rejected_responses.write_batch(rejections_of(decoded), batch_id),
-                    lambda: self.table.merge(last_bars(decoded), newest),
+                    lambda: self.table.upsert(last_bars(decoded), version="response_id"),
                 )
 
         return self._start(responses.where(succeeded()), store)

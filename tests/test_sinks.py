@@ -97,6 +97,22 @@ def test_one_symbols_history_rewrites_one_bucket_and_new_keys_nothing(spark, tmp
     assert before < data_files(tmp_path) and keyed.read().count() == 61
 
 
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_only_a_higher_version_overwrites_a_row(spark, tmp_path, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("nothing_is_small")
+    keyed = tables.keyed_bars(spark, tmp_path, buckets=1, response_id=LONG)
+
+    def bars(close, **versions):
+        return [(*bar(name, "2025-06-02", close), number) for name, number in versions.items()]
+
+    keyed.upsert(table(spark, keyed.schema, *bars(1.0, A=None, B=4, C=5, D=6)))
+    batch = table(spark, keyed.schema, *bars(None, A=5, B=5, C=5, D=5, E=5))
+    keyed.upsert(batch, version="response_id")
+    assert set(rows(keyed.read())) == {*bars(None, A=5, B=5, E=5), *bars(1.0, C=5, D=6)}
+    assert keyed.upsert(batch, version="response_id") == set()
+
+
 def test_many_small_inserts_are_merged_in_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("marketlake.sinks.tables._SMALL_FILES_TOLERATED", 2)
     keyed, files = tables.keyed_bars(spark, tmp_path, buckets=1), []
