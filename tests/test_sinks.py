@@ -187,7 +187,8 @@ def test_null_keys_that_were_filtered_out_fail_nothing(spark, tmp_path):
 
 def test_a_table_with_other_columns_or_another_layout_is_refused(spark, tmp_path):
     tables.keyed_bars(spark, tmp_path, buckets=2).upsert(table(spark, BAR, MAY))
-    other_layout = tables.keyed_bars(spark, tmp_path)
+    assert tables.keyed_bars(spark, tmp_path).upsert(table(spark, BAR, MAY)) == set()
+    other_layout = tables.keyed_bars(spark, tmp_path, buckets=4)
     other_columns = tables.keyed_prices(spark, tmp_path, buckets=2)
     for mistaken in (other_layout, other_columns):
         with pytest.raises(ValueError, match="is declared as"):
