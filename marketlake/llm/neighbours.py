@@ -68,11 +68,21 @@ class PostingIndex:
 
         The result has ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product
         of the original vectors in double precision. Ties go to the smaller id, and an empty table
-        gives no rows.
+        gives no rows. A query whose lists hold fewer than ``k`` other vectors reads more lists,
+        until it has enough or has read them all.
         """
         probes = _into_cells(queries, partial(_probed_lists, self.graph, probing))
         search = TiledSearch(_inner_products, "double", k, BLOCK_ROWS)
-        return search.within_cells(probes, self.postings, queries.count())
+        found = search.within_cells(probes, self.postings, queries.count())
+        if probing.beam >= len(self.graph.centroids) and probing.ratio == math.inf:
+            return found
+        found = materialize(found, "neighbours")
+        served = found.where(F.col("rank") == k).select("query_id")
+        starved = queries.join(served.toDF("id"), "id", "left_anti")
+        if starved.isEmpty():
+            return found
+        wider = self.search(materialize(starved, "starved"), k, Probing(4 * probing.beam, math.inf))
+        return found.join(served, "query_id", "left_semi").unionByName(wider)
 
     def tune(self, queries: DataFrame, k: int, recall: float, trials: int = 256) -> Probing:
         """The narrowest probing that reaches ``recall`` on a sample of ``trials`` queries at most.

@@ -88,6 +88,19 @@ def test_posting_lists_reach_the_recall_on_vectors_of_any_length(spark, monkeypa
     assert indexed == 3_000 < postings
 
 
+def test_a_query_whose_lists_are_too_short_reads_more_of_them(spark):
+    matrix = np.random.default_rng(0).normal(size=(300, 6))
+    matrix[200:] = matrix[0]
+    rows = list(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    vectors = neighbours.searchable_vectors(frame(spark, EMBEDDINGS, rows))
+    index = neighbours.build_index(vectors, neighbours.IndexSettings(list_size=8, replicas=1))
+
+    found = index.search(vectors.where("id % 20 = 0"), 40, neighbours.Probing(beam=2, ratio=1))
+
+    places = [(query, rank) for query in range(0, 300, 20) for rank in range(1, 41)]
+    assert tuples(found.select("query_id", "rank")) == places
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [
