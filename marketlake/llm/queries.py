@@ -21,6 +21,7 @@ from marketlake.llm.recipe import read_table
 from marketlake.llm.sampling import in_fold
 from marketlake.llm.tokens import read_vocabulary
 from marketlake.llm.urls import path_of
+from marketlake.operators.joins import balanced_join
 from marketlake.operators.shaping import spread
 from marketlake.storage import Location, materialize, new_workspace
 
@@ -109,13 +110,14 @@ def url_verdicts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every page's verdict, by the rules or else by its host's reputation.
 
     The first number that begins a path segment names the document that the page shows. A page is
-    bad if that document is labelled as toxic or of low quality.
+    bad if any label calls that document toxic or of low quality, and counts once however many do.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(path_of("url"), r"/(\d+)", 1).try_cast("long")
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
-    outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    verdicts = labels.agg(F.bool_or(bad).alias("bad"))
+    outcomes = balanced_join(pages.withColumn("doc_id", shown), verdicts, ["doc_id"])
     judged = reputation.judge_urls(pages, reputation.fit_reputation(outcomes), recipe.URL_RULES)
     return judged.drop("url")
 

@@ -6,6 +6,7 @@ from marketlake.llm import neighbours, queries, statements
 from marketlake.llm.__main__ import main
 from marketlake.llm.recipe import read_table
 from tests.compare import assert_same_table
+from tests.llm.corpus import frame, store
 
 
 @pytest.mark.parametrize(
@@ -26,6 +27,18 @@ def test_query_equals_its_statement(spark, data_root, query, statement):
     assert_same_table(query(spark, folder).select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_repeated_label_counts_once_against_a_host(spark, tmp_path, nothing_is_small):
+    urls = [(n, f"http://a.example/{n}") for n in (1, 2)]
+    marks = [(1, 1, 1)] * 50 + [(1, 1, 0), (2, 1, 0), (None, 0, 1)]
+    folder = store(
+        tmp_path,
+        pages=frame(spark, "page_id long, url string", urls),
+        labels=frame(spark, "doc_id long, quality int, toxic int", marks),
+    )
+    judged = queries.url_verdicts(spark, folder).select("verdict", "bad_rate").collect()
+    assert judged == [("allow", pytest.approx(0.5))] * 2
+
+
 def test_held_out_toxic_documents_are_caught(spark, data_root):
     labels = read_table(spark, data_root / "sf0.1", "labels")
     held_out = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out")
