@@ -65,23 +65,23 @@ def mix(documents: DataFrame, mixture: Mixture, budget: int | None = None) -> Da
     selected. Every row is a document, also with a null or repeated id. Columns that have one of
     the three new names are replaced, and an empty table gives no rows.
     """
-    path = F.array(*(F.col(level).cast("string") for level in mixture.levels))
-    rows = documents.drop(*_ADDED).select(
-        F.struct("*").alias("row"), path.alias("path"), F.col("n_tokens").cast("long").alias("size")
-    )
-    rows = materialize(rows, "mixing").where(F.col("size") > 0)
-    leaves = materialize(rows.groupBy("path").agg(F.sum("size").alias("tokens")), "leaves")
-    if budget is None:
-        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
-    funded = leaf_budgets(leaves, mixture, budget).where(F.col("budget") > 0).join(leaves, "path")
-    epochs = F.sequence(F.lit(0), quotient(F.col("budget") - 1, F.col("tokens")).cast("int"))
-    uses = lookup(rows, materialize(funded, "budgets"), ["path"], "inner")
-    uses = uses.withColumn("epoch", F.explode(epochs)).withColumn("lap", F.struct("path", "epoch"))
-    lot = F.xxhash64(F.lit(mixture.seed), "epoch", "row.doc_id", "size")
-    start = F.col("epoch") * F.col("tokens") + F.col("before")
-    taken = F.least("size", F.col("budget") - start)
-    ordered = total_before(uses, "lap", lot, F.col("size"), "before").where(taken > 0)
-    return ordered.select("row.*", "epoch", start.alias("token_start"), taken.alias("tokens_taken"))
+    uses = _possible_uses(documents.drop(*_ADDED), mixture, budget)
+    return _within_budget(uses).select("row.*", *_ADDED)
+
+
+def mix_whole_documents(
+    documents: DataFrame, mixture: Mixture, budget: int | None = None
+) -> DataFrame:
+    """The rows that ``mix`` selects, unchanged and as often as it uses them.
+
+    Only sizes are put in order, to find where each leaf's prefix ends. The rows before that end
+    are then picked where they lie, so wide columns such as the text don't have to be shuffled.
+    """
+    uses = _possible_uses(documents, mixture, budget)
+    place = F.struct("epoch", "lot", "serial")
+    ends = _within_budget(uses.drop("row")).groupBy("path").agg(F.max(place).alias("end"))
+    bounded = lookup(uses, materialize(ends, "ends"), ["path"], "inner")
+    return bounded.where(place <= F.col("end")).select("row.*")
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture, budget: int) -> DataFrame:
@@ -103,6 +103,38 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture, budget: int) -> DataFrame:
     return funded
 
 
+def _possible_uses(documents: DataFrame, mixture: Mixture, budget: int | None) -> DataFrame:
+    """Each ``row`` once for every ``epoch`` that its leaf begins, with the ``lot`` it draws there.
+
+    ``serial`` tells rows with the same lot apart. It is stored, so every reader sees the same.
+    """
+    rows = documents.select(
+        F.struct("*").alias("row"),
+        "doc_id",
+        F.array(*(F.col(level).cast("string") for level in mixture.levels)).alias("path"),
+        F.col("n_tokens").cast("long").alias("size"),
+    )
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    rows = materialize(numbered, "mixing").where(F.col("size") > 0)
+    leaves = materialize(rows.groupBy("path").agg(F.sum("size").alias("tokens")), "leaves")
+    if budget is None:
+        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
+    funded = leaf_budgets(leaves, mixture, budget).where(F.col("budget") > 0).join(leaves, "path")
+    epochs = F.sequence(F.lit(0), quotient(F.col("budget") - 1, F.col("tokens")).cast("int"))
+    uses = lookup(rows, materialize(funded, "budgets"), ["path"], "inner")
+    lot = F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id", "size")
+    return uses.withColumn("epoch", F.explode(epochs)).withColumn("lot", lot)
+
+
+def _within_budget(uses: DataFrame) -> DataFrame:
+    """The uses that begin before their leaf's budget is spent, with their place in its stream."""
+    laps = uses.withColumn("lap", F.struct("path", "epoch"))
+    ordered = total_before(laps, "lap", F.col("lot"), F.col("size"), "before", ties=["serial"])
+    start = F.col("epoch") * F.col("tokens") + F.col("before")
+    taken = F.least("size", F.col("budget") - start)
+    return ordered.withColumns({"token_start": start, "tokens_taken": taken}).where(taken > 0)
+
+
 def _pour(nodes: DataFrame) -> DataFrame:
     """Share each parent's ``pot`` among its children by ``weight``, up to their ``supply``.
 

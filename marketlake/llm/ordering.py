@@ -1,18 +1,22 @@
 """Running totals over groups of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LEAST_SHARD_BITS = 8
 
 
-def total_before(rows: DataFrame, group: str, lot: Column, weight: Column, name: str) -> DataFrame:
+def total_before(
+    rows: DataFrame, group: str, lot: Column, weight: Column, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``: the summed ``weight`` of the group's rows that have drawn a lower ``lot``.
 
-    ``lot`` is a 64-bit hash; rows with the same one follow each other. Its top bits cut each group
-    into more shards than there are shuffle partitions. Only the shards' totals meet in one place,
-    so a group that holds most of the rows is still spread over the cluster. The result doesn't
-    depend on the number of shards. ``rows`` are read twice.
+    ``lot`` is a 64-bit hash; rows with the same one follow each other, in the order of ``ties``.
+    Its top bits cut each group into more shards than there are shuffle partitions. Only the shards'
+    totals meet in one place, so a group that holds most of the rows is still spread over the
+    cluster. The result doesn't depend on the number of shards. ``rows`` are read twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.shiftright(lot, 64 - max(partitions.bit_length(), _LEAST_SHARD_BITS))
@@ -20,10 +24,10 @@ def total_before(rows: DataFrame, group: str, lot: Column, weight: Column, name:
     totals = sharded.groupBy(group, "shard").agg(F.sum(weight).alias("total"))
     earlier_shards = _sum_before(F.col("total"), [group], "shard")
     starts = totals.select(group, "shard", earlier_shards.alias("shard_start"))
-    before = F.col("shard_start") + _sum_before(weight, [group, "shard"], "lot")
+    before = F.col("shard_start") + _sum_before(weight, [group, "shard"], "lot", *ties)
     return sharded.join(starts, [group, "shard"]).select(*rows.columns, before.alias(name))
 
 
-def _sum_before(value: Column, within: list[str], order: str) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(value: Column, within: list[str], *order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))

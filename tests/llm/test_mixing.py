@@ -5,7 +5,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.mixing import ANY, Mixture, leaf_budgets, mix
+from marketlake.llm.mixing import ANY, Mixture, leaf_budgets, mix, mix_whole_documents
+from tests.helpers import plan_of
 from tests.llm.corpus import frame, tuples
 
 SIZED = "doc_id long, domain string, lang string, n_tokens long"
@@ -60,8 +61,22 @@ def test_each_leaf_takes_a_gapless_prefix_of_its_epochs(spark):
     assert tuples(mix(documents.repartition(3), mixture, 7_500)) == tuples(mixed)
 
 
-def test_no_documents_give_no_mixture(spark):
-    assert mix(frame(spark, SIZED, []), Mixture(("domain", "lang"))).isEmpty()
+def test_whole_documents_are_those_of_the_prefix_and_are_not_shuffled(spark):
+    rows = [(n, "web", "en", 1 + n % 50) for n in range(300)] + [(300, "web", "en", None)]
+    rows += [(None, None, None, 100)] * 20
+    documents = frame(spark, SIZED, rows).withColumns({"serial": F.lit("a"), "end": F.lit("b")})
+    mixture = Mixture(("domain", "lang"), max_epochs=2)
+
+    whole = mix_whole_documents(documents, mixture, 5_100)
+
+    assert ") Exchange" not in plan_of(whole)
+    assert tuples(whole) == tuples(mix(documents, mixture, 5_100).select(*documents.columns))
+    assert whole.where("doc_id IS NULL").count() == 26
+
+
+@pytest.mark.parametrize("select", [mix, mix_whole_documents])
+def test_no_documents_give_no_mixture(spark, select):
+    assert select(frame(spark, SIZED, []), Mixture(("domain", "lang"))).isEmpty()
 
 
 def test_negative_weights_are_refused():
