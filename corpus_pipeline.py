@@ -56,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat whole documents to reach the target weights. Null is a name of its own."""
     sized = recipe.for_mixing(docs, F.struct("*").alias("document"))
-    return mixing.mix(sized, recipe.MIXTURE).select("document.*")
+    return mixing.mix_whole_documents(sized, recipe.MIXTURE).select("document.*")
 
 
 @_stage
