@@ -176,6 +176,8 @@ def _fetched(
     """Fetch and decode each request once for the whole block, and set the failures aside."""
     replies = api.answer(distinct_requests(requests))
     with cached(decode_replies(replies, *_REPLY_DETAILS, validate=validate)) as decoded:
+        # Writers that start side by side on an empty cache would each parse the bodies.
+        decoded.count()
         with aside.writing("failed_requests", failures_of(decoded)):
             yield decoded
 

@@ -91,6 +91,35 @@ def test_one_invalid_bar_keeps_its_whole_response_out_of_an_upsert(spark, tmp_pa
     assert rows(aside.read("failed_requests")) == []
 
 
+def test_replies_are_decoded_before_their_writers_start(spark, tmp_path, aside, fetch, monkeypatch):
+    writing, found_decoded = aside.writing, {}
+
+    def note_and_write(name, frame):
+        source = frame._jdf.queryExecution().withCachedData().collectLeaves().head()
+        found_decoded[name] = source.cacheBuilder().isCachedColumnBuffersLoaded()
+        return writing(name, frame)
+
+    monkeypatch.setattr(aside, "writing", note_and_write)
+    ingest.upsert_bars(*fetch, tables.keyed_bars(spark, tmp_path / "bars"), aside)
+    assert found_decoded == {"failed_requests": True, "rejected_responses": True}
+
+
+def test_an_upsert_takes_no_requests_repeated_ones_and_nulls(spark, tmp_path, aside):
+    # Made-up replies: a null price, a null symbol, no bars and no body.
+    bodies = [api_body(api_bar(close=None)), api_body(api_bar(stock_id=None)), api_body(), None]
+    api = recorded(spark, *[response(n, n, 200, body) for n, body in enumerate(bodies)] * 2)
+    keyed, stored = tables.keyed_bars(spark, tmp_path / "bars"), bar("0050", "2025-06-02")
+    keyed.upsert(table(spark, BAR, stored))
+    ingest.upsert_bars(table(spark, REQUEST), api, keyed, aside)
+    assert rows(keyed.read()) == [stored] and rows(aside.read("failed_requests")) == []
+
+    twice = table(spark, REQUEST, *[request(n, None) for n in range(4)] * 2)
+    ingest.upsert_bars(twice, api, keyed, aside)
+    assert rows(keyed.read()) == [bar("0050", "2025-06-02", None)]
+    assert values(aside.read("rejected_responses"), "reason") == ["bar 0, stock_id: missing"]
+    assert rows(aside.read("failed_requests"), "request_id", "failure") == [(3, "bad_body")]
+
+
 def test_waiting_markets_are_served_by_a_later_run(spark, tmp_path, aside):
     markets = ["twse", "tpex", "TWSE", None]
     requests = table(
