@@ -308,7 +308,9 @@ class KeyedTable(PartitionedTable):
         with cached(batch):
             matching = self._matching(self.rows_near(batch), batch)
             proposed = self._conformed(combine(matching, batch, self.key))
-            return self._store(self._changes(proposed, matching))
+            # Rows that were picked for having a new key have no stored row to be compared with.
+            overwritten = matching.limit(0) if combine is keyed.insert_missing else matching
+            return self._store(self._changes(proposed, overwritten))
 
     def rows_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows, with hidden columns, of the partitions that ``batch`` falls in.

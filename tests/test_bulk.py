@@ -5,6 +5,7 @@ import datetime
 import gzip
 import os
 import random
+import re
 
 import pytest
 
@@ -20,7 +21,7 @@ from marketlake.sinks.warehouse import Warehouse
 from marketlake.sources.file_host import RecordedFileHost
 from marketlake.sources.files import read_csv_files
 from marketlake.storage import Folder
-from tests.helpers import NOON, bar, data_files, day, rows, stopping, table, values
+from tests.helpers import NOON, bar, data_files, day, plan_of, rows, stopping, table, values
 from tests.odd_tables import PRICE_HEADER, catalog_body, numbered_lines
 
 MAY, JUNE = bar("0050", "2025-05-30"), bar("0050", "2025-06-02")
@@ -98,6 +99,36 @@ def test_a_backfill_overwrites_nothing_and_a_second_one_writes_nothing(spark, tm
     assert values(aside.read("unusable_lines"), "line_no") == [4]
 
 
+def test_a_backfill_reads_the_stored_keys_once_and_no_stored_value(
+    spark, tmp_path, aside, nothing_is_small, monkeypatch
+):
+    keyed = tables.keyed_bars(spark, tmp_path / "bars")
+    keyed.upsert(table(spark, BAR, JUNE))
+    store, scans = keyed._store, []
+
+    def note_and_store(changes):
+        scans.extend(re.findall(r"ReadSchema: (\S*stock_id\S*)", plan_of(changes)))
+        return store(changes)
+
+    monkeypatch.setattr(keyed, "_store", note_and_store)
+    bulk.backfill_bars(price_files(spark, [line(MAY), line(JUNE)]), keyed, aside)
+    assert scans == ["struct<trade_date:date,stock_id:string>"]
+    assert rows(keyed.read()) == [MAY, JUNE]
+
+
+def test_a_backfill_takes_empty_files_null_keys_and_repeated_lines(spark, tmp_path, aside):
+    keyed, stored = tables.keyed_bars(spark, tmp_path / "bars"), bar("0050", "2025-06-02", None)
+    keyed.upsert(table(spark, BAR, stored))
+    bulk.backfill_bars(price_files(spark, []), keyed, aside)
+    assert rows(keyed.read()) == [stored]
+
+    offered = [bar(None, "2025-05-30"), bar("0050", None), bar("0050", "2025-05-30", 1.0), JUNE]
+    files = price_files(spark, [*map(line, offered), ""], [line(MAY)] * 2)
+    bulk.backfill_bars(files, keyed, aside)
+    assert rows(keyed.read()) == [MAY, stored]
+    assert values(aside.read("unusable_lines"), "line_no") == [2, 3]
+
+
 @pytest.mark.parametrize(
     "stop",
     [
