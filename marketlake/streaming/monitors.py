Keep only failed attempts in the state of stream_dead_letters

Symptom: stream_dead_letters sent every call through Python, a shuffle and a state store to count its attempt, although a request with a success is never listed.
Evidence: On 0.02 GB, 145,690 calls were shuffled to be deduplicated, of which 34,175 had failed, and 24,552 rows went to the table's merge for a result of 4,983.
Fix: Leave successful calls out before attempts are deduplicated. They still reach the request's state and take it off the list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 615 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 975 -> 780 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.47 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 104 -> 103 MB; with hot keys, at 1 GB of input CPU 656 -> 645 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -159,6 +159,8 @@ class DeadLetters(StreamJob):
     Requests and responses meet in the stream's state, in whichever order they come, and a batch
     touches only its own requests. An attempt that was redone counts once. A success that comes
     afterwards takes a request off the list: its row stays, with ``listed`` false.
+
+    A listed request has had nothing but failures, so only failed attempts are kept and counted.
     """
 
     def _declare_tables(self) -> None:
@@ -177,7 +179,8 @@ class DeadLetters(StreamJob):
     def start(self, requests: DataFrame, responses: DataFrame) -> StreamingQuery:
         details = ("data_id", "sent_at", "on_failure")
         attempt = F.concat_ws("/", "request_id", "attempt").alias("attempt")
-        attempts = drop_redeliveries(responses.select("request_id", attempt), "attempt")
+        failures = responses.where(~succeeded())
+        attempts = drop_redeliveries(failures.select("request_id", attempt), "attempt")
         events = (
             responses.select("request_id", "response_id", "http_status", "fetched_at")
             .unionByName(attempts, allowMissingColumns=True)

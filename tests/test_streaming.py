@@ -1,6 +1,7 @@
 """Each stream gives the same result whatever the order, the batches and the restarts."""
 
 import datetime
+import itertools
 import random
 from collections import Counter
 
@@ -141,6 +142,36 @@ def test_a_running_monitor_sees_new_requests_and_withdraws_a_dead_letter(spark,
         running.stop()
 
 
+def test_successful_calls_are_kept_out_of_the_attempts_state(spark, tmp_path):
+    calls = [response(n, n, status, None) for n, status in enumerate([None, 206, *[200] * 8])]
+    queued = [request(n, "0050", policy="discard") for n in range(10)]
+    source = write_tables(tmp_path / "source", bar_requests=queued, bar_responses=calls)
+    job = monitors.DeadLetters(spark, tmp_path / "job", state_partitions=2)
+    running = job.start(*both_streams(spark, source))
+    running.awaitTermination()
+    kept = {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}
+    assert kept["dedupe"] == 2
+    assert rows(job.read(), "request_id", "last_status") == [(0, None), (1, 206)]
+
+
+def test_a_redone_attempt_counts_once_and_its_success_holds_in_any_order(spark, tmp_path):
+    sent, answered = both_tables(spark, tmp_path)
+    job, ids = monitors.DeadLetters(spark, tmp_path / "job", state_partitions=2), itertools.count()
+
+    def letters_after(*calls):
+        landed = [response(next(ids), asked, status, None, nth) for asked, nth, status in calls]
+        answered.append(table(spark, answered.schema, *landed))
+        job.start(*both_streams(spark, tmp_path)).awaitTermination()
+        return rows(job.read(), "request_id", "data_id", "state", "attempts", "last_status")
+
+    queued = [request(1, "0050"), request(2, None, policy=None), request(3, "", policy="discard")]
+    sent.append(table(spark, REQUEST, *queued * 2))
+    retried = [(1, nth, 500) for nth in (1, 2, 2, 3, 4)]
+    dead, dropped = (1, "0050", "dead", 4, 500), (2, None, "dropped", 1, None)
+    assert letters_after(*retried, (2, 1, None), (3, 1, 200)) == [dead, dropped]
+    assert letters_after((1, 4, 200), (2, 1, None), (3, 1, 500)) == [dropped]
+
+
 @pytest.mark.parametrize("name", ["stream_slot_outcomes", "stream_dead_letters"])
 def test_requests_may_land_after_their_responses(spark, tmp_path, odd_dir, name):
     sent, answered = both_tables(spark, tmp_path)
